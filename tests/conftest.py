@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.session import build_session, session_settings
+from tests.helpers import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -25,9 +26,7 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan small inputs like large ones: nothing is broadcast, and shuffles keep all their partitions."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

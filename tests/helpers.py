@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 from tallyhouse import crosscheck
 from tallyhouse.sources.tables import SCHEMAS, nan_as_null
 
+# Plans small inputs like large ones: nothing is broadcast, and shuffles keep all their partitions.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def line(invoice="100", stockcode="10001", quantity=1, at="2010-03-01 10:00", price=2.5, **other) -> dict:
     """An ordinary raw line; tests name only what they care about."""
