@@ -1,5 +1,8 @@
 """Exact money arithmetic. Amounts are decimals throughout, and halves go away from zero."""
 
+from decimal import Decimal
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +20,22 @@ def line_value(quantity: Column | str, unit_price: Column | str) -> Column:
     return F.round(_column(quantity).cast("decimal(19,0)") * _column(unit_price).cast(PRICE), 2)
 
 
+@cache
+def line_revenue() -> Column:
+    """`line_value` of a source line's `quantity` and floating-point `price`.
+
+    Turning a double into a decimal goes through its text, and is most of the cost of a revenue scan. Where
+    the price is a whole number of ten-thousandths and the product stays below 2^53, doubles hold every step
+    exactly and give the same cents.
+    """
+    quantity, price = F.col("quantity"), F.col("price")
+    price_units = F.rint(price * 10_000)
+    units = quantity * price_units
+    cents = F.call_function("div", (units + 50 * F.signum(units)).cast("bigint"), F.lit(100))
+    exact_in_doubles = (price_units / 10_000 == price) & (F.abs(units) < 1e15)
+    return F.when(exact_in_doubles, cents * Decimal("0.01")).otherwise(line_value(quantity, price))
+
+
 def total(amount: Column | str, where: Column | None = None) -> Column:
     """The sum over the rows that meet `where`; 0 rather than null when there is nothing to add."""
     counted = amount if where is None else F.when(where, _column(amount))

@@ -14,8 +14,13 @@ PLACEHOLDER_TEXTS = ("", "nan", "None")
 
 
 def strip_space(text: Column | str) -> Column:
-    """Remove outer white space, tabs and no-break spaces included; plain `trim` removes only spaces."""
-    return F.trim(text, F.lit(WHITE_SPACE))
+    """Remove outer white space, tabs and no-break spaces included; plain `trim` removes only spaces.
+
+    Trimming decodes the whole text. Most texts start and end with a visible ASCII byte and are spared that.
+    """
+    value = F.col(text) if isinstance(text, str) else text
+    tidy = value.between("!", "~") & F.substring(value.cast("binary"), -1, 1).between(b"!", b"~")
+    return F.when(tidy, value).otherwise(F.trim(value, F.lit(WHITE_SPACE)))
 
 
 def without_placeholder(text: Column) -> Column:

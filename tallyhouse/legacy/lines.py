@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import LINE_MONEY, PRICE, line_value
+from tallyhouse.functions.money import LINE_MONEY, PRICE, line_revenue
 from tallyhouse.functions.rules import legacy_type
 from tallyhouse.functions.text import strip_space, without_placeholder
 from tallyhouse.sources.scratch import scratch_path
@@ -33,7 +33,7 @@ def _clean_columns() -> tuple[Column, ...]:
         F.col("customer_id").cast("bigint").cast("string").alias("customer_id"),
         F.col("country"),
         legacy_type().alias("transaction_type"),
-        line_value("quantity", "price").alias("revenue"),
+        line_revenue().alias("revenue"),
     )
 
 

@@ -30,14 +30,17 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
     return marts.cohort_retention(customer_sales(lines), CUSTOMER)
 
 
-def best_sellers(lines: DataFrame, size: int = 10) -> DataFrame:
-    """Totals come from sale lines and the description from lines of every type, both in one pass."""
+def best_sellers(lines: DataFrame, size: int = 10, line_count: str | None = None) -> DataFrame:
+    """Totals come from sale lines and the description from lines of every type, both in one pass.
+
+    If rows already sum up several lines, `line_count` names the column that says how many.
+    """
     sold = has_type(SALE)
     wordings = (
         lines.where(is_product())
         .groupBy("stock_code", "description")
         .agg(
-            F.count("*").alias("lines"),
+            F.sum(line_count or F.lit(1)).alias("lines"),
             F.bool_or(sold).alias("sold"),
             total("revenue", sold).alias("revenue"),
             total("quantity", sold).alias("quantity"),

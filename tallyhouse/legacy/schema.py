@@ -1,6 +1,7 @@
 """The star's four tables, and the limits that a clean line must meet to fit into them."""
 
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,28 +78,27 @@ def _breaches() -> dict[str, Column]:
     breaches = {
         **{f"not_null:{name}": F.col(name).isNull() for name in ("stock_code", "quantity", "unit_price", "country")},
         **{f"max_length:{name}": F.length(name) > limit for name, limit in MAX_LENGTHS.items()},
-        **{
-            f"range:{name}": F.col(name).isNotNull() & F.col(name).try_cast(FACT_SALES.columns[name]).isNull()
-            for name in ("quantity", "unit_price", "revenue")
-        },
+        "range:quantity": ~F.col("quantity").between(-(2**31), 2**31 - 1),
+        "range:unit_price": F.abs(F.round("unit_price", 2)) >= 10**8,
+        "range:revenue": F.abs("revenue") >= 10**10,
     }
     # A guest's country is not stored, so it can't break anything.
     known = F.col("customer_id").isNotNull()
-    return {limit: known & broken if limit.endswith(":country") else broken for limit, broken in breaches.items()}
+    return {limit: broken & known if limit.endswith(":country") else broken for limit, broken in breaches.items()}
 
 
-@cache
-def _broken_rules() -> Column:
-    return F.concat_ws(",", *[F.when(broken, limit) for limit, broken in _breaches().items()])
+def _breaks_a_limit() -> Column:
+    return F.coalesce(reduce(or_, _breaches().values()), F.lit(False))
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(_broken_rules() == "")
+    return lines.where(~_breaks_a_limit())
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The clean lines that the star would reject, each with the list of its `broken_rules`."""
-    return lines.where(_broken_rules() != "").withColumn("broken_rules", F.split(_broken_rules(), ","))
+    broken_rules = F.array_compact(F.array(*[F.when(broken, limit) for limit, broken in _breaches().items()]))
+    return lines.where(_breaks_a_limit()).withColumn("broken_rules", broken_rules)
 
 
 def violation_counts(rejected: DataFrame) -> DataFrame:

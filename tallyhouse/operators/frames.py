@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_apart, months_apart
+from tallyhouse.session import shuffle_partitions
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -51,4 +52,5 @@ def count_up(rows: DataFrame, limit: str, name: str, chunk_size: int = 4096) ->
     start = F.col("_start")
     chunks = rows.withColumn("_start", F.explode(F.sequence(F.lit(1), limit, F.lit(chunk_size))))
     numbers = F.explode(F.sequence(start, F.least(start + chunk_size - 1, limit)))
-    return chunks.repartition(*chunks.columns).withColumn(name, numbers).drop("_start", limit)
+    tasks = shuffle_partitions(rows.sparkSession)
+    return chunks.repartition(tasks, *chunks.columns).withColumn(name, numbers).drop("_start", limit)

@@ -1,57 +1,75 @@
 """The dashboard's CSV files. Each is bounded by the calendar, the segments or a top ten, never by the data."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import MONEY
 from tallyhouse.legacy import reports
+from tallyhouse.legacy.dimensions import CUSTOMER
 from tallyhouse.legacy.lines import clean
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.ranking import place_in_partition
 from tallyhouse.session import run_together
-from tallyhouse.sources.scratch import new_scratch, scratch_path
-from tallyhouse.sources.sinks import overwrite, overwrite_csv_file, read_csv_file
+from tallyhouse.sources.scratch import materialize, scratch_path
+from tallyhouse.sources.sinks import overwrite_csv_file, read_csv_file
 from tallyhouse.sources.tables import read_raw
 
 
 @dataclass(frozen=True)
-class Export:
-    """A report with its row order, and the columns that give each row a label and an amount in the listing."""
+class Layout:
+    """An export's row order, and the columns that give each row a label and an amount in the listing."""
 
-    report: Callable[[DataFrame], DataFrame]
     order: Sequence[Column | str]
     label: Sequence[str]
     amount: str
 
 
-def _exports() -> dict[str, Export]:
+def _layouts() -> dict[str, Layout]:
     cohort_cell = ["cohort_month", "month_number"]
-    by_revenue = [F.desc("total_revenue"), "segment"]
     return {
-        "mom_growth": Export(reports.monthly_growth, ["year_month"], ["year_month"], "revenue"),
-        "rfm_segmentation": Export(reports.segment_totals, by_revenue, ["segment"], "total_revenue"),
-        "cohort_retention": Export(reports.cohort_retention, cohort_cell, cohort_cell, "retention_pct"),
-        "top_products": Export(reports.best_sellers, ["place"], ["stock_code"], "total_revenue"),
+        "mom_growth": Layout(["year_month"], ["year_month"], "revenue"),
+        "rfm_segmentation": Layout([F.desc("total_revenue"), "segment"], ["segment"], "total_revenue"),
+        "cohort_retention": Layout(cohort_cell, cohort_cell, "retention_pct"),
+        "top_products": Layout(["place"], ["stock_code"], "total_revenue"),
+    }
+
+
+def _reports(raw: DataFrame) -> dict[str, DataFrame]:
+    """Repeats are removed once. In the same pass, the lines are summed to the two grains that the reports need."""
+    order, wording = ["invoice_no", "invoice_date", *CUSTOMER], ["stock_code", "description"]
+    kind = "transaction_type"
+    sums = materialize(
+        clean(raw)
+        .groupingSets([[kind, *order], [kind, *wording]], kind, *order, *wording)
+        .agg(
+            (F.grouping("stock_code") == 1).alias("is_order"),
+            F.count("*").alias("lines"),
+            F.sum("quantity").alias("quantity"),
+            F.sum("revenue").alias("revenue"),
+        )
+    )
+    orders, wordings = sums.where("is_order"), sums.where("NOT is_order")
+    return {
+        "mom_growth": reports.monthly_growth(orders),
+        "rfm_segmentation": reports.segment_totals(orders),
+        "cohort_retention": reports.cohort_retention(orders),
+        "top_products": reports.best_sellers(wordings, line_count="lines"),
     }
 
 
 def write_exports(raw: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Replace the exports under `folder` and return each as read back. Repeats are removed once for all four."""
-    spark, exports = raw.sparkSession, _exports()
-    work = new_scratch(spark, "clean_lines")
-    lines = overwrite(clean(raw).drop("unit_price"), work.path)
+    """Replace the exports under `folder` and return each as read back."""
+    spark, layouts, exports = raw.sparkSession, _layouts(), _reports(raw)
 
     def write(name: str) -> DataFrame:
-        report = exports[name].report(lines)
-        return read_csv_file(spark, overwrite_csv_file(report, folder, name, exports[name].order), report.schema)
+        path = overwrite_csv_file(exports[name], folder, name, layouts[name].order)
+        return read_csv_file(spark, path, exports[name].schema)
 
-    try:
-        return run_together(spark, {name: lambda name=name: write(name) for name in exports})
-    finally:
-        work.discard()
+    return run_together(spark, {name: partial(write, name) for name in exports})
 
 
 def listing(files: Mapping[str, DataFrame]) -> DataFrame:
@@ -60,10 +78,10 @@ def listing(files: Mapping[str, DataFrame]) -> DataFrame:
         files[name].select(
             F.lit(name).alias("export_name"),
             (place_in_partition() + 1).alias("row_no"),
-            F.concat_ws("/", *export.label).alias("label"),
-            F.col(export.amount).cast(MONEY).alias("amount"),
+            F.concat_ws("/", *layout.label).alias("label"),
+            F.col(layout.amount).cast(MONEY).alias("amount"),
         )
-        for name, export in _exports().items()
+        for name, layout in _layouts().items()
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start, year_month
-from tallyhouse.functions.money import MONEY, line_value, money_total, total
+from tallyhouse.functions.money import MONEY, line_revenue, money_total, total
 from tallyhouse.functions.rules import NET_REVENUE_TYPES, SALE, current_type, has_type, legacy_type
 from tallyhouse.legacy.lines import distinct_lines
 from tallyhouse.period import CALENDAR_END, CALENDAR_START
@@ -62,7 +62,7 @@ def revenue_bridge(raw: DataFrame) -> DataFrame:
     lines = distinct_lines(raw).select(
         month_start("invoicedate").alias("month_start"),
         "copies",
-        line_value("quantity", "price").alias("revenue"),
+        line_revenue().alias("revenue"),
         current_type().isin(*NET_REVENUE_TYPES).alias("current"),
         legacy_type().isin(*NET_REVENUE_TYPES).alias("legacy"),
     )

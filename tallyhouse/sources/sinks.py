@@ -24,17 +24,13 @@ def overwrite(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def overwrite_clustered(frame: DataFrame, path: str, cluster_by: Sequence[str]) -> DataFrame:
-    """Store rows sorted across files, so that Parquet's min/max statistics skip most of a filtered scan.
+def clustered(frame: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
+    """Sort rows across the files of a write, so that Parquet's min/max statistics skip most of a filtered scan.
 
     The input partition is the last range key: it lets one very common cluster value span many files.
     """
-    ranges = (
-        frame.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*cluster_by, "_origin")
-        .drop("_origin")
-    )
-    return overwrite(ranges.sortWithinPartitions(*cluster_by), path)
+    ranges = frame.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*cluster_by, "_origin")
+    return ranges.drop("_origin").sortWithinPartitions(*cluster_by)
 
 
 def overwrite_partitioned(frame: DataFrame, path: str, partition_by: str) -> DataFrame:

@@ -17,15 +17,10 @@ MIN_BATCHES = 3
 INPUT_BYTES_PER_STATE_PARTITION = 512 << 10
 
 
-def _batch_count(history: DataFrame, min_batches: int) -> int:
-    return max(min_batches, math.ceil(estimated_bytes(history) / BATCH_BYTES))
-
-
 def _state_partitions(history: DataFrame) -> dict[str, str]:
     """Each state partition costs a checkpoint per batch, so a short history doesn't get the session's full number."""
-    setting = "spark.sql.shuffle.partitions"
     wanted = estimated_bytes(history) // INPUT_BYTES_PER_STATE_PARTITION + 2
-    return {setting: str(min(wanted, int(history.sparkSession.conf.get(setting))))}
+    return {"spark.sql.shuffle.partitions": str(min(wanted, shuffle_partitions(history.sparkSession)))}
 
 
 def backfill(job: StreamJob, data_dir: str, min_batches: int = MIN_BATCHES) -> DataFrame:
@@ -33,21 +28,22 @@ def backfill(job: StreamJob, data_dir: str, min_batches: int = MIN_BATCHES) -> D
 
     The table is streamed where it lies. Only one with fewer files than batches is first cut into more.
     """
-    history = read_table(job.spark, data_dir, job.source_table)
-    path, file_count = table_path(data_dir, job.source_table), len(history.inputFiles())
-    if file_count < min_batches:
-        path = scratch_path(job.spark, "inbox")
+    spark = job.spark
+    history, path = read_table(spark, data_dir, job.source_table), table_path(data_dir, job.source_table)
+    if len(history.inputFiles()) < min_batches:
+        path = scratch_path(spark, "inbox")
         history.write.option("maxRecordsPerFile", math.ceil(history.count() / min_batches)).parquet(path)
-        file_count = len(files.list_names(job.spark, path))
-    files_per_batch = max(1, file_count // _batch_count(history, min_batches))
-    job.run(read_stream(job.spark, path, job.source_table, files_per_batch), _state_partitions(history))
+        history = spark.read.schema(history.schema).parquet(path)
+    # Half a batch of headroom, because a batch ends before the file that would take it over the limit.
+    batch_bytes = min(BATCH_BYTES, math.ceil(estimated_bytes(history) / (min_batches - 0.5)))
+    job.run(read_stream(spark, path, job.source_table, batch_bytes), _state_partitions(history))
     return job.result()
 
 
 def backfill_in_order(job: StreamJob, data_dir: str, time: str, min_batches: int = MIN_BATCHES) -> DataFrame:
     """Like `backfill`, but in order of the column `time`, as a job with a watermark needs it.
 
-    The table is cut into spans of time. A span enters the job's inbox only when the one before is done.
+    The table is cut into spans of time. Each is one batch, and enters the inbox when the one before is done.
     """
     spark = job.spark
     history = read_table(spark, data_dir, job.source_table)
@@ -56,12 +52,11 @@ def backfill_in_order(job: StreamJob, data_dir: str, time: str, min_batches: int
         return backfill(job, data_dir, min_batches)
 
     waiting, inbox = scratch_path(spark, "waiting"), scratch_path(spark, "inbox")
-    span = F.width_bucket(epoch_seconds(time), F.lit(first), F.lit(last + 1), _batch_count(history, min_batches))
+    spans = max(min_batches, math.ceil(estimated_bytes(history) / BATCH_BYTES))
+    span = F.width_bucket(epoch_seconds(time), F.lit(first), F.lit(last + 1), spans)
     history.withColumn("span", span).hint("rebalance", "span").write.partitionBy("span").parquet(waiting)
     for number in sorted(int(name.removeprefix("span=")) for name in files.list_names(spark, waiting)):
-        delivery = posixpath.join(inbox, str(number))
-        files.rename(spark, posixpath.join(waiting, f"span={number}"), delivery)
-        whole_span = len(files.list_names(spark, delivery))
-        stream = read_stream(spark, posixpath.join(inbox, "*"), job.source_table, whole_span)
+        files.rename(spark, posixpath.join(waiting, f"span={number}"), posixpath.join(inbox, str(number)))
+        stream = read_stream(spark, posixpath.join(inbox, "*"), job.source_table, batch_bytes=None)
         job.run(stream, _state_partitions(history))
     return job.result()

@@ -24,9 +24,12 @@ STATE_SETTINGS = {
 BATCH_BYTES = 4 << 30
 
 
-def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files of an input table as they appear under `path`, in batches of bounded size."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+def read_stream(spark: SparkSession, path: str, table: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """Parquet files of an input table as they appear under `path`, in batches of about `batch_bytes`.
+
+    The limit also bounds what one key can send to one state partition in a batch. None takes all new files.
+    """
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
     return nan_as_null(spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(path))
 
 

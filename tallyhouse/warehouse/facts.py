@@ -1,5 +1,6 @@
 """The hash-keyed sales fact and its two storage layouts."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.keys import customer_hash_key, hash_key
 from tallyhouse.functions.money import LINE_MONEY, PRICE, money_total
 from tallyhouse.sources.scratch import scratch_path
-from tallyhouse.sources.sinks import overwrite_clustered, overwrite_partitioned
+from tallyhouse.sources.sinks import clustered, overwrite, overwrite_partitioned
 from tallyhouse.warehouse.staging import stage_invoice_lines
 
 FACT_SCHEMA = (
@@ -20,24 +21,25 @@ FACT_SCHEMA = (
 CLUSTER_COLUMNS = ("invoice_date", "transaction_type", "customer_key")
 
 
-def sales_fact(lines: DataFrame) -> DataFrame:
-    """One fact row per staged line. Keys are computed from the line itself, so nothing is joined."""
-    return lines.select(
+def sales_fact(lines: DataFrame, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """One fact row per staged line. Keys are computed from the line itself, so nothing is joined.
+
+    `arrange` lays the rows out for storage while they are still narrow, before products are hashed.
+    """
+    details = ["invoice_date", "transaction_type", "quantity", "unit_price", "revenue"]
+    rows = arrange(lines.select("invoice_no", "stock_code", customer_hash_key().alias("customer_key"), *details))
+    return rows.select(
         "invoice_no",
         date_key("invoice_date").alias("date_key"),
         hash_key("stock_code").alias("product_key"),
-        customer_hash_key().alias("customer_key"),
-        "invoice_date",
-        "transaction_type",
-        "quantity",
-        "unit_price",
-        "revenue",
+        "customer_key",
+        *details,
     )
 
 
 def store_clustered_fact(lines: DataFrame, path: str) -> DataFrame:
     """Replace the fact at `path`, clustered for date, type and customer scans, and check its grain."""
-    stored = overwrite_clustered(sales_fact(lines), path, CLUSTER_COLUMNS)
+    stored = overwrite(sales_fact(lines, lambda rows: clustered(rows, CLUSTER_COLUMNS)), path)
     require_equal("fact rows against staged lines", stored.count(), lines.count())
     return stored
 

@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import LINE_MONEY, PRICE, line_value
+from tallyhouse.functions.money import LINE_MONEY, PRICE, line_revenue
 from tallyhouse.functions.rules import SALE, current_type, has_type, is_product
 from tallyhouse.functions.text import strip_space
 from tallyhouse.sources.tables import SOURCE_COLUMNS, read_raw
@@ -29,7 +29,7 @@ def _cleaned_columns() -> tuple[Column, ...]:
 @cache
 def _derived_columns() -> tuple[Column, ...]:
     return (
-        line_value("quantity", "price").cast(LINE_MONEY).alias("revenue"),
+        line_revenue().cast(LINE_MONEY).alias("revenue"),
         current_type().alias("transaction_type"),
     )
 
