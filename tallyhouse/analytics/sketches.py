@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import dates
@@ -16,11 +16,13 @@ from tallyhouse.warehouse.staging import customer_sales, product_sales, sales, s
 # 2^14 HyperLogLog registers: 16 KB per sketch and a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 # A quantile's rank is off by at most one in this many rows.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1000
 ORDER_VALUE_PERCENTILES = (25, 50, 75, 90, 99)
-# With this many counters, a frequent-items sketch miscounts by less than 0.025% of all rows.
+# A sketch with this many counters, read out to half of them, miscounts by less than this share of all rows.
 FREQUENT_ITEM_COUNTERS = 10_000
-FREQUENT_ITEM_MARGIN = 0.0005
+FREQUENT_ITEM_ERROR = 0.0005
+# The tasks' sketches are merged in groups of this many, so that no one task receives them all.
+SKETCHES_PER_MERGE = 1024
 
 
 def monthly_summaries(lines: DataFrame) -> DataFrame:
@@ -53,6 +55,7 @@ def period_estimates(summaries: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(lines: DataFrame) -> DataFrame:
+    """An order is one invoice's sale lines and belongs to the month of the first. Each quantile is a real order."""
     fractions = [percentile / 100 for percentile in ORDER_VALUE_PERCENTILES]
     return (
         sales(lines)
@@ -89,16 +92,19 @@ def threshold_scores(lines: DataFrame, as_of: date = AS_OF) -> DataFrame:
 
 def frequent_articles(lines: DataFrame, min_share: float = 0.005) -> DataFrame:
     """Every article on at least `min_share` of the sale lines, and none more than 0.1 points below it."""
-    reported_share = min_share - FREQUENT_ITEM_MARGIN
-    if reported_share < FREQUENT_ITEM_MARGIN:
-        raise ValueError(f"the sketch can't tell shares below {2 * FREQUENT_ITEM_MARGIN}")
-    most_reported = int(1 / (reported_share - FREQUENT_ITEM_MARGIN / 2))
-    leaders = F.call_function("approx_top_k", "stock_code", F.lit(most_reported), F.lit(FREQUENT_ITEM_COUNTERS))
+    if min_share < 2 * FREQUENT_ITEM_ERROR:
+        raise ValueError(f"the sketch can't tell shares below {2 * FREQUENT_ITEM_ERROR}")
+    leaders = F.expr(f"approx_top_k(stock_code, {FREQUENT_ITEM_COUNTERS // 2}, {FREQUENT_ITEM_COUNTERS})")
     return (
         product_sales(lines)
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_lines"))
-        .select(F.inline("leaders").alias("stock_code", "estimated_lines"), "total_lines")
-        .where(F.col("estimated_lines") >= F.col("total_lines") * reported_share)
+        .select("stock_code", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE).alias("merge_group"))
+        .groupBy("merge_group")
+        .agg(leaders.alias("leaders"), F.count("*").alias("lines"))
+        .withColumn("total_lines", F.sum("lines").over(Window.partitionBy()))
+        .select(F.inline("leaders").alias("stock_code", "lines"), "total_lines")
+        .groupBy("stock_code")
+        .agg(F.sum("lines").alias("estimated_lines"), F.max("total_lines").alias("total_lines"))
+        .where(F.col("estimated_lines") >= F.col("total_lines") * (min_share - FREQUENT_ITEM_ERROR))
     )
 
 

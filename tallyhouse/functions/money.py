@@ -1,26 +1,23 @@
 """Exact money arithmetic. Amounts are decimals throughout, and halves go away from zero."""
 
 from decimal import Decimal
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import as_column, built_once
+
 PRICE = "decimal(18,9)"
 LINE_MONEY = "decimal(23,2)"
 MONEY = "decimal(38,2)"
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def line_value(quantity: Column | str, unit_price: Column | str) -> Column:
     """Quantity times price in cents. With 19 digits for the quantity the product keeps all nine decimals."""
-    return F.round(_column(quantity).cast("decimal(19,0)") * _column(unit_price).cast(PRICE), 2)
+    return F.round(as_column(quantity).cast("decimal(19,0)") * as_column(unit_price).cast(PRICE), 2)
 
 
-@cache
+@built_once
 def line_revenue() -> Column:
     """`line_value` of a source line's `quantity` and floating-point `price`.
 
@@ -38,7 +35,7 @@ def line_revenue() -> Column:
 
 def total(amount: Column | str, where: Column | None = None) -> Column:
     """The sum over the rows that meet `where`; 0 rather than null when there is nothing to add."""
-    counted = amount if where is None else F.when(where, _column(amount))
+    counted = amount if where is None else F.when(where, as_column(amount))
     return F.coalesce(F.sum(counted), F.lit(0))
 
 
@@ -48,7 +45,7 @@ def money_total(amount: Column | str, where: Column | None = None) -> Column:
 
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """An unrounded fraction; null if `whole` is 0."""
-    return F.try_divide(_column(part).cast("double"), _column(whole).cast("double"))
+    return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
 
 
 def percent(part: Column | str, whole: Column | str, decimals: int) -> Column:
@@ -58,6 +55,6 @@ def percent(part: Column | str, whole: Column | str, decimals: int) -> Column:
     quotient is cut off exactly, one digit further than wanted, and rounded once.
     """
     shift = 10 ** (decimals + 1)
-    scaled, divisor = _column(part).cast(MONEY) * (100 * shift), _column(whole).cast(MONEY)
+    scaled, divisor = as_column(part).cast(MONEY) * (100 * shift), as_column(whole).cast(MONEY)
     cut_off = F.try_divide(scaled - F.try_mod(scaled, divisor), divisor)
     return F.round(cut_off / shift, decimals)

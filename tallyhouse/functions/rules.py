@@ -5,11 +5,11 @@ integer-keyed star. They differ in the order of their tests and in what they tre
 both, the first match wins and a null matches nothing.
 """
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import built_once
+
 SALE = "SALE"
 SHIPPING = "SHIPPING"
 CANCELLATION = "CANCELLATION"
@@ -26,7 +26,7 @@ NON_PRODUCT_CODES = ("POST", "DOT", "C2", "M", "B", "D", "S", "BANK CHARGES", "A
 AT_RISK = "At-Risk"
 
 
-@cache
+@built_once
 def current_type() -> Column:
     """A source line's type by the current rules: invoice prefixes in either case, stock codes as written."""
     invoice = F.col("invoice")
@@ -39,7 +39,7 @@ def current_type() -> Column:
     )
 
 
-@cache
+@built_once
 def legacy_type() -> Column:
     """A source line's type by the legacy rules: capital invoice prefixes, stock codes in either case."""
     invoice, code = F.col("invoice"), F.upper("stockcode")
@@ -52,18 +52,17 @@ def legacy_type() -> Column:
     )
 
 
-@cache
 def has_type(*types: str) -> Column:
+    """Whether a classified line is of one of these types."""
     return F.col("transaction_type").isin(*types)
 
 
-@cache
+@built_once
 def is_product() -> Column:
     """Whether `stock_code` names an article; null for a missing code."""
     return ~F.upper("stock_code").isin(*NON_PRODUCT_CODES)
 
 
-@cache
 def segment(r_score: str = "r_score", f_score: str = "f_score", m_score: str = "m_score") -> Column:
     """The customer segment for recency, frequency and spend scores from 1 (worst) to 5 (best)."""
     r, f, m = F.col(r_score), F.col(f_score), F.col(m_score)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import as_column
+
 # Every character with the Unicode property White_Space.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -18,7 +20,7 @@ def strip_space(text: Column | str) -> Column:
 
     Trimming decodes the whole text. Most texts start and end with a visible ASCII byte and are spared that.
     """
-    value = F.col(text) if isinstance(text, str) else text
+    value = as_column(text)
     tidy = value.between("!", "~") & F.substring(value.cast("binary"), -1, 1).between(b"!", b"~")
     return F.when(tidy, value).otherwise(F.trim(value, F.lit(WHITE_SPACE)))
 

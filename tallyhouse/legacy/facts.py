@@ -49,7 +49,7 @@ def keyed_fact(
 
 
 def failed_lookups(fact: DataFrame) -> FailedLookups:
-    """Count the rows of `keyed_fact` whose product or customer was not found."""
+    """Count the stored rows of `keyed_fact` whose product or customer was not found."""
     unlisted_customer = (F.col("customer_key") == UNKNOWN_CUSTOMER_NUMBER) & ~F.col("is_guest")
     return FailedLookups(*fact.agg(F.count_if(F.col("product_key").isNull()), F.count_if(unlisted_customer)).first())
 
@@ -60,6 +60,7 @@ def product_keys(register: DataFrame) -> DataFrame:
 
 
 def customer_keys(register: DataFrame) -> DataFrame:
+    """One key per customer and country, chosen like those of `product_keys`."""
     return register.groupBy(*CUSTOMER).agg(F.min("customer_key").alias("customer_key"))
 
 

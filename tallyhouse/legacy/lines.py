@@ -1,11 +1,11 @@
 """Clean lines by the legacy rules: exact repeats are removed first, and countries stay as written."""
 
 import logging
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import built_once
 from tallyhouse.functions.money import LINE_MONEY, PRICE, line_revenue
 from tallyhouse.functions.rules import legacy_type
 from tallyhouse.functions.text import strip_space, without_placeholder
@@ -21,7 +21,7 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*SOURCE_COLUMNS).agg(F.count("*").alias("copies"))
 
 
-@cache
+@built_once
 def _clean_columns() -> tuple[Column, ...]:
     return (
         F.col("invoice").alias("invoice_no"),

@@ -1,11 +1,12 @@
 """The star's four tables, and the limits that a clean line must meet to fit into them."""
 
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import built_once
 from tallyhouse.legacy.dimensions import CUSTOMER
 from tallyhouse.legacy.lines import clean
 from tallyhouse.sources.scratch import scratch_path
@@ -72,7 +73,7 @@ FACT_SALES = Table(
 STAR = (DIM_DATE, DIM_PRODUCT, DIM_CUSTOMER, FACT_SALES)
 
 
-@cache
+@built_once
 def _breaches() -> dict[str, Column]:
     """For each limit, named 'rule:column', when a clean line breaks it. A null breaks only not_null."""
     breaches = {

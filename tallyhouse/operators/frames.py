@@ -1,9 +1,10 @@
-"""Stacking frames and generating the few rows that don't come from a table."""
+"""Stacking, counting and thinning frames, and generating the few rows that don't come from a table."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,19 @@ def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     return counts.select(F.get(F.lit(list(frames)), "id").alias("name"), "row_count")
 
 
+def distinct_nearby(rows: DataFrame) -> DataFrame:
+    """Drop the repeats that share an Arrow batch, without a shuffle.
+
+    On a stream, `dropDuplicates` shuffles every row before it drops any. This is the map-side step that it lacks.
+    """
+
+    def distinct(batches):
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def one_row(spark: SparkSession, **values: object) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in values.items()])
 

@@ -4,11 +4,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import ROWS_PER_LANE, lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
 # The most edges that a task collapses in memory at a time.
 EDGES_PER_CHUNK = 1_000_000
+# A hub is spread over one more task for each of these many edges that it has.
+EDGES_PER_LANE = 50_000
 ITERATIONS_PER_CHECKPOINT = 7
 
 
@@ -85,7 +87,7 @@ def connected_components(links: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
         edges = _small_star(_large_star(edges))
 
 
-def page_rank(links: DataFrame, iterations: int, damping: float, edges_per_lane: int = ROWS_PER_LANE) -> DataFrame:
+def page_rank(links: DataFrame, iterations: int, damping: float, edges_per_lane: int = EDGES_PER_LANE) -> DataFrame:
     """`node`, `neighbours` and the weighted PageRank `score`, from a stored table of distinct (a, b, weight).
 
     The edges are partitioned once, a hub's edges over several lanes, and stay where they are: an iteration

@@ -7,14 +7,13 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
-# A key is spread over one more task for each of these many rows that it holds.
-ROWS_PER_LANE = 2_000_000
-# Sampled rows that stand for one lane: enough to size a key to within about a tenth.
-SAMPLES_PER_LANE = 100
-# Bounds the broadcast list of hot keys. A key beyond it is joined unsplit and holds under 0.01% of the rows.
-MOST_HOT_KEYS = 10_000
+# The share of rows from which the sizes of keys are estimated.
+SAMPLE_SHARE = 0.001
+# A lane stands for at least this many sampled rows, so chance alone doesn't make a key look hot.
+MIN_SAMPLES_PER_LANE = 20
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -45,22 +44,25 @@ def lookup(
     return salted_join(rows, dimension, keys, how, hot_keys(rows if key_source is None else key_source, keys))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_lane: int = ROWS_PER_LANE) -> DataFrame:
-    """The keys, null included, that are too large for one task, with the number of `_lanes` each needs.
+def hot_keys(rows: DataFrame, keys: Sequence[str], sample_share: float = SAMPLE_SHARE) -> DataFrame:
+    """The keys, null included, that would fill over half a shuffle partition, with the `_lanes` each needs.
 
-    The sample only decides how rows are routed, never which rows are joined. The list is stored so that
-    both sides of a join, and every retry of their tasks, see the same one.
+    So the list has fewer than two keys per partition, whatever the data, and is safe to broadcast. The sample
+    only decides how rows are routed, never which rows are joined. The list is stored so that both sides of a
+    join, and every retry of their tasks, see the same one.
     """
-    fraction = min(1.0, SAMPLES_PER_LANE / rows_per_lane)
-    lanes = F.ceil(F.count("*") / (fraction * rows_per_lane)).cast("int")
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(lanes.alias("_lanes"))
-    return materialize(sizes.where(F.col("_lanes") > 1).orderBy(F.desc("_lanes")).limit(MOST_HOT_KEYS))
+    sizes = rows.select(*keys).sample(sample_share, seed=0).groupBy(*keys).agg(F.count("*").alias("_sampled"))
+    half_a_partition = F.sum("_sampled") / (2 * shuffle_partitions(rows.sparkSession))
+    per_lane = sizes.agg(F.greatest(half_a_partition, F.lit(MIN_SAMPLES_PER_LANE))).scalar()
+    lanes = F.ceil(F.col("_sampled") / per_lane).cast("int")
+    return materialize(sizes.select(*keys, lanes.alias("_lanes")).where(F.col("_lanes") > 1))
 
 
 def salted_join(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, hot: DataFrame) -> DataFrame:
     """A shuffle join that deals each hot key's rows out to its lanes and copies its dimension rows to all.
 
-    The lane follows from a row's input partition rather than its values, so exact copies are spread too.
+    The lane follows from a row's input partition rather than its values or its position. So exact copies are
+    spread too, and a task that is run again sends every row the same way.
     """
     listed = F.broadcast(hot.withColumnsRenamed({key: f"_hot_{key}" for key in keys}))
     same_key = reduce(and_, [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys])

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import DataCheckError
+from tallyhouse.errors import DataCheckError, require_equal
+from tallyhouse.functions.keys import UNKNOWN_CUSTOMER_NUMBER
 from tallyhouse.legacy.dimensions import numbered_customers, numbered_products
-from tallyhouse.legacy.facts import FailedLookups, failed_lookups, keyed_fact
+from tallyhouse.legacy.facts import FailedLookups, keyed_fact
 from tallyhouse.legacy.lines import clean
 from tallyhouse.legacy.schema import STAR, accepted_lines, rejected_lines
 from tallyhouse.operators.frames import row_counts
@@ -36,6 +37,8 @@ DIMENSIONS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 @dataclass(frozen=True)
 class ReloadReport:
+    """What became of the raw lines in one reload."""
+
     duplicates_removed: int
     lines_set_aside: int
     failed_lookups: FailedLookups
@@ -60,6 +63,27 @@ def build_fact(lines: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFra
     return fact.withColumn("sales_key", F.monotonically_increasing_id() + 1)
 
 
+def _report(raw: DataFrame, accepted: DataFrame, rejected: DataFrame, star: Mapping[str, DataFrame]) -> ReloadReport:
+    """Every figure is a count on a stored table, so no join or shuffle is repeated for it."""
+    fact = star["fact_sales"]
+    counted = {
+        "raw": raw,
+        "accepted": accepted,
+        "rejected": rejected,
+        "guests": accepted.where(F.isnull("customer_id")),
+        "no_product": fact.where(F.isnull("product_key")),
+        "no_customer": fact.where(F.col("customer_key") == UNKNOWN_CUSTOMER_NUMBER),
+    }
+    rows = dict(row_counts({**counted, **star}).collect())
+    require_equal("fact rows against accepted lines", rows["fact_sales"], rows["accepted"])
+    return ReloadReport(
+        duplicates_removed=rows["raw"] - rows["accepted"] - rows["rejected"],
+        lines_set_aside=rows["rejected"],
+        failed_lookups=FailedLookups(rows["no_product"], rows["no_customer"] - rows["guests"]),
+        rows_loaded={name: rows[name] for name in star},
+    )
+
+
 def reload_star(raw: DataFrame, target: Target, quarantine_path: str) -> ReloadReport:
     """Replace the star in `target` from raw lines. Lines that don't fit its schema go to the quarantine."""
     spark = raw.sparkSession
@@ -72,17 +96,8 @@ def reload_star(raw: DataFrame, target: Target, quarantine_path: str) -> ReloadR
         },
     )
     dimensions = build_dimensions(stored["accepted"], lambda _, dimension: materialize(dimension))
-    fact = build_fact(stored["accepted"], dimensions)
-    failures = failed_lookups(fact)
-    target.replace({**dimensions, "fact_sales": fact})
-
-    rows = dict(row_counts({"raw": raw, **stored, **target.read()}).collect())
-    report = ReloadReport(
-        duplicates_removed=rows["raw"] - rows["accepted"] - rows["rejected"],
-        lines_set_aside=rows["rejected"],
-        failed_lookups=failures,
-        rows_loaded={table.name: rows[table.name] for table in STAR},
-    )
+    target.replace({**dimensions, "fact_sales": build_fact(stored["accepted"], dimensions)})
+    report = _report(raw, stored["accepted"], stored["rejected"], target.read())
     log.info("%s", report)
     return report
 

@@ -34,14 +34,10 @@ def clustered(frame: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
 
 
 def overwrite_partitioned(frame: DataFrame, path: str, partition_by: str) -> DataFrame:
-    """Store one folder per value. Rebalancing merges small values into one file and splits large ones."""
-    (
-        frame.hint("rebalance", partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+    """Store one folder per value. Each task writes a file for every value that it meets, so where there are
+    many values, rebalance the frame by them first.
+    """
+    frame.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.money import money_total
 from tallyhouse.functions.rules import SALE, has_type
+from tallyhouse.operators.frames import distinct_nearby
 from tallyhouse.period import AS_OF
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.streaming.backfill import backfill
@@ -35,7 +36,7 @@ class CustomerRfm(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         lines = customer_sales(stage(stream))
-        new_orders = lines.select("customer_id", "invoice_no").dropDuplicates()
+        new_orders = distinct_nearby(lines.select("customer_id", "invoice_no")).dropDuplicates()
         customers = (
             lines.select("customer_id", "invoice_date", "revenue")
             .unionByName(new_orders, allowMissingColumns=True)

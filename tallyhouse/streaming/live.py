@@ -1,7 +1,8 @@
 """Stream jobs that watch trade as it happens, on the first issue of each invoice.
 
 Their watermarks keep state to a few days of the feed. In exchange they need messages to arrive roughly in
-the order in which they were sent; each job's `slack` says how roughly.
+the order in which they were sent; each job's `slack` says how roughly. Rows that come later still are counted
+in a warning.
 """
 
 import math
@@ -26,21 +27,33 @@ from tallyhouse.warehouse.staging import stage
 ON_TIME = timedelta(hours=72)
 # A cancellation is quick if it follows the sale within this time.
 QUICK = timedelta(hours=336)
+# Spark adds days by the calendar of the session's time zone, where one may be this much shorter.
+CLOCK_CHANGE = timedelta(hours=1)
 
 
 def _is_late() -> Column:
     return F.col("sent_at") > F.col("invoicedate") + F.lit(ON_TIME)
 
 
-def _once_within(messages: DataFrame, time: str, delay: timedelta) -> DataFrame:
-    """Drop redeliveries, remembering a message until its `time` is `delay` behind the latest seen.
+def _whole_minutes(seconds: Column) -> Column:
+    return F.call_function("div", seconds, F.lit(60))
 
-    A redelivery carries the original's times, so one that comes after that is behind the watermark as well.
+
+def _interval(length: timedelta) -> str:
+    return f"{math.ceil(length.total_seconds())} seconds"
+
+
+def _once_within(messages: DataFrame, slack: timedelta) -> DataFrame:
+    """Drop redeliveries, remembering a message until it is `slack` older than the latest sent. Adds `sent`.
+
+    A redelivery carries the original's time, so one that comes after that is behind the watermark as well.
+    The watermark follows the sender's clock, never the invoice time: that is typed in, and one date far in
+    the future would shut out everything after it.
     """
     return (
-        messages.withColumn("event_time", F.timestamp_seconds(epoch_seconds(time)))
-        .withWatermark("event_time", f"{math.ceil(delay.total_seconds())} seconds")
-        .dropDuplicates(["message_id", "event_time"])
+        messages.withColumn("sent", F.timestamp_seconds(epoch_seconds("sent_at")))
+        .withWatermark("sent", _interval(slack))
+        .dropDuplicates(["message_id", "sent"])
     )
 
 
@@ -64,7 +77,7 @@ class HourlyRevenue(StreamJob):
         issued = stream.where(F.col("revision") == 1).withColumn("late", _is_late())
         lines = stage(issued).select("message_id", "sent_at", "invoice_ts", "late", "transaction_type", "revenue")
         hours = (
-            _once_within(lines, "sent_at", self.slack)
+            _once_within(lines, self.slack)
             .groupBy(hour_start("invoice_ts").alias("hour_start"))
             .agg(
                 F.count_if(~late).alias("on_time_lines"),
@@ -72,7 +85,7 @@ class HourlyRevenue(StreamJob):
                 money_total("revenue", ~late & has_type(*NET_REVENUE_TYPES)).alias("net_revenue"),
             )
         )
-        late_messages = _once_within(issued.where(late), "sent_at", self.slack).select(*stream.columns)
+        late_messages = _once_within(issued.where(late), self.slack).select(*stream.columns)
         return {
             "hours": self.table.writer(hours),
             "late": late_messages.writeStream.format("parquet").option("path", self.path("late")),
@@ -89,12 +102,13 @@ class HourlyRevenue(StreamJob):
 class QuickCancellations(StreamJob):
     """Joins on-time cancellations to the customer's on-time sales of that code, whichever arrives first.
 
-    `slack` must cover how far a first delivery may trail, plus how long before its invoice time a message
-    may be sent. Sales are dealt out to `lanes` and the far fewer cancellations are copied to all of them, so
-    one customer's favourite article doesn't land in one state partition.
+    `slack` is the longest that a first delivery may trail messages that were sent after it, and `lead` the
+    longest that a message may be sent before its invoice time. Sales are dealt out to `lanes` and the far fewer
+    cancellations are copied to all of them, so one customer's favourite article doesn't land in one partition.
     """
 
     slack: timedelta = timedelta(days=7)
+    lead: timedelta = timedelta(days=2)
     lanes: int = 8
 
     source_table = "invoice_feed"
@@ -108,24 +122,28 @@ class QuickCancellations(StreamJob):
         lines = stage(stream.where((F.col("revision") == 1) & ~_is_late())).dropna(subset=key)
 
         def side(name: str, kind: str, lane: Column) -> DataFrame:
-            messages = lines.where(has_type(kind)).select("message_id", *key, "invoice_ts")
-            return _once_within(messages, "invoice_ts", ON_TIME + self.slack).select(
+            messages = lines.where(has_type(kind)).select("message_id", *key, "invoice_ts", "sent_at")
+            return _once_within(messages, self.slack).select(
                 *key,
                 lane.alias("lane"),
                 F.col("message_id").alias(f"{name}_message_id"),
-                F.col("event_time").alias(f"{name}_time"),
+                F.col("invoice_ts").alias(f"{name}_time"),
+                F.col("sent").alias(f"{name}_sent"),
             )
 
+        def sent_within(length: timedelta, later: str, earlier: str) -> Column:
+            return F.expr(f"{later}_sent <= {earlier}_sent + INTERVAL {_interval(length)}")
+
         sales = side("sale", SALE, F.pmod(F.hash("message_id"), F.lit(self.lanes)))
         cancellations = side("cancel", CANCELLATION, F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))))
-        sold, cancelled = F.col("sale_time"), F.col("cancel_time")
-        delay = F.unix_micros(cancelled) - F.unix_micros(sold)
-        # Unlike days, seconds keep their length when the session's time zone changes its clocks.
-        quick = F.make_interval(secs=F.lit(int(QUICK.total_seconds())))
+        delay = epoch_seconds("cancel_time") - epoch_seconds("sale_time")
+        # Every wanted pair meets these two conditions; they tell Spark when a row can't find a partner any more.
+        drift = ON_TIME + self.lead + CLOCK_CHANGE
+        can_pair = sent_within(QUICK + drift, "cancel", "sale") & sent_within(drift, "sale", "cancel")
         pairs = (
             cancellations.join(sales, [*key, "lane"])
-            .where((cancelled >= sold) & (cancelled <= sold + quick))
-            .select("cancel_message_id", "sale_message_id", *key, F.floor(delay / 60_000_000).alias("minutes_between"))
+            .where(can_pair & delay.between(0, int(QUICK.total_seconds())))
+            .select("cancel_message_id", "sale_message_id", *key, _whole_minutes(delay).alias("minutes_between"))
         )
         return {"pairs": pairs.writeStream.format("parquet").option("path", self.path("pairs"))}
 
@@ -142,5 +160,5 @@ def stream_quick_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into pairs of a cancellation and the customer's sales of that code in the two weeks before."""
     sent_early_by = F.max(F.col("invoicedate") - F.col("sent_at"))
     (lead,) = read_table(spark, data_dir, "invoice_feed").agg(F.greatest(sent_early_by, F.lit(timedelta()))).first()
-    job = QuickCancellations(spark, scratch_path(spark, "quick_cancellations"), QuickCancellations.slack + lead)
+    job = QuickCancellations(spark, scratch_path(spark, "quick_cancellations"), lead=lead)
     return backfill_in_order(job, data_dir, "sent_at")

@@ -45,8 +45,12 @@ def store_clustered_fact(lines: DataFrame, path: str) -> DataFrame:
 
 
 def store_partitioned_fact(lines: DataFrame, path: str) -> DataFrame:
-    """Replace the fact at `path` with one partition per invoice date."""
-    return overwrite_partitioned(sales_fact(lines), path, "invoice_date")
+    """Replace the fact at `path` with one partition per invoice date.
+
+    Rebalancing gives a quiet day a single file and spreads a busy one over as many tasks as it needs.
+    """
+    fact = sales_fact(lines, lambda rows: rows.hint("rebalance", "invoice_date"))
+    return overwrite_partitioned(fact, path, "invoice_date")
 
 
 def read_fact_between(spark: SparkSession, path: str, first_day: date, last_day: date) -> DataFrame:

@@ -1,17 +1,16 @@
 """Staging: raw lines cleaned, typed and classified by the current rules. A projection, with no shuffle."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import built_once
 from tallyhouse.functions.money import LINE_MONEY, PRICE, line_revenue
 from tallyhouse.functions.rules import SALE, current_type, has_type, is_product
 from tallyhouse.functions.text import strip_space
 from tallyhouse.sources.tables import SOURCE_COLUMNS, read_raw
 
 
-@cache
+@built_once
 def _cleaned_columns() -> tuple[Column, ...]:
     return (
         F.col("invoice").alias("invoice_no"),
@@ -26,7 +25,7 @@ def _cleaned_columns() -> tuple[Column, ...]:
     )
 
 
-@cache
+@built_once
 def _derived_columns() -> tuple[Column, ...]:
     return (
         line_revenue().cast(LINE_MONEY).alias("revenue"),
