@@ -24,6 +24,24 @@ def yearly_return_rates(lines: DataFrame) -> DataFrame:
     )
 
 
+def return_rates_three_ways(lines: DataFrame) -> DataFrame:
+    """Published benchmarks count returned orders or units, and can't be held against a rate by revenue."""
+    sold, returned = has_type(SALE), has_type(CANCELLATION)
+    return (
+        lines.where(sold | returned)
+        .groupBy(F.year("invoice_date").alias("year"), "transaction_type", "invoice_no")
+        .agg(F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"))
+        .groupBy("year")
+        .agg(
+            F.count_if(sold).alias("sale_orders"),
+            F.count_if(returned).alias("cancellations"),
+            ratio(F.count_if(returned), F.count_if(sold)).alias("rate_by_orders"),
+            ratio(-total("units", returned), total("units", sold)).alias("rate_by_units"),
+            ratio(-total("revenue", returned), total("revenue", sold)).alias("rate_by_revenue"),
+        )
+    )
+
+
 def year_over_year(lines: DataFrame) -> DataFrame:
     """If the data ends within a month, that month is compared with the same days of the year before."""
     day, last_day = F.col("invoice_date"), F.col("last_day")
@@ -94,6 +112,11 @@ def return_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_return_rates(stage_invoice_lines(spark, data_dir))
 
 
+def return_rate_by_basis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's return rate by orders, by units and by revenue, side by side."""
+    return return_rates_three_ways(stage_invoice_lines(spark, data_dir))
+
+
 def year_over_year_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's sale revenue against the same month a year earlier, like for like if the last is cut short."""
     return year_over_year(stage_invoice_lines(spark, data_dir))

@@ -16,14 +16,15 @@ from tallyhouse.period import AS_OF, CALENDAR_END, CALENDAR_START
 from tallyhouse.plans.landing import land_sheets, land_text_lines
 from tallyhouse.plans.retries import Retries
 from tallyhouse.plans.staged_reload import STAGES, StagedReload
-from tallyhouse.plans.star_reload import reload_star, require_sales, star_target
+from tallyhouse.plans.star_reload import reload_from_sheets, require_sales, star_target
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.checks import require_passed
 from tallyhouse.quality.suites import WAREHOUSE_TESTS
 from tallyhouse.session import build_session
 from tallyhouse.sources.csv_sheets import read_text_lines
+from tallyhouse.sources.published import PublishedFolder
 from tallyhouse.sources.scratch import cached
-from tallyhouse.sources.sheets import stack_sheets
+from tallyhouse.sources.sinks import register_table
 from tallyhouse.sources.tables import read_table, read_yearly_sheets
 from tallyhouse.streaming.customers import CustomerRfm, SecondPurchaseCoupons
 from tallyhouse.streaming.feed import FactAppend, InvoiceTotals, QualityMonitor
@@ -77,6 +78,8 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         sheets = {label: spark.read.parquet(path) for label, path in args.sheet}
     land_sheets(sheets, args.target)
+    if args.table:
+        register_table(spark, args.table, args.target)
 
 
 def _land_csv(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,8 +93,7 @@ def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
         raise SystemExit("--stage needs --work, where the earlier stages left their outputs")
     star = star_target(spark, args.target)
     if not args.work:
-        raw = stack_sheets(read_yearly_sheets(spark, args.data))
-        reload_star(raw, star, posixpath.join(args.target, "quarantine"))
+        reload_from_sheets(spark, args.data, star, posixpath.join(args.target, "quarantine"))
         require_sales(star)
         return
     staged = StagedReload(spark, args.data, args.work, star, Retries(delay_seconds=args.retry_delay))
@@ -112,6 +114,8 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     retries = Retries(delay_seconds=args.retry_delay)
     warehouse = Warehouse(spark, args.data, args.target, args.first_day, args.last_day, args.as_of, retries)
     warehouse.build()
+    if args.database:
+        warehouse.register(args.database)
     _require_tests_pass(warehouse)
 
 
@@ -143,6 +147,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job.run(read_stream(spark, args.inbox, job.source_table), every=args.every)
 
 
+def _retired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a versioned table that its current version no longer uses."""
+    for folder in PublishedFolder(spark, args.target).retired_folders():
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="A sales warehouse on PySpark.")
     parser.add_argument("--master", help="Spark master, if spark-submit doesn't set one")
@@ -161,7 +171,9 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, data=True, target=False)
     run.add_argument("job", choices=sorted(catalog.jobs()), metavar="JOB", help="a name from the list command")
 
-    sheets = command("land", _land, data=None, target=True).add_mutually_exclusive_group(required=True)
+    land = command("land", _land, data=None, target=True)
+    land.add_argument("--table", help="also give the raw table this name in Spark's catalog")
+    sheets = land.add_mutually_exclusive_group(required=True)
     sheets.add_argument("--data", help="folder of the two yearly sheets")
     sheets.add_argument("--sheet", nargs=2, action="append", metavar=("LABEL", "PATH"), help="any Parquet sheet")
 
@@ -176,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--first-day", type=date.fromisoformat, default=CALENDAR_START, help="of the calendar")
     build.add_argument("--last-day", type=date.fromisoformat, default=CALENDAR_END, help="of the calendar")
     build.add_argument("--as-of", type=date.fromisoformat, default=AS_OF, help="the day that recency is counted to")
+    build.add_argument("--database", help="also list the tables in this database of Spark's catalog")
 
     test = command("test", _test, data=True, target=True)
     test.add_argument("--violations", choices=[each.name for each in WAREHOUSE_TESTS], metavar="MODEL.COLUMN.TEST")
@@ -188,6 +201,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, help="folder where new files appear")
     stream.add_argument("--every", help="keep running with a batch this often, e.g. '1 minute'; default: catch up once")
 
+    command("retired", _retired, data=None, target=True)
+
     for sub in (run, test, sql):
         sub.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         sub.add_argument("--rows", type=int, default=20, help="how many rows to show")

@@ -1,6 +1,8 @@
 """The dashboard's four analyses by the legacy rules. A missing revenue counts 0 in all of them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_total, total
@@ -14,19 +16,27 @@ from tallyhouse.warehouse.staging import customer_sales, sales
 
 
 def monthly_growth(lines: DataFrame) -> DataFrame:
+    """Sale revenue per month and its growth, from clean lines of every type."""
     return marts.with_growth(marts.revenue_per_month(sales(lines)).withColumn("revenue", F.zeroifnull("revenue")))
 
 
-def segment_totals(lines: DataFrame) -> DataFrame:
-    measures = marts.rfm_measures(customer_sales(lines), CUSTOMER).withColumn("monetary", F.zeroifnull("monetary"))
+def totals_per_segment(sale_lines: DataFrame, customer: Sequence[str], tie_break: Sequence[Column | str]) -> DataFrame:
+    """Customers and revenue per RFM segment. `tie_break` orders customers with equal measures."""
+    measures = marts.rfm_measures(sale_lines, customer).withColumn("monetary", F.zeroifnull("monetary"))
     return (
-        marts.with_segments(measures, [F.col("customer_id").cast("bigint"), "country"])
+        marts.with_segments(measures, tie_break)
         .groupBy("segment")
         .agg(F.count("*").alias("customers"), money_total("monetary").alias("total_revenue"))
     )
 
 
+def segment_totals(lines: DataFrame) -> DataFrame:
+    """`totals_per_segment` of clean lines; equal customers are ranked by id as a number, then by country."""
+    return totals_per_segment(customer_sales(lines), CUSTOMER, [F.col("customer_id").cast("bigint"), "country"])
+
+
 def cohort_retention(lines: DataFrame) -> DataFrame:
+    """Retention of the customer and country pairs in clean lines. Repeats make no difference."""
     return marts.cohort_retention(customer_sales(lines), CUSTOMER)
 
 

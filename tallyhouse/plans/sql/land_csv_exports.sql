@@ -1,37 +1,7 @@
-WITH split AS (
-    SELECT file_name, line_no,
-           CASE WHEN regexp_full_match(line_text || ',', '(?s)(("([^"]|"")*"|[^",][^,]*|),)*') THEN
-               list_transform(
-                   regexp_extract_all(line_text || ',', '(?s)("(?:[^"]|"")*"|[^",][^,]*|),', 1),
-                   lambda f: nullif(CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END, ''))
-           END AS fields
-    FROM export_lines
-), headers AS (
-    SELECT file_name, list_transform(fields, lambda f: replace(lower(trim(f)), ' ', '_')) AS names
-    FROM split WHERE line_no = 1
-), texts AS (
-    SELECT file_name, line_no, len(fields) = len(names) AS complete,
-           fields[list_position(names, 'invoice')] AS invoice,
-           fields[list_position(names, 'stockcode')] AS stockcode,
-           fields[list_position(names, 'description')] AS description,
-           fields[list_position(names, 'quantity')] AS quantity,
-           fields[list_position(names, 'invoicedate')] AS invoicedate,
-           fields[list_position(names, 'price')] AS price,
-           fields[list_position(names, 'customer_id')] AS customer_id,
-           fields[list_position(names, 'country')] AS country
-    FROM split LEFT JOIN headers USING (file_name) WHERE line_no > 1
-), judged AS (
-    SELECT *, coalesce(
-        complete AND invoice IS NOT NULL
-        AND strftime(try_cast(invoicedate AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = invoicedate
-        AND coalesce(regexp_full_match(quantity, '-?[0-9]{1,18}'), true)
-        AND coalesce(regexp_full_match(price, '-?[0-9]{1,18}(\.[0-9]+)?'), true)
-        AND coalesce(regexp_full_match(customer_id, '-?[0-9]{1,18}(\.[0-9]+)?'), true), false) AS readable
-    FROM texts
-)
+WITH judged AS ${judged_csv_lines}
 SELECT file_name, line_no, 'landed' AS status, invoice, stockcode, description,
        try_cast(quantity AS BIGINT) AS quantity, try_cast(invoicedate AS TIMESTAMP) AS invoicedate,
        try_cast(price AS DOUBLE) AS price, try_cast(customer_id AS DOUBLE) AS customer_id, country
-FROM judged WHERE readable
+FROM judged WHERE reason IS NULL
 UNION ALL BY NAME
-SELECT file_name, line_no, 'rejected' AS status FROM judged WHERE NOT readable
+SELECT file_name, line_no, 'rejected' AS status FROM judged WHERE reason IS NOT NULL

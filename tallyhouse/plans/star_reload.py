@@ -130,14 +130,14 @@ def described_fact(star: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def reload_from_sheets(spark: SparkSession, data_dir: str, folder: str | None = None) -> dict[str, DataFrame]:
+def reload_from_sheets(spark: SparkSession, data_dir: str, star: Target, quarantine_path: str) -> dict[str, DataFrame]:
     """Reload the star from the yearly sheets and return its published tables."""
-    folder = folder or scratch_path(spark, "star_reload")
-    target = star_target(spark, folder)
-    reload_star(stack_sheets(read_yearly_sheets(spark, data_dir)), target, posixpath.join(folder, "quarantine"))
-    return target.read()
+    reload_star(stack_sheets(read_yearly_sheets(spark, data_dir)), star, quarantine_path)
+    return star.read()
 
 
 def star_full_reload(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild and publish the integer-keyed star from the sheets; return its fact with the dimensions' values."""
-    return described_fact(reload_from_sheets(spark, data_dir, target))
+    folder = target or scratch_path(spark, "star_reload")
+    quarantine_path = posixpath.join(folder, "quarantine")
+    return described_fact(reload_from_sheets(spark, data_dir, star_target(spark, folder), quarantine_path))

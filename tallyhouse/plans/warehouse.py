@@ -16,7 +16,7 @@ from tallyhouse.quality.checks import Models, run_tests
 from tallyhouse.quality.suites import WAREHOUSE_TESTS
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import scratch_path
-from tallyhouse.sources.sinks import overwrite
+from tallyhouse.sources.sinks import overwrite, register_table
 from tallyhouse.warehouse import dimensions, marts
 from tallyhouse.warehouse.facts import store_clustered_fact
 from tallyhouse.warehouse.staging import sales, stage_invoice_lines
@@ -64,6 +64,12 @@ class Warehouse:
         tests = {test.name: test for test in WAREHOUSE_TESTS}
         return tests[test_name].violations(self.models())
 
+    def register(self, database: str) -> None:
+        """List the stored tables in a database of the session's catalog, for SQL and dashboard tools."""
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+        for name in TABLES:
+            register_table(self.spark, f"{database}.{name}", self._path(name))
+
     def _path(self, name: str) -> str:
         return posixpath.join(self.target, name)
 
@@ -120,8 +126,13 @@ def warehouse_build(spark: SparkSession, data_dir: str, target: str | None = Non
     return summarize(Warehouse(spark, data_dir, target or scratch_path(spark, "warehouse")).build())
 
 
+def stored_or_trial(spark: SparkSession, data_dir: str, target: str | None) -> Models:
+    """The models that an earlier build stored in `target`, or without a target those of a fresh trial build."""
+    if target:
+        return Warehouse(spark, data_dir, target).models()
+    return Warehouse(spark, data_dir, scratch_path(spark, "warehouse")).build()
+
+
 def warehouse_tests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run the declared data tests on the warehouse stored in `target`, or else on a fresh trial build."""
-    if target:
-        return Warehouse(spark, data_dir, target).test()
-    return run_tests(WAREHOUSE_TESTS, Warehouse(spark, data_dir, scratch_path(spark, "warehouse")).build())
+    return run_tests(WAREHOUSE_TESTS, stored_or_trial(spark, data_dir, target))

@@ -100,6 +100,17 @@ class PublishedFolder:
             listing = json.dumps({"parts": draft.parts, "notes": draft.notes}, indent=1)
             files.create_text(self.spark, self._listing_path(draft.number), listing)
 
+    def retired_folders(self) -> list[str]:
+        """The data folders that the current version doesn't use: earlier versions' and those of killed runs.
+
+        Once no writer or earlier reader is at work, they can be archived or deleted.
+        """
+        data = posixpath.join(self.root, "data")
+        in_use = {posixpath.join(data, part["folder"]) for part in self.current().parts.values()}
+        parents = {data, *map(posixpath.dirname, in_use)}
+        found = {posixpath.join(parent, name) for parent in parents for name in files.list_names(self.spark, parent)}
+        return sorted(found - in_use - parents)
+
     def _listing_path(self, number: int) -> str:
         return posixpath.join(self.root, "versions", f"{number:010d}.json")
 

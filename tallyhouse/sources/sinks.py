@@ -20,10 +20,21 @@ CSV_DIALECT = {
 
 
 def overwrite(frame: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at `path`. Reading it back with the known schema opens no file."""
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def register_table(spark: SparkSession, name: str, path: str) -> None:
+    """Give the Parquet table at `path` a name in the session's catalog, which doesn't come to own its files."""
+    if spark.catalog.tableExists(name):
+        spark.catalog.refreshTable(name)
+        if set(spark.table(name).inputFiles()) != set(spark.read.parquet(path).inputFiles()):
+            raise ValueError(f"the catalog already has a table {name} that is stored elsewhere")
+    else:
+        spark.catalog.createTable(name, files.qualified(spark, path), "parquet")
+
+
 def clustered(frame: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
     """Sort rows across the files of a write, so that Parquet's min/max statistics skip most of a filtered scan.
 

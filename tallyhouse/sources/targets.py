@@ -98,6 +98,7 @@ class DatabaseTarget:
                     f"INSERT INTO {table.name} ({', '.join(table.columns)}) SELECT * FROM {table.name}_incoming"
                     for table in self.tables
                 ),
+                *(f"DROP TABLE {table.name}_incoming" for table in self.tables),
             ]
         )
 
