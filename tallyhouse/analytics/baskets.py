@@ -39,6 +39,7 @@ def pairs_with_lift(lines: DataFrame, min_baskets: int = MIN_SHARED_BASKETS) ->
 def centrality(
     lines: DataFrame, min_baskets: int = MIN_SHARED_BASKETS, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
+    """PageRank over the articles that share at least `min_baskets` baskets, weighted by that number."""
     pairs = frequent_pairs(_memberships(lines), min_baskets)
     links = materialize(pairs.select("item_a", "item_b", "baskets").toDF("a", "b", "weight"))
     return page_rank(links, iterations, damping).withColumnRenamed("node", "stock_code")
@@ -50,6 +51,7 @@ def bundles(
     min_support: Fraction = MIN_BUNDLE_SUPPORT,
     max_size: int = 4,
 ) -> DataFrame:
+    """The sets of up to `max_size` articles in at least `min_baskets` baskets and `min_support` of all."""
     memberships = _memberships(lines)
     all_baskets = _count_baskets(memberships)
     threshold = max(min_baskets, math.ceil(min_support * all_baskets))
@@ -61,14 +63,20 @@ def bundles(
     )
 
 
-def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of articles that share at least five baskets, with their lift, for cross-selling."""
-    return pairs_with_lift(stage_invoice_lines(spark, data_dir))
+def basket_pairs(spark: SparkSession, data_dir: str, min_baskets: int = MIN_SHARED_BASKETS) -> DataFrame:
+    """The pairs of articles that share at least five baskets, with their lift, for cross-selling.
 
+    Best sellers meet everything often. A lift well above 1 marks the pairs that really belong together.
+    """
+    return pairs_with_lift(stage_invoice_lines(spark, data_dir), min_baskets)
 
-def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's PageRank among the articles bought with it, weighted by shared baskets."""
-    return centrality(stage_invoice_lines(spark, data_dir))
+
+def product_centrality(spark: SparkSession, data_dir: str, min_baskets: int = MIN_SHARED_BASKETS) -> DataFrame:
+    """Each article's PageRank among the articles bought with it, weighted by shared baskets.
+
+    A central article brings others into the basket, so running out of it costs more than its own revenue.
+    """
+    return centrality(stage_invoice_lines(spark, data_dir), min_baskets)
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:

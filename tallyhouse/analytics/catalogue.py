@@ -90,11 +90,19 @@ def code_families(lines: DataFrame) -> DataFrame:
 
 
 def categorize_products(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the product dimension with its empty categories filled by keyword rules on the description."""
+    """Store the product dimension with its empty categories filled by keyword rules on the description.
+
+    A keyword matches as a whole word or phrase in any case, so 'RUG' doesn't match 'RUGGED'. Of several matching
+    rules the lowest priority wins, then the lowest id. `origin` says where each category came from.
+    """
     products, rules = (read_table(spark, data_dir, name) for name in ("product_register", "category_rules"))
     return overwrite(categorized(products, rules), target or scratch_path(spark, "dim_product")).drop("description")
 
 
 def product_code_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sold code with its family: the codes that mistyping and shared descriptions connect it to."""
+    """Every sold code with its family: the codes that mistyping and shared descriptions connect it to.
+
+    An article that was re-coded or mistyped has its sales split over several codes and ranks too low. Grouping by
+    `family_code`, the family's smallest code, puts them together again, however long the chain of links.
+    """
     return code_families(stage_invoice_lines(spark, data_dir))

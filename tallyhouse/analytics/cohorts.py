@@ -21,21 +21,24 @@ def _activity(lines: DataFrame) -> DataFrame:
     return cohort_activity(customer_sales(lines), ["customer_id"])
 
 
-def cohort_grid(lines: DataFrame) -> DataFrame:
-    """Every cohort at every age up to the last month with a sale: cohort_size, active customers and revenue."""
-    by_age = Window.partitionBy("cohort_month").orderBy("month_number")
+def cohort_grid(activity: DataFrame, *traits: str) -> DataFrame:
+    """Every cohort at every age up to the last month with a sale: cohort_size, active customers and revenue.
+
+    `activity` is that of `cohort_activity`. Columns that are fixed per customer, `traits`, split the cohorts.
+    """
+    by_age = Window.partitionBy("cohort_month", *traits).orderBy("month_number")
     last_month = F.max(F.add_months("cohort_month", F.col("month_number"))).over(Window.partitionBy())
     until = F.coalesce(F.lead("month_number").over(by_age) - 1, dates.months_apart("cohort_month", "last_month"))
     filled = F.col("age") > F.col("month_number")
     return (
-        _activity(lines)
-        .groupBy("cohort_month", "month_number")
+        activity.groupBy("cohort_month", *traits, "month_number")
         .agg(F.count("*").alias("active"), money_total("revenue").alias("revenue"))
         .withColumn("last_month", last_month)
         .withColumns({"until": until, "cohort_size": F.first("active").over(by_age)})
         .withColumn("age", F.explode(F.sequence("month_number", "until")))
         .select(
             "cohort_month",
+            *traits,
             F.col("age").alias("month_number"),
             "cohort_size",
             *[F.when(filled, 0).otherwise(F.col(name)).alias(name) for name in ("active", "revenue")],
@@ -43,10 +46,10 @@ def cohort_grid(lines: DataFrame) -> DataFrame:
     )
 
 
-def pooled_retention(lines: DataFrame) -> DataFrame:
+def _pooled(activity: DataFrame, *traits: str) -> DataFrame:
     return (
-        cohort_grid(lines)
-        .groupBy("month_number")
+        cohort_grid(activity, *traits)
+        .groupBy(*traits, "month_number")
         .agg(
             F.count("*").alias("cohorts"),
             F.sum("cohort_size").alias("eligible_customers"),
@@ -56,10 +59,23 @@ def pooled_retention(lines: DataFrame) -> DataFrame:
     )
 
 
+def pooled_retention(lines: DataFrame) -> DataFrame:
+    """Per age in months, the customers who are old enough to have reached it and those who bought at it."""
+    return _pooled(_activity(lines))
+
+
+def early_return_retention(lines: DataFrame) -> DataFrame:
+    """`pooled_retention` from month 2 on, apart for the customers who did and who didn't buy in month 1."""
+    returned_early = F.bool_or(F.col("month_number") == 1).over(Window.partitionBy("customer_id"))
+    curves = _pooled(_activity(lines).withColumn("returned_early", returned_early), "returned_early")
+    return curves.where(F.col("month_number") > 1)
+
+
 def cumulative_revenue(lines: DataFrame) -> DataFrame:
+    """Every cohort at every age with its revenue so far; a month without sales adds 0."""
     by_age = Window.partitionBy("cohort_month").orderBy("month_number")
     return (
-        cohort_grid(lines)
+        cohort_grid(_activity(lines))
         .drop("active")
         .withColumn("cumulative_revenue", F.sum("revenue").over(by_age))
         .withColumn("revenue_per_customer", ratio("cumulative_revenue", "cohort_size"))
@@ -95,6 +111,7 @@ def second_purchases(lines: DataFrame) -> DataFrame:
 
 
 def monthly_flows(lines: DataFrame) -> DataFrame:
+    """One row per month from the first to the last with an active customer, empty months included."""
     age = F.col("month_number")
     months_away = age - F.lag(age).over(Window.partitionBy("customer_id").orderBy(age))
     months = (
@@ -113,20 +130,40 @@ def monthly_flows(lines: DataFrame) -> DataFrame:
 
 
 def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One retention curve over all cohorts, weighted by size; each age counts only the cohorts that reached it."""
+    """One retention curve over all cohorts, weighted by size; each age counts only the cohorts that reached it.
+
+    The first cohort holds all the customers from before the data starts, so its own curve flatters the business.
+    """
     return pooled_retention(stage_invoice_lines(spark, data_dir))
 
 
+def retention_by_early_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later retention of customers who bought again in the month after their first, and of those who didn't.
+
+    The gap between the two curves is the most that a second-purchase campaign can win.
+    """
+    return early_return_retention(stage_invoice_lines(spark, data_dir))
+
+
 def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cohort's revenue month by month, and what it adds up to per acquired customer."""
+    """Each cohort's revenue month by month, and what it adds up to per acquired customer.
+
+    Held against the cost of winning a customer, it shows the age at which a cohort has paid for itself.
+    """
     return cumulative_revenue(stage_invoice_lines(spark, data_dir))
 
 
 def second_purchase_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many new customers of each cohort buy again on a later day, and how soon."""
+    """How many new customers of each cohort buy again on a later day, and how soon.
+
+    It says when a reminder is due. Young cohorts have had less time to return, and are not adjusted for that.
+    """
     return second_purchases(stage_invoice_lines(spark, data_dir))
 
 
 def customer_monthly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's customers as acquired, retained or reactivated, and those of the month before who lapsed."""
+    """Each month's customers as acquired, retained or reactivated, and those of the month before who lapsed.
+
+    A steady number of active customers can hide a base that leaks as fast as it is filled.
+    """
     return monthly_flows(stage_invoice_lines(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import hash_key
 from tallyhouse.functions.money import MONEY, money_total, ratio, total
-from tallyhouse.functions.rules import AT_RISK, SALE, has_type, is_product, segment
+from tallyhouse.functions.rules import AT_RISK, NO_SEGMENT, SALE, has_type, is_product, segment
 from tallyhouse.operators.grouped import highest
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import with_ntiles, with_position
@@ -19,7 +19,6 @@ from tallyhouse.warehouse.marts import score_orders, segmented_customers
 from tallyhouse.warehouse.staging import customer_sales, stage_invoice_lines
 
 YEAR_BEFORE = AS_OF.replace(year=AS_OF.year - 1)
-NO_SEGMENT = "None"
 
 
 def segment_shares(customers: DataFrame) -> DataFrame:
@@ -104,6 +103,7 @@ def winback_targets(lines: DataFrame, as_of: date = AS_OF) -> DataFrame:
 
 
 def concentration_curve(lines: DataFrame) -> DataFrame:
+    """Customers by falling revenue, ties by id, with running totals from a window that is split over tasks."""
     revenue, one = F.col("revenue"), F.lit(1)
     curve = SplitWindow([], [revenue.desc(), "customer_id"]).with_columns(
         customer_sales(lines).groupBy("customer_id").agg(money_total("revenue").alias("revenue")),
@@ -125,31 +125,47 @@ def concentration_curve(lines: DataFrame) -> DataFrame:
 
 
 def country_versions(lines: DataFrame) -> DataFrame:
+    """One row per customer and unbroken run of the same country, over lines of every type."""
     located = lines.select("customer_id", "invoice_ts", "country").dropna()
     runs = value_runs(located, "customer_id", "invoice_ts", "country")
     return runs.withColumn("is_current", F.col("valid_to").isNull())
 
 
-def rfm_segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each RFM segment's share of customers and of revenue, with its mean recency and frequency."""
-    return segment_shares(segmented_customers(stage_invoice_lines(spark, data_dir)))
+def rfm_segment_shares(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each RFM segment's share of customers and of revenue, with its mean recency and frequency.
 
+    The two shares side by side show which few customers the business rests on.
+    """
+    return segment_shares(segmented_customers(stage_invoice_lines(spark, data_dir), as_of))
 
-def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers moved from each RFM segment to each other in the last year, and what they spent."""
-    return segment_moves(stage_invoice_lines(spark, data_dir))
 
+def rfm_segment_migration(spark: SparkSession, data_dir: str, earlier: date = YEAR_BEFORE) -> DataFrame:
+    """How many customers moved from each RFM segment to each other in the last year, and what they spent.
 
-def winback_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers at risk, highest spend first, with their main country and favourite article."""
-    return winback_targets(stage_invoice_lines(spark, data_dir))
+    Customers are scored on the lines before `earlier` and again on all lines. Newcomers come from 'None'.
+    """
+    return segment_moves(stage_invoice_lines(spark, data_dir), earlier)
+
+
+def winback_list(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The customers at risk, highest spend first, with their main country and favourite article.
+
+    They bought often and much but not lately. The list says whom to approach first and what to offer.
+    """
+    return winback_targets(stage_invoice_lines(spark, data_dir), as_of)
 
 
 def customer_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's place by sale revenue, with the shares of customers and of revenue up to that place."""
+    """Every customer's place by sale revenue, with the shares of customers and of revenue up to that place.
+
+    Plotted against each other, the two shares show how much depends on the largest customers.
+    """
     return concentration_curve(stage_invoice_lines(spark, data_dir))
 
 
 def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's countries as dated versions without gaps or overlaps: a type 2 dimension."""
+    """Each customer's countries as dated versions without gaps or overlaps: a type 2 dimension.
+
+    A customer who moved stays one customer, and each sale can still be put in the country of its time.
+    """
     return country_versions(stage_invoice_lines(spark, data_dir))

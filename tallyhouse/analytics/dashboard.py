@@ -11,8 +11,7 @@ from tallyhouse.functions import dates
 from tallyhouse.functions.keys import country_or_unknown
 from tallyhouse.functions.money import MONEY, money_total, ratio, total
 from tallyhouse.functions.rules import CANCELLATION, NET_REVENUE_TYPES, SALE, SHIPPING, has_type
-from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.joins import lookup, sized
 from tallyhouse.warehouse.dimensions import main_countries
 from tallyhouse.warehouse.staging import sales, stage_invoice_lines
 
@@ -29,6 +28,7 @@ def _orders(lines: DataFrame, *detail: str) -> DataFrame:
 
 
 def headline_figures(lines: DataFrame) -> DataFrame:
+    """One row over the given staged lines. Customers count with lines of any type, orders only with net ones."""
     net = has_type(*NET_REVENUE_TYPES)
     figures = _orders(lines, "transaction_type").agg(
         money_total("revenue", net).alias("net_revenue"),
@@ -68,9 +68,9 @@ def filter_cube(lines: DataFrame) -> DataFrame:
 
 def country_revenue(lines: DataFrame) -> DataFrame:
     """Revenue follows the customer's main country, as in the wide mart, not the country on the line."""
-    orders = materialize(_orders(lines.where(has_type(*NET_REVENUE_TYPES))))
+    orders = _orders(lines.where(has_type(*NET_REVENUE_TYPES)))
     countries = (
-        lookup(orders, materialize(main_countries(lines)), ["customer_id"])
+        lookup(orders, sized(main_countries(lines)), ["customer_id"], key_source=lines)
         .groupBy(country_or_unknown().alias("country"))
         .agg(
             money_total("revenue").alias("net_revenue"),
@@ -82,6 +82,7 @@ def country_revenue(lines: DataFrame) -> DataFrame:
 
 
 def guest_shares(lines: DataFrame) -> DataFrame:
+    """Sale lines and revenue per country and year, in all and of guests."""
     guest = F.col("customer_id").isNull()
     return (
         sales(lines)
@@ -97,6 +98,7 @@ def guest_shares(lines: DataFrame) -> DataFrame:
 
 
 def per_invoice(lines: DataFrame) -> DataFrame:
+    """Where an invoice's lines disagree on its time or customer, the earliest time and the smallest id count."""
     parts = {"sale_revenue": SALE, "shipping_revenue": SHIPPING, "cancelled_revenue": CANCELLATION}
     invoices = lines.groupBy("invoice_no").agg(
         F.min("invoice_ts").alias("invoice_ts"),
@@ -109,25 +111,41 @@ def per_invoice(lines: DataFrame) -> DataFrame:
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row with net revenue, customers, orders, the return rate and the average order value."""
+    """One row with net revenue, customers, orders, the return rate and the average order value.
+
+    The average order value is net revenue over the invoices that it comes from, cancellations included.
+    """
     return headline_figures(stage_invoice_lines(spark, data_dir))
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures for every combination of the month, weekday and country filters, counted exactly."""
+    """The headline figures for every combination of the month, weekday and country filters, counted exactly.
+
+    Distinct orders and customers can't be added up across cells, so the dashboard gets each combination ready made.
+    A filter that is not in use shows '(all)'.
+    """
     return filter_cube(stage_invoice_lines(spark, data_dir))
 
 
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net revenue, orders and customers by the customer's main country, with guests under 'Unknown'."""
+    """Net revenue, orders and customers by the customer's main country, with guests under 'Unknown'.
+
+    This is the geography of the customer dimension; `guest_share_by_country` goes by the country on the line.
+    """
     return country_revenue(stage_invoice_lines(spark, data_dir))
 
 
 def guest_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The guests' share of sales by the line's own country and year, which the unknown member hides."""
+    """The guests' share of sales by the line's own country and year, which the unknown member hides.
+
+    Where it is high, the customer analyses see only part of the market.
+    """
     return guest_shares(stage_invoice_lines(spark, data_dir))
 
 
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per invoice with its time, customer, size and revenue by type."""
+    """One row per invoice with its time, customer, size and revenue by type.
+
+    The base for anything about order values and basket sizes.
+    """
     return per_invoice(stage_invoice_lines(spark, data_dir))

@@ -10,11 +10,10 @@ from tallyhouse.functions.keys import country_or_unknown
 from tallyhouse.functions.money import money_total, ratio, total
 from tallyhouse.operators.grouped import highest, top_per_group
 from tallyhouse.operators.ranking import with_ntiles
+from tallyhouse.period import CALENDAR_START, WHOLE_YEARS
 from tallyhouse.sources.tables import read_raw
 from tallyhouse.warehouse.staging import product_sales, stage, stage_invoice_lines
 
-# Whole trading years, so that every calendar month counts equally often.
-WHOLE_YEARS = (date(2009, 12, 1), date(2011, 11, 30))
 PEAK_MONTHS = (9, 10, 11)
 LULL_MONTHS = (12, 1, 2)
 
@@ -27,6 +26,7 @@ def _revenue_and_units() -> list[Column]:
 
 
 def leaders_by_country_and_month(lines: DataFrame, size: int = 10) -> DataFrame:
+    """Each country and month's first `size` articles by revenue, ties by code."""
     totals = (
         product_sales(lines)
         .groupBy(country_or_unknown().alias("country"), dates.month_start("invoice_date").alias("month"), "stock_code")
@@ -38,6 +38,7 @@ def leaders_by_country_and_month(lines: DataFrame, size: int = 10) -> DataFrame:
 
 
 def profiles(lines: DataFrame) -> DataFrame:
+    """An article's profile says in which of its two exact quintile scores it reaches 5."""
     totals = product_sales(lines).groupBy("stock_code").agg(*_revenue_and_units())
     scored = with_ntiles(totals, {"revenue_score": F.col("revenue"), "units_score": F.col("units")}, ["stock_code"])
     valuable, popular = F.col("revenue_score") == 5, F.col("units_score") == 5
@@ -45,11 +46,12 @@ def profiles(lines: DataFrame) -> DataFrame:
     return scored.withColumn("profile", profile.otherwise("other"))
 
 
-def seasonality(lines: DataFrame, whole_years: tuple[date, date] = WHOLE_YEARS) -> DataFrame:
+def seasonality(lines: DataFrame, first_day: date = CALENDAR_START, years: int = WHOLE_YEARS) -> DataFrame:
+    """One row per article with units in the whole years. Even demand has a `peak_index` of 1."""
     month = F.col("month")
     articles = (
         product_sales(lines)
-        .where(F.col("invoice_date").between(*whole_years))
+        .where(dates.within_years("invoice_date", first_day, years))
         .groupBy("stock_code", F.month("invoice_date").alias("month"))
         .agg(total("quantity").alias("month_units"))
         .groupBy("stock_code")
@@ -85,21 +87,33 @@ def elasticities(raw: DataFrame, min_lines: int = 20) -> DataFrame:
     )
 
 
-def top_products_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten articles with the highest sale revenue in each country and month."""
-    return leaders_by_country_and_month(stage_invoice_lines(spark, data_dir))
+def top_products_by_country_month(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+    """The ten articles with the highest sale revenue in each country and month, for the dashboard's filters."""
+    return leaders_by_country_and_month(stage_invoice_lines(spark, data_dir), size)
 
 
 def product_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every article's revenue and volume quintiles, and whether it leads in value, in volume or in both."""
+    """Every article's revenue and volume quintiles, and whether it leads in value, in volume or in both.
+
+    Leaders in value must never be out of stock; leaders in volume are the ones to promote.
+    """
     return profiles(stage_invoice_lines(spark, data_dir))
 
 
-def product_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each article's demand falls in the autumn peak and the winter lull, and its best month."""
-    return seasonality(stage_invoice_lines(spark, data_dir))
+def product_seasonality(
+    spark: SparkSession, data_dir: str, first_day: date = CALENDAR_START, years: int = WHOLE_YEARS
+) -> DataFrame:
+    """How much of each article's demand falls in the autumn peak and the winter lull, and its best month.
+
+    It says which stock to build up before September. Only whole trading years count, so no month weighs more.
+    """
+    return seasonality(stage_invoice_lines(spark, data_dir), first_day, years)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each article, the log-log line of quantity on price: how strongly order sizes respond to discounts."""
+    """For each article, the log-log line of quantity on price: how strongly order sizes respond to discounts.
+
+    Below -1, a lower price came with more revenue per line. Articles with fewer than 20 priced lines, or with one
+    price or quantity only, can't be fitted and are left out.
+    """
     return elasticities(read_raw(spark, data_dir))

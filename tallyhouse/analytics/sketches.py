@@ -109,21 +109,34 @@ def frequent_articles(lines: DataFrame, min_share: float = 0.005) -> DataFrame:
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store a sketch per month; estimate customers and invoices per month, quarter, year and overall from them."""
+    """Store a sketch per month; estimate customers and invoices per month, quarter, year and overall from them.
+
+    Exact distinct counts can't be added up, and each new period would need another scan. Sketches merge, so any
+    period is answered from a few kilobytes, usually within 2%.
+    """
     summaries = monthly_summaries(stage_invoice_lines(spark, data_dir))
     return period_estimates(overwrite(summaries, target or scratch_path(spark, "monthly_summaries")))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's number of orders and estimated quantiles of their values."""
+    """Each month's number of orders and estimated quantiles of their values.
+
+    A few wholesale orders lift the average far above the usual order. Each quantile's rank is off by at most 0.1%.
+    """
     return order_value_quantiles(stage_invoice_lines(spark, data_dir))
 
 
-def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RFM scores against estimated quintile limits: equal customers score equally, and nothing is sorted."""
-    return threshold_scores(stage_invoice_lines(spark, data_dir))
+def approx_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """RFM scores against estimated quintile limits: equal customers score equally, and nothing is sorted.
+
+    The exact quintiles of `mart_rfm` must split customers with the same number of orders between two scores.
+    """
+    return threshold_scores(stage_invoice_lines(spark, data_dir), as_of)
+
 
+def approx_frequent_products(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
+    """The articles on at least 0.5% of all sale lines, from one pass that doesn't count every article.
 
-def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles on at least 0.5% of all sale lines, from one pass that doesn't count every article."""
-    return frequent_articles(stage_invoice_lines(spark, data_dir))
+    None of them is missed, and an estimate is off by less than 0.05% of all lines.
+    """
+    return frequent_articles(stage_invoice_lines(spark, data_dir), min_share)

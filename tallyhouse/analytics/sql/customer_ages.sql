@@ -5,5 +5,5 @@ ages AS (
     FROM (SELECT customer_id, min(month_start) AS cohort_month, max(max(month_start)) OVER () AS last_month
           FROM months GROUP BY customer_id)
 )
-SELECT cohort_month, age AS month_number, revenue
+SELECT ages.customer_id, cohort_month, age AS month_number, revenue
 FROM ages LEFT JOIN months ON months.customer_id = ages.customer_id AND month_start = cohort_month + to_months(age)

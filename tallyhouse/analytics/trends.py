@@ -1,5 +1,7 @@
 """Revenue over time. Every unpartitioned window here sees one row per day, month or year."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,10 +9,15 @@ from tallyhouse.functions import dates
 from tallyhouse.functions.money import MONEY, money_total, ratio, total
 from tallyhouse.functions.rules import CANCELLATION, SALE, has_type
 from tallyhouse.operators.frames import fill_gaps
+from tallyhouse.period import CALENDAR_START, WHOLE_YEARS
+from tallyhouse.warehouse.marts import cohort_activity
 from tallyhouse.warehouse.staging import sales, stage_invoice_lines
 
+GROWTH_CAUSES = ("acquired", "reactivated", "expansion", "contraction", "lapsed", "guests")
+
 
 def yearly_return_rates(lines: DataFrame) -> DataFrame:
+    """A cancellation counts in its own year, not in that of the sale."""
     year_before = Window.orderBy("year").rangeBetween(-1, -1)
     return (
         lines.where(has_type(SALE, CANCELLATION))
@@ -107,21 +114,109 @@ def trailing_days(lines: DataFrame) -> DataFrame:
     )
 
 
+def growth_by_cause(lines: DataFrame) -> DataFrame:
+    """A customer's spend in a month is entered twice: as that month's, and as what the next one starts from.
+
+    Guests count as one customer. Every step after the first aggregation reuses the partitioning by customer.
+    """
+    spend, before = F.col("spend"), F.col("before")
+    entries = cohort_activity(sales(lines), ["customer_id"]).selectExpr(
+        "customer_id",
+        "cohort_month",
+        "stack(2, month_start, zeroifnull(revenue), NULL, add_months(month_start, 1), NULL, zeroifnull(revenue))"
+        " AS (month_start, spend, before)",
+    )
+    cause = (
+        F.when(F.col("customer_id").isNull(), "guests")
+        .when(F.col("month_start") == F.col("cohort_month"), "acquired")
+        .when(before.isNull(), "reactivated")
+        .when(spend.isNull(), "lapsed")
+        .when(spend > before, "expansion")
+        .otherwise("contraction")
+    )
+    months = (
+        entries.groupBy("customer_id", "cohort_month", "month_start")
+        .agg(F.sum(spend).alias("spend"), F.sum(before).alias("before"))
+        .withColumns({"cause": cause, "change": F.zeroifnull(spend) - F.zeroifnull(before)})
+        .groupBy("month_start")
+        .agg(
+            money_total(before).alias("prev_month_revenue"),
+            *[money_total("change", F.col("cause") == name).alias(name) for name in GROWTH_CAUSES],
+            money_total(spend).alias("revenue"),
+        )
+    )
+    # The last row is the month after the data ends.
+    has_next = F.lead("month_start").over(Window.orderBy("month_start")).isNotNull()
+    return months.withColumn("has_next", has_next).where("has_next").drop("has_next")
+
+
+def seasonal_indices(lines: DataFrame, first_day: date = CALENDAR_START, years: int = WHOLE_YEARS) -> DataFrame:
+    """Each month with sales against the mean month of its trading year. Years are numbered from 1."""
+    if first_day.day != 1:
+        raise ValueError("a trading year starts on the first day of a month")
+    same_year = Window.partitionBy("trading_year")
+    return (
+        sales(lines)
+        .where(dates.within_years("invoice_date", first_day, years))
+        .groupBy(dates.month_start("invoice_date").alias("month_start"))
+        .agg(money_total("revenue").alias("revenue"))
+        .select(
+            (dates.months_apart(F.lit(first_day), "month_start") / 12 + 1).cast("int").alias("trading_year"),
+            dates.year_month("month_start").alias("year_month"),
+            dates.month_name("month_start").alias("month_name"),
+            "revenue",
+        )
+        .withColumn("seasonal_index", 12 * ratio("revenue", F.sum("revenue").over(same_year)))
+        .withColumn("place", F.row_number().over(same_year.orderBy(F.desc("revenue"), "year_month")))
+    )
+
+
 def return_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cancelled over sold revenue for each year, next to the rate of the year before."""
+    """Cancelled over sold revenue for each year, next to the rate of the year before.
+
+    Other firms count returns in other ways, so the firm's own past is the yardstick.
+    """
     return yearly_return_rates(stage_invoice_lines(spark, data_dir))
 
 
 def return_rate_by_basis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's return rate by orders, by units and by revenue, side by side."""
+    """Each year's return rate by orders, by units and by revenue, side by side.
+
+    A published figure can only be held against the rate that is counted the same way.
+    """
     return return_rates_three_ways(stage_invoice_lines(spark, data_dir))
 
 
 def year_over_year_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's sale revenue against the same month a year earlier, like for like if the last is cut short."""
+    """Each month's sale revenue against the same month a year earlier, like for like if the last is cut short.
+
+    In a seasonal trade, growth from month to month mostly shows the season. This shows the trend.
+    """
     return year_over_year(stage_invoice_lines(spark, data_dir))
 
 
 def daily_revenue_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sale revenue for every calendar day, with 7- and 28-day revenue and the exact customers of 28 days."""
+    """Sale revenue for every calendar day, with 7- and 28-day revenue and the exact customers of 28 days.
+
+    Whole weeks smooth out the weekdays. Days without sales have a row, so every window is as long as it says.
+    """
     return trailing_days(stage_invoice_lines(spark, data_dir))
+
+
+def revenue_growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in sale revenue, split by who caused it.
+
+    New and returning customers, regulars who spent more or less, those who stayed away, and guests: added to the
+    revenue of the calendar month before, the six amounts give this month's, to the cent.
+    """
+    return growth_by_cause(stage_invoice_lines(spark, data_dir))
+
+
+def revenue_seasonality(
+    spark: SparkSession, data_dir: str, first_day: date = CALENDAR_START, years: int = WHOLE_YEARS
+) -> DataFrame:
+    """Each month's sale revenue as an index of its trading year's mean month, with its place in that year.
+
+    A peak or lull that comes back in every year is a season to plan stock and promotions for.
+    """
+    return seasonal_indices(stage_invoice_lines(spark, data_dir), first_day, years)

@@ -23,6 +23,7 @@ def _is_job(function: Callable) -> bool:
 
 @cache
 def jobs() -> dict[str, Job]:
+    """Every job by its name."""
     found = {}
     for module in pkgutil.walk_packages(tallyhouse.__path__, "tallyhouse."):
         if module.name.split(".")[1] in JOB_PACKAGES:
@@ -30,3 +31,14 @@ def jobs() -> dict[str, Job]:
                 if function.__module__ == module.name and not name.startswith("_") and _is_job(function):
                     found[name] = function
     return found
+
+
+def summary(job: Job) -> str:
+    """What the job returns, in one line."""
+    return inspect.getdoc(job).splitlines()[0]
+
+
+def options(job: Job) -> dict[str, object]:
+    """The job's optional parameters with their defaults."""
+    parameters = inspect.signature(job).parameters
+    return {name: each.default for name, each in parameters.items() if each.default is not each.empty}

@@ -28,7 +28,7 @@ from tallyhouse.sources.sinks import register_table
 from tallyhouse.sources.tables import read_table, read_yearly_sheets
 from tallyhouse.streaming.customers import CustomerRfm, SecondPurchaseCoupons
 from tallyhouse.streaming.feed import FactAppend, InvoiceTotals, QualityMonitor
-from tallyhouse.streaming.jobs import read_stream
+from tallyhouse.streaming.jobs import full_batch_bytes, read_stream
 from tallyhouse.streaming.live import HourlyRevenue, QuickCancellations
 
 log = logging.getLogger("tallyhouse")
@@ -60,15 +60,13 @@ def _takes(function: Callable, parameter: str) -> bool:
 
 def _list_jobs() -> None:
     for name, job in sorted(catalog.jobs().items()):
-        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        print(f"{name}: {catalog.summary(job)}")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one job by name, and show or store its result."""
     job = catalog.jobs()[args.job]
-    if args.target and not _takes(job, "target"):
-        raise SystemExit(f"{args.job} keeps no tables of its own; use --output to store its result")
-    _deliver(job(spark, args.data, args.target) if args.target else job(spark, args.data), args)
+    _deliver(job(spark, args.data, **{name: getattr(args, name) for name in catalog.options(job)}), args)
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -144,7 +142,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
             raise SystemExit(f"{args.job} needs --data for the product register")
         settings["products"] = read_table(spark, args.data, "product_register")
     job = kind(spark, args.target, **settings)
-    job.run(read_stream(spark, args.inbox, job.source_table), every=args.every)
+    job.run(read_stream(spark, args.inbox, job.source_table, full_batch_bytes(spark)), every=args.every)
 
 
 def _retired(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -153,6 +151,26 @@ def _retired(spark: SparkSession, args: argparse.Namespace) -> None:
         print(folder)
 
 
+def _add_result_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
+    command.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
+
+def _add_jobs(run: argparse.ArgumentParser) -> None:
+    """One subcommand per job, with an option for each of the job's optional parameters."""
+    jobs = run.add_subparsers(dest="job", required=True, metavar="JOB", help="a name from the list command")
+    for name, job in sorted(catalog.jobs().items()):
+        command = jobs.add_parser(name, description=inspect.getdoc(job))
+        command.add_argument("--data", required=True, help="folder of the input tables")
+        for option, default in catalog.options(job).items():
+            if option == "target":
+                command.add_argument("--target", help="folder of the job's tables; without it, none outlast the run")
+            else:
+                parse = date.fromisoformat if isinstance(default, date) else type(default)
+                command.add_argument(f"--{option.replace('_', '-')}", type=parse, default=default, help=f"[{default}]")
+        _add_result_options(command)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="A sales warehouse on PySpark.")
     parser.add_argument("--master", help="Spark master, if spark-submit doesn't set one")
@@ -168,8 +186,9 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--target", required=target, help="folder of the tables that the job keeps")
         return sub
 
-    run = command("run", _run, data=True, target=False)
-    run.add_argument("job", choices=sorted(catalog.jobs()), metavar="JOB", help="a name from the list command")
+    run = commands.add_parser("run", help=_run.__doc__, description=_run.__doc__)
+    run.set_defaults(action=_run)
+    _add_jobs(run)
 
     land = command("land", _land, data=None, target=True)
     land.add_argument("--table", help="also give the raw table this name in Spark's catalog")
@@ -203,9 +222,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("retired", _retired, data=None, target=True)
 
-    for sub in (run, test, sql):
-        sub.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
-        sub.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    for sub in (test, sql):
+        _add_result_options(sub)
     for sub in (reload, build):
         sub.add_argument("--retry-delay", type=float, default=60, help="seconds before each of the two retries")
     return parser

@@ -1,5 +1,7 @@
 """Calendar expressions whose results don't depend on the session's time zone or locale."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ def date_key(day: Column | str) -> Column:
 
 
 def month_start(day: Column | str) -> Column:
+    """The first day of the day's month."""
     return F.trunc(day, "month")
 
 
@@ -31,16 +34,23 @@ def months_apart(earlier: Column | str, later: Column | str) -> Column:
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
+def within_years(day: str, first_day: date, years: int) -> Column:
+    """Whether the day lies in the whole years that start on `first_day`."""
+    return (F.col(day) >= first_day) & (F.col(day) < F.add_months(F.lit(first_day), 12 * years))
+
+
 def iso_weekday(day: Column | str) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(day) + 1
 
 
 def month_name(day: Column | str) -> Column:
+    """The month's full English name."""
     return F.element_at(F.split(F.lit(MONTH_NAMES), " "), F.month(day))
 
 
 def day_name(day: Column | str) -> Column:
+    """The weekday's full English name."""
     return F.element_at(F.split(F.lit(DAY_NAMES), " "), iso_weekday(day))
 
 

@@ -24,6 +24,8 @@ ACCOUNTING_CODES = ("B", "BANK CHARGES", "AMAZONFEE")
 NON_PRODUCT_CODES = ("POST", "DOT", "C2", "M", "B", "D", "S", "BANK CHARGES", "AMAZONFEE", "CRUK", "PADS", "GIFT")
 
 AT_RISK = "At-Risk"
+# Stands for the segment of someone who has no sale to be scored on.
+NO_SEGMENT = "None"
 
 
 @built_once

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_total, total
 from tallyhouse.functions.rules import ADJUSTMENT, CANCELLATION, SALE, WRITE_OFF, has_type
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, sized
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.warehouse.staging import product_sales, stage_invoice_lines
 
@@ -24,7 +24,7 @@ REVIEW_SCORE = 4.0
 
 def _invoice_traits(lines: DataFrame) -> DataFrame:
     log_price = F.when(F.col("unit_price") > 0, F.ln("unit_price"))
-    usual_prices = materialize(product_sales(lines).groupBy("stock_code").agg(F.avg(log_price).alias("usual")))
+    usual_prices = sized(product_sales(lines).groupBy("stock_code").agg(F.avg(log_price).alias("usual")))
     kind = (
         F.when(F.bool_or(has_type(CANCELLATION)), CANCELLATION)
         .when(F.bool_or(has_type(ADJUSTMENT)), ADJUSTMENT)
@@ -78,6 +78,10 @@ def scored_invoices(lines: DataFrame, review_score: float = REVIEW_SCORE) -> Dat
     )
 
 
-def invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual every invoice is for its customer and why, so that keying errors get a look before reporting."""
-    return scored_invoices(stage_invoice_lines(spark, data_dir))
+def invoice_anomaly_scores(spark: SparkSession, data_dir: str, review_score: float = REVIEW_SCORE) -> DataFrame:
+    """How unusual every invoice is for its customer and why, so that keying errors get a look before reporting.
+
+    The score is in standard deviations of the invoice's value, size, largest quantity or price level, whichever
+    is furthest off. From `review_score` on, the invoice is marked for a look.
+    """
+    return scored_invoices(stage_invoice_lines(spark, data_dir), review_score)

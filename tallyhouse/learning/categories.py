@@ -39,12 +39,17 @@ def proposed_categories(products: DataFrame) -> DataFrame:
 
 
 def held_out_accuracy(proposals: DataFrame) -> float | None:
+    """The share of held-out products whose proposal is their hand-set category; None if there are none."""
     right = F.col("predicted_category") == F.col("category")
     return proposals.where(F.col("split") == TEST).agg(F.avg(right.cast("int"))).first()[0]
 
 
 def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A proposed category for every product, learned from four fifths of the hand-labelled ones."""
+    """A proposed category for every product, learned from four fifths of the hand-labelled ones.
+
+    It fills the gaps that keyword rules leave, and a proposal that contradicts a label is worth a second look. The
+    accuracy on the other fifth is logged.
+    """
     proposals = proposed_categories(read_table(spark, data_dir, "product_register"))
     log.info("accuracy on the held-out products: %s", held_out_accuracy(proposals))
     return proposals

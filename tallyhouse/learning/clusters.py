@@ -29,6 +29,9 @@ def clustered_customers(lines: DataFrame, clusters: int = 6, as_of: date = AS_OF
     return model.transform(points).drop("features")
 
 
-def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's recency, frequency and spend, and which of six learned groups they belong to."""
-    return clustered_customers(stage_invoice_lines(spark, data_dir))
+def customer_clusters(spark: SparkSession, data_dir: str, clusters: int = 6, as_of: date = AS_OF) -> DataFrame:
+    """Every customer's recency, frequency and spend, and which of six learned groups they belong to.
+
+    Unlike the segments, the groups follow the data instead of fixed limits. Their numbers carry no order.
+    """
+    return clustered_customers(stage_invoice_lines(spark, data_dir), clusters, as_of)

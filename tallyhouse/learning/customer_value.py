@@ -122,15 +122,26 @@ def spend_forecasts(lines: DataFrame, cutoff: date = SPEND_CUTOFF, horizon_days:
     )
 
 
-def repurchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's chance of buying in the last 90 days of the period, learned before them, and whether they did."""
-    chances = repurchase_chances(stage_invoice_lines(spark, data_dir))
+def repurchase_model(
+    spark: SparkSession, data_dir: str, cutoff: date = REPURCHASE_CUTOFF, horizon_days: int = 90
+) -> DataFrame:
+    """Each customer's chance of buying in the 90 days from the cutoff, learned before it, and whether they did.
+
+    A win-back campaign is wasted on those who would return anyway. The default cutoff leaves 90 days to score the
+    model on; with today as the cutoff, the chances are a forecast.
+    """
+    chances = repurchase_chances(stage_invoice_lines(spark, data_dir), cutoff, horizon_days)
     log.info("area under the ROC curve on the held-out days: %s", area_under_roc(chances))
     return chances
 
 
-def customer_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's spend in the last 180 days of the period, as forecast before them and as it turned out."""
-    forecasts = spend_forecasts(stage_invoice_lines(spark, data_dir))
+def customer_spend_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = SPEND_CUTOFF, horizon_days: int = 180
+) -> DataFrame:
+    """Each customer's spend in the 180 days from the cutoff, as forecast before it and as it turned out.
+
+    The forecast is what losing the customer would cost. Its error on the held-out days is logged.
+    """
+    forecasts = spend_forecasts(stage_invoice_lines(spark, data_dir), cutoff, horizon_days)
     log.info("on the held-out days: %s", forecast_error(forecasts, "predicted_revenue", "actual_revenue"))
     return forecasts

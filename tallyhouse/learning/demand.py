@@ -67,8 +67,13 @@ def weekly_forecasts(lines: DataFrame, first_week: date = FIRST_WEEK, weeks: int
     )
 
 
-def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's units in four weeks of the peak season, as forecast before them and as sold."""
-    forecasts = weekly_forecasts(stage_invoice_lines(spark, data_dir))
+def product_demand_forecast(
+    spark: SparkSession, data_dir: str, first_week: date = FIRST_WEEK, weeks: int = 4
+) -> DataFrame:
+    """Each article's units in four weeks of the peak season, as forecast before them and as sold.
+
+    The forecast says how much stock to order. Its error on the held-out weeks is logged.
+    """
+    forecasts = weekly_forecasts(stage_invoice_lines(spark, data_dir), first_week, weeks)
     log.info("on the held-out weeks: %s", forecast_error(forecasts, "forecast_units", "actual_units"))
     return forecasts

@@ -16,5 +16,6 @@ class ForecastError(NamedTuple):
 
 
 def forecast_error(rows: DataFrame, forecast: str, actual: str) -> ForecastError:
+    """Compare two columns row by row and in total."""
     error = F.abs(F.col(forecast) - F.col(actual))
     return ForecastError(*rows.agg(F.avg(error), ratio(F.sum(forecast), F.sum(actual))).first())

@@ -76,9 +76,12 @@ def held_out_hits(offers: DataFrame, lines: DataFrame, cutoff: date = CUTOFF) ->
     return offers.join(later, _PURCHASE, "semi").count()
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten new articles for each customer, learned from the purchases before the last 90 days of the period."""
+def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, size: int = 10) -> DataFrame:
+    """Ten articles to offer each customer that they have not bought yet, learned from purchases before the cutoff.
+
+    How many of the offers were bought from the cutoff on is logged.
+    """
     lines = stage_invoice_lines(spark, data_dir)
-    offers = materialize(recommendations(lines))
-    log.info("offers that were bought in the held-out days: %d", held_out_hits(offers, lines))
+    offers = materialize(recommendations(lines, cutoff, size))
+    log.info("offers that were bought in the held-out days: %d", held_out_hits(offers, lines, cutoff))
     return offers

@@ -20,6 +20,7 @@ CUSTOMER = ("customer_id", "country")
 
 
 def numbered_products(lines: DataFrame) -> DataFrame:
+    """The product dimension of clean lines. A description is null only if the code never had a real one."""
     coded = lines.where(F.col("stock_code").isNotNull())
     described = most_frequent(coded, "stock_code", "description", null_competes=False)
     return with_position(described, ["stock_code"], "product_key").select(
@@ -44,6 +45,7 @@ def with_customer_keys(seen: DataFrame, first_key: int = 1) -> DataFrame:
 
 
 def numbered_customers(lines: DataFrame) -> DataFrame:
+    """The customer dimension of clean lines, with the unknown member under key -1."""
     unknown = one_row(
         lines.sparkSession,
         customer_key=UNKNOWN_CUSTOMER_NUMBER,
@@ -54,12 +56,19 @@ def numbered_customers(lines: DataFrame) -> DataFrame:
 
 
 def legacy_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per stock code, numbered in code order, with its usual description and whether it is an article."""
+    """One row per stock code, numbered in code order, with its usual description and whether it is an article.
+
+    Postage, fees and manual bookings have codes too; `is_product` keeps them out of product rankings. The category
+    is left empty for `categorize_products`.
+    """
     products = numbered_products(clean(read_raw(spark, data_dir)))
     log.info("%d stock codes are not products", products.where(~F.col("is_product")).count())
     return products
 
 
 def legacy_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per customer and country, numbered in order of first appearance, plus the unknown member."""
+    """One row per customer and country, numbered in order of first appearance, plus the unknown member.
+
+    A sale thus keeps the country that it was made in, at the price of splitting a customer who moved.
+    """
     return numbered_customers(clean_each(read_raw(spark, data_dir)))

@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 
 
 class FailedLookups(NamedTuple):
+    """How many lines found no product key, and how many of a known customer found no customer key."""
+
     products: int
     customers: int
 
@@ -65,7 +67,11 @@ def customer_keys(register: DataFrame) -> DataFrame:
 
 
 def legacy_fact_lookup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the clean lines with the registers' surrogate keys; lines whose lookup fails are kept and counted."""
+    """Store the clean lines with the registers' surrogate keys; lines whose lookup fails are kept and counted.
+
+    The registers lag behind the trade, and dropping such lines would understate revenue. An unlisted product gets a
+    null key, and an unlisted customer the unknown member.
+    """
     raw = read_raw(spark, data_dir)
     fact = keyed_fact(
         clean(raw),

@@ -46,11 +46,16 @@ def clean_each(raw: DataFrame) -> DataFrame:
 
 
 def clean(raw: DataFrame) -> DataFrame:
+    """The distinct source lines, cleaned and classified. Lines that only cleaning makes equal both stay."""
     return clean_each(distinct_lines(raw))
 
 
 def legacy_clean_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the distinct raw lines, cleaned and classified by the legacy rules, and log the repeats removed."""
+    """Store the distinct raw lines, cleaned and classified by the legacy rules, and log the repeats removed.
+
+    The yearly sheets overlap and lines get entered twice, so the legacy rules count each distinct line once. They
+    also take accounting codes for adjustments, and placeholder descriptions such as 'nan' for missing.
+    """
     raw = read_raw(spark, data_dir)
     lines = clean(raw).withColumn("revenue", F.col("revenue").cast(LINE_MONEY))
     stored = overwrite(lines, target or scratch_path(spark, "clean_lines"))

@@ -20,19 +20,31 @@ def monthly_growth(lines: DataFrame) -> DataFrame:
     return marts.with_growth(marts.revenue_per_month(sales(lines)).withColumn("revenue", F.zeroifnull("revenue")))
 
 
-def totals_per_segment(sale_lines: DataFrame, customer: Sequence[str], tie_break: Sequence[Column | str]) -> DataFrame:
-    """Customers and revenue per RFM segment. `tie_break` orders customers with equal measures."""
+def _segmented(sale_lines: DataFrame, customer: Sequence[str], tie_break: Sequence[Column | str]) -> DataFrame:
     measures = marts.rfm_measures(sale_lines, customer).withColumn("monetary", F.zeroifnull("monetary"))
-    return (
-        marts.with_segments(measures, tie_break)
-        .groupBy("segment")
-        .agg(F.count("*").alias("customers"), money_total("monetary").alias("total_revenue"))
+    return marts.with_segments(measures, tie_break)
+
+
+def segmented_pairs(lines: DataFrame) -> DataFrame:
+    """The customer and country pairs of clean lines with their RFM segments. Ties go by id, then by country."""
+    return _segmented(customer_sales(lines), CUSTOMER, [F.col("customer_id").cast("bigint"), "country"])
+
+
+def segmented_keys(sale_facts: DataFrame) -> DataFrame:
+    """The customer keys of a fact's dated sales with their RFM segments. Ties go by key."""
+    return _segmented(sale_facts, ["customer_key"], ["customer_key"])
+
+
+def totals_per_segment(customers: DataFrame) -> DataFrame:
+    """Customers and revenue per segment. They depend on the order of recencies, not on the day counted to."""
+    return customers.groupBy("segment").agg(
+        F.count("*").alias("customers"), money_total("monetary").alias("total_revenue")
     )
 
 
 def segment_totals(lines: DataFrame) -> DataFrame:
-    """`totals_per_segment` of clean lines; equal customers are ranked by id as a number, then by country."""
-    return totals_per_segment(customer_sales(lines), CUSTOMER, [F.col("customer_id").cast("bigint"), "country"])
+    """Customers and revenue per RFM segment, from clean lines of every type."""
+    return totals_per_segment(segmented_pairs(lines))
 
 
 def cohort_retention(lines: DataFrame) -> DataFrame:
@@ -41,9 +53,10 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
 
 
 def best_sellers(lines: DataFrame, size: int = 10, line_count: str | None = None) -> DataFrame:
-    """Totals come from sale lines and the description from lines of every type, both in one pass.
+    """The `size` articles with the highest sale revenue, numbered in `place`.
 
-    If rows already sum up several lines, `line_count` names the column that says how many.
+    Totals come from sale lines and the description from lines of every type, both in one pass. If rows already sum
+    up several lines, `line_count` names the column that says how many.
     """
     sold = has_type(SALE)
     wordings = (
@@ -68,20 +81,32 @@ def best_sellers(lines: DataFrame, size: int = 10, line_count: str | None = None
 
 
 def legacy_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sale revenue per month with its growth, by the legacy rules on lines without repeats."""
+    """Sale revenue per month with its growth, by the legacy rules on lines without repeats.
+
+    These are the figures of the dashboard's exports; `ruleset_revenue_bridge` explains how the rule sets differ.
+    """
     return monthly_growth(clean(read_raw(spark, data_dir)))
 
 
 def legacy_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers and revenue per RFM segment, where each customer and country pair is one customer."""
+    """Customers and revenue per RFM segment, where each customer and country pair is one customer.
+
+    Scores are exact quintiles as in `mart_rfm`, but on the legacy rules' lines without repeats.
+    """
     return segment_totals(clean(read_raw(spark, data_dir)))
 
 
 def legacy_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cohort retention by the legacy rules, where each customer and country pair is one customer."""
+    """Cohort retention by the legacy rules, where each customer and country pair is one customer.
+
+    Someone who buys from a second country therefore starts again in a later cohort.
+    """
     return cohort_retention(clean_each(read_raw(spark, data_dir)))
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten articles with the highest gross sale revenue; cancellations are not deducted."""
-    return best_sellers(clean(read_raw(spark, data_dir)))
+def top_products(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+    """The ten articles with the highest gross sale revenue, by the legacy rules on lines without repeats.
+
+    Postage and other service codes are left out. Cancellations are not deducted; see `product_return_rates`.
+    """
+    return best_sellers(clean(read_raw(spark, data_dir)), size)

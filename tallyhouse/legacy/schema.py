@@ -93,6 +93,7 @@ def _breaks_a_limit() -> Column:
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
+    """The clean lines that fit into the star."""
     return lines.where(~_breaks_a_limit())
 
 
@@ -113,6 +114,9 @@ def violation_counts(rejected: DataFrame) -> DataFrame:
 
 
 def check_target_schema(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Count the clean lines that break each null, length and range limit of the star; store them in `target`."""
+    """Count the clean lines that break each null, length and range limit of the star; store them in `target`.
+
+    A database would abort the whole load at the first of them. Each stored line lists the rules that it breaks.
+    """
     rejected = rejected_lines(clean(read_raw(spark, data_dir)))
     return violation_counts(overwrite(rejected, target or scratch_path(spark, "rejected_lines")))

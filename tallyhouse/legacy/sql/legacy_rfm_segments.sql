@@ -1,11 +1,3 @@
-WITH measures AS (
-    SELECT min(DATE '2011-12-10' - invoice_date::DATE) AS recency_days, count(DISTINCT invoice_no) AS frequency,
-           sum(coalesce(revenue, 0)) AS monetary,
-           row_number() OVER (ORDER BY customer_id::BIGINT, country NULLS FIRST) AS tie_break
-    FROM ${legacy_clean_lines}
-    WHERE transaction_type = 'SALE' AND customer_id IS NOT NULL
-    GROUP BY customer_id, country
-)
 SELECT segment, count(*) AS customers, sum(monetary) AS total_revenue
-FROM ${scored_customers}
+FROM ${segmented_pairs}
 GROUP BY ALL

@@ -27,6 +27,15 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= limit
 
 
+def sized(dimension: DataFrame) -> DataFrame:
+    """Store a derived dimension to learn its real size, unless even the planner's guess fits a broadcast.
+
+    The planner takes an aggregate to be as large as its input. Without this, `lookup` would shuffle a huge
+    table to meet a dimension that turns out to be tiny.
+    """
+    return dimension if fits_broadcast(dimension) else materialize(dimension)
+
+
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,
@@ -36,26 +45,29 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a dimension with one or a few rows per key; `how` is left, inner, semi or anti.
 
-    A dimension within the broadcast limit is broadcast; a larger one gets a salted join. That reads the
-    keys of `rows` once more, so pass `key_source` if a cheaper frame has the same keys as often.
+    A dimension within the broadcast limit is broadcast. A larger one gets a shuffle join, salted for the hot
+    keys. Finding those reads the keys of `rows` once more, so pass `key_source` if a cheaper frame has the same
+    keys as often.
     """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(keys), how)
-    return salted_join(rows, dimension, keys, how, hot_keys(rows if key_source is None else key_source, keys))
+    hot = hot_keys(rows if key_source is None else key_source, keys)
+    return rows.join(dimension, list(keys), how) if hot.isEmpty() else salted_join(rows, dimension, keys, how, hot)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], sample_share: float = SAMPLE_SHARE) -> DataFrame:
     """The keys, null included, that would fill over half a shuffle partition, with the `_lanes` each needs.
 
-    So the list has fewer than two keys per partition, whatever the data, and is safe to broadcast. The sample
-    only decides how rows are routed, never which rows are joined. The list is stored so that both sides of a
-    join, and every retry of their tasks, see the same one.
+    So the list has fewer than two keys per partition, whatever the data, and is safe to collect and broadcast.
+    It is returned as fixed rows, so that both sides of a join, and every retry of their tasks, see the same one.
+    The sample only decides how rows are routed, never which rows are joined.
     """
     sizes = rows.select(*keys).sample(sample_share, seed=0).groupBy(*keys).agg(F.count("*").alias("_sampled"))
     half_a_partition = F.sum("_sampled") / (2 * shuffle_partitions(rows.sparkSession))
     per_lane = sizes.agg(F.greatest(half_a_partition, F.lit(MIN_SAMPLES_PER_LANE))).scalar()
     lanes = F.ceil(F.col("_sampled") / per_lane).cast("int")
-    return materialize(sizes.select(*keys, lanes.alias("_lanes")).where(F.col("_lanes") > 1))
+    hot = sizes.select(*keys, lanes.alias("_lanes")).where(F.col("_lanes") > 1)
+    return rows.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
 
 
 def salted_join(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, hot: DataFrame) -> DataFrame:

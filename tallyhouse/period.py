@@ -7,3 +7,6 @@ CALENDAR_END = date(2011, 12, 31)
 
 # Recency is counted up to the day after the last trading day.
 AS_OF = date(2011, 12, 10)
+
+# Seasons are measured over this many whole years from the calendar's start, so every month counts equally often.
+WHOLE_YEARS = 2

@@ -61,22 +61,31 @@ def _upsert(
 
 
 def upsert_products(raw: DataFrame, register: DataFrame, path: str) -> DataFrame:
+    """Merge raw lines into the product dimension at `path`, which starts as `register` if it is new."""
     keys = [["product_key"], ["stock_code"]]
     return _upsert(path, "dim_product", register, lambda stored: merged_products(stored, raw), keys)
 
 
 def upsert_customers(raw: DataFrame, register: DataFrame, path: str) -> DataFrame:
+    """Merge raw lines into the customer dimension at `path`, which starts as `register` if it is new."""
     keys = [["customer_key"], CUSTOMER]
     return _upsert(path, "dim_customer", register, lambda stored: merged_customers(stored, raw), keys)
 
 
 def product_dimension_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the raw table's products into the stored dimension; return each product with what happened to it."""
+    """Merge the raw table's products into the stored dimension; return each product with what happened to it.
+
+    Listed codes keep their key and category and take on their most frequent description. New codes are numbered on
+    from the largest key. Nothing is deleted, and readers see the whole change or none of it.
+    """
     register = read_table(spark, data_dir, "product_register")
     return upsert_products(read_raw(spark, data_dir), register, target or scratch_path(spark, "dim_product"))
 
 
 def customer_dimension_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Add newly seen customer and country pairs to the stored dimension; return each as kept or inserted."""
+    """Add newly seen customer and country pairs to the stored dimension; return each as kept or inserted.
+
+    New pairs are numbered on from the largest key in order of first appearance, so stored facts stay valid.
+    """
     register = read_table(spark, data_dir, "customer_register")
     return upsert_customers(read_raw(spark, data_dir), register, target or scratch_path(spark, "dim_customer"))

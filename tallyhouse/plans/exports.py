@@ -86,5 +86,9 @@ def listing(files: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def dashboard_csv_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write growth, segments, cohorts and top products as sorted CSV files, and list their rows as read back."""
+    """Write growth, segments, cohorts and top products as sorted CSV files, and list their rows as read back.
+
+    The dashboard tool imports one file per chart, `target/NAME/NAME.csv`. Reading them back proves that what it
+    will find is what was computed.
+    """
     return listing(write_exports(read_raw(spark, data_dir), target or scratch_path(spark, "exports")))

@@ -129,14 +129,22 @@ def _stored_fact(spark: SparkSession, data_dir: str, folder: str) -> PublishedFo
 
 
 def fact_merge_invoices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the feed's new and restated invoices into the stored fact, and return all its lines."""
+    """Merge the feed's new and restated invoices into the stored fact, and return all its lines.
+
+    A fact that is not stored yet starts from the raw table. Only months that change are written, and merging the
+    same feed again changes nothing, so a stopped merge is simply rerun.
+    """
     fact = _stored_fact(spark, data_dir, target or scratch_path(spark, "incremental"))
     merge_feed(fact, read_table(spark, data_dir, "invoice_feed"))
     return read_months(fact.current()).drop("message_id")
 
 
 def monthly_mart_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the feed, recompute the affected months of the stored mart, and compare it with its earlier state."""
+    """Merge the feed, recompute the affected months of the stored mart, and compare it with its earlier state.
+
+    Late and restated invoices change months that were already reported. Each row shows its revenue before and
+    after, and whether a sale line of that month was removed or added.
+    """
     folder = target or scratch_path(spark, "incremental")
     fact, mart = _stored_fact(spark, data_dir, folder), PublishedFolder(spark, posixpath.join(folder, "mart"))
     refresh_mart(mart, fact)

@@ -13,7 +13,7 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.csv_sheets import LANDED, REJECTED, parse_lines
 from tallyhouse.sources.scratch import new_scratch, scratch_path
 from tallyhouse.sources.sheets import stack_sheets
-from tallyhouse.sources.sinks import overwrite
+from tallyhouse.sources.sinks import create, overwrite
 from tallyhouse.sources.tables import SOURCE_COLUMNS, read_table, read_yearly_sheets
 
 log = logging.getLogger(__name__)
@@ -47,7 +47,7 @@ def land_text_lines(text_lines: DataFrame, folder: str) -> DataFrame:
         REJECTED: ("quarantine", ("reason", "line_text")),
     }
     work = new_scratch(spark, "parsed_lines")
-    parsed = overwrite(parse_lines(text_lines), work.path)
+    parsed = create(parse_lines(text_lines), work.path)
 
     def store(status: str) -> DataFrame:
         name, columns = outputs[status]
@@ -64,11 +64,19 @@ def land_text_lines(text_lines: DataFrame, folder: str) -> DataFrame:
 
 
 def land_raw_sheets(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Land the yearly sheets as one raw table, unchanged but for NaN and tagged with their sheet."""
+    """Land the yearly sheets as one raw table, unchanged but for NaN and tagged with their sheet.
+
+    Nothing is cleaned here, so every later figure can be traced to what the source sent. The job logs each sheet's
+    rows, nulls and dates, and fails if a row went missing.
+    """
     return land_sheets(read_yearly_sheets(spark, data_dir), target or scratch_path(spark, "raw"))
 
 
 def land_csv_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Land the branches' CSV lines, each file by its own header, and quarantine those that can't be read."""
+    """Land the branches' CSV lines, each file by its own header, and quarantine those that can't be read.
+
+    One cut line or mistyped number must neither stop the load nor vanish. It is kept with its original text and the
+    reason, and the job fails unless landed and rejected lines add up to all that were sent.
+    """
     text_lines = read_table(spark, data_dir, "export_lines")
     return land_text_lines(text_lines, target or scratch_path(spark, "csv_landing"))

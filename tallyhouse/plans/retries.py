@@ -13,6 +13,8 @@ Result = TypeVar("Result")
 
 @dataclass(frozen=True)
 class Retries:
+    """How often a failed step is tried again, and after what pause."""
+
     times: int = 2
     delay_seconds: float = 0
 

@@ -122,7 +122,11 @@ class StagedReload:
 
 
 def star_reload_resume(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Recovery drill: stop a staged reload inside build_fact, resume it, and show which run did each stage."""
+    """Recovery drill: stop a staged reload inside build_fact, resume it, and show which run did each stage.
+
+    It proves on real data and storage that a restart skips the finished stages and still publishes the whole star.
+    The daily load itself is `StagedReload.resume`, or the command `reload --work`.
+    """
     star = star_target(spark, target or scratch_path(spark, "star_reload"))
     work_folder = posixpath.join(scratch_path(spark, "recovery_drill"), "work")
 

@@ -137,7 +137,11 @@ def reload_from_sheets(spark: SparkSession, data_dir: str, star: Target, quarant
 
 
 def star_full_reload(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Rebuild and publish the integer-keyed star from the sheets; return its fact with the dimensions' values."""
+    """Rebuild and publish the integer-keyed star from the sheets; return its fact with the dimensions' values.
+
+    Lines that don't fit the star's columns go to `target/quarantine`. The four tables are published together, in
+    `target/star` or the configured database, so a failed run leaves the previous ones readable.
+    """
     folder = target or scratch_path(spark, "star_reload")
     quarantine_path = posixpath.join(folder, "quarantine")
     return described_fact(reload_from_sheets(spark, data_dir, star_target(spark, folder), quarantine_path))

@@ -46,7 +46,7 @@ def star_monthly_growth(spark: SparkSession, data_dir: str, target: str | None =
 def star_rfm_segments(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Customers and revenue per RFM segment, from the published star. Equal customers are ranked by their key."""
     sale_lines = _customer_sales(_published(spark, data_dir, target))
-    return reports.totals_per_segment(sale_lines, ["customer_key"], ["customer_key"])
+    return reports.totals_per_segment(reports.segmented_keys(sale_lines))
 
 
 def star_cohort_retention(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -55,5 +55,8 @@ def star_cohort_retention(spark: SparkSession, data_dir: str, target: str | None
 
 
 def star_tests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Test the published star's primary keys, natural keys, foreign keys and required columns."""
+    """Test the published star's primary keys, natural keys, foreign keys and required columns.
+
+    A database enforces these when it is loaded; a folder of Parquet files doesn't.
+    """
     return run_tests(constraint_tests(STAR), _published(spark, data_dir, target))

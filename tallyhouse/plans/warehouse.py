@@ -121,9 +121,21 @@ def summarize(models: Models) -> DataFrame:
     return union_all(summary(name, model) for name, model in models.items())
 
 
-def warehouse_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build the nine warehouse models from the raw table and return each one's stored rows and revenue."""
-    return summarize(Warehouse(spark, data_dir, target or scratch_path(spark, "warehouse")).build())
+def warehouse_build(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    first_day: date = CALENDAR_START,
+    last_day: date = CALENDAR_END,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Build the nine warehouse models from the raw table and return each one's stored rows and revenue.
+
+    Staging stays a view and the other eight replace their tables under `target`, so a trial build with another
+    target leaves production untouched. A failed build is tried twice more.
+    """
+    folder = target or scratch_path(spark, "warehouse")
+    return summarize(Warehouse(spark, data_dir, folder, first_day, last_day, as_of).build())
 
 
 def stored_or_trial(spark: SparkSession, data_dir: str, target: str | None) -> Models:
@@ -134,5 +146,9 @@ def stored_or_trial(spark: SparkSession, data_dir: str, target: str | None) -> M
 
 
 def warehouse_tests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Run the declared data tests on the warehouse stored in `target`, or else on a fresh trial build."""
+    """Run the declared data tests on the warehouse stored in `target`, or else on a fresh trial build.
+
+    They guard keys, grain, relationships and vocabularies. Every test gets its row with the number of failures; the
+    command `test` also lists a test's violations and exits with an error if any fails.
+    """
     return run_tests(WAREHOUSE_TESTS, stored_or_trial(spark, data_dir, target))

@@ -2,14 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import epoch_seconds
+from tallyhouse.functions.money import ratio
 from tallyhouse.functions.text import without_placeholder
 from tallyhouse.legacy.dimensions import CUSTOMER
 from tallyhouse.legacy.lines import clean_each, distinct_lines
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import fill_gaps, union_all
 from tallyhouse.operators.grouped import highest, lower_median
 from tallyhouse.operators.joins import lookup
 from tallyhouse.period import CALENDAR_END, CALENDAR_START
@@ -17,6 +18,11 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import SOURCE_COLUMNS, read_raw, read_table, read_yearly_sheets
 from tallyhouse.warehouse.staging import product_sales, stage_invoice_lines
 
+# A day is held against the same weekday in this many weeks before and after it.
+COMPARED_WEEKS = 4
+# It is unusual if it has this many times more, or fewer, lines than those days have on average.
+UNUSUAL_VOLUME = 4
+
 
 def profile(raw: DataFrame) -> DataFrame:
     """Per sheet and source column: the sheet's rows and time span, and the column's nulls. One pass."""
@@ -33,6 +39,7 @@ def profile(raw: DataFrame) -> DataFrame:
 
 
 def repeated_lines(raw: DataFrame) -> DataFrame:
+    """The source lines that occur twice or more, compared as written, with their `copies` and `sheets`."""
     counted = raw.groupBy(*SOURCE_COLUMNS).agg(
         F.count("*").alias("copies"), F.count_distinct("source_sheet").alias("sheets")
     )
@@ -59,6 +66,7 @@ def overlapping_invoices(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def grain_breaks(raw: DataFrame) -> DataFrame:
+    """The invoice and stock code pairs with several rows; `conflicting` if those are not all one line."""
     return (
         distinct_lines(raw.where(F.col("stockcode").isNotNull()))
         .groupBy("invoice", "stockcode")
@@ -98,6 +106,7 @@ def unlisted_values(
 
 
 def conflicting_descriptions(lines: DataFrame) -> DataFrame:
+    """The stock codes with two or more real descriptions. Ties go to the smallest text."""
     wordings = (
         lines.where(F.col("stock_code").isNotNull())
         .groupBy("stock_code", "description")
@@ -123,6 +132,7 @@ def _far_apart(one: Column, other: Column, factor: int) -> Column:
 
 
 def price_outliers(lines: DataFrame, factor: int = 5, min_lines: int = 10) -> DataFrame:
+    """The article sales priced over `factor` times away from the median of at least `min_lines` prices."""
     priced = product_sales(lines).where(F.col("unit_price") > 0)
     priced = priced.select("invoice_no", "stock_code", "invoice_ts", "unit_price")
     medians = lower_median(priced, "stock_code", "unit_price").where(F.col("rows") >= min_lines)
@@ -134,37 +144,93 @@ def price_outliers(lines: DataFrame, factor: int = 5, min_lines: int = 10) -> Da
     )
 
 
+def daily_volumes(raw: DataFrame) -> DataFrame:
+    """Each day's rows and repeats against the usual for its weekday. The window sees one row per day."""
+    days = (
+        distinct_lines(raw)
+        .groupBy(F.col("invoicedate").cast("date").alias("full_date"))
+        .agg(F.sum("copies").alias("line_count"), F.count("*").alias("distinct_lines"))
+    )
+    rows, lines, usual = F.col("line_count"), F.col("distinct_lines"), F.col("usual_lines")
+    same_weekday = Window.partitionBy(F.weekday("full_date")).orderBy("full_date")
+    nearby = same_weekday.rowsBetween(-COMPARED_WEEKS, COMPARED_WEEKS)
+    finding = (
+        F.when((rows == 0) & (usual > 0), "missing")
+        .when((rows > 0) & (2 * rows >= 3 * lines), "doubled")
+        .when(lines * UNUSUAL_VOLUME < usual, "low")
+        .when(lines > usual * UNUSUAL_VOLUME, "high")
+    )
+    return (
+        fill_gaps(days, "full_date", "day")
+        .withColumn("usual_lines", ratio(F.sum(lines).over(nearby) - lines, F.count("*").over(nearby) - 1))
+        .withColumn("finding", finding)
+    )
+
+
 def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, missing values per column and the time span of each sheet in the raw table."""
+    """Rows, missing values per column and the time span of each sheet in the raw table.
+
+    The first thing to look at after a landing: a short sheet or an emptied column shows here.
+    """
     return profile(read_raw(spark, data_dir))
 
 
 def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw lines that occur more than once, with how often and in how many sheets."""
+    """The raw lines that occur more than once, with how often and in how many sheets.
+
+    The legacy rules keep one of each, so this is what they take away. Two sheets point to their overlap, one sheet
+    to a double entry or a real second line.
+    """
     return repeated_lines(read_raw(spark, data_dir))
 
 
 def sheet_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoices that both yearly sheets hold, and whether the two sheets agree on their lines."""
+    """The invoices that both yearly sheets hold, and whether the two sheets agree on their lines.
+
+    Stacking the sheets counts these invoices twice. Where they are not identical, neither sheet can just be cut.
+    """
     return overlapping_invoices(*read_yearly_sheets(spark, data_dir).values())
 
 
 def check_unique_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoice and stock code pairs with several lines, and whether those are more than exact repeats."""
+    """The invoice and stock code pairs with several lines, and whether those are more than exact repeats.
+
+    A line has no id. Any row here means that the pair can't stand in for one.
+    """
     return grain_breaks(read_raw(spark, data_dir))
 
 
-def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products, customers and days that raw lines use but the registers or the calendar lack."""
+def check_relationships(
+    spark: SparkSession, data_dir: str, first_day: date = CALENDAR_START, last_day: date = CALENDAR_END
+) -> DataFrame:
+    """The products, customers and days that raw lines use but the registers or the calendar lack.
+
+    Each comes with its number of lines and their time span: a work list for whoever keeps the dimensions.
+    """
     registers = [read_table(spark, data_dir, name) for name in ("product_register", "customer_register")]
-    return unlisted_values(read_raw(spark, data_dir), *registers)
+    return unlisted_values(read_raw(spark, data_dir), *registers, first_day, last_day)
 
 
 def description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock codes that appear under several descriptions, with the most frequent and the latest one."""
+    """The stock codes that appear under several descriptions, with the most frequent and the latest one.
+
+    The product dimension shows the most frequent. Where the latest differs, the article may have been renamed.
+    """
     return conflicting_descriptions(stage_invoice_lines(spark, data_dir))
 
 
-def price_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sale lines priced above five times or below a fifth of their article's exact median price."""
-    return price_outliers(stage_invoice_lines(spark, data_dir))
+def price_outlier_lines(spark: SparkSession, data_dir: str, factor: int = 5, min_lines: int = 10) -> DataFrame:
+    """The sale lines priced above five times or below a fifth of their article's exact median price.
+
+    Most are slipped decimal points, and a single one can move a month's revenue.
+    """
+    return price_outliers(stage_invoice_lines(spark, data_dir), factor, min_lines)
+
+
+def daily_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day's raw rows, with a finding if the day looks missing, doubled, or far lower or higher than usual.
+
+    Tests of single rows pass when a whole day's delivery is lost or loaded twice. A day is doubled if at least a
+    third of its rows are repeats. Holidays show as missing too.
+    """
+    return daily_volumes(read_raw(spark, data_dir))

@@ -15,15 +15,28 @@ Models = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class DataTest:
+    """A rule for one column of one model.
+
+    `violations` selects what breaks it. Where those can be counted more cheaply than listed, `counted` selects
+    rows whose `count` adds up to their number.
+    """
+
     model: str
     column_name: str
     test: str
     violations: Callable[[Models], DataFrame]
+    counted: Callable[[Models], DataFrame] | None = None
 
     @property
     def name(self) -> str:
         return f"{self.model}.{self.column_name}.{self.test}"
 
+    def failures(self, models: Models) -> DataFrame:
+        """Rows whose one column, `count`, adds up to the number of violations."""
+        if self.counted:
+            return self.counted(models).select("count")
+        return self.violations(models).selectExpr("1L AS count")
+
 
 def not_null(model: str, column: str) -> DataTest:
     """Violations are the rows without a value."""
@@ -49,12 +62,21 @@ def accepted_values(model: str, column: str, values: Sequence[str]) -> DataTest:
 
 
 def relationships(model: str, column: str, parent: str) -> DataTest:
-    """Violations are the rows whose key the parent model lacks. A null is never an orphan."""
+    """Violations are the rows whose key the parent model lacks. A null is never an orphan.
+
+    To count them, the model is first reduced to one row per key, so its rows are never shuffled.
+    """
+
+    def keyed(models: Models) -> DataFrame:
+        return models[model].where(F.isnotnull(column))
 
     def orphans(models: Models) -> DataFrame:
-        return lookup(models[model].where(F.isnotnull(column)), models[parent].select(column), [column], "anti")
+        return lookup(keyed(models), models[parent].select(column), [column], "anti")
+
+    def orphan_keys(models: Models) -> DataFrame:
+        return keyed(models).groupBy(column).count().join(models[parent], column, "anti")
 
-    return DataTest(model, column, "relationships", orphans)
+    return DataTest(model, column, "relationships", orphans, orphan_keys)
 
 
 def same_row_count(model: str, source: str) -> DataTest:
@@ -71,9 +93,9 @@ def same_row_count(model: str, source: str) -> DataTest:
 def run_tests(tests: Sequence[DataTest], models: Models) -> DataFrame:
     """One row per test with its number of `failures`. All tests run in one query, so none stops another."""
     spark = models[tests[0].model].sparkSession
-    every_test = spark.range(len(tests), numPartitions=1).selectExpr("id", "0 AS failed")
-    failed = [test.violations(models).selectExpr(f"{index}L AS id", "1 AS failed") for index, test in enumerate(tests)]
-    counts = union_all([every_test, *failed]).groupBy("id").agg(F.sum("failed").alias("failures"))
+    every_test = spark.range(len(tests), numPartitions=1).selectExpr("id", "0L AS count")
+    failed = [test.failures(models).selectExpr(f"{index}L AS id", "count") for index, test in enumerate(tests)]
+    counts = union_all([every_test, *failed]).groupBy("id").agg(F.sum("count").alias("failures"))
     labels = [
         F.get(F.lit([getattr(test, label) for test in tests]), F.col("id").cast("int")).alias(label)
         for label in ("model", "column_name", "test")

@@ -39,10 +39,16 @@ def sending_delays(feed: DataFrame) -> DataFrame:
 
 
 def csv_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each branch file, how many lines are rejected for each reason and where the first one is."""
+    """For each branch file, how many lines are rejected for each reason and where the first one is.
+
+    This is what to send back to a branch whose export is faulty.
+    """
     return rejections(parse_lines(read_table(spark, data_dir, "export_lines")))
 
 
 def feed_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sending month, how early or late the feed's messages are sent: the basis for the streams' time limits."""
+    """Per sending month, how early or late the feed's messages are sent.
+
+    The live stream jobs call a message late after 72 hours; this shows how many that limit turns away.
+    """
     return sending_delays(read_table(spark, data_dir, "invoice_feed"))

@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start, year_month
 from tallyhouse.functions.money import MONEY, line_revenue, money_total, total
-from tallyhouse.functions.rules import NET_REVENUE_TYPES, SALE, current_type, has_type, legacy_type
-from tallyhouse.legacy.lines import distinct_lines
+from tallyhouse.functions.rules import NET_REVENUE_TYPES, NO_SEGMENT, SALE, current_type, has_type, legacy_type
+from tallyhouse.legacy.lines import clean, distinct_lines
+from tallyhouse.legacy.reports import segmented_pairs
+from tallyhouse.operators.grouped import highest
 from tallyhouse.period import CALENDAR_END, CALENDAR_START
 from tallyhouse.sources.tables import read_raw
+from tallyhouse.warehouse.marts import segmented_customers
 from tallyhouse.warehouse.staging import stage, stage_invoice_lines
 
 
 def type_totals(lines: DataFrame) -> DataFrame:
+    """One row per transaction type that occurs in the staged lines."""
     return lines.groupBy("transaction_type").agg(
         F.count("*").alias("line_count"),
         F.count_if(F.col("customer_id").isNull()).alias("guest_lines"),
@@ -49,6 +53,7 @@ def layer_totals(lines: DataFrame, first_day: date = CALENDAR_START, last_day: d
 
 
 def type_differences(raw: DataFrame) -> DataFrame:
+    """One row per pair of current and legacy type that occurs, equal pairs too."""
     lines = stage(raw.withColumn("legacy_type", legacy_type()))
     return lines.groupBy(F.col("transaction_type").alias("current_type"), "legacy_type").agg(
         F.count("*").alias("line_count"),
@@ -82,21 +87,64 @@ def revenue_bridge(raw: DataFrame) -> DataFrame:
     )
 
 
+def segment_differences(raw: DataFrame) -> DataFrame:
+    """A customer whom the legacy rules split by country takes the segment of the part that spent most."""
+    current = segmented_customers(stage(raw)).select("customer_id", F.col("segment").alias("current"), "monetary")
+    legacy = (
+        segmented_pairs(clean(raw))
+        .groupBy(F.col("customer_id").cast("bigint").alias("customer_id"))
+        .agg(highest("segment", F.col("monetary")).alias("legacy"), F.count("*").alias("countries"))
+    )
+    return (
+        legacy.join(current, "customer_id", "full")
+        .groupBy(*[F.coalesce(rules, F.lit(NO_SEGMENT)).alias(f"{rules}_segment") for rules in ("legacy", "current")])
+        .agg(
+            F.count("*").alias("customers"),
+            F.count_if(F.col("countries") > 1).alias("split_customers"),
+            money_total("monetary").alias("current_revenue"),
+        )
+    )
+
+
 def transaction_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines, invoices, units and revenue per transaction type, and whether the type counts as net revenue."""
+    """Lines, invoices, units and revenue per transaction type, and whether the type counts as net revenue.
+
+    Every raw line is in exactly one row, so this shows all that net revenue leaves out.
+    """
     return type_totals(stage_invoice_lines(spark, data_dir))
 
 
-def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, the fact's lines and revenue, and how much of them the wide mart and customer analyses see."""
-    return layer_totals(stage_invoice_lines(spark, data_dir))
+def revenue_reconciliation(
+    spark: SparkSession, data_dir: str, first_day: date = CALENDAR_START, last_day: date = CALENDAR_END
+) -> DataFrame:
+    """Per month, the fact's lines and revenue, and how much of them the wide mart and customer analyses see.
+
+    It answers why two reports disagree: the wide mart lacks lines without a product or outside the calendar, and
+    the customer analyses lack guests.
+    """
+    return layer_totals(stage_invoice_lines(spark, data_dir), first_day, last_day)
 
 
 def ruleset_type_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines, invoices and revenue for each pair of types that the current and legacy rules give one line."""
+    """Lines, invoices and revenue for each pair of types that the current and legacy rules give one line.
+
+    The rows whose two types differ are the lines that a move between the rule sets reclassifies.
+    """
     return type_differences(read_raw(spark, data_dir))
 
 
 def ruleset_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's gap between current and legacy net revenue, split into removed repeats and retyped lines."""
+    """Each month's gap between current and legacy net revenue, split into removed repeats and retyped lines.
+
+    Current net revenue plus the two effects is legacy net revenue, to the cent.
+    """
     return revenue_bridge(read_raw(spark, data_dir))
+
+
+def ruleset_segment_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers have each pair of RFM segments under the legacy and the current rules.
+
+    Totals can agree while campaign lists don't. This shows who would change segment with the rules alone, and how
+    many of them the legacy rules had split by country.
+    """
+    return segment_differences(read_raw(spark, data_dir))

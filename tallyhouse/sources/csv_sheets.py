@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import strip_space
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, sized
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import SOURCE_COLUMNS, SOURCE_LINE
 
@@ -48,7 +48,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.min("read_order").alias("first_read"))
         .select("file_name", "split_start", shift.alias("shift"))
     )
-    return lines.join(splits, ["file_name", "split_start"]).select(
+    return lookup(lines, sized(splits), ["file_name", "split_start"], "inner").select(
         "file_name", (F.col("read_order") + F.col("shift")).alias("line_no"), "line_text"
     )
 
@@ -82,7 +82,7 @@ def parse_lines(text_lines: DataFrame) -> DataFrame:
     Returns file_name, line_no, status and the source columns, which are null on a rejected line. Only
     rejected lines keep their line_text, with the reason.
     """
-    data_lines = lookup(text_lines.where(F.col("line_no") > 1), _layouts(text_lines), ["file_name"])
+    data_lines = lookup(text_lines.where(F.col("line_no") > 1), sized(_layouts(text_lines)), ["file_name"])
     texts = data_lines.withColumn("fields", _fields(F.col("line_text"))).withColumns(
         {
             f"{name}_text": _value(F.try_element_at("fields", F.col("places")[index]))

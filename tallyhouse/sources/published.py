@@ -16,7 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources import files
-from tallyhouse.sources.sinks import overwrite, overwrite_partitioned
+from tallyhouse.sources.sinks import create
 
 
 @dataclass
@@ -47,14 +47,15 @@ class Draft(Version):
     def put(self, name: str, frame: DataFrame) -> DataFrame:
         """Add or replace a part and return it as stored."""
         folder = self._new_folder(name)
-        stored = overwrite(frame, folder.path)
+        stored = create(frame, folder.path)
         self.parts[name] = {"folder": folder.name, "schema": stored.schema.toDDL()}
         return stored
 
     def put_each(self, frame: DataFrame, part_column: str) -> None:
         """Add or replace one part for each value of `part_column`, in a single write."""
         folder = self._new_folder(part_column)
-        schema = overwrite_partitioned(frame, folder.path, part_column).drop(part_column).schema.toDDL()
+        frame.write.parquet(folder.path, partitionBy=part_column)
+        schema = frame.drop(part_column).schema.toNullable().toDDL()
         for child in files.list_names(self.spark, folder.path):
             name = child.removeprefix(f"{part_column}=")
             self.parts[name] = {"folder": posixpath.join(folder.name, child), "schema": schema}

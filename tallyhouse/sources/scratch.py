@@ -10,7 +10,7 @@ from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.files import OwnFolder
-from tallyhouse.sources.sinks import overwrite
+from tallyhouse.sources.sinks import create
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -45,7 +45,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and read it back: this cuts its lineage and tells the planner its real size."""
-    return overwrite(frame, scratch_path(frame.sparkSession, "frame"))
+    return create(frame, scratch_path(frame.sparkSession, "frame"))
 
 
 @contextmanager

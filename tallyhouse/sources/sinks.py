@@ -1,4 +1,4 @@
-"""Parquet and CSV layouts. Each writer replaces its target and returns what a reader now finds there."""
+"""Parquet and CSV layouts. Each writer returns what a reader now finds at its target."""
 
 import posixpath
 from collections.abc import Sequence
@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import session_settings
 from tallyhouse.sources import files
 
 # RFC 4180: inner quotes are doubled and white space belongs to the value.
@@ -19,8 +20,24 @@ CSV_DIALECT = {
 }
 
 
+def _require_table_or_nothing(spark: SparkSession, path: str) -> None:
+    """Spark's overwrite empties its target, so a mistyped path must not reach it."""
+    if files.exists(spark, posixpath.join(path, "_SUCCESS")):
+        return
+    foreign = [name for name in files.list_names(spark, path) if not name.startswith("part-") and "=" not in name]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of a table; choose another target")
+
+
+def create(frame: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table at a path that is not taken. Reading it back with the known schema opens no file."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def overwrite(frame: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at `path`. Reading it back with the known schema opens no file."""
+    """Write the Parquet table at `path`, replacing an earlier one. A path that holds anything else is refused."""
+    _require_table_or_nothing(frame.sparkSession, path)
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -44,21 +61,33 @@ def clustered(frame: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
     return ranges.drop("_origin").sortWithinPartitions(*cluster_by)
 
 
+def read_partitioned(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Open a table of many folders. They are listed by one task per core instead of one task each."""
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with session_settings(spark, listing):
+        return spark.read.schema(schema).parquet(path)
+
+
 def overwrite_partitioned(frame: DataFrame, path: str, partition_by: str) -> DataFrame:
-    """Store one folder per value. Each task writes a file for every value that it meets, so where there are
-    many values, rebalance the frame by them first.
+    """Like `overwrite`, with one folder per value of `partition_by`.
+
+    Each task writes a file for every value that it meets, so where there are many values, rebalance the frame
+    by them first.
     """
+    _require_table_or_nothing(frame.sparkSession, path)
     frame.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    return read_partitioned(frame.sparkSession, path, frame.schema).select(*frame.columns)
 
 
 def overwrite_csv_file(report: DataFrame, folder: str, name: str, order: Sequence[Column | str]) -> str:
     """Write a report of bounded size as the one sorted file `folder/name/name.csv` and return its path."""
     spark = report.sparkSession
     home = posixpath.join(folder, name)
+    path = posixpath.join(home, f"{name}.csv")
+    if files.list_names(spark, home) != [f"{name}.csv"]:
+        _require_table_or_nothing(spark, home)
     report.repartition(1).sortWithinPartitions(*order).write.mode("overwrite").options(**CSV_DIALECT).csv(home)
     (part,) = files.list_names(spark, home)
-    path = posixpath.join(home, f"{name}.csv")
     files.rename(spark, posixpath.join(home, part), path)
     return path
 

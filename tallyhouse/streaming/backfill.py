@@ -1,21 +1,23 @@
-"""Run a stream job over the history that a stored table already holds, batch by batch."""
+"""Run a stream job over the history that a stored table already holds, batch by batch.
+
+Whatever a backfill prepares lies in the job's own folder. Run again on that folder, it goes on where it stopped.
+"""
 
 import math
 import posixpath
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import epoch_seconds
 from tallyhouse.operators.joins import estimated_bytes
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources import files
-from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.tables import read_table, table_path
-from tallyhouse.streaming.jobs import BATCH_BYTES, StreamJob, read_stream
+from tallyhouse.streaming.jobs import StreamJob, full_batch_bytes, read_stream
 
 MIN_BATCHES = 3
-INPUT_BYTES_PER_STATE_PARTITION = 512 << 10
+INPUT_BYTES_PER_STATE_PARTITION = 1 << 20
 
 
 def _state_partitions(history: DataFrame) -> dict[str, str]:
@@ -24,19 +26,28 @@ def _state_partitions(history: DataFrame) -> dict[str, str]:
     return {"spark.sql.shuffle.partitions": str(min(wanted, shuffle_partitions(history.sparkSession)))}
 
 
+def _write_whole(job: StreamJob, writer: DataFrameWriter, path: str) -> None:
+    """The folder gets its name only when it is complete, so a later run can trust one that exists."""
+    draft = files.OwnFolder(job.spark, job.folder, "draft")
+    writer.parquet(draft.path)
+    files.rename(job.spark, draft.path, path)
+
+
 def backfill(job: StreamJob, data_dir: str, min_batches: int = MIN_BATCHES) -> DataFrame:
     """Feed the job its source table in the order of the table's files, and return the job's result.
 
     The table is streamed where it lies. Only one with fewer files than batches is first cut into more.
     """
-    spark = job.spark
-    history, path = read_table(spark, data_dir, job.source_table), table_path(data_dir, job.source_table)
-    if len(history.inputFiles()) < min_batches:
-        path = scratch_path(spark, "inbox")
-        history.write.option("maxRecordsPerFile", math.ceil(history.count() / min_batches)).parquet(path)
-        history = spark.read.schema(history.schema).parquet(path)
+    spark, inbox = job.spark, job.path("inbox")
+    history = read_table(spark, data_dir, job.source_table)
+    first_run = not any(files.exists(spark, path) for path in (inbox, job.path("checkpoints")))
+    if first_run and len(history.inputFiles()) < min_batches:
+        _write_whole(job, history.write.option("maxRecordsPerFile", math.ceil(history.count() / min_batches)), inbox)
+
+    path = inbox if files.exists(spark, inbox) else table_path(data_dir, job.source_table)
+    size = estimated_bytes(spark.read.schema(history.schema).parquet(path))
     # Half a batch of headroom, because a batch ends before the file that would take it over the limit.
-    batch_bytes = min(BATCH_BYTES, math.ceil(estimated_bytes(history) / (min_batches - 0.5)))
+    batch_bytes = min(full_batch_bytes(spark), math.ceil(size / (min_batches - 0.5)))
     job.run(read_stream(spark, path, job.source_table, batch_bytes), _state_partitions(history))
     return job.result()
 
@@ -46,18 +57,24 @@ def backfill_in_order(job: StreamJob, data_dir: str, time: str, min_batches: int
 
     The table is cut into spans of time. Each is one batch, and enters the inbox when the one before is done.
     """
-    spark = job.spark
+    spark, waiting, inbox = job.spark, job.path("waiting"), job.path("inbox")
     history = read_table(spark, data_dir, job.source_table)
-    first, last = history.agg(F.min(epoch_seconds(time)), F.max(epoch_seconds(time))).first()
-    if first is None:
-        return backfill(job, data_dir, min_batches)
-
-    waiting, inbox = scratch_path(spark, "waiting"), scratch_path(spark, "inbox")
-    spans = max(min_batches, math.ceil(estimated_bytes(history) / BATCH_BYTES))
-    span = F.width_bucket(epoch_seconds(time), F.lit(first), F.lit(last + 1), spans)
-    history.withColumn("span", span).hint("rebalance", "span").write.partitionBy("span").parquet(waiting)
-    for number in sorted(int(name.removeprefix("span=")) for name in files.list_names(spark, waiting)):
+    if not files.exists(spark, waiting):
+        first, last = history.agg(F.min(epoch_seconds(time)), F.max(epoch_seconds(time))).first()
+        if first is None:
+            return backfill(job, data_dir, min_batches)
+        spans = max(min_batches, math.ceil(estimated_bytes(history) / full_batch_bytes(spark)))
+        span = F.width_bucket(epoch_seconds(time), F.lit(first), F.lit(last + 1), spans)
+        _write_whole(job, history.withColumn("span", span).hint("rebalance", "span").write.partitionBy("span"), waiting)
+
+    def catch_up() -> None:
+        job.run(read_stream(spark, posixpath.join(inbox, "*"), job.source_table), _state_partitions(history))
+
+    numbers = sorted(int(name.removeprefix("span=")) for name in files.list_names(spark, waiting))
+    for number in numbers:
         files.rename(spark, posixpath.join(waiting, f"span={number}"), posixpath.join(inbox, str(number)))
-        stream = read_stream(spark, posixpath.join(inbox, "*"), job.source_table, batch_bytes=None)
-        job.run(stream, _state_partitions(history))
+        catch_up()
+    if not numbers:
+        # An earlier run handed over the last span, and may have stopped before it was done.
+        catch_up()
     return job.result()

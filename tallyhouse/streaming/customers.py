@@ -103,11 +103,19 @@ class SecondPurchaseCoupons(StreamJob):
         return entries.where(due).drop("withdrawn", "latest_day")
 
 
-def stream_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the raw lines into a table of every customer's recency, exact frequency and spend."""
-    return backfill(CustomerRfm(spark, scratch_path(spark, "customer_rfm")), data_dir)
+def stream_customer_rfm(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Stream the raw lines into a table of every customer's recency, exact frequency and spend.
+
+    Campaigns can read current measures between warehouse builds. An invoice that spans batches counts once.
+    """
+    return backfill(CustomerRfm(spark, target or scratch_path(spark, "customer_rfm"), as_of), data_dir)
 
 
-def stream_second_purchase_coupons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the raw lines into the list of customers due a coupon three to seven days after their first order."""
-    return backfill(SecondPurchaseCoupons(spark, scratch_path(spark, "coupons")), data_dir)
+def stream_second_purchase_coupons(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stream the raw lines into the list of customers due a coupon three to seven days after their first order.
+
+    Most customers are lost before their second order. Those who come back within three days need no coupon.
+    """
+    return backfill(SecondPurchaseCoupons(spark, target or scratch_path(spark, "coupons")), data_dir)

@@ -14,6 +14,7 @@ from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.money import money_total
 from tallyhouse.functions.rules import NET_REVENUE_TYPES, has_type
 from tallyhouse.legacy.facts import product_keys
+from tallyhouse.operators.frames import distinct_nearby
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.published import PublishedFolder
 from tallyhouse.sources.scratch import cached, scratch_path
@@ -25,8 +26,8 @@ from tallyhouse.warehouse.staging import stage
 
 
 def first_deliveries(lines: DataFrame, *columns: str) -> DataFrame:
-    """Each message once, with its id and the given columns."""
-    return lines.select("message_id", *columns).dropDuplicates(["message_id"])
+    """Each message once, with its id and the given columns. A storm of redeliveries ends before the shuffle."""
+    return distinct_nearby(lines.select("message_id", *columns)).dropDuplicates(["message_id"])
 
 
 @dataclass(frozen=True)
@@ -127,18 +128,27 @@ class QualityMonitor(StreamJob):
         return self.table.current().read("days")
 
 
-def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into a fact table: each message classified, keyed by product and appended exactly once."""
+def stream_fact_append(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stream the feed into a fact table: each message classified, keyed by product and appended exactly once.
+
+    This is the feed's audit trail, so every revision stays. A code that the register lacks gets a null key.
+    """
     products = read_table(spark, data_dir, "product_register")
-    return backfill(FactAppend(spark, scratch_path(spark, "fact_append"), products), data_dir)
+    return backfill(FactAppend(spark, target or scratch_path(spark, "fact_append"), products), data_dir)
+
+
+def stream_invoice_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stream the feed into a table of each invoice's current totals, whatever order its revisions come in.
 
+    A revision restates the whole invoice, so only the lines of the highest one count, however late they come.
+    """
+    return backfill(InvoiceTotals(spark, target or scratch_path(spark, "invoice_totals")), data_dir)
 
-def stream_invoice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into a table of each invoice's current totals, whatever order its revisions come in."""
-    return backfill(InvoiceTotals(spark, scratch_path(spark, "invoice_totals")), data_dir)
 
+def stream_quality_monitor(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stream the feed into daily counts of redeliveries, missing values, guests and unknown products.
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into daily counts of redeliveries, missing values, guests and unknown products."""
+    A sender's fault shows on the day that it starts, not when the next warehouse build fails its tests.
+    """
     products = read_table(spark, data_dir, "product_register")
-    return backfill(QualityMonitor(spark, scratch_path(spark, "quality_monitor"), products), data_dir)
+    return backfill(QualityMonitor(spark, target or scratch_path(spark, "quality_monitor"), products), data_dir)

@@ -23,14 +23,22 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # One store per partition of a join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
-BATCH_BYTES = 4 << 30
+BATCH_BYTES_PER_CORE = 128 << 20
+MIN_BATCH_BYTES = 4 << 30
 
 
-def read_stream(spark: SparkSession, path: str, table: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
-    """Parquet files of an input table as they appear under `path`, in batches of about `batch_bytes`.
+def full_batch_bytes(spark: SparkSession) -> int:
+    """As much input as keeps every core of the cluster busy for one batch."""
+    return max(MIN_BATCH_BYTES, BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
-    The limit also bounds what one key can send to one state partition in a batch. None takes all new files.
+
+def read_stream(spark: SparkSession, path: str, table: str, batch_bytes: int | None = None) -> DataFrame:
+    """Parquet files of an input table as they appear under `path`, by the table's declared schema.
+
+    A batch takes about `batch_bytes` of them, or without that limit all that are new.
     """
     limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
     return nan_as_null(spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(path))

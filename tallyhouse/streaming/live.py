@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.dates import epoch_seconds, hour_start
 from tallyhouse.functions.money import money_total
 from tallyhouse.functions.rules import CANCELLATION, NET_REVENUE_TYPES, SALE, has_type
+from tallyhouse.operators.frames import distinct_nearby
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.tables import SCHEMAS, read_table
 from tallyhouse.streaming.backfill import backfill_in_order
@@ -51,7 +52,8 @@ def _once_within(messages: DataFrame, slack: timedelta) -> DataFrame:
     the future would shut out everything after it.
     """
     return (
-        messages.withColumn("sent", F.timestamp_seconds(epoch_seconds("sent_at")))
+        distinct_nearby(messages)
+        .withColumn("sent", F.timestamp_seconds(epoch_seconds("sent_at")))
         .withWatermark("sent", _interval(slack))
         .dropDuplicates(["message_id", "sent"])
     )
@@ -151,14 +153,21 @@ class QuickCancellations(StreamJob):
         return self.spark.read.schema(self.pair_schema).parquet(self.path("pairs"))
 
 
-def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into net revenue per hour; lines sent over three days late are counted and kept apart."""
-    return backfill_in_order(HourlyRevenue(spark, scratch_path(spark, "hourly_revenue")), data_dir, "sent_at")
+def stream_hourly_revenue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stream the feed into net revenue per hour; lines sent over three days late are counted and kept apart.
+
+    So an hour's revenue is final after three days, and what came later can still be booked from the side output.
+    """
+    job = HourlyRevenue(spark, target or scratch_path(spark, "hourly_revenue"))
+    return backfill_in_order(job, data_dir, "sent_at")
 
 
-def stream_quick_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into pairs of a cancellation and the customer's sales of that code in the two weeks before."""
+def stream_quick_cancellations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stream the feed into pairs of a cancellation and the customer's sales of that code in the two weeks before.
+
+    Orders that come straight back point to a faulty article or a keying error while there is time to act.
+    """
     sent_early_by = F.max(F.col("invoicedate") - F.col("sent_at"))
     (lead,) = read_table(spark, data_dir, "invoice_feed").agg(F.greatest(sent_early_by, F.lit(timedelta()))).first()
-    job = QuickCancellations(spark, scratch_path(spark, "quick_cancellations"), lead=lead)
+    job = QuickCancellations(spark, target or scratch_path(spark, "quick_cancellations"), lead=lead)
     return backfill_in_order(job, data_dir, "sent_at")

@@ -43,6 +43,7 @@ def calendar_of(lines: DataFrame) -> DataFrame:
 
 
 def product_dimension(lines: DataFrame) -> DataFrame:
+    """One row per stock code of the staged lines. A missing description competes like any other."""
     described = most_frequent(lines.where(F.col("stock_code").isNotNull()), "stock_code", "description")
     return described.select(hash_key("stock_code").alias("product_key"), "stock_code", "description")
 
@@ -53,6 +54,7 @@ def main_countries(lines: DataFrame) -> DataFrame:
 
 
 def customer_dimension(lines: DataFrame) -> DataFrame:
+    """One row per customer of the staged lines, and the unknown member even where there are no guests."""
     known = main_countries(lines).select(hash_key("customer_id").alias("customer_key"), "customer_id", "country")
     return known.unionByName(
         one_row(lines.sparkSession, customer_key=UNKNOWN_CUSTOMER, customer_id=None, country=UNKNOWN_COUNTRY)
@@ -60,15 +62,26 @@ def customer_dimension(lines: DataFrame) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar over the whole span of the data, with English names and ISO weekdays and weeks."""
+    """The calendar over the whole span of the data, with English names and ISO weekdays and weeks.
+
+    Days without trade have a row too, so that a report can show them as gaps.
+    """
     return calendar_of(stage_invoice_lines(spark, data_dir))
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per stock code as written, with a stable hash key and its most frequent description."""
+    """One row per stock code as written, with a stable hash key and its most frequent description.
+
+    The key depends on the code alone, so it survives every rebuild. Descriptions vary from line to line; a tie goes
+    to null, then to the smallest text.
+    """
     return product_dimension(stage_invoice_lines(spark, data_dir))
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per customer with a stable hash key and their main country, plus the unknown member."""
+    """One row per customer with a stable hash key and their main country, plus the unknown member.
+
+    The main country is the one on most of their lines. All guests share the unknown member, which keeps their
+    revenue in every total without a null key.
+    """
     return customer_dimension(stage_invoice_lines(spark, data_dir))

@@ -11,7 +11,7 @@ from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.keys import customer_hash_key, hash_key
 from tallyhouse.functions.money import LINE_MONEY, PRICE, money_total
 from tallyhouse.sources.scratch import scratch_path
-from tallyhouse.sources.sinks import clustered, overwrite, overwrite_partitioned
+from tallyhouse.sources.sinks import clustered, overwrite, overwrite_partitioned, read_partitioned
 from tallyhouse.warehouse.staging import stage_invoice_lines
 
 FACT_SCHEMA = (
@@ -58,10 +58,11 @@ def read_fact_between(spark: SparkSession, path: str, first_day: date, last_day:
 
     It scans only the range's partitions, or in the clustered layout only the row groups that overlap it.
     """
-    return spark.read.schema(FACT_SCHEMA).parquet(path).where(F.col("invoice_date").between(first_day, last_day))
+    return read_partitioned(spark, path, FACT_SCHEMA).where(F.col("invoice_date").between(first_day, last_day))
 
 
 def control_totals(fact: DataFrame) -> DataFrame:
+    """Lines, invoices and revenue per day and type, to hold a stored fact against its source."""
     return fact.groupBy("invoice_date", "transaction_type").agg(
         F.count("*").alias("line_count"),
         F.count_distinct("invoice_no").alias("invoices"),
@@ -70,11 +71,18 @@ def control_totals(fact: DataFrame) -> DataFrame:
 
 
 def fct_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the sales fact at line grain, clustered by date, type and customer, and return the stored rows."""
+    """Store the sales fact at line grain, clustered by date, type and customer, and return the stored rows.
+
+    Those three are what reports filter on, so most files can be skipped. The job fails if the stored fact has more
+    or fewer rows than staging.
+    """
     return store_clustered_fact(stage_invoice_lines(spark, data_dir), target or scratch_path(spark, "fct_sales"))
 
 
 def fact_partitioned_write(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the sales fact partitioned by invoice date and return its control totals per day and type."""
+    """Store the sales fact partitioned by invoice date and return its control totals per day and type.
+
+    This is the layout for readers who ask for date ranges; see `read_fact_between`. Old dates never expire.
+    """
     lines = stage_invoice_lines(spark, data_dir)
     return control_totals(store_partitioned_fact(lines, target or scratch_path(spark, "daily_fact")))

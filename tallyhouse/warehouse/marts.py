@@ -14,11 +14,11 @@ from tallyhouse.functions import dates
 from tallyhouse.functions.keys import hash_key
 from tallyhouse.functions.money import LINE_MONEY, MONEY, percent
 from tallyhouse.functions.rules import segment
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, sized
 from tallyhouse.operators.ranking import with_ntiles
 from tallyhouse.period import AS_OF, CALENDAR_END, CALENDAR_START
 from tallyhouse.session import run_together
-from tallyhouse.sources.scratch import materialize, scratch_path
+from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.sinks import overwrite
 from tallyhouse.warehouse.dimensions import calendar_between, customer_dimension, product_dimension
 from tallyhouse.warehouse.facts import sales_fact
@@ -67,6 +67,7 @@ def with_growth(months: DataFrame) -> DataFrame:
 
 
 def monthly_growth(sale_lines: DataFrame) -> DataFrame:
+    """Revenue per month that has a line, with the previous such month's revenue and the growth in percent."""
     return with_growth(revenue_per_month(sale_lines))
 
 
@@ -123,30 +124,49 @@ def cohort_retention(sale_lines: DataFrame, customer: Sequence[str]) -> DataFram
     )
 
 
-def mart_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the fact joined to all three dimensions as one wide table for the dashboard, and return it."""
+def mart_sales(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    first_day: date = CALENDAR_START,
+    last_day: date = CALENDAR_END,
+) -> DataFrame:
+    """Store the fact joined to all three dimensions as one wide table for the dashboard, and return it.
+
+    The dashboard then needs no join of its own. Lines without a stock code or outside the calendar find no
+    dimension row and are left out; `revenue_reconciliation` shows how much that is.
+    """
     lines = stage_invoice_lines(spark, data_dir)
     dimensions = run_together(
         spark,
-        {
-            "products": lambda: materialize(product_dimension(lines)),
-            "customers": lambda: materialize(customer_dimension(lines)),
-        },
+        {"products": lambda: sized(product_dimension(lines)), "customers": lambda: sized(customer_dimension(lines))},
     )
-    wide = wide_sales(sales_fact(lines), calendar_between(spark, CALENDAR_START, CALENDAR_END), **dimensions)
+    wide = wide_sales(sales_fact(lines), calendar_between(spark, first_day, last_day), **dimensions)
     return overwrite(wide, target or scratch_path(spark, "mart_sales"))
 
 
 def mart_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sale revenue per month, guests included, with growth over the previous month that had sales."""
+    """Sale revenue per month, guests included, with growth over the previous month that had sales.
+
+    Growth is null for the first month and after a month with revenue 0. A month that the data cuts short is shown
+    as it is; `year_over_year_revenue` compares it like for like.
+    """
     return monthly_growth(sales(stage_invoice_lines(spark, data_dir)))
 
 
-def mart_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's recency, frequency and spend, their quintile scores and their segment."""
-    return segmented_customers(stage_invoice_lines(spark, data_dir)).drop("customer_id")
+def mart_rfm(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Every customer's recency, frequency and spend, their quintile scores and their segment.
+
+    Segments say whom to reward, nurture or win back. Each score cuts the customers into five groups of equal size,
+    5 being the best, with ties ordered by customer key so that every run agrees. Guests are left out.
+    """
+    return segmented_customers(stage_invoice_lines(spark, data_dir), as_of).drop("customer_id")
 
 
 def mart_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each first-purchase cohort that buys again in each later month."""
+    """The share of each first-purchase cohort that buys again in each later month.
+
+    It shows at what age customers are lost. Ages are calendar months, and a month in which no member bought has no
+    row. Guests are left out.
+    """
     return cohort_retention(customer_sales(stage_invoice_lines(spark, data_dir)), ["customer_id"])

@@ -55,5 +55,9 @@ def product_sales(lines: DataFrame) -> DataFrame:
 
 
 def stage_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw line cleaned, typed and classified by the current rules, with its revenue. Repeats stay."""
+    """Every raw line cleaned, typed and classified by the current rules, with its revenue.
+
+    No line is dropped, repeats included: each gets a transaction type instead, and later jobs choose the types that
+    they need. Revenue is quantity times price in exact cents, and null if either is missing.
+    """
     return stage(read_raw(spark, data_dir))

@@ -4,7 +4,17 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.session import build_session, session_settings
-from tests.helpers import AS_IF_LARGE
+from tests.helpers import AS_IF_LARGE, write_tables
+from tests.odd_tables import odd_tables
+
+# Thousands of tiny queries spend their time compiling code, not on rows.
+QUICK_ON_SMALL_DATA = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -Xms2g"
+    ),
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +27,7 @@ def spark():
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            **QUICK_ON_SMALL_DATA,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -38,3 +49,13 @@ def small_data() -> str:
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -1,7 +1,9 @@
-"""Building small inputs and comparing results."""
+"""Building small inputs, running jobs side by side and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -68,6 +70,27 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[dict]]) -> str:
     return str(folder)
 
 
+@contextmanager
+def side_by_side(
+    spark: SparkSession, run: Callable[..., object], cases: Iterable[tuple]
+) -> Iterator[dict[Hashable, Future]]:
+    """Start `run(session, *case)` for every case, each in a session of its own.
+
+    Small jobs mostly wait for planning, so several run at a time.
+    """
+    pool = ThreadPoolExecutor(max_workers=7)
+    try:
+        yield {case: pool.submit(lambda case=case: run(spark.newSession(), *case)) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def plan_as_if_large(session: SparkSession) -> SparkSession:
+    for setting, value in AS_IF_LARGE.items():
+        session.conf.set(setting, value)
+    return session
+
+
 def duck(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
