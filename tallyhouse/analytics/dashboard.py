@@ -4,6 +4,8 @@ Net revenue is sales plus shipping plus (negative) cancellations; adjustments an
 return rate is cancelled revenue over sale revenue.
 """
 
+from itertools import compress, product
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tallyhouse.operators.joins import lookup, sized
 from tallyhouse.warehouse.dimensions import main_countries
 from tallyhouse.warehouse.staging import sales, stage_invoice_lines
 
+FILTERS = ("year_month", "day_name", "country")
 UNUSED_FILTER = "(all)"
 
 
@@ -39,10 +42,9 @@ def headline_figures(lines: DataFrame) -> DataFrame:
     return figures.withColumn("avg_order_value", ratio("net_revenue", "order_count"))
 
 
-def filter_cube(lines: DataFrame) -> DataFrame:
-    """Invoices and customers are stacked as the members of each cell, so one distinct pass counts both."""
+def _members_per_cell(lines: DataFrame) -> DataFrame:
+    """For each combination of all filters, a row per invoice and a row per customer. The latter carry the money."""
     orders = _orders(lines.where(has_type(*NET_REVENUE_TYPES)), "invoice_date", "country", "transaction_type")
-    filters = ["year_month", "day_name", "country"]
     members = orders.select(
         dates.year_month("invoice_date").alias("year_month"),
         dates.day_name("invoice_date").alias("day_name"),
@@ -50,20 +52,42 @@ def filter_cube(lines: DataFrame) -> DataFrame:
         "transaction_type",
         F.expr("stack(2, invoice_no, NULL, NULL, NULL, customer_id, revenue) AS (invoice_no, customer_id, revenue)"),
     )
-    member = ["invoice_no", "customer_id"]
-    subsets = [[name for bit, name in enumerate(filters) if mask >> bit & 1] for mask in range(2 ** len(filters))]
-    per_member = members.groupingSets([[*subset, *member] for subset in subsets], *filters, *member).agg(
+    return members.groupBy("invoice_no", "customer_id", *FILTERS).agg(
         F.sum("revenue").alias("net"),
         F.sum(F.when(has_type(SALE), F.col("revenue"))).alias("sold"),
         F.sum(F.when(has_type(CANCELLATION), F.col("revenue"))).alias("cancelled"),
     )
-    cells = per_member.groupBy(*filters).agg(
-        money_total("net").alias("net_revenue"),
-        F.count("invoice_no").alias("order_count"),
-        F.count("customer_id").alias("customers"),
-        ratio(-total("cancelled"), total("sold")).alias("return_rate"),
+
+
+def filter_cube(lines: DataFrame) -> DataFrame:
+    """A cube with distinct counts would shuffle every invoice and customer once for each subset of the filters.
+
+    Instead, a member's rows note for each subset whether they are its first with those values. Counting the
+    firsts is exact and additive, so the cube is only taken over sums. No member has more rows than there are cells.
+    """
+    member = ["invoice_no", "customer_id"]
+    subsets_by_grouping_id = [compress(FILTERS, used) for used in product((True, False), repeat=len(FILTERS))]
+    same_values = [Window.partitionBy(*member, *subset).orderBy(*FILTERS) for subset in subsets_by_grouping_id]
+    counts_here = F.col("is_first")[F.grouping_id().cast("int")]
+    return (
+        _members_per_cell(lines)
+        .repartition(*member)
+        .withColumn("is_first", F.array(*[F.row_number().over(rows) == 1 for rows in same_values]))
+        .groupBy(*FILTERS, "is_first")
+        .agg(
+            *[F.sum(name).alias(name) for name in ("net", "sold", "cancelled")],
+            F.count("invoice_no").alias("invoices"),
+            F.count("customer_id").alias("buyers"),
+        )
+        .cube(*FILTERS)
+        .agg(
+            money_total("net").alias("net_revenue"),
+            total("invoices", counts_here).alias("order_count"),
+            total("buyers", counts_here).alias("customers"),
+            ratio(-total("cancelled"), total("sold")).alias("return_rate"),
+        )
+        .fillna(UNUSED_FILTER, FILTERS)
     )
-    return cells.fillna(UNUSED_FILTER, filters)
 
 
 def country_revenue(lines: DataFrame) -> DataFrame:
@@ -98,16 +122,22 @@ def guest_shares(lines: DataFrame) -> DataFrame:
 
 
 def per_invoice(lines: DataFrame) -> DataFrame:
-    """Where an invoice's lines disagree on its time or customer, the earliest time and the smallest id count."""
+    """Where an invoice's lines disagree on its time or customer, the earliest time and the smallest id count.
+
+    Distinct codes are counted apart, or every sum would be shuffled once per code instead of once per invoice.
+    Both sides of the join are already partitioned by invoice.
+    """
     parts = {"sale_revenue": SALE, "shipping_revenue": SHIPPING, "cancelled_revenue": CANCELLATION}
-    invoices = lines.groupBy("invoice_no").agg(
+    totals = lines.groupBy("invoice_no").agg(
         F.min("invoice_ts").alias("invoice_ts"),
         F.min("customer_id").alias("customer_id"),
         F.count("*").alias("line_count"),
-        F.count_distinct("stock_code").alias("distinct_codes"),
         *[money_total("revenue", has_type(kind)).alias(name) for name, kind in parts.items()],
     )
-    return invoices.withColumn("net_revenue", sum(map(F.col, parts)).cast(MONEY))
+    codes = lines.groupBy("invoice_no").agg(F.count_distinct("stock_code").alias("distinct_codes"))
+    return totals.join(codes, "invoice_no").select(
+        *totals.drop(*parts).columns, "distinct_codes", *parts, sum(map(F.col, parts)).cast(MONEY).alias("net_revenue")
+    )
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,6 +143,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         settings["products"] = read_table(spark, args.data, "product_register")
     job = kind(spark, args.target, **settings)
     job.run(read_stream(spark, args.inbox, job.source_table, full_batch_bytes(spark)), every=args.every)
+    if args.output:
+        job.result().write.parquet(args.output)
 
 
 def _retired(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -219,6 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder where new files appear")
     stream.add_argument("--every", help="keep running with a batch this often, e.g. '1 minute'; default: catch up once")
+    stream.add_argument("--output", help="after catching up, copy the job's table to this new Parquet folder")
 
     command("retired", _retired, data=None, target=True)
 

@@ -11,7 +11,7 @@ from tallyhouse.functions.text import without_placeholder
 from tallyhouse.legacy.dimensions import CUSTOMER
 from tallyhouse.legacy.lines import clean_each, distinct_lines
 from tallyhouse.operators.frames import fill_gaps, union_all
-from tallyhouse.operators.grouped import highest, lower_median
+from tallyhouse.operators.grouped import count_distinct_labels, highest, lower_median
 from tallyhouse.operators.joins import lookup
 from tallyhouse.period import CALENDAR_END, CALENDAR_START
 from tallyhouse.sources.scratch import materialize
@@ -41,7 +41,7 @@ def profile(raw: DataFrame) -> DataFrame:
 def repeated_lines(raw: DataFrame) -> DataFrame:
     """The source lines that occur twice or more, compared as written, with their `copies` and `sheets`."""
     counted = raw.groupBy(*SOURCE_COLUMNS).agg(
-        F.count("*").alias("copies"), F.count_distinct("source_sheet").alias("sheets")
+        F.count("*").alias("copies"), count_distinct_labels(raw, "source_sheet").alias("sheets")
     )
     return counted.where(F.col("copies") > 1)
 

@@ -44,12 +44,15 @@ def overwrite(frame: DataFrame, path: str) -> DataFrame:
 
 def register_table(spark: SparkSession, name: str, path: str) -> None:
     """Give the Parquet table at `path` a name in the session's catalog, which doesn't come to own its files."""
-    if spark.catalog.tableExists(name):
-        spark.catalog.refreshTable(name)
-        if set(spark.table(name).inputFiles()) != set(spark.read.parquet(path).inputFiles()):
-            raise ValueError(f"the catalog already has a table {name} that is stored elsewhere")
-    else:
-        spark.catalog.createTable(name, files.qualified(spark, path), "parquet")
+    location = files.qualified(spark, path)
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, location, "parquet")
+        return
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name})
+    listed = details.where(F.col("col_name") == "Location").first()
+    if listed is None or files.qualified(spark, listed.data_type) != location:
+        raise ValueError(f"the catalog already has a table {name} that is stored elsewhere")
+    spark.catalog.refreshTable(name)
 
 
 def clustered(frame: DataFrame, cluster_by: Sequence[str]) -> DataFrame:

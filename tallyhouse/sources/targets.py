@@ -1,4 +1,4 @@
-"""Places where a set of related tables is replaced as a whole: a folder or a relational database."""
+"""Places where a set of related tables is replaced as a whole: a folder or a PostgreSQL database."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -33,6 +33,7 @@ class Table:
         return frame.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in kinds.items()])
 
     def create_statement(self) -> str:
+        """The table with its constraints in SQL."""
         clauses = [
             f"{name} {kind}" if name in self.nullable else f"{name} {kind} NOT NULL"
             for name, kind in self.columns.items()
@@ -45,6 +46,8 @@ class Table:
 
 
 class Target(Protocol):
+    """What a reload needs of the place that it publishes to."""
+
     def replace(self, frames: Mapping[str, DataFrame]) -> None:
         """Replace every table, parents first. If this fails, readers still find all the previous tables."""
 
@@ -72,10 +75,11 @@ class FolderTarget:
 
 @dataclass(frozen=True)
 class DatabaseTarget:
-    """Tables behind a JDBC URL. `tables` lists parents before their children.
+    """PostgreSQL tables behind a JDBC URL. `tables` lists parents before their children.
 
     Spark's tasks can't share a transaction, so they fill side tables in parallel. One transaction inside the
-    database then replaces the contents of all the real tables from those.
+    database then replaces the contents of all the real tables from those. It truncates them together, because
+    deleting a parent's rows would search the children once for each.
     """
 
     spark: SparkSession
@@ -93,7 +97,7 @@ class DatabaseTarget:
         self.run_transaction(
             [
                 *(table.create_statement() for table in self.tables),
-                *(f"DELETE FROM {table.name}" for table in reversed(self.tables)),
+                f"TRUNCATE TABLE {', '.join(table.name for table in self.tables)}",
                 *(
                     f"INSERT INTO {table.name} ({', '.join(table.columns)}) SELECT * FROM {table.name}_incoming"
                     for table in self.tables
@@ -106,13 +110,18 @@ class DatabaseTarget:
         return {table.name: table.conform(self._read_in_ranges(table)) for table in self.tables}
 
     def write_side_table(self, rows: DataFrame, name: str) -> None:
-        options = {"batchsize": str(INSERT_BATCH_ROWS), "numPartitions": str(self.connections)}
+        options = {
+            "batchsize": str(INSERT_BATCH_ROWS),
+            "reWriteBatchedInserts": "true",
+            "numPartitions": str(self.connections),
+        }
         rows.write.jdbc(self.url, name, mode="overwrite", properties=options)
 
     def query(self, statement: str) -> DataFrame:
         return self.spark.read.format("jdbc").options(url=self.url, query=statement).load()
 
     def run_transaction(self, statements: Iterable[str]) -> None:
+        """Run all the statements, or none if one fails."""
         connection = self.connect()
         try:
             connection.setAutoCommit(False)

@@ -71,5 +71,6 @@ def test_a_stream_catches_up_with_its_inbox(run, tmp_path):
     data_dir = write_tables(tmp_path / "data", {"product_register": [{"product_key": 5, "stock_code": "10001"}]})
     (tmp_path / "inbox").mkdir()
     pq.write_table(arrow_table("invoice_feed", [message(1), message(1)]), tmp_path / "inbox" / "first.parquet")
-    assert run("stream", "fact-append", "--data", data_dir, "--inbox", tmp_path / "inbox", "--target", tmp_path) == 0
+    places = ["--data", data_dir, "--inbox", tmp_path / "inbox", "--target", tmp_path / "live"]
+    assert run("stream", "fact-append", *places, "--output", tmp_path / "fact") == 0
     assert rows_of(pq.read_table(tmp_path / "fact"), "message_id", "product_key") == [(1, 5)]

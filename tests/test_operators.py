@@ -124,6 +124,13 @@ class TestGroupedPicks:
         picked = grouped.most_frequent(rows, "key", "text", null_competes=False)
         assert dict(rows_of(picked)) == {"tie": "a", "null tie": "a", "only null": None, "clear": "z"}
 
+    @pytest.mark.parametrize("labels", [64, 65])
+    def test_labels_are_counted_exactly_within_and_beyond_one_mask(self, spark, labels):
+        values = [(0, None), (1, "0"), (1, "0"), (1, None), *((2, str(number)) for number in range(labels))]
+        rows = frame(spark, "key int, label string", values)
+        counted = rows.groupBy("key").agg(grouped.count_distinct_labels(rows, "label").alias("labels"))
+        assert rows_of(counted) == [(0, 0), (1, 1), (2, labels)]
+
     def test_lower_medians_are_exact(self, spark, chance):
         groups = defaultdict(list)
         for _ in range(800):

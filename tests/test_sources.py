@@ -221,7 +221,7 @@ class TestDatabaseTarget:
         writes = [(call.args[1], call.kwargs["properties"]["batchsize"]) for call in database.write.call_args_list]
         assert writes == [("parent_incoming", "5000"), ("child_incoming", "5000")]
         statements = [call.args[0].split(" (")[0] for call in database.connection.createStatement().execute.mock_calls]
-        assert statements[2:6] == ["DELETE FROM child", "DELETE FROM parent", "INSERT INTO parent", "INSERT INTO child"]
+        assert statements[2:5] == ["TRUNCATE TABLE parent, child", "INSERT INTO parent", "INSERT INTO child"]
         database.connection.setAutoCommit.assert_called_once_with(False)
         database.connection.commit.assert_called_once()
 
