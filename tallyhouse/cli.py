@@ -33,7 +33,8 @@ from tallyhouse.streaming.live import HourlyRevenue, QuickCancellations
 
 log = logging.getLogger("tallyhouse")
 
-# The exit code when data fails a check. A crash gives 1 and wrong usage 2, so a scheduler can tell them apart.
+# Exit codes for what a retry won't mend. A crash gives 1.
+WRONG_USAGE = 2
 CHECK_FAILED = 3
 
 STREAMS = {
@@ -245,4 +246,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except DataCheckError as error:
         log.error("%s", error)
         return CHECK_FAILED
+    except (FileExistsError, FileNotFoundError) as error:
+        log.error("%s", error)
+        return WRONG_USAGE
     return 0

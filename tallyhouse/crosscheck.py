@@ -15,6 +15,7 @@ def _statement_files() -> dict[str, Path]:
 
 
 def statement_names() -> list[str]:
+    """The names of all statements: those of jobs, and the subqueries that they share."""
     return sorted(_statement_files())
 
 

@@ -12,6 +12,7 @@ Built = TypeVar("Built")
 
 
 def as_column(value: Column | str) -> Column:
+    """The column itself, or the one with this name."""
     return F.col(value) if isinstance(value, str) else value
 
 

@@ -18,8 +18,10 @@ def hash_key(*natural_key: str) -> Column:
 
 
 def customer_hash_key(customer_id: str = "customer_id") -> Column:
+    """The customer's hash key, or the unknown member's key for a guest."""
     return F.when(F.col(customer_id).isNull(), UNKNOWN_CUSTOMER).otherwise(hash_key(customer_id))
 
 
 def country_or_unknown(country: str = "country") -> Column:
+    """The country under which reports list a row, also if it has none."""
     return F.coalesce(country, F.lit(UNKNOWN_COUNTRY))

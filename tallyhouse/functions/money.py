@@ -40,6 +40,7 @@ def total(amount: Column | str, where: Column | None = None) -> Column:
 
 
 def money_total(amount: Column | str, where: Column | None = None) -> Column:
+    """`total` in the type that reports use for money."""
     return total(amount, where).cast(MONEY)
 
 

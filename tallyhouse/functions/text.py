@@ -22,7 +22,7 @@ def strip_space(text: Column | str) -> Column:
     """
     value = as_column(text)
     tidy = value.between("!", "~") & F.substring(value.cast("binary"), -1, 1).between(b"!", b"~")
-    return F.when(tidy, value).otherwise(F.trim(value, F.lit(WHITE_SPACE)))
+    return F.when(tidy, value).otherwise(F.btrim(value, F.lit(WHITE_SPACE)))
 
 
 def without_placeholder(text: Column) -> Column:

@@ -40,6 +40,7 @@ def distinct_nearby(rows: DataFrame) -> DataFrame:
 
 
 def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A frame of one row with these values."""
     return spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in values.items()])
 
 

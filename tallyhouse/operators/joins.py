@@ -21,10 +21,10 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+def fits_in_memory(frame: DataFrame, parts: int = 1) -> bool:
+    """Whether the frame, or each of its even `parts`, is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= limit
+    return estimated_bytes(frame) <= limit * parts
 
 
 def sized(dimension: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def sized(dimension: DataFrame) -> DataFrame:
     The planner takes an aggregate to be as large as its input. Without this, `lookup` would shuffle a huge
     table to meet a dimension that turns out to be tiny.
     """
-    return dimension if fits_broadcast(dimension) else materialize(dimension)
+    return dimension if fits_in_memory(dimension) else materialize(dimension)
 
 
 def lookup(
@@ -45,14 +45,20 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a dimension with one or a few rows per key; `how` is left, inner, semi or anti.
 
-    A dimension within the broadcast limit is broadcast. A larger one gets a shuffle join, salted for the hot
-    keys. Finding those reads the keys of `rows` once more, so pass `key_source` if a cheaper frame has the same
-    keys as often.
+    A dimension within the broadcast limit is broadcast. A larger one gets a shuffle join, which hashes the
+    dimension's partitions if each is within that limit and so spares `rows` a sort.
+
+    The shuffle is salted for the hot keys. Finding those reads the keys of `rows` once more, so pass
+    `key_source` if a cheaper frame has the same keys as often.
     """
-    if fits_broadcast(dimension):
+    if fits_in_memory(dimension):
         return rows.join(F.broadcast(dimension), list(keys), how)
+    can_be_hashed = fits_in_memory(dimension, shuffle_partitions(rows.sparkSession))
     hot = hot_keys(rows if key_source is None else key_source, keys)
-    return rows.join(dimension, list(keys), how) if hot.isEmpty() else salted_join(rows, dimension, keys, how, hot)
+    if not hot.isEmpty():
+        rows, dimension = _with_lanes(rows, dimension, keys, hot)
+        keys = [*keys, "_lane"]
+    return rows.join(dimension.hint("shuffle_hash") if can_be_hashed else dimension, list(keys), how).drop("_lane")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], sample_share: float = SAMPLE_SHARE) -> DataFrame:
@@ -70,8 +76,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], sample_share: float = SAMPLE_
     return rows.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
 
 
-def salted_join(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, hot: DataFrame) -> DataFrame:
-    """A shuffle join that deals each hot key's rows out to its lanes and copies its dimension rows to all.
+def _with_lanes(
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Add `_lane` to both sides: a hot key's rows are dealt out to its lanes, its dimension rows copied to all.
 
     The lane follows from a row's input partition rather than its values or its position. So exact copies are
     spread too, and a task that is run again sends every row the same way.
@@ -86,4 +94,4 @@ def salted_join(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how:
     copied = dimension.join(listed, same_key, "left").select(
         *dimension.columns, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane")
     )
-    return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
+    return dealt, copied

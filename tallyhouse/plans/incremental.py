@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import year_month
+from tallyhouse.functions.dates import month_start, year_month
 from tallyhouse.functions.money import LINE_MONEY
 from tallyhouse.functions.rules import SALE, has_type
 from tallyhouse.operators.frames import union_all
@@ -66,6 +66,13 @@ def _superseded() -> Column:
     return F.col("new_revision").isNotNull() & older
 
 
+def _months_holding(fact: Version, invoices: DataFrame) -> list[str]:
+    """The stored months with a line of these invoices. Only two columns are read, and no line is shuffled."""
+    stored = read_months(fact).select("invoice_no", month_start("invoice_date").alias("month_start")).distinct()
+    months = stored.join(invoices, "invoice_no", "semi").select(year_month("month_start")).distinct()
+    return [month for (month,) in months.collect()]
+
+
 def _new_lines(offered: DataFrame, standing: DataFrame) -> DataFrame:
     """The offered lines that are neither stored already nor older than their invoice's standing lines."""
     overtaken = standing.where(F.col("revision") > F.col("new_revision")).select("invoice_no").distinct()
@@ -84,7 +91,8 @@ def merge_feed(fact: PublishedFolder, feed: DataFrame) -> list[str]:
     offered = lookup(messages, revisions.toDF("invoice_no", "revision"), ["invoice_no", "revision"], "semi")
 
     with fact.change() as draft:
-        keys = read_months(draft).select("invoice_no", "revision", "message_id", "invoice_date", "transaction_type")
+        nearby = read_months(draft, _months_holding(draft, revisions))
+        keys = nearby.select("invoice_no", "revision", "message_id", "invoice_date", "transaction_type")
         concerned = materialize(lookup(keys, revisions, ["invoice_no"], "inner"))
         added = materialize(_new_lines(offered, concerned.where(~_superseded())))
         changes = union_all(

@@ -66,7 +66,7 @@ def _value(field: Column) -> Column:
 
 def _layouts(text_lines: DataFrame) -> DataFrame:
     """For each file, how many fields its header has and where each source column stands."""
-    header = F.ltrim("line_text", F.lit("\N{BYTE ORDER MARK}"))
+    header = F.btrim("line_text", F.lit("\N{BYTE ORDER MARK}"))
     names = F.transform(_fields(header), lambda field: F.translate(F.lower(strip_space(_value(field))), " ", "_"))
     places = [F.nullifzero(F.array_position("names", name)).cast("int") for name in SOURCE_COLUMNS]
     return (

@@ -12,6 +12,7 @@ def _resolve(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     system, location = _resolve(spark, path)
     return system.exists(location)
 
@@ -36,13 +37,14 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     system, old = _resolve(spark, source)
     _, new = _resolve(spark, target)
     if system.exists(new):
-        raise FileExistsError(target)
+        raise FileExistsError(f"{target} exists already; is another run writing there?")
     system.mkdirs(new.getParent())
     if not system.rename(old, new):
         raise OSError(f"could not rename {source} to {target}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The whole text of a small UTF-8 file."""
     system, location = _resolve(spark, path)
     stream = system.open(location)
     try:

@@ -61,6 +61,7 @@ def nan_as_null(frame: DataFrame) -> DataFrame:
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies in a data folder."""
     return posixpath.join(data_dir, f"{name}.parquet")
 
 

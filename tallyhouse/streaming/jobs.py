@@ -2,6 +2,7 @@
 
 import logging
 import posixpath
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -29,6 +30,9 @@ STATE_SETTINGS = {
 BATCH_BYTES_PER_CORE = 128 << 20
 MIN_BATCH_BYTES = 4 << 30
 
+# A query copies the session's settings as it starts, so jobs that share a session start one after another.
+_starting = threading.Lock()
+
 
 def full_batch_bytes(spark: SparkSession) -> int:
     """As much input as keeps every core of the cluster busy for one batch."""
@@ -78,7 +82,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, settings: Mapping[str, str] | None = None, **trigger) -> list[StreamingQuery]:
         """Start every output; `trigger` takes the arguments of `DataStreamWriter.trigger`."""
         writers = self.writers(stream)
-        with session_settings(self.spark, {**STATE_SETTINGS, **(settings or {})}):
+        with _starting, session_settings(self.spark, {**STATE_SETTINGS, **(settings or {})}):
             return [
                 writer.option("checkpointLocation", self.path("checkpoints", name)).trigger(**trigger).start()
                 for name, writer in writers.items()

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import catalog
-from tallyhouse.cli import CHECK_FAILED, main
+from tallyhouse.cli import CHECK_FAILED, WRONG_USAGE, main
 from tests.helpers import arrow_table, line, message, rows_of, write_tables
 from tests.odd_tables import HEADER
 
@@ -60,6 +60,11 @@ def test_an_empty_reload_fails_its_check(run, empty_data, tmp_path):
     assert run("reload", "--data", empty_data, "--target", tmp_path) == CHECK_FAILED
 
 
+def test_a_target_that_holds_the_inputs_is_refused(run, sheets):
+    assert run("land", "--data", sheets, "--target", sheets) == WRONG_USAGE
+    assert Path(sheets, "sheet_first_year.parquet").exists()
+
+
 def test_csv_files_are_landed_from_a_folder(run, tmp_path):
     (tmp_path / "branch.csv").write_text(f"{HEADER}\n1,2,MUG,3,2010-03-01 10:00:00,1.5,7,Brevania\ncut\n")
     assert run("land-csv", "--files", tmp_path / "*.csv", "--target", tmp_path / "landed") == 0

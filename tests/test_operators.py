@@ -91,7 +91,9 @@ class TestLookup:
         return spark.range(0, 1000, 2).selectExpr("id AS key", "id * 10 AS value")
 
     @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
-    def test_salting_changes_no_result(self, rows, dimension, how):
+    @pytest.mark.parametrize("memory_limit", ["-1", "2k"], ids=["sorted", "hashed"])
+    def test_salting_changes_no_result(self, spark, rows, dimension, how, memory_limit):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", memory_limit)
         found, wanted = joins.lookup(rows, dimension, ["key"], how), rows.join(dimension, "key", how)
         assert_same(found.groupBy(*found.columns).count(), wanted.groupBy(*wanted.columns).count())
 
@@ -106,8 +108,8 @@ class TestLookup:
     def test_a_derived_dimension_is_stored_only_if_it_may_be_large(self, spark, rows):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
         few_keys_of_many_rows, small = rows.groupBy("key").count(), spark.range(3)
-        assert not joins.fits_broadcast(few_keys_of_many_rows)
-        assert joins.fits_broadcast(joins.sized(few_keys_of_many_rows))
+        assert not joins.fits_in_memory(few_keys_of_many_rows)
+        assert joins.fits_in_memory(joins.sized(few_keys_of_many_rows))
         assert joins.sized(small) is small
 
 

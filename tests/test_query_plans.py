@@ -5,7 +5,8 @@ import re
 import pytest
 
 from tallyhouse import catalog
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import estimated_bytes, lookup
+from tallyhouse.session import session_settings
 from tallyhouse.sources.tables import read_raw, read_table
 
 # For jobs that are a single query: the most shuffles that they may take, and columns that they must not read.
@@ -56,17 +57,12 @@ def test_a_top_ten_is_cut_before_its_shuffle(spark, small_data, plan_of):
     assert "10, Partial" in plan_of(catalog.jobs()["top_products_by_country_month"](spark, small_data))
 
 
-@pytest.fixture
-def lines_and_products(spark, small_data):
+@pytest.mark.parametrize(
+    ("times_the_limit", "join"), [(1, "BroadcastHashJoin"), (4, "ShuffledHashJoin"), (100, "SortMergeJoin")]
+)
+def test_the_size_of_a_dimension_chooses_its_join(spark, small_data, plan_of, times_the_limit, join):
     lines = read_raw(spark, small_data).select("stockcode").toDF("stock_code")
-    return lines, read_table(spark, small_data, "product_register")
-
-
-def test_a_small_dimension_is_broadcast(lines_and_products, plan_of):
-    steps = operators(plan_of(lookup(*lines_and_products, ["stock_code"])))
-    assert "BroadcastHashJoin" in steps and "Exchange" not in steps
-
-
-@pytest.mark.usefixtures("as_if_large")
-def test_a_dimension_over_the_limit_is_not(lines_and_products, plan_of):
-    assert "BroadcastHashJoin" not in operators(plan_of(lookup(*lines_and_products, ["stock_code"])))
+    products = read_table(spark, small_data, "product_register")
+    limit = estimated_bytes(products) // times_the_limit
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)}):
+        assert join in operators(plan_of(lookup(lines, products, ["stock_code"])))

@@ -4,6 +4,7 @@ import logging
 from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
@@ -52,40 +53,41 @@ class TestLanding:
         assert rejected == [each for each in sent if each[:2] not in landed]
 
 
-class TestFullReload:
-    LINES = [
+@pytest.fixture(scope="module")
+def loaded(spark, tmp_path_factory):
+    """A star that was loaded twice, the second time from a repeated sale, a guest's postage and an unfit line."""
+    lines = [
         line("1", quantity=8, price=0.125),
         line("1", quantity=8, price=0.125, source_sheet="Year 2010-2011"),
         line("2", "POST", at="2010-03-03 10:00", customer_id=None, country=None),
         line("3", stockcode=None, quantity=2**31),
     ]
+    folder = tmp_path_factory.mktemp("star")
+    star, quarantine = star_target(spark, str(folder)), str(folder / "quarantine")
+    reload_star(raw(spark, line("9", "99999"), line("9", price=None)), star, quarantine)
+    return SimpleNamespace(star=star, quarantine=quarantine, report=reload_star(raw(spark, *lines), star, quarantine))
 
-    @pytest.fixture(scope="class")
-    def loaded(self, spark, tmp_path_factory):
-        folder = tmp_path_factory.mktemp("star")
-        star, quarantine = star_target(spark, str(folder)), str(folder / "quarantine")
-        reload_star(raw(spark, line("9", "99999"), line("9", price=None)), star, quarantine)
-        return star, quarantine, reload_star(raw(spark, *self.LINES), star, quarantine)
 
+class TestFullReload:
     def test_the_report_accounts_for_every_line_and_nothing_of_the_load_before(self, loaded):
         rows = {"dim_date": 3, "dim_product": 2, "dim_customer": 2, "fact_sales": 2}
-        assert loaded[2] == ReloadReport(1, 1, FailedLookups(0, 0), rows)
+        assert loaded.report == ReloadReport(1, 1, FailedLookups(0, 0), rows)
 
     def test_prices_are_rounded_after_revenue_and_guests_get_the_unknown_member(self, loaded):
-        fact = rows_of(described_fact(loaded[0].read()), "invoice_no", "customer_key", "unit_price", "revenue")
+        fact = rows_of(described_fact(loaded.star.read()), "invoice_no", "customer_key", "unit_price", "revenue")
         assert fact == [("1", 1, Decimal("0.13"), Decimal("1.00")), ("2", -1, Decimal("2.50"), Decimal("2.50"))]
 
     def test_the_quarantine_names_every_broken_rule(self, spark, loaded):
-        rejected = rows_of(spark.read.parquet(loaded[1]), "invoice_no", "broken_rules")
+        rejected = rows_of(spark.read.parquet(loaded.quarantine), "invoice_no", "broken_rules")
         assert rejected == [("3", ["not_null:stock_code", "range:quantity"])]
 
     def test_a_load_that_fails_at_the_fact_leaves_all_previous_tables(self, loaded):
-        star = loaded[0]
+        star = loaded.star
         tables = {name: each.limit(1) for name, each in star.read().items()}
         tables["fact_sales"] = tables["fact_sales"].withColumn("quantity", F.raise_error("made to fail"))
         with pytest.raises(PySparkException, match="made to fail"):
             star.replace(tables)
-        assert {name: each.count() for name, each in star.read().items()} == loaded[2].rows_loaded
+        assert {name: each.count() for name, each in star.read().items()} == loaded.report.rows_loaded
 
     def test_the_ordinary_sheets_give_their_star(self, spark, small_data):
         assert_is_the_star_of(small_data, star_full_reload(spark, small_data))

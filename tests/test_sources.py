@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyhouse.errors import DataCheckError
-from tallyhouse.session import run_together, session_settings
+from tallyhouse.session import build_session, run_together, session_settings
 from tallyhouse.sources import scratch, sinks
 from tallyhouse.sources.csv_sheets import parse_lines, read_text_lines
 from tallyhouse.sources.published import PublishedFolder
@@ -177,6 +177,11 @@ class TestSession:
         assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
         assert spark.conf.get("spark.tallyhouse.unset", None) is None
 
+    def test_tuning_gives_way_to_what_is_configured(self, spark):
+        settings = build_session().conf
+        assert settings.get("spark.sql.session.timeZone") == "America/New_York"
+        assert settings.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
     def test_a_failure_is_raised_once_all_actions_have_ended(self, spark):
         ended = []
         with pytest.raises(ZeroDivisionError):
