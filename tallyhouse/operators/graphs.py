@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 # The most edges that a task collapses in memory at a time.
@@ -90,31 +91,32 @@ def connected_components(links: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
 def page_rank(links: DataFrame, iterations: int, damping: float, edges_per_lane: int = EDGES_PER_LANE) -> DataFrame:
     """`node`, `neighbours` and the weighted PageRank `score`, from a stored table of distinct (a, b, weight).
 
-    The edges are partitioned once, a hub's edges over several lanes, and stay where they are: an iteration
-    shuffles only scores.
+    The edges are partitioned and sorted once, a hub's edges over several lanes, and stay where they are: an
+    iteration shuffles only scores. Without hubs, the new scores already lie where their edges are.
     """
     directed = _both_ways(links)
     totals = [F.count("*").alias("neighbours"), F.sum("weight").alias("total_weight")]
     nodes = materialize(directed.groupBy("node").agg(*totals))
-    even_share = 1 / max(nodes.count(), 1)
     lanes = F.ceil(F.col("neighbours") / edges_per_lane).cast("int")
-    edges = (
-        lookup(directed, nodes.where(lanes > 1).select("node", lanes.alias("lanes")), ["node"])
-        .select("node", F.pmod(F.hash("other"), F.coalesce("lanes", F.lit(1))).alias("lane"), "other", "weight")
-        .repartition("node", "lane")
-        .sortWithinPartitions("node", "lane")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    offer = [
-        F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"),
-        (F.col("score") / F.col("total_weight")).alias("per_weight"),
-    ]
+    node_count, hubs = nodes.agg(F.count("*"), F.count_if(lanes > 1)).first()
+    even_share = 1 / max(node_count, 1)
+
+    place, offer = ["node"], ["node", (F.col("score") / F.col("total_weight")).alias("per_weight")]
+    if hubs:
+        split = lookup(directed, nodes.where(lanes > 1).select("node", lanes.alias("lanes")), ["node"])
+        directed = split.withColumn("lane", F.pmod(F.hash("other"), F.coalesce("lanes", F.lit(1)))).drop("lanes")
+        place.append("lane")
+        offer.append(F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"))
+    tasks = shuffle_partitions(links.sparkSession)
+    edges = directed.repartition(tasks, *place).sortWithinPartitions(*place).persist(StorageLevel.MEMORY_AND_DISK)
+
     new_score = (1 - damping) * even_share + damping * F.sum(F.col("per_weight") * F.col("weight"))
     try:
         ranks = nodes.withColumn("score", F.lit(even_share))
         for done in range(1, iterations + 1):
             ranks = (
-                edges.join(ranks.select("node", *offer), ["node", "lane"])
+                edges.hint("merge")
+                .join(ranks.select(*offer), place)
                 .groupBy(F.col("other").alias("node"))
                 .agg(*totals, new_score.alias("score"))
             )

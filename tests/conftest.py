@@ -7,13 +7,14 @@ from tallyhouse.session import build_session, session_settings
 from tests.helpers import AS_IF_LARGE, write_tables
 from tests.odd_tables import odd_tables
 
-# Thousands of tiny queries spend their time compiling code, not on rows.
+# Thousands of tiny queries spend their time planning and compiling, not on rows.
 QUICK_ON_SMALL_DATA = {
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -Xms2g"
     ),
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

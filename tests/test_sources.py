@@ -4,6 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from unittest.mock import MagicMock, patch
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -167,7 +168,7 @@ class TestScratch:
     def test_intermediate_tables_lie_in_the_shared_folder(self, spark):
         stored = scratch.materialize(spark.range(3))
         assert_same(stored, spark.range(3))
-        assert all(scratch.shared_folder(spark) in file for file in stored.inputFiles())
+        assert all(urlparse(scratch.shared_folder(spark)).path in file for file in stored.inputFiles())
 
 
 class TestSession:
