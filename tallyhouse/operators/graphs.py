@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, release
 
-# The most edges that a task collapses in memory at a time.
-EDGES_PER_CHUNK = 1_000_000
 # A hub is spread over one more task for each of these many edges that it has.
 EDGES_PER_LANE = 50_000
 ITERATIONS_PER_CHECKPOINT = 7
@@ -21,71 +19,37 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(*ends)), *links.drop("a", "b").columns)
 
 
-def _collapse_chunks(edges: DataFrame, chunk_size: int) -> DataFrame:
-    """Replace each chunk of neighbouring edges by stars that connect the same nodes."""
+def _contract(edges: DataFrame) -> DataFrame:
+    """One round on stored edges from larger to smaller nodes; `moved` marks the edges that it changed.
 
-    def collapse(batches):
-        import pandas as pd
-
-        parent = {}
-
-        def root(node):
-            while (above := parent.get(node, node)) != node:
-                parent[node] = node = parent.get(above, above)
-            return node
-
-        def stars():
-            frame = pd.DataFrame({"a": list(parent), "b": [root(node) for node in parent]})
-            parent.clear()
-            return frame
-
-        for batch in batches:
-            for a, b in zip(batch["a"].tolist(), batch["b"].tolist()):
-                low, high = sorted((root(a), root(b)))
-                if low != high:
-                    parent[high] = low
-                if len(parent) >= chunk_size:
-                    yield stars()
-        if parent:
-            yield stars()
-
-    return edges.orderBy("b", "a").mapInPandas(collapse, edges.schema)
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
-    degrees = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), F.min("other").alias("least"))
-    return degrees.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link each node's larger neighbours to the smallest node of its neighbourhood."""
-    smallest = materialize(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least")))
-    moved = lookup(edges.withColumnRenamed("b", "node"), smallest, ["node"])
-    return materialize(moved.select("a", F.coalesce("least", "node").alias("b")).distinct())
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the smallest of them."""
-    smallest = materialize(edges.groupBy("a").agg(F.min("b").alias("least")))
-    loose_end = F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b"))
-    return lookup(edges, smallest, ["a"], "inner").select(loose_end.alias("a"), F.col("least").alias("b")).distinct()
-
-
-def connected_components(links: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
+    A node's parent is its smallest neighbour. The edge to the parent jumps on to the grandparent, and every
+    other edge is handed up to the parents of its two ends.
+    """
+    parents = materialize(edges.groupBy("a").agg(F.min("b").alias("above_a")))
+    ends = lookup(lookup(edges, parents, ["a"], "inner"), parents.toDF("b", "above_b"), ["b"], key_source=edges)
+    to_parent = F.col("b") == F.col("above_a")
+    one, other = F.when(to_parent, F.col("a")).otherwise(F.col("above_a")), F.coalesce("above_b", "b")
+    contracted = materialize(
+        ends.where(one != other)
+        .groupBy(F.greatest(one, other).alias("a"), F.least(one, other).alias("b"))
+        .agg(F.bool_or(~to_parent | F.col("above_b").isNotNull()).alias("moved"))
+    )
+    release(edges, parents)
+    return contracted
+
+
+def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component`, its component's smallest node, for every linked node but those smallest ones.
 
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). They never add edges, and the number of passes grows with the logarithm of a chain's
-    length. Before each pass, every task collapses what it can see, which saves most passes.
+    Repeats the connect, shortcut and alter steps of Liu and Tarjan, "Simple Concurrent Labeling Algorithms for
+    Connected Components" (2019). They never add edges, and the number of rounds grows with the logarithm of a
+    chain's length. Each round's tables are deleted once the next is stored.
     """
     oriented = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges = oriented.where(F.col("a") != F.col("b")).distinct()
-    while True:
-        edges = materialize(_collapse_chunks(edges, chunk_size))
-        if _is_star_forest(edges):
-            return edges.toDF("node", "component")
-        edges = _small_star(_large_star(edges))
+    edges = materialize(oriented.where(F.col("a") != F.col("b")).withColumn("moved", F.lit(True)))
+    while not edges.where("moved").isEmpty():
+        edges = _contract(edges)
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float, edges_per_lane: int = EDGES_PER_LANE) -> DataFrame:
@@ -112,7 +76,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float, edges_per_lane:
 
     new_score = (1 - damping) * even_share + damping * F.sum(F.col("per_weight") * F.col("weight"))
     try:
-        ranks = nodes.withColumn("score", F.lit(even_share))
+        ranks, stored = nodes.withColumn("score", F.lit(even_share)), []
         for done in range(1, iterations + 1):
             ranks = (
                 edges.hint("merge")
@@ -122,6 +86,8 @@ def page_rank(links: DataFrame, iterations: int, damping: float, edges_per_lane:
             )
             if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 ranks = materialize(ranks)
+                release(*stored)
+                stored = [ranks]
     finally:
         edges.unpersist()
     return ranks.select("node", "neighbours", "score")

@@ -5,6 +5,7 @@ import tempfile
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from tallyhouse.sources.sinks import create
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[str, OwnFolder] = {}
+_frame_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 _lock = threading.Lock()
 
 
@@ -45,7 +47,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and read it back: this cuts its lineage and tells the planner its real size."""
-    return create(frame, scratch_path(frame.sparkSession, "frame"))
+    folder = new_scratch(frame.sparkSession, "frame")
+    stored = create(frame, folder.path)
+    _frame_folders[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Delete the tables behind results of `materialize` that nothing will read again. Other frames are ignored."""
+    for frame in frames:
+        if folder := _frame_folders.pop(frame, None):
+            folder.discard()
 
 
 @contextmanager

@@ -176,7 +176,7 @@ class TestGraphs:
     def test_components_of_a_long_chain_a_hub_and_a_ring(self, spark, chance):
         chain, spokes, ring = chance.sample(range(100, 160), 60), range(200, 240), [300, 301, 302, 300]
         links = [*itertools.pairwise(chain), *((250, spoke) for spoke in spokes), *itertools.pairwise(ring), (9, 9)]
-        found = graphs.connected_components(frame(spark, "a bigint, b bigint", links + links[:5]), chunk_size=4)
+        found = graphs.connected_components(frame(spark, "a bigint, b bigint", links + links[:5]))
         families = [set(chain), {250, *spokes}, set(ring)]
         assert rows_of(found) == sorted((node, min(each)) for each in families for node in each - {min(each)})
 
