@@ -8,8 +8,6 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
-import tallyhouse
-
 Job = Callable[..., DataFrame]
 
 JOB_PACKAGES = ("warehouse", "legacy", "plans", "quality", "analytics", "learning", "streaming")
@@ -25,8 +23,8 @@ def _is_job(function: Callable) -> bool:
 def jobs() -> dict[str, Job]:
     """Every job by its name."""
     found = {}
-    for module in pkgutil.walk_packages(tallyhouse.__path__, "tallyhouse."):
-        if module.name.split(".")[1] in JOB_PACKAGES:
+    for package in (importlib.import_module(f"tallyhouse.{name}") for name in JOB_PACKAGES):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
                 if function.__module__ == module.name and not name.startswith("_") and _is_job(function):
                     found[name] = function
