@@ -1,19 +1,21 @@
 """Joins from many rows to few that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, release
 
 # The share of rows from which the sizes of keys are estimated.
 SAMPLE_SHARE = 0.001
-# A lane stands for at least this many sampled rows, so chance alone doesn't make a key look hot.
-MIN_SAMPLES_PER_LANE = 20
+# A hot key has more than this many sampled rows, so chance alone doesn't make one look hot.
+MIN_HOT_SAMPLES = 20
+# Lanes land in partitions by their hash, so they are kept small enough for a few to share one.
+LANES_PER_HALF_PARTITION = 8
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -42,6 +44,7 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     key_source: DataFrame | None = None,
+    row_id: Column | None = None,
 ) -> DataFrame:
     """Join `rows` to a dimension with one or a few rows per key; `how` is left, inner, semi or anti.
 
@@ -49,14 +52,41 @@ def lookup(
     dimension's partitions if each is within that limit and so spares `rows` a sort.
 
     The shuffle is salted for the hot keys. Finding those reads the keys of `rows` once more, so pass
-    `key_source` if a cheaper frame has the same keys as often.
+    `key_source` if a cheaper frame has the same keys as often. A hot key's rows are dealt out by `row_id`, which
+    must be the same when a task is run again, or without it by their input partition.
     """
     if fits_in_memory(dimension):
         return rows.join(F.broadcast(dimension), list(keys), how)
+    return _salted_join(rows, dimension, keys, how, hot_keys(rows if key_source is None else key_source, keys), row_id)
+
+
+def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """An inner `lookup` in each dimension by its key, for a fact that is read from files without a shuffle.
+
+    One sample finds the hot values of all keys. Rows are dealt out by their place in the scan, which a repeated task
+    finds again, so even exact copies that lie in a single file are spread evenly.
+    """
+    large = [key for key, dimension in dimensions.items() if not fits_in_memory(dimension)]
+    joined = fact
+    if large:
+        sample = materialize(fact.select(*large).sample(SAMPLE_SHARE, seed=0))
+        joined = fact.withColumn("_place", F.monotonically_increasing_id())
+        for key in large:
+            hot = hot_keys(sample, [key], sample_share=1.0)
+            joined = _salted_join(joined, dimensions[key], [key], "inner", hot, F.col("_place"))
+        release(sample)
+    # Broadcast dimensions come last, so that their columns aren't shuffled.
+    for key in sorted(dimensions.keys() - large):
+        joined = joined.join(F.broadcast(dimensions[key]), key)
+    return joined.drop("_place")
+
+
+def _salted_join(
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, hot: DataFrame, row_id: Column | None
+) -> DataFrame:
     can_be_hashed = fits_in_memory(dimension, shuffle_partitions(rows.sparkSession))
-    hot = hot_keys(rows if key_source is None else key_source, keys)
     if not hot.isEmpty():
-        rows, dimension = _with_lanes(rows, dimension, keys, hot)
+        rows, dimension = _with_lanes(rows, dimension, keys, hot, row_id)
         keys = [*keys, "_lane"]
     return rows.join(dimension.hint("shuffle_hash") if can_be_hashed else dimension, list(keys), how).drop("_lane")
 
@@ -70,27 +100,26 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], sample_share: float = SAMPLE_
     """
     sizes = rows.select(*keys).sample(sample_share, seed=0).groupBy(*keys).agg(F.count("*").alias("_sampled"))
     half_a_partition = F.sum("_sampled") / (2 * shuffle_partitions(rows.sparkSession))
-    per_lane = sizes.agg(F.greatest(half_a_partition, F.lit(MIN_SAMPLES_PER_LANE))).scalar()
-    lanes = F.ceil(F.col("_sampled") / per_lane).cast("int")
-    hot = sizes.select(*keys, lanes.alias("_lanes")).where(F.col("_lanes") > 1)
+    limit = sizes.agg(F.greatest(half_a_partition, F.lit(MIN_HOT_SAMPLES))).scalar()
+    lanes = F.ceil(F.col("_sampled") / limit * LANES_PER_HALF_PARTITION).cast("int")
+    hot = sizes.select(*keys, lanes.alias("_lanes")).where(F.col("_lanes") > LANES_PER_HALF_PARTITION)
     return rows.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
 
 
 def _with_lanes(
-    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: DataFrame
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: DataFrame, row_id: Column | None
 ) -> tuple[DataFrame, DataFrame]:
     """Add `_lane` to both sides: a hot key's rows are dealt out to its lanes, its dimension rows copied to all.
 
-    The lane follows from a row's input partition rather than its values or its position. So exact copies are
-    spread too, and a task that is run again sends every row the same way.
+    The lane follows from a row's id or its input partition rather than from its values or chance. So exact copies
+    are spread too, and a task that is run again sends every row the same way.
     """
     listed = F.broadcast(hot.withColumnsRenamed({key: f"_hot_{key}" for key in keys}))
     same_key = reduce(and_, [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys])
     lanes = F.coalesce("_lanes", F.lit(1))
 
-    dealt = rows.join(listed, same_key, "left").select(
-        *rows.columns, F.pmod(F.spark_partition_id(), lanes).alias("_lane")
-    )
+    ticket = F.spark_partition_id() if row_id is None else F.hash(row_id)
+    dealt = rows.join(listed, same_key, "left").select(*rows.columns, F.pmod(ticket, lanes).alias("_lane"))
     copied = dimension.join(listed, same_key, "left").select(
         *dimension.columns, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane")
     )

@@ -3,6 +3,7 @@
 import posixpath
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tallyhouse.plans.retries import Retries
 from tallyhouse.quality.checks import Models, run_tests
 from tallyhouse.quality.suites import WAREHOUSE_TESTS
 from tallyhouse.session import run_together
-from tallyhouse.sources.scratch import scratch_path
+from tallyhouse.sources.scratch import scratch_path, scratch_scope
 from tallyhouse.sources.sinks import overwrite, register_table
 from tallyhouse.warehouse import dimensions, marts
 from tallyhouse.warehouse.facts import store_clustered_fact
@@ -34,6 +35,11 @@ TABLES = (
 )
 
 
+def read_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The eight tables that a build left in `target`."""
+    return run_together(spark, {name: partial(spark.read.parquet, posixpath.join(target, name)) for name in TABLES})
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The models of the raw table in `data_dir`, stored under `target`. A trial build takes another target."""
@@ -48,12 +54,12 @@ class Warehouse:
 
     def build(self) -> Models:
         """Replace all tables and return the models as stored."""
-        return self.retries.run("the warehouse build", self._build)
+        with scratch_scope(self.spark):
+            return self.retries.run("the warehouse build", self._build)
 
     def models(self) -> Models:
         """The models that an earlier build left, without building anything."""
-        readers = {name: lambda name=name: self.spark.read.parquet(self._path(name)) for name in TABLES}
-        return {STAGING_VIEW: self._staging(), **run_together(self.spark, readers)}
+        return {STAGING_VIEW: self._staging(), **read_tables(self.spark, self.target)}
 
     def test(self) -> DataFrame:
         """The outcome of every declared test on the stored models."""

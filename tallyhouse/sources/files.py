@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +33,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def stamps(spark: SparkSession, table: str) -> dict[str, str]:
+    """Each data file of a table with its size and time, which change when it is rewritten. No file is opened."""
+    listing = spark.read.format("binaryFile").load(table)
+    return dict(listing.selectExpr("path", "concat_ws(' ', length, unix_millis(modificationTime))").collect())
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     system, old = _resolve(spark, source)
@@ -75,3 +82,9 @@ class OwnFolder:
 
     def discard(self) -> None:
         self._system.delete(self._location, True)
+
+    def discard_all_but(self, names: Collection[str]) -> None:
+        """Delete what this folder holds under any other name."""
+        for status in self._system.listStatus(self._location):
+            if status.getPath().getName() not in names:
+                self._system.delete(status.getPath(), True)

@@ -3,8 +3,9 @@
 import atexit
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
@@ -17,6 +18,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[str, OwnFolder] = {}
 _frame_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 _lock = threading.Lock()
 
 
@@ -31,7 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_scratch(spark: SparkSession, label: str) -> OwnFolder:
-    """A fresh folder that lasts until it is discarded or the application ends."""
+    """A fresh folder that lasts until it is discarded, its `scratch_scope` ends or the application ends."""
+    if scope := _scope.get():
+        return OwnFolder(spark, scope.path, label)
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_folders:
@@ -45,14 +49,36 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return new_scratch(spark, label).path
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and read it back: this cuts its lineage and tells the planner its real size."""
-    folder = new_scratch(frame.sparkSession, "frame")
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete all scratch tables that the block makes when it ends. Nothing may read them afterwards."""
+    folder = new_scratch(spark, "scope")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.discard()
+
+
+def _store(frame: DataFrame, folder: OwnFolder) -> DataFrame:
     stored = create(frame, folder.path)
     _frame_folders[stored] = folder
     return stored
 
 
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and read it back: this cuts its lineage and tells the planner its real size."""
+    return _store(frame, new_scratch(frame.sparkSession, "frame"))
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Like `materialize(step())`, and delete the scratch tables that the step made on its way."""
+    folder = new_scratch(spark, "frame")
+    with scratch_scope(spark):
+        return _store(step(), folder)
+
+
 def release(*frames: DataFrame) -> None:
     """Delete the tables behind results of `materialize` that nothing will read again. Other frames are ignored."""
     for frame in frames:

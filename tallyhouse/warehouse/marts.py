@@ -14,7 +14,7 @@ from tallyhouse.functions import dates
 from tallyhouse.functions.keys import hash_key
 from tallyhouse.functions.money import LINE_MONEY, MONEY, percent
 from tallyhouse.functions.rules import segment
-from tallyhouse.operators.joins import lookup, sized
+from tallyhouse.operators.joins import sized, star_join
 from tallyhouse.operators.ranking import with_ntiles
 from tallyhouse.period import AS_OF, CALENDAR_END, CALENDAR_START
 from tallyhouse.session import run_together
@@ -28,11 +28,13 @@ DAY_ATTRIBUTES = ("year", "month", "month_name", "day_name", "is_weekend")
 
 
 def wide_sales(fact: DataFrame, calendar: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """The fact rows that find all three dimensions, with the dimensions' attributes."""
-    wide = fact
-    for key, dimension in {"date_key": calendar, "product_key": products, "customer_key": customers}.items():
-        wide = lookup(wide, dimension, [key], "inner", key_source=fact)
-    return wide.select(
+    """The fact rows that find all three dimensions, with the dimensions' attributes.
+
+    The calendar has 366 rows a year at most. It filters the fact first but widens it last, after any shuffle.
+    """
+    dated = fact.join(F.broadcast(calendar.select("date_key")), "date_key", "semi")
+    described = star_join(dated, {"customer_key": customers, "product_key": products})
+    return described.join(F.broadcast(calendar), "date_key").select(
         "invoice_no",
         "invoice_date",
         *DAY_ATTRIBUTES,

@@ -170,6 +170,22 @@ class TestScratch:
         assert_same(stored, spark.range(3))
         assert all(urlparse(scratch.shared_folder(spark)).path in file for file in stored.inputFiles())
 
+    def test_a_step_frees_the_tables_of_all_its_threads_and_its_result_lasts_until_released(self, spark):
+        def paths(stored):
+            return [Path(urlparse(file).path) for file in stored.inputFiles()]
+
+        def step():
+            (inner,) = run_together(spark, {"inner": lambda: scratch.materialize(spark.range(3))}).values()
+            inner_files.extend(paths(inner))
+            return inner
+
+        inner_files = []
+        result = scratch.materialize_step(spark, step)
+        assert inner_files and not any(map(Path.exists, inner_files))
+        assert_same(result, spark.range(3))
+        scratch.release(result, spark.range(1))
+        assert not any(map(Path.exists, paths(result)))
+
 
 class TestSession:
     def test_settings_are_put_back(self, spark):
