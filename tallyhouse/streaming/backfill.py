@@ -1,80 +1,64 @@
-"""Run a stream job over the history that a stored table already holds, batch by batch.
+"""Run a stream job over a stored table, batch by batch.
 
-Whatever a backfill prepares lies in the job's own folder. Run again on that folder, it goes on where it stopped.
+Whatever a backfill prepares lies in the job's own folder. Run again on that folder, it goes on where it stopped
+and takes up whatever the table has gained since.
 """
 
+import json
 import math
 import posixpath
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import epoch_seconds
 from tallyhouse.operators.joins import estimated_bytes
-from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources import files
-from tallyhouse.sources.tables import read_table, table_path
+from tallyhouse.sources.tables import SCHEMAS, table_path
 from tallyhouse.streaming.jobs import StreamJob, full_batch_bytes, read_stream
 
 MIN_BATCHES = 3
-INPUT_BYTES_PER_STATE_PARTITION = 1 << 20
+_RECEIPT = "_source_files.json"
 
 
-def _state_partitions(history: DataFrame) -> dict[str, str]:
-    """Each state partition costs a checkpoint per batch, so a short history doesn't get the session's full number."""
-    wanted = estimated_bytes(history) // INPUT_BYTES_PER_STATE_PARTITION + 2
-    return {"spark.sql.shuffle.partitions": str(min(wanted, shuffle_partitions(history.sparkSession)))}
+def _taken_up(job: StreamJob) -> dict[str, str]:
+    """The source files whose rows are in the inbox, each with the stamp that it had when it was last read."""
+    stamps = {}
+    for delivery in files.list_names(job.spark, job.path("inbox")):
+        stamps |= json.loads(files.read_text(job.spark, job.path("inbox", delivery, _RECEIPT)))
+    return stamps
 
 
-def _write_whole(job: StreamJob, writer: DataFrameWriter, path: str) -> None:
-    """The folder gets its name only when it is complete, so a later run can trust one that exists."""
-    draft = files.OwnFolder(job.spark, job.folder, "draft")
-    writer.parquet(draft.path)
-    files.rename(job.spark, draft.path, path)
+def _take_up_new_rows(job: StreamJob, table: str, pieces: int) -> None:
+    """Copy the rows that the inbox lacks into it, as one delivery of about `pieces` files or more.
 
-
-def backfill(job: StreamJob, data_dir: str, min_batches: int = MIN_BATCHES) -> DataFrame:
-    """Feed the job its source table in the order of the table's files, and return the job's result.
-
-    The table is streamed where it lies. Only one with fewer files than batches is first cut into more.
+    Only new and rewritten source files are opened. A delivery gets its name once it is complete, together with the
+    list of the files that it came from, so a stop neither loses nor repeats one.
     """
-    spark, inbox = job.spark, job.path("inbox")
-    history = read_table(spark, data_dir, job.source_table)
-    first_run = not any(files.exists(spark, path) for path in (inbox, job.path("checkpoints")))
-    if first_run and len(history.inputFiles()) < min_batches:
-        _write_whole(job, history.write.option("maxRecordsPerFile", math.ceil(history.count() / min_batches)), inbox)
+    spark, known = job.spark, _taken_up(job)
+    fresh = {path: stamp for path, stamp in files.stamps(spark, table).items() if known.get(path) != stamp}
+    if not fresh:
+        return
+    source = spark.read.schema(SCHEMAS[job.source_table]).parquet(*fresh)
+    rows = source.withColumn("source_file", F.col("_metadata.file_path"))
+    if fresh.keys() & known.keys():
+        rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(job.path("inbox", "*")))
 
-    path = inbox if files.exists(spark, inbox) else table_path(data_dir, job.source_table)
-    size = estimated_bytes(spark.read.schema(history.schema).parquet(path))
-    # Half a batch of headroom, because a batch ends before the file that would take it over the limit.
-    batch_bytes = min(full_batch_bytes(spark), math.ceil(size / (min_batches - 0.5)))
-    job.run(read_stream(spark, path, job.source_table, batch_bytes), _state_partitions(history))
-    return job.result()
+    draft = files.OwnFolder(spark, job.folder, "draft")
+    rows.write.option("maxRecordsPerFile", math.ceil(source.count() / pieces)).parquet(draft.path)
+    files.create_text(spark, posixpath.join(draft.path, _RECEIPT), json.dumps(fresh))
+    files.rename(spark, draft.path, job.path("inbox", f"{len(files.list_names(spark, job.path('inbox'))):08d}"))
 
 
-def backfill_in_order(job: StreamJob, data_dir: str, time: str, min_batches: int = MIN_BATCHES) -> DataFrame:
-    """Like `backfill`, but in order of the column `time`, as a job with a watermark needs it.
+def backfill(job: StreamJob, data_dir: str, min_batches: int = MIN_BATCHES) -> DataFrame:
+    """Feed the job the rows of its source table that it hasn't had, and return the job's result.
 
-    The table is cut into spans of time. Each is one batch, and enters the inbox when the one before is done.
+    A stream can't cut a file into batches or notice that one was rewritten, so the rows pass through an inbox. A
+    folder that only ever gains files can be streamed where it lies instead, with `read_stream`.
     """
-    spark, waiting, inbox = job.spark, job.path("waiting"), job.path("inbox")
-    history = read_table(spark, data_dir, job.source_table)
-    if not files.exists(spark, waiting):
-        first, last = history.agg(F.min(epoch_seconds(time)), F.max(epoch_seconds(time))).first()
-        if first is None:
-            return backfill(job, data_dir, min_batches)
-        spans = max(min_batches, math.ceil(estimated_bytes(history) / full_batch_bytes(spark)))
-        span = F.width_bucket(epoch_seconds(time), F.lit(first), F.lit(last + 1), spans)
-        _write_whole(job, history.withColumn("span", span).hint("rebalance", "span").write.partitionBy("span"), waiting)
-
-    def catch_up() -> None:
-        job.run(read_stream(spark, posixpath.join(inbox, "*"), job.source_table), _state_partitions(history))
-
-    numbers = sorted(int(name.removeprefix("span=")) for name in files.list_names(spark, waiting))
-    for number in numbers:
-        files.rename(spark, posixpath.join(waiting, f"span={number}"), posixpath.join(inbox, str(number)))
-        catch_up()
-    if not numbers:
-        # An earlier run handed over the last span, and may have stopped before it was done.
-        catch_up()
+    spark, inbox = job.spark, job.path("inbox", "*")
+    _take_up_new_rows(job, table_path(data_dir, job.source_table), min_batches)
+    size = estimated_bytes(spark.read.schema(SCHEMAS[job.source_table]).parquet(inbox))
+    # Half a batch of headroom, because a batch ends before the file that would take it over the limit.
+    batch_bytes = min(full_batch_bytes(spark), math.ceil(size / (min_batches - 0.5)))
+    job.run(read_stream(spark, inbox, job.source_table, batch_bytes))
     return job.result()

@@ -5,7 +5,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.money import money_total
 from tallyhouse.functions.rules import SALE, has_type
@@ -13,13 +12,12 @@ from tallyhouse.operators.frames import distinct_nearby
 from tallyhouse.period import AS_OF
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.streaming.backfill import backfill
-from tallyhouse.streaming.jobs import StreamJob
-from tallyhouse.streaming.upserts import UpsertTable
+from tallyhouse.streaming.upserts import UpsertJob
 from tallyhouse.warehouse.staging import customer_sales, stage
 
 
 @dataclass(frozen=True)
-class CustomerRfm(StreamJob):
+class CustomerRfm(UpsertJob):
     """Recency, frequency and spend per customer.
 
     No state row holds a customer's invoices. Each customer and invoice pair is a state key of its own, and
@@ -29,15 +27,13 @@ class CustomerRfm(StreamJob):
     as_of: date = AS_OF
 
     source_table = "invoice_lines"
+    table_name = "customers"
+    key = ("customer_id",)
 
-    @property
-    def table(self) -> UpsertTable:
-        return UpsertTable(self.spark, self.path("customers"), ["customer_id"])
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def changes(self, stream: DataFrame) -> DataFrame:
         lines = customer_sales(stage(stream))
         new_orders = distinct_nearby(lines.select("customer_id", "invoice_no")).dropDuplicates()
-        customers = (
+        return (
             lines.select("customer_id", "invoice_date", "revenue")
             .unionByName(new_orders, allowMissingColumns=True)
             .groupBy("customer_id")
@@ -48,16 +44,15 @@ class CustomerRfm(StreamJob):
                 money_total("revenue").alias("monetary"),
             )
         )
-        return {"customers": self.table.writer(customers)}
 
-    def result(self) -> DataFrame:
-        """Recency is derived on reading: it changes every day for customers whose rows don't."""
+    def current(self) -> DataFrame:
+        """Recency is derived for the whole table: it changes every day for customers whose rows don't."""
         recency = F.datediff(F.lit(self.as_of), "last_date").alias("recency_days")
-        return self.table.read().select("customer_id", "first_date", "last_date", recency, "frequency", "monetary")
+        return super().current().select("customer_id", "first_date", "last_date", recency, "frequency", "monetary")
 
 
 @dataclass(frozen=True)
-class SecondPurchaseCoupons(StreamJob):
+class SecondPurchaseCoupons(UpsertJob):
     """New customers who have not bought again by the time that their coupon may be sent.
 
     A customer's state is their first line and their sale days, which the calendar bounds. A late line
@@ -69,12 +64,10 @@ class SecondPurchaseCoupons(StreamJob):
     send_until_days: int = 7
 
     source_table = "invoice_lines"
+    table_name = "coupons"
+    key = ("customer_id",)
 
-    @property
-    def table(self) -> UpsertTable:
-        return UpsertTable(self.spark, self.path("coupons"), ["customer_id"])
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def changes(self, stream: DataFrame) -> DataFrame:
         customers = (
             stage(stream)
             .groupBy(F.when(has_type(SALE), F.col("customer_id")).alias("customer_id"))
@@ -85,7 +78,7 @@ class SecondPurchaseCoupons(StreamJob):
         )
         first_date = F.array_min("days")
         send_from = F.date_add(first_date, self.send_from_days)
-        entries = customers.select(
+        return customers.select(
             "customer_id",
             F.col("first_line.invoice_no").alias("first_invoice"),
             first_date.alias("first_date"),
@@ -94,10 +87,10 @@ class SecondPurchaseCoupons(StreamJob):
             F.coalesce(F.array_min(F.array_remove("days", first_date)) <= send_from, F.lit(False)).alias("withdrawn"),
             F.array_max("days").alias("latest_day"),
         )
-        return {"coupons": self.table.writer(entries)}
 
-    def result(self) -> DataFrame:
-        entries = self.table.read()
+    def current(self) -> DataFrame:
+        """Only the entries that are due, so the published table is the list itself."""
+        entries = super().current()
         today = entries.agg(F.max("latest_day")).scalar()
         due = F.col("customer_id").isNotNull() & ~F.col("withdrawn") & (F.col("send_from") <= today)
         return entries.where(due).drop("withdrawn", "latest_day")

@@ -21,7 +21,7 @@ from tallyhouse.sources.scratch import cached, scratch_path
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming.backfill import backfill
 from tallyhouse.streaming.jobs import StreamJob
-from tallyhouse.streaming.upserts import UpsertTable
+from tallyhouse.streaming.upserts import UpsertJob
 from tallyhouse.warehouse.staging import stage
 
 
@@ -45,29 +45,27 @@ class FactAppend(StreamJob):
         return {"fact": messages.writeStream.foreachBatch(self._append)}
 
     def _append(self, messages: DataFrame, batch_id: int) -> None:
-        """A batch has its own partition, so repeating it after a stop replaces its rows."""
         with cached(messages):
             fact = lookup(messages, product_keys(self.products), ["stock_code"]).select(
                 "message_id", "revision", "invoice_no", "date_key", "product_key", *self.measures
             )
-            fact.write.mode("overwrite").parquet(self.path("fact", f"batch={batch_id}"))
+            self.write_batch(fact, "fact", batch_id)
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(self.path("fact")).drop("batch")
 
 
-class InvoiceTotals(StreamJob):
+class InvoiceTotals(UpsertJob):
     """Totals are kept per revision as its lines come in; the table shows each invoice's highest revision."""
 
     source_table = "invoice_feed"
+    table_name = "invoices"
+    key = ("invoice_no",)
+    sequence_by = ("revision",)
 
-    @property
-    def table(self) -> UpsertTable:
-        return UpsertTable(self.spark, self.path("invoices"), ["invoice_no"], sequence_by=["revision"])
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def changes(self, stream: DataFrame) -> DataFrame:
         details = ["invoice_no", "revision", "invoice_ts", "sent_at", "transaction_type", "revenue"]
-        totals = (
+        return (
             first_deliveries(stage(stream), *details)
             .groupBy("invoice_no", "revision")
             .agg(
@@ -77,10 +75,6 @@ class InvoiceTotals(StreamJob):
                 money_total("revenue", has_type(*NET_REVENUE_TYPES)).alias("net_revenue"),
             )
         )
-        return {"invoices": self.table.writer(totals)}
-
-    def result(self) -> DataFrame:
-        return self.table.read()
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,5 @@
 """What all stream jobs share: one folder for their tables and checkpoints, and how they are started."""
 
-import logging
 import posixpath
 import threading
 from abc import ABC, abstractmethod
@@ -14,8 +13,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyhouse.session import session_settings
 from tallyhouse.sources.tables import SCHEMAS, nan_as_null
 
-log = logging.getLogger(__name__)
-
 # State lives on the executors' disks rather than their heaps, and a batch uploads only its own changes.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,8 +21,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    # One store per partition of a join instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 BATCH_BYTES_PER_CORE = 128 << 20
 MIN_BATCH_BYTES = 4 << 30
@@ -48,17 +43,6 @@ def read_stream(spark: SparkSession, path: str, table: str, batch_bytes: int | N
     return nan_as_null(spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(path))
 
 
-def _warn_of_stragglers(query: StreamingQuery, first_batch: int) -> int:
-    """Log the rows that a watermark turned away from `first_batch` on, and return the next batch to look at."""
-    if query.lastProgress is None or query.lastProgress.batchId < first_batch:
-        return first_batch
-    batches = [batch for batch in query.recentProgress if batch.batchId >= first_batch and batch.numInputRows]
-    stragglers = sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators)
-    if stragglers:
-        log.warning("%d rows came after the watermark and were taken for redeliveries", stragglers)
-    return max((batch.batchId + 1 for batch in batches), default=first_batch)
-
-
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """Started again on the same `folder`, a job goes on where it stopped, without losing or doubling rows."""
@@ -76,6 +60,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as it stands."""
 
+    def publish(self) -> None:
+        """Bring up to date whatever tables the job doesn't write in every batch."""
+
+    def write_batch(self, rows: DataFrame, table: str, batch_id: int) -> None:
+        """Append to a table. A batch has its own partition, so repeating it after a stop replaces its rows."""
+        rows.write.mode("overwrite").parquet(self.path(table, f"batch={batch_id}"))
+
     def path(self, *names: str) -> str:
         return posixpath.join(self.folder, *names)
 
@@ -95,13 +86,10 @@ class StreamJob(ABC):
         """
         queries = self.start(stream, settings, **({"processingTime": every} if every else {"availableNow": True}))
         try:
-            next_batches = dict.fromkeys(queries, 0)
-            while next_batches:
-                for query in list(next_batches):
-                    finished = query.awaitTermination(1)
-                    next_batches[query] = _warn_of_stragglers(query, next_batches[query])
-                    if finished:
-                        del next_batches[query]
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in queries:
                 query.stop()
+        self.publish()

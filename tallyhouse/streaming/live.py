@@ -1,85 +1,52 @@
 """Stream jobs that watch trade as it happens, on the first issue of each invoice.
 
-Their watermarks keep state to a few days of the feed. In exchange they need messages to arrive roughly in
-the order in which they were sent; each job's `slack` says how roughly. Rows that come later still are counted
-in a warning.
+Lateness is judged from a message's own two times, never by a watermark. So messages may arrive in any order and
+after any delay, and a wrong clock on one can't shut out others.
 """
 
-import math
-from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.dates import epoch_seconds, hour_start
+from tallyhouse.functions.dates import epoch_seconds, hour_start, year_month
 from tallyhouse.functions.money import money_total
 from tallyhouse.functions.rules import CANCELLATION, NET_REVENUE_TYPES, SALE, has_type
-from tallyhouse.operators.frames import distinct_nearby
-from tallyhouse.sources.scratch import scratch_path
-from tallyhouse.sources.tables import SCHEMAS, read_table
-from tallyhouse.streaming.backfill import backfill_in_order
+from tallyhouse.operators.joins import lookup
+from tallyhouse.sources import files
+from tallyhouse.sources.scratch import materialize, scratch_path, scratch_scope
+from tallyhouse.sources.tables import SCHEMAS
+from tallyhouse.streaming.backfill import backfill
+from tallyhouse.streaming.feed import first_deliveries
 from tallyhouse.streaming.jobs import StreamJob
-from tallyhouse.streaming.upserts import UpsertTable
+from tallyhouse.streaming.upserts import UpsertJob
 from tallyhouse.warehouse.staging import stage
 
 # A message that was sent longer than this after its invoice time is late.
 ON_TIME = timedelta(hours=72)
 # A cancellation is quick if it follows the sale within this time.
 QUICK = timedelta(hours=336)
-# Spark adds days by the calendar of the session's time zone, where one may be this much shorter.
-CLOCK_CHANGE = timedelta(hours=1)
+
+_PURCHASE = ["customer_id", "stock_code"]
 
 
 def _is_late() -> Column:
     return F.col("sent_at") > F.col("invoicedate") + F.lit(ON_TIME)
 
 
-def _whole_minutes(seconds: Column) -> Column:
-    return F.call_function("div", seconds, F.lit(60))
-
-
-def _interval(length: timedelta) -> str:
-    return f"{math.ceil(length.total_seconds())} seconds"
-
-
-def _once_within(messages: DataFrame, slack: timedelta) -> DataFrame:
-    """Drop redeliveries, remembering a message until it is `slack` older than the latest sent. Adds `sent`.
-
-    A redelivery carries the original's time, so one that comes after that is behind the watermark as well.
-    The watermark follows the sender's clock, never the invoice time: that is typed in, and one date far in
-    the future would shut out everything after it.
-    """
-    return (
-        distinct_nearby(messages)
-        .withColumn("sent", F.timestamp_seconds(epoch_seconds("sent_at")))
-        .withWatermark("sent", _interval(slack))
-        .dropDuplicates(["message_id", "sent"])
-    )
-
-
-@dataclass(frozen=True)
-class HourlyRevenue(StreamJob):
-    """Keeps figures per hour of invoice time, and writes late messages to a side output.
-
-    `slack` is the longest that a message's first delivery may trail messages that were sent after it.
-    """
-
-    slack: timedelta = timedelta(days=7)
+class HourlyRevenue(UpsertJob):
+    """Keeps figures per hour of invoice time, and writes late messages to a side output."""
 
     source_table = "invoice_feed"
+    table_name = "hours"
+    key = ("hour_start",)
 
-    @property
-    def table(self) -> UpsertTable:
-        return UpsertTable(self.spark, self.path("hours"), ["hour_start"])
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def changes(self, stream: DataFrame) -> DataFrame:
         late = F.col("late")
-        issued = stream.where(F.col("revision") == 1).withColumn("late", _is_late())
-        lines = stage(issued).select("message_id", "sent_at", "invoice_ts", "late", "transaction_type", "revenue")
-        hours = (
-            _once_within(lines, self.slack)
+        lines = stage(stream.withColumn("late", _is_late()))
+        return (
+            first_deliveries(lines, "invoice_ts", "late", "transaction_type", "revenue")
             .groupBy(hour_start("invoice_ts").alias("hour_start"))
             .agg(
                 F.count_if(~late).alias("on_time_lines"),
@@ -87,70 +54,82 @@ class HourlyRevenue(StreamJob):
                 money_total("revenue", ~late & has_type(*NET_REVENUE_TYPES)).alias("net_revenue"),
             )
         )
-        late_messages = _once_within(issued.where(late), self.slack).select(*stream.columns)
-        return {
-            "hours": self.table.writer(hours),
-            "late": late_messages.writeStream.format("parquet").option("path", self.path("late")),
-        }
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        issued = stream.where(F.col("revision") == 1)
+        late = first_deliveries(issued.where(_is_late()), *stream.drop("message_id").columns)
+        return {**super().writers(issued), "late": late.writeStream.format("parquet").option("path", self.path("late"))}
 
     def late_messages(self) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[self.source_table]).parquet(self.path("late"))
 
 
-@dataclass(frozen=True)
+def quick_pairs(lines: DataFrame) -> DataFrame:
+    """The quick pairs among stored sales and cancellations of which at least one `is_new`.
+
+    Time is cut into periods as long as the longest delay. A cancellation meets only the sales of its own period and
+    the one before, and the sales of a hot customer and code are dealt out over as many tasks as they need.
+    """
+    longest = int(QUICK.total_seconds())
+    timed = lines.withColumn("time", epoch_seconds("invoice_ts")).withColumn("period", F.floor(F.col("time") / longest))
+    line, period = F.struct("message_id", "time", "is_new"), F.col("period")
+    sales = timed.where(has_type(SALE)).select(*_PURCHASE, period, line.alias("sale"))
+    cancellations = timed.where(has_type(CANCELLATION)).select(
+        *_PURCHASE, F.explode(F.array(period - 1, period)).alias("period"), line.alias("cancel")
+    )
+    delay = F.col("cancel.time") - F.col("sale.time")
+    return (
+        lookup(sales, cancellations, [*_PURCHASE, "period"], "inner", row_id=F.col("sale.message_id"))
+        .where(delay.between(0, longest) & (F.col("sale.is_new") | F.col("cancel.is_new")))
+        .select(
+            F.col("cancel.message_id").alias("cancel_message_id"),
+            F.col("sale.message_id").alias("sale_message_id"),
+            *_PURCHASE,
+            F.call_function("div", delay, F.lit(60)).alias("minutes_between"),
+        )
+    )
+
+
 class QuickCancellations(StreamJob):
     """Joins on-time cancellations to the customer's on-time sales of that code, whichever arrives first.
 
-    `slack` is the longest that a first delivery may trail messages that were sent after it, and `lead` the
-    longest that a message may be sent before its invoice time. Sales are dealt out to `lanes` and the far fewer
-    cancellations are copied to all of them, so one customer's favourite article doesn't land in one partition.
+    The lines seen so far are stored by month of their invoice time. A batch opens only the months within two weeks
+    of its own lines, both to drop redeliveries and to find partners.
     """
 
-    slack: timedelta = timedelta(days=7)
-    lead: timedelta = timedelta(days=2)
-    lanes: int = 8
-
     source_table = "invoice_feed"
-    pair_schema = (
-        "cancel_message_id bigint, sale_message_id bigint, customer_id bigint, stock_code string, "
-        "minutes_between bigint"
-    )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        key = ["customer_id", "stock_code"]
-        lines = stage(stream.where((F.col("revision") == 1) & ~_is_late())).dropna(subset=key)
-
-        def side(name: str, kind: str, lane: Column) -> DataFrame:
-            messages = lines.where(has_type(kind)).select("message_id", *key, "invoice_ts", "sent_at")
-            return _once_within(messages, self.slack).select(
-                *key,
-                lane.alias("lane"),
-                F.col("message_id").alias(f"{name}_message_id"),
-                F.col("invoice_ts").alias(f"{name}_time"),
-                F.col("sent").alias(f"{name}_sent"),
-            )
-
-        def sent_within(length: timedelta, later: str, earlier: str) -> Column:
-            return F.expr(f"{later}_sent <= {earlier}_sent + INTERVAL {_interval(length)}")
-
-        sales = side("sale", SALE, F.pmod(F.hash("message_id"), F.lit(self.lanes)))
-        cancellations = side("cancel", CANCELLATION, F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))))
-        delay = epoch_seconds("cancel_time") - epoch_seconds("sale_time")
-        # Every wanted pair meets these two conditions; they tell Spark when a row can't find a partner any more.
-        drift = ON_TIME + self.lead + CLOCK_CHANGE
-        can_pair = sent_within(QUICK + drift, "cancel", "sale") & sent_within(drift, "sale", "cancel")
-        pairs = (
-            cancellations.join(sales, [*key, "lane"])
-            .where(can_pair & delay.between(0, int(QUICK.total_seconds())))
-            .select("cancel_message_id", "sale_message_id", *key, _whole_minutes(delay).alias("minutes_between"))
-        )
-        return {"pairs": pairs.writeStream.format("parquet").option("path", self.path("pairs"))}
+        on_time = stage(stream.where((F.col("revision") == 1) & ~_is_late()))
+        lines = on_time.where(has_type(SALE, CANCELLATION)).dropna(subset=_PURCHASE)
+        lines = lines.select("message_id", *_PURCHASE, "transaction_type", "invoice_ts")
+        return {"pairs": lines.writeStream.foreachBatch(self._pair_up)}
+
+    def _earlier_lines_near(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        times = F.explode(F.array(*[F.col("invoice_ts") + F.lit(side * QUICK) for side in (-1, 0, 1)]))
+        months = lines.select(times.alias("time")).select(year_month("time")).distinct().collect()
+        folders = {f"month={month}" for (month,) in months} & set(files.list_names(self.spark, self.path("lines")))
+        if not folders:
+            return lines.limit(0)
+        reader = lines.sparkSession.read.schema(f"{lines.schema.toDDL()}, month string, batch int")
+        stored = reader.option("basePath", self.path("lines")).parquet(*[self.path("lines", name) for name in folders])
+        return stored.where(F.col("batch") < batch_id).select(*lines.columns)
+
+    def _pair_up(self, batch: DataFrame, batch_id: int) -> None:
+        """A batch reads only what earlier ones stored and replaces its own partitions, so it can be repeated."""
+        with scratch_scope(self.spark):
+            arrived = materialize(batch.distinct())
+            earlier = self._earlier_lines_near(arrived, batch_id)
+            new = materialize(arrived.join(earlier, "message_id", "anti"))
+            lines = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+            self.write_batch(quick_pairs(lines), "pairs", batch_id)
+
+            placed = new.withColumns({"month": year_month("invoice_ts"), "batch": F.lit(batch_id)})
+            writer = placed.hint("rebalance", "month").write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.path("lines"), "overwrite", ["month", "batch"])
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self.pair_schema).parquet(self.path("pairs"))
+        return self.spark.read.parquet(self.path("pairs")).drop("batch")
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -158,8 +137,7 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str, target: str | None
 
     So an hour's revenue is final after three days, and what came later can still be booked from the side output.
     """
-    job = HourlyRevenue(spark, target or scratch_path(spark, "hourly_revenue"))
-    return backfill_in_order(job, data_dir, "sent_at")
+    return backfill(HourlyRevenue(spark, target or scratch_path(spark, "hourly_revenue")), data_dir)
 
 
 def stream_quick_cancellations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -167,7 +145,4 @@ def stream_quick_cancellations(spark: SparkSession, data_dir: str, target: str |
 
     Orders that come straight back point to a faulty article or a keying error while there is time to act.
     """
-    sent_early_by = F.max(F.col("invoicedate") - F.col("sent_at"))
-    (lead,) = read_table(spark, data_dir, "invoice_feed").agg(F.greatest(sent_early_by, F.lit(timedelta()))).first()
-    job = QuickCancellations(spark, target or scratch_path(spark, "quick_cancellations"), lead=lead)
-    return backfill_in_order(job, data_dir, "sent_at")
+    return backfill(QuickCancellations(spark, target or scratch_path(spark, "quick_cancellations")), data_dir)

@@ -1,52 +1,53 @@
-"""A keyed Parquet table that a stream upserts into at the cost of its changes, not of the table's size."""
+"""Stream jobs that keep one row per key. A batch costs what it changes, not the size of the table."""
 
+from abc import abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators.grouped import top_per_group
-from tallyhouse.sources.published import Draft, PublishedFolder
+from tallyhouse.sources import files
+from tallyhouse.sources.sinks import overwrite
+from tallyhouse.streaming.jobs import StreamJob
 
 
-@dataclass(frozen=True)
-class UpsertTable:
-    """One row per `key`: that with the highest `sequence_by` columns, and among those the latest written.
+class UpsertJob(StreamJob):
+    """Each batch appends its changed rows to `changes`, where they override earlier rows of their `key`.
 
-    Each batch publishes its changed rows as a new part, which overrides earlier parts on reading. Whenever
-    `merge_width` parts of one level have gathered, they are merged into one of the next level. So the number
-    of parts, and how often a row is rewritten, grow only with the logarithm of the number of batches.
+    Every `publish_every` batches, and at the end of a run, the current rows are written as the plain Parquet table
+    `table_name`. That table is derived from the changes alone, so a stop while it is being written loses nothing.
     """
 
-    spark: SparkSession
-    path: str
-    key: Sequence[str]
-    sequence_by: Sequence[str] = ()
-    merge_width: int = 8
-
-    def writer(self, changes: DataFrame) -> DataStreamWriter:
-        """Upsert the rows that a streaming aggregation changes in each batch."""
-        return changes.writeStream.outputMode("update").foreachBatch(self.upsert)
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """A batch that is repeated after a stop brings the same rows again, which changes nothing."""
-        with PublishedFolder(self.spark, self.path).change() as draft:
-            draft.put(f"level0-{batch_id}", changes.withColumn("_batch", F.lit(batch_id).cast("bigint")))
-            self._merge_full_levels(draft, batch_id)
-
-    def read(self) -> DataFrame:
-        version = PublishedFolder(self.spark, self.path).current()
-        return self._winners(version.read(*version.parts)).drop("_batch")
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        newest_first = [F.desc(name) for name in (*self.sequence_by, "_batch")]
-        return top_per_group(rows, self.key, newest_first, 1).drop("place")
-
-    def _merge_full_levels(self, draft: Draft, batch_id: int) -> None:
-        level = 0
-        while len(parts := [name for name in draft.parts if name.startswith(f"level{level}-")]) >= self.merge_width:
-            level += 1
-            draft.put(f"level{level}-{batch_id}", self._winners(draft.read(*parts)))
-            draft.drop(*parts)
+    table_name: ClassVar[str]
+    key: ClassVar[Sequence[str]]
+    # A row with higher values in these columns wins even over one of a later batch.
+    sequence_by: ClassVar[Sequence[str]] = ()
+    publish_every: ClassVar[int] = 60
+
+    @abstractmethod
+    def changes(self, stream: DataFrame) -> DataFrame:
+        """The streaming aggregation whose changed rows are upserted."""
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        return {self.table_name: self.changes(stream).writeStream.outputMode("update").foreachBatch(self._upsert)}
+
+    def _upsert(self, changes: DataFrame, batch_id: int) -> None:
+        self.write_batch(changes, "changes", batch_id)
+        if (batch_id + 1) % self.publish_every == 0:
+            self.publish()
+
+    def current(self) -> DataFrame:
+        """The rows as of the latest batch, which may be newer than the published table."""
+        newest_first = [F.desc(name) for name in (*self.sequence_by, "batch")]
+        changes = self.spark.read.parquet(self.path("changes"))
+        return top_per_group(changes, self.key, newest_first, 1).drop("place", "batch")
+
+    def publish(self) -> None:
+        if files.exists(self.spark, self.path("changes")):
+            overwrite(self.current(), self.path(self.table_name))
+
+    def result(self) -> DataFrame:
+        return self.spark.read.parquet(self.path(self.table_name))

@@ -1,101 +1,122 @@
-"""Stream jobs give the result of their SQL statement however the rows are batched and wherever they stop."""
+"""Stream jobs give the result of their SQL statement however the rows arrive and wherever they stop."""
 
-import logging
-from datetime import date, datetime, timedelta
+import random
+from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.session import session_settings
-from tallyhouse.sources.published import PublishedFolder
-from tallyhouse.sources.tables import read_table
-from tallyhouse.streaming.customers import CustomerRfm, SecondPurchaseCoupons, stream_customer_rfm
-from tallyhouse.streaming.feed import FactAppend, InvoiceTotals, QualityMonitor
+from tallyhouse import catalog
+from tallyhouse.sources import files
+from tallyhouse.streaming.customers import SecondPurchaseCoupons
+from tallyhouse.streaming.feed import InvoiceTotals, stream_quality_monitor
 from tallyhouse.streaming.jobs import StreamJob, read_stream
-from tallyhouse.streaming.live import HourlyRevenue, QuickCancellations, stream_hourly_revenue
-from tallyhouse.streaming.upserts import UpsertTable
-from tests.helpers import arrow_table, assert_same, duck, expected, frame, line, message, rows_of, side_by_side
+from tallyhouse.streaming.live import HourlyRevenue, QuickCancellations
+from tests.helpers import arrow_table, assert_same, duck, expected, line, message, rows_of, side_by_side, write_tables
 from tests.odd_tables import odd_tables
 
-JOBS = {
-    "stream_fact_append": FactAppend,
-    "stream_invoice_upsert": InvoiceTotals,
-    "stream_quality_monitor": QualityMonitor,
-    "stream_hourly_revenue": HourlyRevenue,
-    "stream_quick_cancellations": QuickCancellations,
-    "stream_customer_rfm": CustomerRfm,
-    "stream_second_purchase_coupons": SecondPurchaseCoupons,
+SOURCES = {
+    "stream_fact_append": "invoice_feed",
+    "stream_invoice_upsert": "invoice_feed",
+    "stream_quality_monitor": "invoice_feed",
+    "stream_hourly_revenue": "invoice_feed",
+    "stream_quick_cancellations": "invoice_feed",
+    "stream_customer_rfm": "invoice_lines",
+    "stream_second_purchase_coupons": "invoice_lines",
 }
-FEW_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "2"}
+PLAIN_TABLES = {
+    "stream_invoice_upsert": "invoices",
+    "stream_hourly_revenue": "hours",
+    "stream_customer_rfm": "customers",
+    "stream_second_purchase_coupons": "coupons",
+}
+
+
+def with_few_state_partitions(session):
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
+@pytest.fixture
+def session(spark):
+    return with_few_state_partitions(spark.newSession())
+
+
+def add_file(folder: Path, table: str, rows: list[dict]) -> None:
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def deliver(job: StreamJob, rows: list[dict]) -> None:
-    """Put the rows into the job's inbox as one more file, start the job, and stop it once it has caught up."""
-    inbox = Path(job.folder, "arrivals")
-    inbox.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(job.source_table, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
-    job.run(read_stream(job.spark, str(inbox), job.source_table), FEW_STATE_PARTITIONS)
+    """Give the job one more file, start it, and stop it once it has caught up."""
+    add_file(Path(job.folder, "arrivals"), job.source_table, rows)
+    job.run(read_stream(job.spark, job.path("arrivals"), job.source_table))
 
 
-def forget_the_last_commit(job: StreamJob) -> None:
+def forget_the_last_commit(target: Path) -> None:
     """Leave the checkpoints as a crash would: the last batch's output is written, but not noted as done."""
-    for commits in Path(job.folder).glob("checkpoints/*/commits"):
+    for commits in target.glob("checkpoints/*/commits"):
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         for name in (str(last), f".{last}.crc"):
             (commits / name).unlink(missing_ok=True)
 
 
 @pytest.fixture(scope="module")
-def after_a_crash(spark, odd_data, tmp_path_factory):
+def grown(spark, tmp_path_factory):
+    """Each job runs on one file of shuffled rows, crashes, and runs again after the table has gained another."""
     folder = tmp_path_factory.mktemp("streams")
 
     def run(session, name):
-        kind, options = JOBS[name], {}
-        rows = odd_tables()[kind.source_table]
-        if kind in (FactAppend, QualityMonitor):
-            options["products"] = read_table(session, odd_data, "product_register")
-        if kind is QuickCancellations:
-            options["lead"] = max(row["invoicedate"] - row["sent_at"] for row in rows)
-        if kind in (HourlyRevenue, QuickCancellations):
-            rows.sort(key=lambda row: row["sent_at"])
-        job = kind(session, str(folder / name), **options)
-        deliver(job, rows[:70])
-        deliver(job, rows[70:333])
-        forget_the_last_commit(job)
-        deliver(job, rows[333:])
-        return job
-
-    with side_by_side(spark, run, [(name,) for name in JOBS]) as running:
-        yield running
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_a_batch_that_is_repeated_after_a_crash_loses_and_doubles_nothing(after_a_crash, odd_data, name):
-    assert_same(after_a_crash[name,].result().result(), expected(odd_data, name))
-
-
-def test_each_late_message_is_in_the_side_output_once(after_a_crash, odd_data):
+        data, target, table = folder / name / "data", folder / name / "target", SOURCES[name]
+        rows, job = odd_tables()[table], catalog.jobs()[name]
+        random.Random(1).shuffle(rows)
+        add_file(data / "product_register.parquet", "product_register", odd_tables()["product_register"])
+        add_file(data / f"{table}.parquet", table, rows[:333])
+        job(with_few_state_partitions(session), str(data), str(target))
+        forget_the_last_commit(target)
+        add_file(data / f"{table}.parquet", table, rows[333:])
+        return job(session, str(data), str(target)), target
+
+    with side_by_side(spark, run, [(name,) for name in SOURCES]) as running:
+        yield lambda name: running[name,].result()
+
+
+@pytest.mark.parametrize("name", SOURCES)
+def test_a_rerun_after_a_crash_and_new_rows_equals_a_fresh_run(grown, odd_data, name):
+    result, target = grown(name)
+    assert_same(result, expected(odd_data, name))
+    assert len(list(target.glob("checkpoints/*/commits/[0-9]*"))) >= 4
+
+
+@pytest.mark.parametrize("name", PLAIN_TABLES)
+def test_the_published_table_is_plain_parquet(grown, odd_data, spark, name):
+    _, target = grown(name)
+    assert_same(spark.read.parquet(str(target / PLAIN_TABLES[name])), expected(odd_data, name))
+
+
+def test_each_late_message_is_in_the_side_output_once(grown, odd_data, spark):
     late = "SELECT DISTINCT message_id FROM invoice_feed WHERE revision = 1 AND sent_at > invoicedate + INTERVAL 3 DAY"
-    job = after_a_crash["stream_hourly_revenue",].result()
+    job = HourlyRevenue(spark, str(grown("stream_hourly_revenue")[1]))
     assert_same(job.late_messages().select("message_id"), duck(odd_data, late))
 
 
-def test_a_finished_backfill_can_be_run_again_without_doubling(spark, odd_data, tmp_path):
-    stream_customer_rfm(spark, odd_data, str(tmp_path))
-    assert len(list(tmp_path.glob("checkpoints/*/commits/[0-9]*"))) >= 3
-    assert_same(stream_customer_rfm(spark, odd_data, str(tmp_path)), expected(odd_data, "stream_customer_rfm"))
-
+def test_a_rewritten_file_adds_only_its_new_rows_even_after_a_stop(session, tmp_path):
+    def counts():
+        days = stream_quality_monitor(session, str(tmp_path / "a folder"), str(tmp_path / "target"))
+        return rows_of(days, "deliveries", "messages")
 
-def test_a_backfill_in_time_order_goes_on_where_it_stopped(spark, odd_data, tmp_path):
-    with patch.object(StreamJob, "run", side_effect=KeyboardInterrupt), pytest.raises(KeyboardInterrupt):
-        stream_hourly_revenue(spark, odd_data, str(tmp_path))
-    assert_same(stream_hourly_revenue(spark, odd_data, str(tmp_path)), expected(odd_data, "stream_hourly_revenue"))
+    write_tables(tmp_path / "a folder", {"invoice_feed": [message(1)]})
+    assert counts() == counts() == [(1, 1)]
+    write_tables(tmp_path / "a folder", {"invoice_feed": [message(1), message(1), message(2)]})
+    with patch.object(files, "rename", side_effect=KeyboardInterrupt), pytest.raises(KeyboardInterrupt):
+        counts()
+    assert counts() == [(3, 2)]
 
 
-def test_late_lines_correct_and_withdraw_coupons(spark, tmp_path):
-    job = SecondPurchaseCoupons(spark, str(tmp_path))
+def test_late_lines_correct_and_withdraw_coupons(session, tmp_path):
+    job = SecondPurchaseCoupons(session, str(tmp_path))
     deliver(job, [line(str(customer), at="2010-03-10 10:00", customer_id=customer) for customer in (1, 2, 3)])
     assert rows_of(job.result()) == []
 
@@ -108,23 +129,27 @@ def test_late_lines_correct_and_withdraw_coupons(spark, tmp_path):
     ]
 
 
-def test_rows_behind_the_watermark_are_reported(spark, tmp_path, caplog):
-    job = HourlyRevenue(spark, str(tmp_path), slack=timedelta(days=1))
-    first = message(1, at="2011-06-01 10:30")
-    deliver(job, [first, message(2, at="2011-07-01 10:30")])
-    deliver(job, [message(3, at="2011-07-01 10:40")])
-    with caplog.at_level(logging.WARNING, "tallyhouse"):
-        deliver(job, [first])
-    assert "1 rows came after the watermark" in caplog.text
-    hours = rows_of(job.result(), "hour_start", "on_time_lines")
-    assert hours == [(datetime(2011, 6, 1, 10), 1), (datetime(2011, 7, 1, 10), 2)]
-
-
-def test_an_upsert_table_stays_right_while_its_parts_are_merged(spark, tmp_path):
-    upserts = UpsertTable(spark, str(tmp_path), ["key"], sequence_by=["revision"], merge_width=2)
-    batches = [[("a", 1, 0), ("b", 2, 0)], [("a", 1, 1)], [("b", 1, 2)], [("c", 1, 3)], [("a", 1, 4)]]
-    with session_settings(spark, FEW_STATE_PARTITIONS):
-        for number in (0, 1, 1, 2, 3, 3, 4):
-            upserts.upsert(frame(spark, "key string, revision int, value int", batches[number]), number)
-    assert rows_of(upserts.read()) == [("a", 1, 4), ("b", 2, 0), ("c", 1, 3)]
-    assert len(PublishedFolder(spark, str(tmp_path)).current().parts) <= 3
+def test_a_clock_far_in_the_future_shuts_out_nothing(session, tmp_path):
+    job, first = HourlyRevenue(session, str(tmp_path)), message(1, at="2011-06-01 10:30")
+    deliver(job, [first, message(2, at="2011-06-01 10:30", sent="2099-01-01 00:00")])
+    deliver(job, [first, message(3, at="2011-06-01 10:40")])
+    assert rows_of(job.result()) == [(datetime(2011, 6, 1, 10), 2, 1, 5)]
+
+
+def test_a_cancellation_sent_long_before_its_time_pairs_across_months_up_to_the_limit(session, tmp_path):
+    job = QuickCancellations(session, str(tmp_path))
+    cancellation = message(1, invoice="C1", quantity=-1, at="2011-07-10 10:00", sent="2011-06-01 10:00")
+    deliver(job, [cancellation])
+    times = ["2011-06-26 09:59:59", "2011-06-26 10:00", "2011-07-10 10:00", "2011-07-10 10:00:01"]
+    deliver(job, [cancellation, *[message(number, at=time) for number, time in enumerate(times, 2)]])
+    assert rows_of(job.result(), "sale_message_id", "minutes_between") == [(3, 336 * 60), (4, 0)]
+
+
+def test_a_running_job_publishes_at_intervals_and_not_in_every_batch(session, tmp_path):
+    job = InvoiceTotals(session, str(tmp_path))
+    for number in range(3):
+        add_file(tmp_path / "arrivals", "invoice_feed", [message(number)])
+    with patch.object(InvoiceTotals, "publish_every", 2):
+        (query,) = job.start(read_stream(session, job.path("arrivals"), "invoice_feed", 1), availableNow=True)
+        query.awaitTermination()
+    assert (rows_of(job.result(), "line_count"), rows_of(job.current(), "line_count")) == ([(2,)], [(3,)])
