@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.grouped import top_per_group
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, release
 
 # A basket is handled in tiles of about this many items, so no row or task ever holds a large one whole.
 TILE_SIZE = 256
-# The lowest bits of an item's id say which of the largest baskets hold the item.
-FLAG_BITS = 4
+# The remainder of an item's id by this says in how many large baskets the item is spared from forming pairs.
+SPARED_BELOW = 16
 
 
 def _after(items: str, index: str) -> Column:
@@ -45,6 +46,41 @@ def _partners(tiles: DataFrame) -> DataFrame:
     return within.unionByName(across)
 
 
+def _spared_meetings(candidates: DataFrame, large: DataFrame) -> DataFrame:
+    """A row (a, b) for each large basket that holds both items of a candidate, at least one of them spared."""
+    ends = candidates.selectExpr("a", "b", "stack(2, a, b, b, a) AS (id, other)")
+    spared_in = lookup(ends, large.where("spared").select("id", "basket"), ["id"], "inner")
+    shared = lookup(spared_in, large.select("basket", F.col("id").alias("other")), ["basket", "other"], "semi")
+    return shared.select("a", "b", "basket").distinct().drop("basket")
+
+
+def _count_pairs(
+    memberships: DataFrame, items: DataFrame, large: DataFrame, min_baskets: int, tile_size: int
+) -> DataFrame:
+    """The frequent pairs (a, b) of item ids with their `baskets`."""
+    coded = lookup(memberships, items.select("item", "id", "spared_in"), ["item"], "inner")
+    tiles_needed = F.ceil(F.count("*") / tile_size).cast("int")
+    tile_counts = materialize(large.where(~F.col("spared")).groupBy("basket").agg(tiles_needed.alias("tiles")))
+    tiles = materialize(
+        lookup(coded.where(~_is_spared()), tile_counts, ["basket"], key_source=memberships)
+        .fillna({"tiles": 1})
+        .groupBy("basket", "tiles", F.pmod(F.hash("id"), "tiles").alias("tile"))
+        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    )
+    unseen_at_most = F.least(F.col("a") % SPARED_BELOW, F.col("b") % SPARED_BELOW)
+    seen = _partners(tiles).groupBy("a", "b").agg(F.count("*").alias("baskets"))
+    candidates = materialize(seen.where(F.col("baskets") + unseen_at_most >= min_baskets))
+    unseen = _spared_meetings(candidates.where(unseen_at_most > 0), large).withColumn("baskets", F.lit(1))
+    counted = candidates.unionByName(unseen).groupBy("a", "b").agg(F.sum("baskets").alias("baskets"))
+    frequent = materialize(counted.where(F.col("baskets") >= min_baskets))
+    release(tile_counts, tiles, candidates)
+    return frequent
+
+
+def _is_spared() -> Column:
+    return F.coalesce(F.array_contains("spared_in", F.col("basket")), F.lit(False))
+
+
 def frequent_pairs(memberships: DataFrame, min_baskets: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """The pairs of items that share at least `min_baskets` baskets.
 
@@ -52,39 +88,24 @@ def frequent_pairs(memberships: DataFrame, min_baskets: int, tile_size: int = TI
     Two exact filters decide which candidates are formed at all:
 
     - An item in fewer than `min_baskets` baskets is in no frequent pair.
-    - A frequent pair shares some basket besides the `min_baskets - 1` largest. So the very largest baskets,
-      whose cost would be quadratic, yield no candidates: they are only added to the counts of pairs that
-      were found elsewhere, from flags that each item carries.
+    - The smallest basket that a frequent pair shares is among neither item's `min_baskets - 1` largest. So each item
+      is spared from forming pairs in that many of its baskets beyond a tile's size. Those are added afterwards, by a
+      join, to the counts of the pairs that were found elsewhere. Huge baskets that share few items thus cost little.
     """
     sizes = materialize(memberships.groupBy("basket").count().where(F.col("count") > tile_size))
-    largest = sizes.orderBy(F.desc("count"), "basket").take(min(min_baskets - 1, FLAG_BITS))
-    flag = sum(
-        (F.when(F.col("basket") == row.basket, 1 << bit).otherwise(0) for bit, row in enumerate(largest)), F.lit(0)
-    )
+    in_large = materialize(lookup(memberships, sizes, ["basket"], "inner"))
+    largest = top_per_group(in_large, ["item"], [F.desc("count"), "basket"], min(min_baskets, SPARED_BELOW) - 1)
     items = materialize(
         memberships.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.bit_or(flag).alias("flags"))
+        .agg(F.count("*").alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
-        .withColumn("id", F.shiftleft(F.monotonically_increasing_id(), FLAG_BITS) + F.col("flags"))
-        .select("id", "item", "baskets")
-    )
-
-    tile_counts = sizes.select("basket", F.ceil(F.col("count") / tile_size).cast("int").alias("tiles"))
-    coded = lookup(memberships.where(flag == 0), items.select("item", "id"), ["item"], "inner")
-    tiles = materialize(
-        lookup(coded, tile_counts, ["basket"], key_source=memberships)
-        .fillna({"tiles": 1})
-        .groupBy("basket", "tiles", F.pmod(F.hash("id"), "tiles").alias("tile"))
-        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
+        .join(largest.groupBy("item").agg(F.collect_list("basket").alias("spared_in")), "item", "left")
+        .withColumn("id", F.monotonically_increasing_id() * SPARED_BELOW + F.zeroifnull(F.array_size("spared_in")))
     )
+    large = materialize(lookup(in_large, items, ["item"], "inner").select("basket", "id", _is_spared().alias("spared")))
+    counted = _count_pairs(memberships, items, large, min_baskets, tile_size)
+    release(sizes, in_large, large)
 
-    shared_flags = F.col("a").bitwiseAND(F.col("b")).bitwiseAND((1 << FLAG_BITS) - 1)
-    counted = materialize(
-        _partners(tiles)
-        .groupBy("a", "b")
-        .agg((F.count("*") + F.bit_count(shared_flags)).alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
-    )
     named = counted
     for side in ("a", "b"):
         details = items.select(F.col("id").alias(side), F.struct("item", "baskets").alias(f"{side}_details"))
@@ -119,13 +140,17 @@ def frequent_sets(memberships: DataFrame, min_baskets: int, max_size: int) -> Da
         F.array("item").alias("items"), _after("rest", "index").alias("rest"), "copies"
     )
     levels = []
-    for _ in range(2, max_size + 1):
+    for size in range(2, max_size + 1):
         grown = found.select("*", F.posexplode("rest").alias("index", "item")).withColumn(
             "items", F.array_append("items", F.col("item"))
         )
         counted = grown.groupBy("items").agg(F.sum("copies").alias("baskets"))
         levels.append(materialize(counted.where(F.col("baskets") >= min_baskets)))
-        found = lookup(grown, levels[-1].select("items"), ["items"], "semi").select(
-            "items", _after("rest", "index").alias("rest"), "copies"
-        )
+        earlier = found
+        if size < max_size:
+            frequent = lookup(grown, levels[-1].select("items"), ["items"], "semi")
+            growing = frequent.select("items", _after("rest", "index").alias("rest"), "copies")
+            found = materialize(growing.where(F.array_size("rest") > 0))
+        release(earlier)
+    release(common, baskets)
     return union_all(levels)

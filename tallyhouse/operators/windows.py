@@ -51,10 +51,10 @@ def group_sum(value: Column) -> SplitFunction:
     )
 
 
-def running_max(value: Column) -> SplitFunction:
-    """The greatest value from the group's first row to this one, nulls aside."""
+def running_max(value: Column, up_to: int = Window.currentRow) -> SplitFunction:
+    """The greatest value from the group's first row to this one, or with `up_to=-1` the one before, nulls aside."""
     return SplitFunction(
-        inside=lambda rows: F.max(value).over(_up_to(rows, Window.currentRow)),
+        inside=lambda rows: F.max(value).over(_up_to(rows, up_to)),
         summary=F.max(value),
         across=lambda highs, ranges: F.max(highs).over(_up_to(ranges, -1)),
         combine=F.greatest,

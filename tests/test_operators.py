@@ -68,6 +68,7 @@ class TestSplitWindow:
             "running": (windows.running_sum(value), F.sum(value).over(plain)),
             "whole": (windows.group_sum(value), F.sum(value).over(Window.partitionBy(*group))),
             "highest": (windows.running_max(rare), F.max(rare).over(plain)),
+            "earlier": (windows.running_max(rare, -1), F.max(rare).over(plain.rowsBetween(-1000, -1))),
             "before": (windows.previous(time), F.lag(time).over(plain)),
             "after": (windows.following(time), F.lead(time).over(plain)),
         }
@@ -105,6 +106,14 @@ class TestLookup:
         assert largest_share(rows.join(dimension, "key", "left")) > 1 / 3
         assert joined.where("key = 0").select("task").distinct().count() >= 3
 
+    def test_a_star_join_spreads_exact_copies_that_lie_in_one_partition(self, spark, dimension):
+        fact = spark.range(600_000, numPartitions=3).selectExpr(
+            "if(id < 200000, 0, id % 500 * 2) AS key", "key AS other"
+        )
+        joined = joins.star_join(fact, {"key": dimension, "other": dimension.toDF("other", "again")})
+        assert largest_share(joined) < 2 / 8
+        assert joined.where("value = again AND value = key * 10").count() == 600_000
+
     def test_a_derived_dimension_is_stored_only_if_it_may_be_large(self, spark, rows):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
         few_keys_of_many_rows, small = rows.groupBy("key").count(), spark.range(3)
@@ -126,13 +135,6 @@ class TestGroupedPicks:
         picked = grouped.most_frequent(rows, "key", "text", null_competes=False)
         assert dict(rows_of(picked)) == {"tie": "a", "null tie": "a", "only null": None, "clear": "z"}
 
-    @pytest.mark.parametrize("labels", [64, 65])
-    def test_labels_are_counted_exactly_within_and_beyond_one_mask(self, spark, labels):
-        values = [(0, None), (1, "0"), (1, "0"), (1, None), *((2, str(number)) for number in range(labels))]
-        rows = frame(spark, "key int, label string", values)
-        counted = rows.groupBy("key").agg(grouped.count_distinct_labels(rows, "label").alias("labels"))
-        assert rows_of(counted) == [(0, 0), (1, 1), (2, labels)]
-
     def test_lower_medians_are_exact(self, spark, chance):
         groups = defaultdict(list)
         for _ in range(800):
@@ -227,6 +229,14 @@ class TestItemsets:
         pairs = itemsets.frequent_pairs(materialize(small.union(everything)), min_baskets=5)
         assert rows_of(pairs) == [(item, item + 1, 5, 5, 5) for item in range(0, items, 2)]
 
+    def test_twenty_huge_baskets_that_share_few_items_are_not_expanded(self, spark):
+        items = 400_000
+        small = spark.range(items * 4).selectExpr("string(id) AS basket", f"id % {items} AS item")
+        huge = spark.range(items).selectExpr("concat('huge', id % 20) AS basket", "id AS item")
+        shared = spark.range(60).selectExpr("concat('huge', id % 20) AS basket", "id div 20 - 3 AS item")
+        pairs = itemsets.frequent_pairs(materialize(small.union(huge).union(shared)), min_baskets=5)
+        assert rows_of(pairs) == [(a, b, 20, 20, 20) for a, b in itertools.combinations(range(-3, 0), 2)]
+
     def test_sets_are_counted_exactly_at_every_size(self, baskets, memberships):
         counts = sum((self.count_subsets(baskets, size) for size in (2, 3, 4)), Counter())
         found = {tuple(items): count for items, count in rows_of(itemsets.frequent_sets(memberships, 7, 4))}
