@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.windows import SplitWindow, group_sum, running_sum
 
-BITS_PER_MASK = 64
-
 
 def highest(value: Column | str, weight: Column, where: Column | None = None) -> Column:
     """Aggregate: the value with the highest numeric weight. Ties go to null, then to the smallest value."""
@@ -16,26 +14,16 @@ def highest(value: Column | str, weight: Column, where: Column | None = None) ->
     return F.min(candidate if where is None else F.when(where, candidate))["value"]
 
 
-def count_distinct_labels(rows: DataFrame, label: str) -> Column:
-    """Aggregate: `count_distinct` of a text column that usually has few values, for a grouping of `rows`.
-
-    A distinct count takes a second shuffle. Up to 64 values are spared it: each gets a bit in a mask.
-    """
-    values = [value for (value,) in rows.select(label).dropna().distinct().take(BITS_PER_MASK + 1)]
-    if not 0 < len(values) <= BITS_PER_MASK:
-        return F.count_distinct(label)
-    place = (F.array_position(F.lit(values), F.col(label)) - 1).cast("int")
-    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
-    return F.zeroifnull(F.bit_count(mask)).cast("bigint")
-
-
-def most_frequent(rows: DataFrame, key: str, value: str, null_competes: bool = True) -> DataFrame:
+def most_frequent(
+    rows: DataFrame, key: str, value: str, null_competes: bool = True, weight: str | None = None
+) -> DataFrame:
     """One row per key with its most frequent value. Ties go to null, then to the smallest value.
 
-    If null doesn't compete, it is the result only for a key without any other value.
+    If null doesn't compete, it is the result only for a key without any other value. If rows already stand for
+    several each, `weight` names the column that says how many.
     """
     eligible = None if null_competes else F.col(value).isNotNull()
-    counts = rows.groupBy(key, value).count()
+    counts = rows.groupBy(key, value).agg(F.sum(weight or F.lit(1)).alias("count"))
     return counts.groupBy(key).agg(highest(value, F.col("count"), eligible).alias(value))
 
 

@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import epoch_seconds
-from tallyhouse.functions.money import ratio
 from tallyhouse.functions.text import without_placeholder
 from tallyhouse.legacy.dimensions import CUSTOMER
 from tallyhouse.legacy.lines import clean_each, distinct_lines
 from tallyhouse.operators.frames import fill_gaps, union_all
-from tallyhouse.operators.grouped import count_distinct_labels, highest, lower_median
+from tallyhouse.operators.grouped import highest, lower_median
 from tallyhouse.operators.joins import lookup
 from tallyhouse.period import CALENDAR_END, CALENDAR_START
 from tallyhouse.sources.scratch import materialize
@@ -20,7 +19,7 @@ from tallyhouse.warehouse.staging import product_sales, stage_invoice_lines
 
 # A day is held against the same weekday in this many weeks before and after it.
 COMPARED_WEEKS = 4
-# It is unusual if it has this many times more, or fewer, lines than those days have on average.
+# It is unusual if it has this many times more, or fewer, lines than the median of those days.
 UNUSUAL_VOLUME = 4
 
 
@@ -39,9 +38,12 @@ def profile(raw: DataFrame) -> DataFrame:
 
 
 def repeated_lines(raw: DataFrame) -> DataFrame:
-    """The source lines that occur twice or more, compared as written, with their `copies` and `sheets`."""
+    """The source lines that occur twice or more, compared as written, with their `copies` and `sheets`.
+
+    A workbook has few sheets, so gathering them spares the second shuffle of a distinct count.
+    """
     counted = raw.groupBy(*SOURCE_COLUMNS).agg(
-        F.count("*").alias("copies"), count_distinct_labels(raw, "source_sheet").alias("sheets")
+        F.count("*").alias("copies"), F.size(F.collect_set("source_sheet")).cast("bigint").alias("sheets")
     )
     return counted.where(F.col("copies") > 1)
 
@@ -144,25 +146,37 @@ def price_outliers(lines: DataFrame, factor: int = 5, min_lines: int = 10) -> Da
     )
 
 
-def daily_volumes(raw: DataFrame) -> DataFrame:
-    """Each day's rows and repeats against the usual for its weekday. The window sees one row per day."""
+def _median(values: Column) -> Column:
+    ordered, size = F.sort_array(values), F.size(values)
+    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+
+
+def daily_volumes(raw: DataFrame, first_day: date = CALENDAR_START, last_day: date = CALENDAR_END) -> DataFrame:
+    """Each day's rows and repeats against the usual for its weekday, from the period's first line to its last.
+
+    The windows see one row per day.
+    """
+    day = F.col("invoicedate").cast("date")
     days = (
-        distinct_lines(raw)
-        .groupBy(F.col("invoicedate").cast("date").alias("full_date"))
+        distinct_lines(raw.where(day.between(first_day, last_day)))
+        .groupBy(day.alias("full_date"))
         .agg(F.sum("copies").alias("line_count"), F.count("*").alias("distinct_lines"))
     )
     rows, lines, usual = F.col("line_count"), F.col("distinct_lines"), F.col("usual_lines")
     same_weekday = Window.partitionBy(F.weekday("full_date")).orderBy("full_date")
-    nearby = same_weekday.rowsBetween(-COMPARED_WEEKS, COMPARED_WEEKS)
+    before, after = same_weekday.rowsBetween(-COMPARED_WEEKS, -1), same_weekday.rowsBetween(1, COMPARED_WEEKS)
+    same_date = Window.partitionBy(F.month("full_date"), F.dayofmonth("full_date"))
     finding = (
-        F.when((rows == 0) & (usual > 0), "missing")
+        F.when((F.max(rows).over(same_date) == 0) & (F.count("*").over(same_date) > 1), "closed")
+        .when((rows == 0) & (usual > 0), "missing")
         .when((rows > 0) & (2 * rows >= 3 * lines), "doubled")
         .when(lines * UNUSUAL_VOLUME < usual, "low")
         .when(lines > usual * UNUSUAL_VOLUME, "high")
     )
     return (
         fill_gaps(days, "full_date", "day")
-        .withColumn("usual_lines", ratio(F.sum(lines).over(nearby) - lines, F.count("*").over(nearby) - 1))
+        .withColumn("usual_lines", F.concat(F.collect_list(lines).over(before), F.collect_list(lines).over(after)))
+        .withColumn("usual_lines", _median(usual))
         .withColumn("finding", finding)
     )
 
@@ -227,10 +241,13 @@ def price_outlier_lines(spark: SparkSession, data_dir: str, factor: int = 5, min
     return price_outliers(stage_invoice_lines(spark, data_dir), factor, min_lines)
 
 
-def daily_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day's raw rows, with a finding if the day looks missing, doubled, or far lower or higher than usual.
+def daily_load_audit(
+    spark: SparkSession, data_dir: str, first_day: date = CALENDAR_START, last_day: date = CALENDAR_END
+) -> DataFrame:
+    """Every trading day's raw rows, with a finding if it looks missing, doubled, or far lower or higher than usual.
 
     Tests of single rows pass when a whole day's delivery is lost or loaded twice. A day is doubled if at least a
-    third of its rows are repeats. Holidays show as missing too.
+    third of its rows are repeats. A date without lines in every year, of two or more, is closed rather than missing.
+    Stray lines outside the period are left to `check_relationships`.
     """
-    return daily_volumes(read_raw(spark, data_dir))
+    return daily_volumes(read_raw(spark, data_dir), first_day, last_day)
