@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import ratio, total
+from tallyhouse.functions.money import total
 from tallyhouse.learning.metrics import forecast_error
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.warehouse.staging import product_sales, stage_invoice_lines
@@ -20,8 +20,14 @@ FIRST_WEEK = date(2011, 11, 7)
 WEEKS_PER_YEAR = 52
 # The weight of the latest week in an article's level; older weeks fade by the same share each.
 SMOOTHING = 0.25
-# Growth outside these limits says that last year's base was too thin, not what the season does.
-PLAUSIBLE_GROWTH = (0.25, 4.0)
+# Last year counts as if this many more units had been both expected and sold, so a thin base says little.
+PRIOR_UNITS = 500
+
+
+def seasonal_growth(sold: float, expected: float) -> float:
+    """What last year's weeks sold over what their level expected, drawn towards 1 the less was expected."""
+    trust = expected / (expected + PRIOR_UNITS)
+    return ((sold + PRIOR_UNITS) / (expected + PRIOR_UNITS)) ** trust
 
 
 def _level(value: str, before_week: int) -> Column:
@@ -55,8 +61,7 @@ def weekly_forecasts(lines: DataFrame, first_week: date = FIRST_WEEK, weeks: int
         .where(F.col("first_sold") < 0)
     )
     established = articles.where(F.col("first_sold") < -WEEKS_PER_YEAR)
-    (seen,) = established.agg(ratio(F.sum("units_last_year"), F.sum("level_last_year") * weeks)).first()
-    growth = seen if seen and PLAUSIBLE_GROWTH[0] <= seen <= PLAUSIBLE_GROWTH[1] else 1.0
+    growth = seasonal_growth(*established.agg(total("units_last_year"), total("level_last_year") * weeks).first())
 
     chance_of_sale = 1 - F.exp(-growth * F.col("lines_level"))
     return articles.select("*", F.posexplode("actuals").alias("ahead", "actual_units")).select(

@@ -1,79 +1,106 @@
-"""Which new articles to offer each customer, from what customers with the same favourites bought.
+"""Which new articles to offer each customer, from what customers of like taste bought.
 
-An article's score for a customer is the share of all customers who bought it, plus the best share that it
-reaches among the fans of one of the customer's favourites. No customer is ever set against the catalogue: the
-ten best articles that someone doesn't own are among the first (10 + owned) of one of a few ranked lists.
-Reading each list that far is exact, and the work grows in proportion to the purchases.
+Customers are sorted into a few taste groups by everything that they have bought. Each group ranks the catalogue by
+its members' purchases. No customer is ever set against the catalogue: the ten best articles that someone doesn't
+own are among the first (10 + owned) of their group's list. Reading it that far is exact, and the work grows in
+proportion to the purchases.
 """
 
 import logging
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import count_up
 from tallyhouse.operators.grouped import top_per_group
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ranking import with_position
+from tallyhouse.operators.joins import lookup, star_join
 from tallyhouse.operators.windows import SplitWindow, running_sum
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, release
 from tallyhouse.warehouse.staging import product_sales, stage_invoice_lines
 
 log = logging.getLogger(__name__)
 
 CUTOFF = date(2011, 9, 11)
-FAVOURITES = 3
-# A fan group counts as if it had this many more members who bought nothing, so small groups have little say.
-SILENT_FANS = 100
+TASTES = 8
+ROUNDS = 2
+# A group counts as if it had made this many more purchases like everybody's, so a small one leans on best sellers.
+PRIOR_PURCHASES = 5000
 
 _PURCHASE = ["customer_id", "stock_code"]
 
 
 def _purchases(lines: DataFrame) -> DataFrame:
-    return product_sales(lines).where(F.col("customer_id").isNotNull())
-
-
-def _fan_lists(owned: DataFrame, favourites: DataFrame) -> DataFrame:
-    """For each favourite, what its fans bought, with `score` and `rank`."""
-    group_sizes = favourites.groupBy("favourite").agg(F.count("*").alias("fans"))
-    members = lookup(favourites, group_sizes, ["favourite"], "inner")
-    score = F.col("popularity") + F.count("*") / (F.col("fans") + SILENT_FANS)
-    scored = (
-        lookup(owned, materialize(members), ["customer_id"], "inner")
-        .groupBy("favourite", "fans", "stock_code", "popularity")
-        .agg(score.alias("score"))
-        .select("favourite", "stock_code", "score")
-    )
-    best_first = SplitWindow(["favourite"], [F.desc("score"), "stock_code"])
-    return best_first.with_columns(scored, {"rank": running_sum(F.lit(1))})
+    return product_sales(lines).where(F.col("customer_id").isNotNull()).select(*_PURCHASE).distinct()
+
+
+@dataclass(frozen=True)
+class _Profiles:
+    """What each taste buys: per article its `buyers` of every taste and `all_buyers`, and each taste's purchases."""
+
+    articles: DataFrame
+    purchases: list[int]
+    prior: float
 
+    @classmethod
+    def of(cls, history: DataFrame, customers: DataFrame, prior: float) -> "_Profiles":
+        buyers = F.array(*[F.count_if(F.col("taste") == taste) for taste in range(TASTES)])
+        articles = lookup(history, customers, ["customer_id"], "inner").groupBy("stock_code")
+        articles = materialize(articles.agg(buyers.alias("buyers"), F.count("*").alias("all_buyers")))
+        purchases = dict(customers.groupBy("taste").sum("owned").collect())
+        return cls(articles, [purchases.get(taste, 0) for taste in range(TASTES)], prior)
 
-def recommendations(lines: DataFrame, cutoff: date = CUTOFF, size: int = 10) -> DataFrame:
-    """For each customer with purchases before the cutoff, the best `size` articles that they had not bought."""
-    history = materialize(_purchases(lines).where(F.col("invoice_date") < cutoff).groupBy(*_PURCHASE).count())
-    customers = materialize(history.groupBy("customer_id").agg((F.count("*") + size).alias("depth")))
-    shares = history.groupBy("stock_code").agg((F.count("*") / max(customers.count(), 1)).alias("score"))
-    popular = with_position(shares, [F.desc("score"), "stock_code"], "rank")
+    def share(self, taste: int, less_buyers: Column | int = 0, less_purchases: Column | int = 0) -> Column:
+        """An article's share of a taste's purchases, if some are left out."""
+        like_everybody = self.prior * F.col("all_buyers") / max(sum(self.purchases), 1)
+        bought = F.col("buyers")[taste] - less_buyers + like_everybody
+        return bought / (self.purchases[taste] - less_purchases + self.prior)
 
-    owned = lookup(history, popular.select("stock_code", F.col("score").alias("popularity")), ["stock_code"], "inner")
-    most_bought = [F.desc("count"), F.desc("popularity"), "stock_code"]
-    leading = top_per_group(owned, ["customer_id"], most_bought, FAVOURITES)
-    favourites = materialize(leading.select("customer_id", F.col("stock_code").alias("favourite")))
 
-    ranks = count_up(customers, "depth", "rank")
-    fan_ranks = lookup(ranks, favourites, ["customer_id"], "inner")
-    from_fans = lookup(fan_ranks, _fan_lists(owned, favourites), ["favourite", "rank"], "inner")
-    candidates = from_fans.unionByName(lookup(ranks, popular, ["rank"], "inner"), allowMissingColumns=True)
-    unowned = candidates.groupBy(*_PURCHASE).agg(F.max("score").alias("score")).join(history, _PURCHASE, "anti")
-    best = top_per_group(unowned, ["customer_id"], [F.desc("score"), "stock_code"], size)
-    return best.select("customer_id", "place", "stock_code", "score")
+def taste_groups(history: DataFrame, prior: float = PRIOR_PURCHASES) -> DataFrame:
+    """Each customer of a stored table of distinct purchases, with the number `owned` and their `taste`.
+
+    They start in the group of their purchases' smallest hash, which like sets share. In each round, all move to the
+    group whose other members make their purchases likeliest. Sums are whole numbers, so every run agrees.
+    """
+    first_taste = F.pmod(F.min(F.xxhash64("stock_code")), TASTES).cast("int")
+    customers = materialize(history.groupBy("customer_id").agg(F.count("*").alias("owned"), first_taste.alias("taste")))
+    for _ in range(ROUNDS):
+        profiles, earlier = _Profiles.of(history, customers, prior), customers
+        members = [(F.col("taste") == taste).cast("int") for taste in range(TASTES)]
+        shares = [profiles.share(taste, member, member * F.col("owned")) for taste, member in enumerate(members)]
+        fits = F.array(*[F.sum(F.floor(F.log(share) * 1e6)) for share in shares])
+        best = (F.array_position(fits, F.array_max(fits)) - 1).cast("int")
+        known = star_join(history, {"customer_id": customers, "stock_code": profiles.articles})
+        customers = materialize(known.groupBy("customer_id", "owned").agg(best.alias("taste")))
+        release(earlier, profiles.articles)
+    return customers
+
+
+def recommendations(
+    lines: DataFrame, cutoff: date = CUTOFF, size: int = 10, prior: float = PRIOR_PURCHASES
+) -> DataFrame:
+    """For each customer with purchases before the cutoff, the best `size` articles that they had not bought.
+
+    The score is how often the article would be among as many purchases as theirs, made by someone of their taste.
+    """
+    history = materialize(_purchases(lines.where(F.col("invoice_date") < cutoff)))
+    customers = taste_groups(history, prior)
+    profiles = _Profiles.of(history, customers, prior)
+    shares = F.posexplode(F.array(*map(profiles.share, range(TASTES)))).alias("taste", "share")
+    lists = SplitWindow(["taste"], [F.desc("share"), "stock_code"]).with_columns(
+        profiles.articles.select("stock_code", shares), {"rank": running_sum(F.lit(1))}
+    )
+    ranks = count_up(customers.withColumn("depth", F.col("owned") + size), "depth", "rank")
+    unowned = lookup(ranks, lists, ["taste", "rank"], "inner").join(history, _PURCHASE, "anti")
+    best = top_per_group(unowned, ["customer_id"], ["rank"], size)
+    return best.select("customer_id", "place", "stock_code", (F.col("owned") * F.col("share")).alias("score"))
 
 
 def held_out_hits(offers: DataFrame, lines: DataFrame, cutoff: date = CUTOFF) -> int:
     """How many of the offered articles their customers bought from the cutoff on."""
-    later = _purchases(lines).where(F.col("invoice_date") >= cutoff).select(*_PURCHASE).distinct()
-    return offers.join(later, _PURCHASE, "semi").count()
+    return offers.join(_purchases(lines.where(F.col("invoice_date") >= cutoff)), _PURCHASE, "semi").count()
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, size: int = 10) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyhouse import catalog, crosscheck
 from tallyhouse.learning import customer_value, demand, recommendations
 from tallyhouse.learning.anomalies import scored_invoices
 from tallyhouse.warehouse.staging import stage
-from tests.helpers import duck, line, plan_as_if_large, raw, rows_of, side_by_side, write_tables
+from tests.helpers import duck, frame, line, plan_as_if_large, raw, rows_of, side_by_side, write_tables
 
 CUTOFFS = {
     "repurchase_model": customer_value.REPURCHASE_CUTOFF,
@@ -143,6 +143,13 @@ class TestDemand:
         assert (forecasts.forecast_units - actual).abs().sum() <= (last_week - actual).abs().sum()
         assert 0.5 <= forecasts.forecast_units.sum() / actual.sum() <= 2
 
+    def test_growth_has_no_cliff_and_a_thin_base_says_little(self):
+        steps = np.diff([demand.seasonal_growth(sold, 100_000) for sold in range(0, 1_000_000, 1000)])
+        assert 0 < steps.min() and steps.max() < 0.011
+        assert demand.seasonal_growth(800_000, 100_000) == pytest.approx(8, rel=0.02)
+        assert demand.seasonal_growth(800, 1) == pytest.approx(1, rel=0.02)
+        assert demand.seasonal_growth(0, 0) == 1
+
 
 class TestRecommendations:
     @staticmethod
@@ -154,26 +161,31 @@ class TestRecommendations:
         return lines
 
     @pytest.mark.parametrize("tables", ["odd", "empty"])
-    def test_the_offers_are_those_of_scoring_every_article_for_every_customer(self, result, folders, tables):
+    def test_the_offers_are_those_of_scoring_every_article_for_every_customer(self, spark, result, folders, tables):
         history = self.purchases(folders[tables], "<")
-        buyers = Counter(code for owned in history.values() for code in owned)
-        favourites = {
-            customer: sorted(owned, key=lambda code: (-owned[code], -buyers[code], code))[: recommendations.FAVOURITES]
-            for customer, owned in history.items()
-        }
+        bought = [(customer, code) for customer in history for code in history[customer]]
+        groups = recommendations.taste_groups(frame(spark, "customer_id long, stock_code string", bought))
+        taste = dict(rows_of(groups, "customer_id", "taste"))
+        buyers, fans = Counter(code for _, code in bought), Counter((taste[who], code) for who, code in bought)
 
-        def score(customer, code):
-            groups = [[fan for fan in history if favourite in favourites[fan]] for favourite in favourites[customer]]
-            return buyers[code] / len(history) + max(
-                sum(code in history[fan] for fan in fans) / (len(fans) + recommendations.SILENT_FANS) for fans in groups
-            )
+        def weight(customer, code):
+            return fans[taste[customer], code] + recommendations.PRIOR_PURCHASES * buyers[code] / len(bought)
 
         wanted = []
         for customer in sorted(history):
-            ranked = sorted((-score(customer, code), code) for code in buyers.keys() - history[customer].keys())
+            ranked = sorted((-weight(customer, code), code) for code in buyers.keys() - history[customer].keys())
             wanted += [(customer, place, code) for place, (_, code) in enumerate(ranked[:10], 1)]
         assert tuples(result("product_recommendations", tables), "customer_id", "place", "stock_code") == wanted
 
+    def test_purchases_beyond_the_three_most_frequent_change_the_offers(self, spark):
+        staples, kitchen, garden = ["1", "2", "3"] * 2, ["pan", "lid", "whisk"], ["rake", "hose", "seed"]
+        baskets = [staples + (kitchen if number % 2 else garden) for number in range(40)]
+        baskets += [staples + ["pan"], staples + ["rake"]]
+        lines = [line(stockcode=code, customer_id=number) for number, codes in enumerate(baskets) for code in codes]
+        offers = recommendations.recommendations(stage(raw(spark, *lines)), size=2, prior=10)
+        found = rows_of(offers.where("customer_id >= 40"), "customer_id", "stock_code")
+        assert found == [(40, "lid"), (40, "whisk"), (41, "hose"), (41, "seed")]
+
     def test_everyone_gets_ten_new_articles_with_falling_scores(self, result, folders):
         history, offers = self.purchases(folders["ordinary"], "<"), result("product_recommendations")
         assert set(offers.customer_id) == set(history)
