@@ -6,108 +6,44 @@ commit, in which of them sales changed. The mart follows those notes, so it can
 
 import logging
 import posixpath
-from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_start, year_month
-from tallyhouse.functions.money import LINE_MONEY
-from tallyhouse.functions.rules import SALE, has_type
-from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.published import PublishedFolder, Version
-from tallyhouse.sources.scratch import materialize, scratch_path
+from tallyhouse.plans.monthly_tables import InvoiceLines
+from tallyhouse.sources.published import PublishedFolder
+from tallyhouse.sources.scratch import scratch_path, scratch_scope
 from tallyhouse.sources.tables import read_raw, read_table
 from tallyhouse.warehouse.marts import revenue_per_month, with_growth
 from tallyhouse.warehouse.staging import sales, stage
 
 log = logging.getLogger(__name__)
 
-# Lines of the initial load have revision 0 and no message_id.
-FACT_TYPES = {
-    "invoice_no": "string",
-    "revision": "int",
-    "stock_code": "string",
-    "invoice_date": "date",
-    "customer_id": "bigint",
-    "quantity": "bigint",
-    "transaction_type": "string",
-    "revenue": LINE_MONEY,
-    "message_id": "bigint",
-}
+LINES = InvoiceLines("lines")
+DETAILS = ("stock_code", "invoice_date", "customer_id", "quantity", "transaction_type", "revenue")
 MART = "mart_monthly_revenue"
 
 
-def read_months(fact: Version, months: Iterable[str] | None = None) -> DataFrame:
-    """The stored fact's lines, or only those of some months, which are named like '2010-03'."""
-    stored = [month for month in (fact.parts if months is None else months) if month in fact.parts]
-    if stored:
-        return fact.read(*stored)
-    return fact.spark.range(0).selectExpr(*[f"CAST(NULL AS {kind}) AS {name}" for name, kind in FACT_TYPES.items()])
-
-
-def _by_month(lines: DataFrame) -> DataFrame:
-    return lines.select(*FACT_TYPES, year_month("invoice_date").alias("month"))
+def read_fact(fact: PublishedFolder) -> DataFrame:
+    """The stored fact's current lines."""
+    return LINES.read(fact.current()).select("invoice_no", "revision", *DETAILS)
 
 
 def start_fact(fact: PublishedFolder, raw: DataFrame) -> None:
     """Store the raw lines as the fact's first version, unless it has one."""
     with fact.change() as draft:
         if draft.number == 1:
-            lines = stage(raw).withColumns({"revision": F.lit(0), "message_id": F.lit(None).cast("bigint")})
-            draft.put_each(_by_month(lines), "month")
-            draft.notes["sales_changed_in"] = dict.fromkeys(draft.parts, draft.number)
-
-
-def _superseded() -> Column:
-    """Whether a stored line gives way to the feed's `new_revision` of its invoice."""
-    older = F.col("message_id").isNull() | (F.col("revision") < F.col("new_revision"))
-    return F.col("new_revision").isNotNull() & older
-
-
-def _months_holding(fact: Version, invoices: DataFrame) -> list[str]:
-    """The stored months with a line of these invoices. Only two columns are read, and no line is shuffled."""
-    stored = read_months(fact).select("invoice_no", month_start("invoice_date").alias("month_start")).distinct()
-    months = stored.join(invoices, "invoice_no", "semi").select(year_month("month_start")).distinct()
-    return [month for (month,) in months.collect()]
-
-
-def _new_lines(offered: DataFrame, standing: DataFrame) -> DataFrame:
-    """The offered lines that are neither stored already nor older than their invoice's standing lines."""
-    overtaken = standing.where(F.col("revision") > F.col("new_revision")).select("invoice_no").distinct()
-    current = lookup(offered, overtaken, ["invoice_no"], "anti")
-    return current.distinct().join(standing, "message_id", "anti")
+            months = LINES.start(draft, stage(raw).select("invoice_no", *DETAILS))
+            draft.notes["sales_changed_in"] = dict.fromkeys(months, draft.number)
 
 
 def merge_feed(fact: PublishedFolder, feed: DataFrame) -> list[str]:
-    """Replace each invoice of the feed by its highest revision, and return the months that were rewritten.
-
-    The feed may repeat or continue what earlier merges saw: known messages and overtaken revisions are
-    ignored, and further lines of the stored revision are added to it.
-    """
-    messages = stage(feed).select(*FACT_TYPES)
-    revisions = materialize(messages.groupBy("invoice_no").agg(F.max("revision").alias("new_revision")))
-    offered = lookup(messages, revisions.toDF("invoice_no", "revision"), ["invoice_no", "revision"], "semi")
-
-    with fact.change() as draft:
-        nearby = read_months(draft, _months_holding(draft, revisions))
-        keys = nearby.select("invoice_no", "revision", "message_id", "invoice_date", "transaction_type")
-        concerned = materialize(lookup(keys, revisions, ["invoice_no"], "inner"))
-        added = materialize(_new_lines(offered, concerned.where(~_superseded())))
-        changes = union_all(
-            lines.select(year_month("invoice_date").alias("month"), has_type(SALE).alias("sale"))
-            for lines in (concerned.where(_superseded()), added)
-        )
-        months = dict(changes.groupBy("month").agg(F.bool_or("sale")).collect())
-        if months:
-            kept = lookup(read_months(draft, months), revisions, ["invoice_no"]).where(~_superseded())
-            draft.drop(*months)
-            draft.put_each(_by_month(kept).unionByName(_by_month(added)), "month")
-            changed = {month: draft.number for month, has_sales in months.items() if has_sales}
-            draft.notes["sales_changed_in"] = {**draft.notes.get("sales_changed_in", {}), **changed}
-    log.info("rewrote the months %s", sorted(months))
-    return sorted(months)
+    """Replace each invoice of the feed by its highest revision, and return the months that were rewritten."""
+    with fact.change() as draft, scratch_scope(fact.spark):
+        months, changed = LINES.merge(draft, stage(feed))
+        draft.notes["sales_changed_in"] |= dict.fromkeys(LINES.months_of(sales(changed)), draft.number)
+    log.info("rewrote the months %s", months)
+    return months
 
 
 def refresh_mart(mart: PublishedFolder, fact: PublishedFolder) -> list[str]:
@@ -120,7 +56,7 @@ def refresh_mart(mart: PublishedFolder, fact: PublishedFolder) -> list[str]:
         seen = draft.notes.get("fact_version", 0)
         stale = sorted(month for month, number in source.notes["sales_changed_in"].items() if number > seen)
         if stale or MART not in draft.parts:
-            months = revenue_per_month(sales(read_months(source, stale))).withColumn("revenue", F.zeroifnull("revenue"))
+            months = revenue_per_month(sales(LINES.read(source, stale))).withColumn("revenue", F.zeroifnull("revenue"))
             if MART in draft.parts:
                 unchanged = draft.read(MART).where(~F.col("year_month").isin(stale))
                 months = months.unionByName(unchanged.select(*months.columns))
@@ -144,7 +80,7 @@ def fact_merge_invoices(spark: SparkSession, data_dir: str, target: str | None =
     """
     fact = _stored_fact(spark, data_dir, target or scratch_path(spark, "incremental"))
     merge_feed(fact, read_table(spark, data_dir, "invoice_feed"))
-    return read_months(fact.current()).drop("message_id")
+    return read_fact(fact)
 
 
 def monthly_mart_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

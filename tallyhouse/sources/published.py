@@ -1,8 +1,8 @@
 """Publish several Parquet folders all at once or not at all.
 
 A change writes its parts (whole tables, or the months of one) to new folders under `data/`. They become
-visible when one small file that lists them appears under `versions/`. Published folders are never altered
-or deleted, so a reader keeps a consistent view while the next change is written.
+visible when one small file that lists them appears under `versions/`. Published folders are never altered,
+and a change deletes none, so a reader keeps a consistent view while the next change is written.
 """
 
 import json
@@ -51,14 +51,15 @@ class Draft(Version):
         self.parts[name] = {"folder": folder.name, "schema": stored.schema.toDDL()}
         return stored
 
-    def put_each(self, frame: DataFrame, part_column: str) -> None:
-        """Add or replace one part for each value of `part_column`, in a single write."""
-        folder = self._new_folder(part_column)
+    def put_each(self, table: str, frame: DataFrame, part_column: str) -> list[str]:
+        """Add or replace the part `table/value` for each value of `part_column` in one write; return the values."""
+        folder = self._new_folder(table)
         frame.write.parquet(folder.path, partitionBy=part_column)
         schema = frame.drop(part_column).schema.toNullable().toDDL()
-        for child in files.list_names(self.spark, folder.path):
-            name = child.removeprefix(f"{part_column}=")
-            self.parts[name] = {"folder": posixpath.join(folder.name, child), "schema": schema}
+        children = {name.removeprefix(f"{part_column}="): name for name in files.list_names(self.spark, folder.path)}
+        for value, child in children.items():
+            self.parts[f"{table}/{value}"] = {"folder": posixpath.join(folder.name, child), "schema": schema}
+        return list(children)
 
     def drop(self, *names: str) -> None:
         """Leave parts out of this version. Their files stay for readers of earlier versions."""
@@ -77,6 +78,7 @@ class PublishedFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._written: list[files.OwnFolder] = []
 
     def current(self) -> Version:
         """The latest version; number 0 and no parts before the first change."""
@@ -97,6 +99,7 @@ class PublishedFolder:
             for folder in draft.written:
                 folder.discard()
             raise
+        self._written += draft.written
         if (draft.parts, draft.notes) != (base.parts, base.notes):
             listing = json.dumps({"parts": draft.parts, "notes": draft.notes}, indent=1)
             files.create_text(self.spark, self._listing_path(draft.number), listing)
@@ -112,6 +115,22 @@ class PublishedFolder:
         found = {posixpath.join(parent, name) for parent in parents for name in files.list_names(self.spark, parent)}
         return sorted(found - in_use - parents)
 
+    def folders_of(self, table: str) -> list[str]:
+        """Every data folder that was written for a table and still exists, in use or not."""
+        data = posixpath.join(self.root, "data")
+        names = files.list_names(self.spark, data)
+        return [posixpath.join(data, name) for name in names if name.startswith(f"{table}-")]
+
+    def discard_own_retired(self) -> None:
+        """Delete what changes through this object wrote and the current version no longer uses."""
+        in_use = [part["folder"].partition("/") for part in self.current().parts.values()]
+        for folder in self._written:
+            children = {child for name, _, child in in_use if name == folder.name}
+            if not children:
+                folder.discard()
+            elif "" not in children:
+                folder.discard_all_but(children)
+
     def _listing_path(self, number: int) -> str:
         return posixpath.join(self.root, "versions", f"{number:010d}.json")
 

@@ -1,6 +1,7 @@
 """Merging into stored tables: only what changed is written, and doing it again changes nothing."""
 
 from decimal import Decimal
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -32,19 +33,29 @@ def move_to_march(spark):
 
 
 def stored_invoices(fact):
-    return rows_of(incremental.read_months(fact.current()), "invoice_no", "revision", "revenue")
+    return rows_of(incremental.read_fact(fact), "invoice_no", "revision", "revenue")
 
 
 def test_only_the_months_of_a_restated_invoice_are_rewritten(fact, move_to_march):
     before = fact.current().parts
     assert incremental.merge_feed(fact, move_to_march) == ["2010-02", "2010-03"]
     after = fact.current()
-    assert {month for month in before if after.parts.get(month) == before[month]} == {"2010-01", "2010-04"}
+    untouched = {f"{table}/{month}" for table in ("lines", "lines_index") for month in ("2010-01", "2010-04")}
+    assert {part for part in before if after.parts.get(part) == before[part]} == untouched
     assert stored_invoices(fact) == [("1", 0, 10), ("2", 2, 20), ("3", 0, 10), ("4", 0, 10)]
     assert incremental.merge_feed(fact, move_to_march) == []
     assert fact.current() == after
 
 
+def test_a_merge_opens_no_lines_of_other_months(fact, move_to_march):
+    others = list(Path(fact.root).glob("data/lines-*/*=2010-0[14]/part-*"))
+    for file in others:
+        # Corrupted on purpose: opening one of these files would fail the merge.
+        file.write_text("not Parquet")
+    assert len(others) == 2
+    assert incremental.merge_feed(fact, move_to_march) == ["2010-02", "2010-03"]
+
+
 def test_a_merge_that_stops_before_it_is_published_can_be_rerun(fact, move_to_march):
     with patch.object(files, "create_text", side_effect=KeyboardInterrupt), pytest.raises(KeyboardInterrupt):
         incremental.merge_feed(fact, move_to_march)
@@ -58,7 +69,7 @@ def test_a_feed_merged_in_overlapping_pieces_gives_the_same_fact(spark, odd_data
     incremental.start_fact(fact, read_raw(spark, odd_data))
     for piece in (messages[:200], messages[150:]):
         incremental.merge_feed(fact, table(spark, "invoice_feed", piece))
-    assert_same(incremental.read_months(fact.current()).drop("message_id"), expected(odd_data, "fact_merge_invoices"))
+    assert_same(incremental.read_fact(fact), expected(odd_data, "fact_merge_invoices"))
 
 
 def test_a_refresh_drops_an_emptied_month_and_corrects_the_growth_that_follows(spark, fact, move_to_march, tmp_path):
