@@ -42,20 +42,23 @@ def calendar_of(lines: DataFrame) -> DataFrame:
     return _calendar(lines.agg(F.min(day).alias("first_day"), F.max(day).alias("last_day")))
 
 
-def product_dimension(lines: DataFrame) -> DataFrame:
-    """One row per stock code of the staged lines. A missing description competes like any other."""
-    described = most_frequent(lines.where(F.col("stock_code").isNotNull()), "stock_code", "description")
+def product_dimension(lines: DataFrame, weight: str | None = None) -> DataFrame:
+    """One row per stock code of the staged lines. A missing description competes like any other.
+
+    Here and for customers, the lines may be tallies whose column `weight` counts them.
+    """
+    described = most_frequent(lines.where(F.col("stock_code").isNotNull()), "stock_code", "description", weight=weight)
     return described.select(hash_key("stock_code").alias("product_key"), "stock_code", "description")
 
 
-def main_countries(lines: DataFrame) -> DataFrame:
+def main_countries(lines: DataFrame, weight: str | None = None) -> DataFrame:
     """Each customer's most frequent country over lines of every type."""
-    return most_frequent(lines.where(F.col("customer_id").isNotNull()), "customer_id", "country")
+    return most_frequent(lines.where(F.col("customer_id").isNotNull()), "customer_id", "country", weight=weight)
 
 
-def customer_dimension(lines: DataFrame) -> DataFrame:
+def customer_dimension(lines: DataFrame, weight: str | None = None) -> DataFrame:
     """One row per customer of the staged lines, and the unknown member even where there are no guests."""
-    known = main_countries(lines).select(hash_key("customer_id").alias("customer_key"), "customer_id", "country")
+    known = main_countries(lines, weight).select(hash_key("customer_id").alias("customer_key"), "*")
     return known.unionByName(
         one_row(lines.sparkSession, customer_key=UNKNOWN_CUSTOMER, customer_id=None, country=UNKNOWN_COUNTRY)
     )
