@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import dates
-from tallyhouse.functions.keys import country_or_unknown
+from tallyhouse.functions.keys import UNKNOWN_CUSTOMER, country_or_unknown
 from tallyhouse.functions.money import MONEY, money_total, ratio, total
 from tallyhouse.functions.rules import CANCELLATION, NET_REVENUE_TYPES, SALE, SHIPPING, has_type
 from tallyhouse.operators.joins import lookup, sized
+from tallyhouse.plans.versioned_warehouse import stored_tables
 from tallyhouse.warehouse.dimensions import main_countries
 from tallyhouse.warehouse.staging import sales, stage_invoice_lines
 
@@ -90,11 +91,11 @@ def filter_cube(lines: DataFrame) -> DataFrame:
     )
 
 
-def country_revenue(lines: DataFrame) -> DataFrame:
-    """Revenue follows the customer's main country, as in the wide mart, not the country on the line."""
+def country_revenue(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Revenue follows the main country in `customers`, as in the wide mart, not the country on the line."""
     orders = _orders(lines.where(has_type(*NET_REVENUE_TYPES)))
     countries = (
-        lookup(orders, sized(main_countries(lines)), ["customer_id"], key_source=lines)
+        lookup(orders, sized(customers), ["customer_id"], key_source=lines)
         .groupBy(country_or_unknown().alias("country"))
         .agg(
             money_total("revenue").alias("net_revenue"),
@@ -140,11 +141,19 @@ def per_invoice(lines: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def _key_as_id(table: DataFrame) -> DataFrame:
+    """The stored fact knows customers by key only, which serves these figures as well as their id."""
+    return table.withColumn("customer_id", F.nullif("customer_key", F.lit(UNKNOWN_CUSTOMER)))
+
+
+def dashboard_kpis(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """One row with net revenue, customers, orders, the return rate and the average order value.
 
-    The average order value is net revenue over the invoices that it comes from, cancellations included.
+    The average order value is net revenue over the invoices that it comes from, cancellations included. Given a
+    build's target as `warehouse`, its fact is read instead of the raw table.
     """
+    if warehouse:
+        return headline_figures(_key_as_id(stored_tables(spark, warehouse)["fct_sales"]))
     return headline_figures(stage_invoice_lines(spark, data_dir))
 
 
@@ -157,12 +166,17 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_cube(stage_invoice_lines(spark, data_dir))
 
 
-def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_country(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Net revenue, orders and customers by the customer's main country, with guests under 'Unknown'.
 
     This is the geography of the customer dimension; `guest_share_by_country` goes by the country on the line.
+    Given a build's target as `warehouse`, its fact and customers are read instead of the raw table.
     """
-    return country_revenue(stage_invoice_lines(spark, data_dir))
+    if warehouse:
+        tables = stored_tables(spark, warehouse)
+        return country_revenue(_key_as_id(tables["fct_sales"]), _key_as_id(tables["dim_customer"]))
+    lines = stage_invoice_lines(spark, data_dir)
+    return country_revenue(lines, main_countries(lines))
 
 
 def guest_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

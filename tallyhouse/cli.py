@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import catalog
 from tallyhouse.errors import DataCheckError
+from tallyhouse.legacy.star import star_target
 from tallyhouse.period import AS_OF, CALENDAR_END, CALENDAR_START
 from tallyhouse.plans.landing import land_sheets, land_text_lines
 from tallyhouse.plans.retries import Retries
 from tallyhouse.plans.staged_reload import STAGES, StagedReload
-from tallyhouse.plans.star_reload import reload_from_sheets, require_sales, star_target
+from tallyhouse.plans.star_reload import reload_from_sheets
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.checks import require_passed
 from tallyhouse.quality.suites import WAREHOUSE_TESTS
@@ -37,6 +38,12 @@ log = logging.getLogger("tallyhouse")
 WRONG_USAGE = 2
 CHECK_FAILED = 3
 
+FOLDER_OPTIONS = {
+    "target": "folder of the job's tables; without it, the run is a trial that keeps nothing and writes to no database",
+    "warehouse": "read the warehouse that was built with this target, instead of the raw table",
+    "star": "read the star that was loaded with this target, instead of the raw table",
+}
+
 STREAMS = {
     "fact-append": FactAppend,
     "invoice-totals": InvoiceTotals,
@@ -93,7 +100,6 @@ def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
     star = star_target(spark, args.target)
     if not args.work:
         reload_from_sheets(spark, args.data, star, posixpath.join(args.target, "quarantine"))
-        require_sales(star)
         return
     staged = StagedReload(spark, args.data, args.work, star, Retries(delay_seconds=args.retry_delay))
     if args.stage:
@@ -166,8 +172,8 @@ def _add_jobs(run: argparse.ArgumentParser) -> None:
         command = jobs.add_parser(name, description=inspect.getdoc(job))
         command.add_argument("--data", required=True, help="folder of the input tables")
         for option, default in catalog.options(job).items():
-            if option == "target":
-                command.add_argument("--target", help="folder of the job's tables; without it, none outlast the run")
+            if option in FOLDER_OPTIONS:
+                command.add_argument(f"--{option}", help=FOLDER_OPTIONS[option])
             else:
                 parse = date.fromisoformat if isinstance(default, date) else type(default)
                 command.add_argument(f"--{option.replace('_', '-')}", type=parse, default=default, help=f"[{default}]")

@@ -49,13 +49,18 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
 
 
-def percent(part: Column | str, whole: Column | str, decimals: int) -> Column:
-    """100 times `part` over `whole` to at most five decimals; null if `whole` is 0.
+def quotient(part: Column | str, whole: Column | str, decimals: int, times: int = 1) -> Column:
+    """`times` `part` over `whole` to at most five decimals; null if `whole` is 0.
 
     Decimal division keeps only six decimals, which could push a value just below a half over it. So the
     quotient is cut off exactly, one digit further than wanted, and rounded once.
     """
     shift = 10 ** (decimals + 1)
-    scaled, divisor = as_column(part).cast(MONEY) * (100 * shift), as_column(whole).cast(MONEY)
+    scaled, divisor = as_column(part).cast(MONEY) * (times * shift), as_column(whole).cast(MONEY)
     cut_off = F.try_divide(scaled - F.try_mod(scaled, divisor), divisor)
     return F.round(cut_off / shift, decimals)
+
+
+def percent(part: Column | str, whole: Column | str, decimals: int) -> Column:
+    """The `quotient` in percent."""
+    return quotient(part, whole, decimals, 100)

@@ -9,6 +9,7 @@ from tallyhouse.functions.money import money_total, total
 from tallyhouse.functions.rules import SALE, has_type, is_product
 from tallyhouse.legacy.dimensions import CUSTOMER
 from tallyhouse.legacy.lines import clean, clean_each
+from tallyhouse.legacy.star import product_totals, star_target
 from tallyhouse.operators.grouped import highest
 from tallyhouse.sources.tables import read_raw
 from tallyhouse.warehouse import marts
@@ -104,9 +105,12 @@ def legacy_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_retention(clean_each(read_raw(spark, data_dir)))
 
 
-def top_products(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+def top_products(spark: SparkSession, data_dir: str, size: int = 10, star: str | None = None) -> DataFrame:
     """The ten articles with the highest gross sale revenue, by the legacy rules on lines without repeats.
 
-    Postage and other service codes are left out. Cancellations are not deducted; see `product_return_rates`.
+    Postage and other service codes are left out. Cancellations are not deducted; see `product_return_rates`. Given
+    a reload's target as `star`, its tables are read instead, which spares removing the repeats again.
     """
+    if star:
+        return best_sellers(product_totals(star_target(spark, star).read()), size, line_count="lines")
     return best_sellers(clean(read_raw(spark, data_dir)), size)

@@ -20,6 +20,50 @@ MODEL_NOTES = {
     "mart_cohort_retention": ("a first-purchase cohort at an age in months", "fct_sales"),
 }
 
+# What each column means. A name means the same in every model that has it.
+COLUMN_NOTES = {
+    "invoice_no": "The invoice as written; prefix C marks a cancellation and A an adjustment",
+    "stock_code": "The code of an article or a service, as written",
+    "description": "The product's text: the line's own in staging, elsewhere the code's most frequent one",
+    "quantity": "Units; negative for returns and write-offs",
+    "unit_price": "The price of one unit, not rounded",
+    "revenue": "Quantity times price in cents, null if either is missing; per month, the sum over sales",
+    "transaction_type": "SALE, SHIPPING or CANCELLATION, which make up net revenue, or ADJUSTMENT or WRITE_OFF",
+    "invoice_ts": "The time of the invoice, without a zone",
+    "invoice_date": "The day of the invoice",
+    "source_sheet": "The sheet from which the line was landed",
+    "customer_id": "The customer's number in the source; null for a guest",
+    "country": "The buyer's country: the line's own in staging, elsewhere the customer's most frequent one",
+    "customer_key": "The MD5 of the customer's number, the same in every build; UNKNOWN for all guests",
+    "product_key": "The MD5 of the stock code, the same in every build",
+    "date_key": "The day as the number yyyymmdd",
+    "full_date": "The day",
+    "year": "The calendar year",
+    "quarter": "The quarter of the year, 1 to 4",
+    "month": "The month of the year, 1 to 12",
+    "month_name": "The month's English name",
+    "day_of_month": "The day of the month, 1 to 31",
+    "day_of_week": "The weekday, 1 for Monday to 7 for Sunday",
+    "day_name": "The weekday's English name",
+    "is_weekend": "Whether the day is a Saturday or a Sunday",
+    "week_of_year": "The ISO week, which around New Year may belong to the other year",
+    "year_month": "The month as text like 2010-03",
+    "prev_month_revenue": "The revenue of the nearest earlier month with sales",
+    "mom_growth_pct": "Growth over that month in percent; null if there is none or its revenue is 0",
+    "recency_days": "Days from the customer's last sale to the reporting day",
+    "frequency": "The customer's distinct sale invoices",
+    "monetary": "The customer's sale revenue",
+    "r_score": "The customer's fifth by recency, 5 being the most recent",
+    "f_score": "The customer's fifth by frequency, 5 being the most frequent",
+    "m_score": "The customer's fifth by revenue, 5 being the highest",
+    "segment": "The campaign group that the three scores give",
+    "cohort_month": "The first day of the month in which the cohort's customers first bought",
+    "month_number": "Calendar months since the cohort's first month, which is 0",
+    "active_customers": "The cohort's customers with a sale in that month",
+    "cohort_size": "All customers of the cohort",
+    "retention_pct": "Active customers as a percentage of the cohort",
+}
+
 
 def column_statistics(table: DataFrame) -> DataFrame:
     """One row per column with its type, its nulls and its range, from a single pass without a shuffle of rows."""
@@ -33,15 +77,17 @@ def column_statistics(table: DataFrame) -> DataFrame:
 
 
 def data_dictionary(models: Models) -> DataFrame:
-    """`column_statistics` of every model, with the model's grain and its sources."""
-    return union_all(
+    """`column_statistics` of every model, with the model's grain and sources and each column's `meaning`."""
+    meanings = F.map_from_arrays(F.lit(list(COLUMN_NOTES)), F.lit(list(COLUMN_NOTES.values())))
+    columns = union_all(
         column_statistics(models[name]).select(
             F.lit(name).alias("model"), F.lit(grain).alias("one_row_is"), F.lit(sources).alias("built_from"), "*"
         )
         for name, (grain, sources) in MODEL_NOTES.items()
     )
+    return columns.withColumn("meaning", meanings[F.col("column_name")])
 
 
 def warehouse_dictionary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Every column of every warehouse model with its type, nulls and range, and the model's grain and sources."""
+    """Every column of every warehouse model with its meaning, type, nulls and range, and the model's grain."""
     return data_dictionary(stored_or_trial(spark, data_dir, target))

@@ -11,6 +11,7 @@ from tallyhouse.functions.money import MONEY
 from tallyhouse.legacy import reports
 from tallyhouse.legacy.dimensions import CUSTOMER
 from tallyhouse.legacy.lines import clean
+from tallyhouse.legacy.star import order_totals, product_totals, star_target
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.ranking import place_in_partition
 from tallyhouse.session import run_together
@@ -38,7 +39,7 @@ def _layouts() -> dict[str, Layout]:
     }
 
 
-def _reports(raw: DataFrame) -> dict[str, DataFrame]:
+def _totals(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Repeats are removed once. In the same pass, the lines are summed to the two grains that the reports need."""
     order, wording = ["invoice_no", "invoice_date", *CUSTOMER], ["stock_code", "description"]
     kind = "transaction_type"
@@ -52,7 +53,10 @@ def _reports(raw: DataFrame) -> dict[str, DataFrame]:
             F.sum("revenue").alias("revenue"),
         )
     )
-    orders, wordings = sums.where("is_order"), sums.where("NOT is_order")
+    return sums.where("is_order"), sums.where("NOT is_order")
+
+
+def _reports(orders: DataFrame, wordings: DataFrame) -> dict[str, DataFrame]:
     return {
         "mom_growth": reports.monthly_growth(orders),
         "rfm_segmentation": reports.segment_totals(orders),
@@ -61,9 +65,9 @@ def _reports(raw: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def write_exports(raw: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Replace the exports under `folder` and return each as read back."""
-    spark, layouts, exports = raw.sparkSession, _layouts(), _reports(raw)
+def write_exports(orders: DataFrame, wordings: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Replace the exports under `folder` from totals per order and per product, and return each as read back."""
+    spark, layouts, exports = orders.sparkSession, _layouts(), _reports(orders, wordings)
 
     def write(name: str) -> DataFrame:
         path = overwrite_csv_file(exports[name], folder, name, layouts[name].order)
@@ -85,10 +89,17 @@ def listing(files: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def dashboard_csv_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def dashboard_csv_exports(
+    spark: SparkSession, data_dir: str, target: str | None = None, star: str | None = None
+) -> DataFrame:
     """Write growth, segments, cohorts and top products as sorted CSV files, and list their rows as read back.
 
     The dashboard tool imports one file per chart, `target/NAME/NAME.csv`. Reading them back proves that what it
-    will find is what was computed.
+    will find is what was computed. Given a reload's target as `star`, its tables are read instead of the raw table.
     """
-    return listing(write_exports(read_raw(spark, data_dir), target or scratch_path(spark, "exports")))
+    if star:
+        tables = star_target(spark, star).read()
+        totals = order_totals(tables), product_totals(tables)
+    else:
+        totals = _totals(read_raw(spark, data_dir))
+    return listing(write_exports(*totals, target or scratch_path(spark, "exports")))

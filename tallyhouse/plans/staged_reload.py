@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from tallyhouse.legacy.facts import failed_lookups
 from tallyhouse.legacy.lines import clean
 from tallyhouse.legacy.schema import STAR, accepted_lines, rejected_lines
+from tallyhouse.legacy.star import star_target
 from tallyhouse.operators.frames import row_counts, union_all
 from tallyhouse.plans.retries import Retries
-from tallyhouse.plans.star_reload import DIMENSIONS, build_dimensions, build_fact, require_sales, star_target
+from tallyhouse.plans.star_reload import DIMENSIONS, build_dimensions, build_fact, require_sales, trial_target
 from tallyhouse.session import run_together
 from tallyhouse.sources.published import Draft, PublishedFolder
 from tallyhouse.sources.scratch import scratch_path
@@ -125,9 +126,9 @@ def star_reload_resume(spark: SparkSession, data_dir: str, target: str | None =
     """Recovery drill: stop a staged reload inside build_fact, resume it, and show which run did each stage.
 
     It proves on real data and storage that a restart skips the finished stages and still publishes the whole star.
-    The daily load itself is `StagedReload.resume`, or the command `reload --work`.
+    Without a target it touches no database. The daily load itself is the command `reload --work`.
     """
-    star = star_target(spark, target or scratch_path(spark, "star_reload"))
+    star = star_target(spark, target) if target else trial_target(spark)
     work_folder = posixpath.join(scratch_path(spark, "recovery_drill"), "work")
 
     def stop_in_build_fact(stage: str) -> None:

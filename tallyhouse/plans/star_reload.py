@@ -14,20 +14,19 @@ from tallyhouse.legacy.dimensions import numbered_customers, numbered_products
 from tallyhouse.legacy.facts import FailedLookups, keyed_fact
 from tallyhouse.legacy.lines import clean
 from tallyhouse.legacy.schema import STAR, accepted_lines, rejected_lines
+from tallyhouse.legacy.star import star_target
 from tallyhouse.operators.frames import row_counts
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import run_together
-from tallyhouse.sources.scratch import materialize, scratch_path
+from tallyhouse.sources.scratch import materialize, scratch_path, scratch_scope
 from tallyhouse.sources.sheets import stack_sheets
 from tallyhouse.sources.sinks import overwrite
 from tallyhouse.sources.tables import read_yearly_sheets
-from tallyhouse.sources.targets import DatabaseTarget, FolderTarget, Target
+from tallyhouse.sources.targets import FolderTarget, Target
 from tallyhouse.warehouse.dimensions import calendar_of
 
 log = logging.getLogger(__name__)
 
-DATABASE_URL_SETTING = "spark.tallyhouse.database.url"
-
 DIMENSIONS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "dim_date": calendar_of,
     "dim_product": numbered_products,
@@ -45,10 +44,9 @@ class ReloadReport:
     rows_loaded: Mapping[str, int]
 
 
-def star_target(spark: SparkSession, folder: str, database_url: str | None = None) -> Target:
-    """The database at the JDBC URL given here or in `DATABASE_URL_SETTING`; without one, `folder/star`."""
-    url = database_url or spark.conf.get(DATABASE_URL_SETTING, None)
-    return DatabaseTarget(spark, STAR, url) if url else FolderTarget(spark, STAR, posixpath.join(folder, "star"))
+def trial_target(spark: SparkSession) -> Target:
+    """A star in a scratch folder that nobody else sees, even if a database is configured."""
+    return FolderTarget(spark, STAR, scratch_path(spark, "star"))
 
 
 def build_dimensions(lines: DataFrame, store: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
@@ -64,7 +62,7 @@ def build_fact(lines: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFra
 
 
 def _report(raw: DataFrame, accepted: DataFrame, rejected: DataFrame, star: Mapping[str, DataFrame]) -> ReloadReport:
-    """Every figure is a count on a stored table, so no join or shuffle is repeated for it."""
+    """All figures from one aggregation. Raises if the fact has lost or gained a line."""
     fact = star["fact_sales"]
     counted = {
         "raw": raw,
@@ -84,20 +82,29 @@ def _report(raw: DataFrame, accepted: DataFrame, rejected: DataFrame, star: Mapp
     )
 
 
-def reload_star(raw: DataFrame, target: Target, quarantine_path: str) -> ReloadReport:
-    """Replace the star in `target` from raw lines. Lines that don't fit its schema go to the quarantine."""
-    spark = raw.sparkSession
-    cleaned = clean(raw)
-    stored = run_together(
-        spark,
-        {
-            "accepted": lambda: materialize(accepted_lines(cleaned)),
-            "rejected": lambda: overwrite(rejected_lines(cleaned), quarantine_path),
-        },
-    )
-    dimensions = build_dimensions(stored["accepted"], lambda _, dimension: materialize(dimension))
-    target.replace({**dimensions, "fact_sales": build_fact(stored["accepted"], dimensions)})
-    report = _report(raw, stored["accepted"], stored["rejected"], target.read())
+def reload_star(raw: DataFrame, target: Target, quarantine_path: str, allow_empty: bool = False) -> ReloadReport:
+    """Replace the star in `target` from raw lines, and then the quarantine of the lines that don't fit its schema.
+
+    Every check comes before anything is replaced. So a source that is missing or is rejected as a whole fails the
+    run and leaves the previous star and its quarantine as they were.
+    """
+    spark, cleaned, reports = raw.sparkSession, clean(raw), []
+    with scratch_scope(spark):
+        accepted, rejected = run_together(
+            spark,
+            {
+                "accepted": lambda: materialize(accepted_lines(cleaned)),
+                "rejected": lambda: materialize(rejected_lines(cleaned)),
+            },
+        ).values()
+        if not allow_empty and accepted.isEmpty():
+            raise DataCheckError(f"fact_sales would be empty, with {rejected.count():,} lines rejected")
+        # Numbering has stored the dimensions already.
+        dimensions = build_dimensions(accepted, lambda _, dimension: dimension)
+        star = {**dimensions, "fact_sales": build_fact(accepted, dimensions)}
+        target.replace(star, check=lambda tables: reports.append(_report(raw, accepted, rejected, tables)))
+        overwrite(rejected, quarantine_path)
+    (report,) = reports
     log.info("%s", report)
     return report
 
@@ -136,12 +143,22 @@ def reload_from_sheets(spark: SparkSession, data_dir: str, star: Target, quarant
     return star.read()
 
 
+def trial_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The tables of a reload into a scratch folder. It replaces nothing, so it may also be empty."""
+    star = trial_target(spark)
+    raw = stack_sheets(read_yearly_sheets(spark, data_dir))
+    reload_star(raw, star, scratch_path(spark, "quarantine"), allow_empty=True)
+    return star.read()
+
+
 def star_full_reload(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild and publish the integer-keyed star from the sheets; return its fact with the dimensions' values.
 
-    Lines that don't fit the star's columns go to `target/quarantine`. The four tables are published together, in
-    `target/star` or the configured database, so a failed run leaves the previous ones readable.
+    Lines that don't fit the star's columns go to `target/quarantine`. The four tables are checked, then published
+    together in `target/star` or the configured database, so a failed run leaves the previous ones readable. Without
+    a target this is a trial, which touches no database.
     """
-    folder = target or scratch_path(spark, "star_reload")
-    quarantine_path = posixpath.join(folder, "quarantine")
-    return described_fact(reload_from_sheets(spark, data_dir, star_target(spark, folder), quarantine_path))
+    if not target:
+        return described_fact(trial_star(spark, data_dir))
+    quarantine_path = posixpath.join(target, "quarantine")
+    return described_fact(reload_from_sheets(spark, data_dir, star_target(spark, target), quarantine_path))

@@ -10,20 +10,17 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.keys import UNKNOWN_CUSTOMER_NUMBER
 from tallyhouse.legacy import reports
 from tallyhouse.legacy.schema import STAR
-from tallyhouse.plans.star_reload import reload_from_sheets, star_target
+from tallyhouse.legacy.star import star_target, with_dates
+from tallyhouse.plans.star_reload import trial_star
 from tallyhouse.quality.checks import Models, run_tests
 from tallyhouse.quality.suites import constraint_tests
-from tallyhouse.sources.scratch import scratch_path
-from tallyhouse.sources.targets import FolderTarget
 from tallyhouse.warehouse import marts
 from tallyhouse.warehouse.staging import sales
 
 
 def dated_sales(star: Models) -> DataFrame:
     """The fact's sale lines, each with its `invoice_date` from the calendar."""
-    days = star["dim_date"].select("date_key", F.col("full_date").alias("invoice_date"))
-    # A calendar has 366 rows a year at most, wherever it is stored.
-    return sales(star["fact_sales"]).join(F.broadcast(days), "date_key")
+    return with_dates(sales(star["fact_sales"]), star)
 
 
 def _customer_sales(star: Models) -> DataFrame:
@@ -32,10 +29,7 @@ def _customer_sales(star: Models) -> DataFrame:
 
 def _published(spark: SparkSession, data_dir: str, target: str | None) -> Models:
     """The star that an earlier reload published for `target`, or else a trial reload that nobody else sees."""
-    if target:
-        return star_target(spark, target).read()
-    trial = FolderTarget(spark, STAR, scratch_path(spark, "star"))
-    return reload_from_sheets(spark, data_dir, trial, scratch_path(spark, "quarantine"))
+    return star_target(spark, target).read() if target else trial_star(spark, data_dir)
 
 
 def star_monthly_growth(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

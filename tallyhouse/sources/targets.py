@@ -1,6 +1,6 @@
 """Places where a set of related tables is replaced as a whole: a folder or a PostgreSQL database."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -12,6 +12,8 @@ from tallyhouse.sources.published import PublishedFolder
 
 INSERT_BATCH_ROWS = 5000
 
+Check = Callable[[Mapping[str, DataFrame]], object]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -48,8 +50,11 @@ class Table:
 class Target(Protocol):
     """What a reload needs of the place that it publishes to."""
 
-    def replace(self, frames: Mapping[str, DataFrame]) -> None:
-        """Replace every table, parents first. If this fails, readers still find all the previous tables."""
+    def replace(self, frames: Mapping[str, DataFrame], check: Check | None = None) -> None:
+        """Replace every table, parents first. If this fails, readers still find all the previous tables.
+
+        `check` sees the new tables before any reader does, and raises to keep the previous ones.
+        """
 
     def read(self) -> dict[str, DataFrame]:
         """The published tables by name."""
@@ -63,10 +68,11 @@ class FolderTarget:
     tables: Sequence[Table]
     path: str
 
-    def replace(self, frames: Mapping[str, DataFrame]) -> None:
+    def replace(self, frames: Mapping[str, DataFrame], check: Check | None = None) -> None:
         with PublishedFolder(self.spark, self.path).change() as draft:
-            for table in self.tables:
-                draft.put(table.name, table.conform(frames[table.name]))
+            stored = {table.name: draft.put(table.name, table.conform(frames[table.name])) for table in self.tables}
+            if check:
+                check(stored)
 
     def read(self) -> dict[str, DataFrame]:
         version = PublishedFolder(self.spark, self.path).current()
@@ -87,7 +93,9 @@ class DatabaseTarget:
     url: str = field(repr=False)
     connections: int = 16
 
-    def replace(self, frames: Mapping[str, DataFrame]) -> None:
+    def replace(self, frames: Mapping[str, DataFrame], check: Check | None = None) -> None:
+        if check:
+            check({table.name: table.conform(frames[table.name]) for table in self.tables})
         for table in self.tables:
             rows = table.conform(frames[table.name])
             self.write_side_table(rows, f"{table.name}_incoming")

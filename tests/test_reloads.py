@@ -13,17 +13,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import DataCheckError
 from tallyhouse.legacy.facts import FailedLookups, legacy_fact_lookup
+from tallyhouse.legacy.reports import top_products
+from tallyhouse.legacy.star import DATABASE_URL_SETTING, star_target
 from tallyhouse.plans import landing
+from tallyhouse.plans.exports import dashboard_csv_exports
 from tallyhouse.plans.retries import Retries
 from tallyhouse.plans.staged_reload import STAGES, RunStopped, StagedReload
-from tallyhouse.plans.star_reload import (
-    DATABASE_URL_SETTING,
-    ReloadReport,
-    described_fact,
-    reload_star,
-    star_full_reload,
-    star_target,
-)
+from tallyhouse.plans.star_reload import ReloadReport, described_fact, reload_star, star_full_reload
+from tallyhouse.plans.star_reports import star_tests
 from tallyhouse.session import session_settings
 from tallyhouse.sources.targets import DatabaseTarget, FolderTarget
 from tests.helpers import assert_same, duck, expected, line, raw, rows_of, write_tables
@@ -65,7 +62,8 @@ def loaded(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("star")
     star, quarantine = star_target(spark, str(folder)), str(folder / "quarantine")
     reload_star(raw(spark, line("9", "99999"), line("9", price=None)), star, quarantine)
-    return SimpleNamespace(star=star, quarantine=quarantine, report=reload_star(raw(spark, *lines), star, quarantine))
+    report = reload_star(raw(spark, *lines), star, quarantine)
+    return SimpleNamespace(star=star, quarantine=quarantine, report=report, folder=str(folder), fit_lines=lines[:3])
 
 
 class TestFullReload:
@@ -89,8 +87,42 @@ class TestFullReload:
             star.replace(tables)
         assert {name: each.count() for name, each in star.read().items()} == loaded.report.rows_loaded
 
-    def test_the_ordinary_sheets_give_their_star(self, spark, small_data):
-        assert_is_the_star_of(small_data, star_full_reload(spark, small_data))
+    @pytest.mark.parametrize("lines", [[], [line("8", stockcode=None)]], ids=["empty", "rejected"])
+    def test_a_source_without_a_fit_line_leaves_the_star_and_its_quarantine(self, spark, loaded, lines):
+        with pytest.raises(DataCheckError, match="would be empty"):
+            reload_star(raw(spark, *lines), loaded.star, loaded.quarantine)
+        assert loaded.star.read()["fact_sales"].count() == 2
+        assert rows_of(spark.read.parquet(loaded.quarantine), "invoice_no") == [("3",)]
+
+    def test_tables_that_fail_their_check_are_not_published(self, loaded):
+        tables = {name: each.limit(1) for name, each in loaded.star.read().items()}
+        with pytest.raises(DataCheckError):
+            loaded.star.replace(tables, check=Mock(side_effect=DataCheckError))
+        assert loaded.star.read()["fact_sales"].count() == 2
+
+    @pytest.mark.parametrize("job", [top_products, dashboard_csv_exports])
+    def test_the_star_gives_the_figures_of_its_raw_lines(self, spark, loaded, tmp_path, job):
+        from_raw = job(spark, write_tables(tmp_path, {"invoice_lines": loaded.fit_lines}))
+        assert_same(job(spark, "no such folder", star=loaded.folder), from_raw)
+
+    def test_an_orphan_a_null_and_a_doubled_key_fail_the_stars_tests(self, spark, loaded, tmp_path):
+        tables = loaded.star.read()
+        tables["dim_product"] = tables["dim_product"].where("stock_code <> 'POST'")
+        tables["dim_customer"] = tables["dim_customer"].union(tables["dim_customer"].where("customer_key = 1"))
+        tables["fact_sales"] = tables["fact_sales"].withColumn("quantity", F.nullif("quantity", F.lit(8)))
+        star_target(spark, str(tmp_path)).replace(tables)
+        failed = star_tests(spark, "no such folder", str(tmp_path)).where("NOT passed")
+        assert rows_of(failed, "model", "test", "failures") == [
+            ("dim_customer", "unique", 1),
+            ("dim_customer", "unique", 1),
+            ("fact_sales", "not_null", 1),
+            ("fact_sales", "relationships", 1),
+        ]
+
+    def test_a_trial_gives_the_star_and_leaves_a_configured_database_alone(self, spark, small_data):
+        # The URL is made up.
+        with session_settings(spark, {DATABASE_URL_SETTING: "jdbc:example://nowhere/star"}):
+            assert_is_the_star_of(small_data, star_full_reload(spark, small_data))
 
     @pytest.mark.usefixtures("as_if_large")
     def test_odd_sheets_give_their_star(self, spark, odd_data):

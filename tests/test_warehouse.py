@@ -6,14 +6,16 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.analytics.dashboard import dashboard_kpis, revenue_by_country
 from tallyhouse.errors import DataCheckError
 from tallyhouse.plans.documentation import warehouse_dictionary
+from tallyhouse.plans.panels import dashboard_from_marts
 from tallyhouse.plans.star_reports import star_tests
 from tallyhouse.plans.warehouse import STAGING_VIEW, TABLES, Warehouse, warehouse_tests
 from tallyhouse.quality import checks
 from tallyhouse.warehouse.facts import read_fact_between, store_partitioned_fact
 from tallyhouse.warehouse.staging import stage
-from tests.helpers import frame, line, raw, rows_of, write_tables
+from tests.helpers import assert_same, frame, line, raw, rows_of, write_tables
 
 LINES = [
     line("1", quantity=4, at="2010-01-31 10:00", customer_id=1),
@@ -102,6 +104,28 @@ def test_the_dictionary_describes_every_column_as_stored(spark, warehouse, model
     ]
     ranges = rows_of(dictionary, "model", "column_name", "data_type", "smallest", "largest")
     assert ("fct_sales", "quantity", "bigint", "-8", "12") in ranges
+    assert dictionary["meaning"].null_count == 0
+
+
+@pytest.mark.parametrize("job", [dashboard_kpis, revenue_by_country])
+def test_the_stored_tables_give_the_figures_of_the_raw_lines(spark, warehouse, job):
+    assert_same(job(spark, "no such folder", warehouse=warehouse.target), job(spark, warehouse.data_dir))
+
+
+def test_the_panels_come_from_the_marts_alone_and_replace_earlier_ones(spark, warehouse, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "panels"))
+    figures = rows_of(dashboard_from_marts(spark, "no such folder", warehouse.target, str(tmp_path / "panels")))
+    assert [row for row in figures if row[0] in ("kpi", "country", "product")] == [
+        ("country", "Brevania", Decimal("57.50")),
+        ("country", "Unknown", 5),
+        ("kpi", "avg_order_value", Decimal("10.42")),
+        ("kpi", "customers", 3),
+        ("kpi", "net_revenue", Decimal("62.50")),
+        ("kpi", "return_rate", 25),
+        ("product", "10001", 80),
+    ]
+    assert {("month", "2010-05", 0), ("cohort", "2010-01-01/3", Decimal("33.30"))} <= set(figures)
+    assert sum(amount for panel, _, amount in figures if panel == "segment") == 105
 
 
 def test_a_date_range_is_read_without_opening_other_days(spark, tmp_path):
