@@ -1,6 +1,6 @@
 """Who the customers are: segment sizes and moves, revenue concentration, win-back targets and addresses."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from tallyhouse.operators.grouped import highest
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import with_ntiles, with_position
 from tallyhouse.operators.timelines import value_runs
-from tallyhouse.operators.windows import SplitWindow, group_sum, running_sum
+from tallyhouse.operators.windows import SplitWindow, group_sum, previous, running_sum
 from tallyhouse.period import AS_OF
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.warehouse.marts import score_orders, segmented_customers
@@ -131,6 +131,23 @@ def country_versions(lines: DataFrame) -> DataFrame:
     return runs.withColumn("is_current", F.col("valid_to").isNull())
 
 
+def order_sessions(lines: DataFrame, gap: timedelta) -> DataFrame:
+    """Lines are first reduced to one row per invoice and time. A large customer's rows span several tasks."""
+    moments = customer_sales(lines).groupBy("customer_id", "invoice_ts", "invoice_no")
+    moments = moments.agg(F.count("*").alias("line_count"), F.sum("revenue").alias("revenue"))
+    in_time, time = SplitWindow(["customer_id"], ["invoice_ts", "invoice_no"]), F.col("invoice_ts")
+    compared = materialize(in_time.evaluate(in_time.cut(moments), {"before": previous(time)}))
+    starts_one = F.when(time <= F.col("before") + F.lit(gap), 0).otherwise(1)
+    numbered = in_time.evaluate(compared, {"session_no": running_sum(starts_one)})
+    return numbered.groupBy("customer_id", F.col("session_no").cast("int").alias("session_no")).agg(
+        F.min(time).alias("started_at"),
+        F.max(time).alias("ended_at"),
+        F.count_distinct("invoice_no").alias("invoices"),
+        F.sum("line_count").alias("line_count"),
+        money_total("revenue").alias("revenue"),
+    )
+
+
 def rfm_segment_shares(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each RFM segment's share of customers and of revenue, with its mean recency and frequency.
 
@@ -169,3 +186,12 @@ def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
     A customer who moved stays one customer, and each sale can still be put in the country of its time.
     """
     return country_versions(stage_invoice_lines(spark, data_dir))
+
+
+def customer_order_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 60) -> DataFrame:
+    """Each customer's buying occasions: runs of sales with at most an hour from one to the next.
+
+    An order that is split over several invoices inflates frequency and shrinks the order value. Counted by occasion,
+    it is one again. Midnight doesn't end an occasion, and guests are left out.
+    """
+    return order_sessions(stage_invoice_lines(spark, data_dir), timedelta(minutes=gap_minutes))
