@@ -101,15 +101,19 @@ class Trainer:
         numbers = {stem: number for number, stem in enumerate(self._stems)}
         held = [np.array([numbers[stem] for stem in _stems(text) if stem in numbers], np.int32) for text in texts]
         stem_of = np.concatenate([np.empty(0, np.int32), *held])
-        self._holders = np.repeat(np.arange(len(texts), dtype=np.int32), [len(each) for each in held])[stem_of.argsort()]
+        text_of = np.repeat(np.arange(len(texts), dtype=np.int32), [len(each) for each in held])
+        self._holders = text_of[stem_of.argsort()]
         self._bounds = np.append(0, np.bincount(stem_of, minlength=len(self._stems)).cumsum())
 
+    def _holders_among(self, texts: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(texts[self._holders], self._bounds[:-1], dtype=np.int32)
+
     def _telling_stems(self, toxic: np.ndarray, ordinary: np.ndarray) -> Iterator[bytes]:
         """Stems, best first, that cover the toxic texts: each is worth the votes of its holders that are left."""
         if not (self._stems and toxic.any() and ordinary.any()):
             return
         needed = MIN_EVIDENCE / np.log1p(ordinary.sum() / toxic.sum())
-        pros, cons = (np.add.reduceat(side[self._holders], self._bounds[:-1], dtype=np.int32) for side in (toxic, ordinary))
+        pros, cons = self._holders_among(toxic), self._holders_among(ordinary)
         (eligible,) = ((pros > 1) & (pros >= MIN_ODDS * cons)).nonzero()
         heap = sorted((float(cons[n] - pros[n]), -len(self._stems[n]), n) for n in eligible.tolist())
         votes, chosen = toxic.astype(float), ()

@@ -134,7 +134,8 @@ def _cut_blocks(documents: DataFrame, sources: DataFrame, recipe: Recipe) -> Dat
     laid_out = SplitWindow(["source_key"], shuffled).with_columns(readings, {"words_so_far": running_sum(size)})
 
     start, end = F.col("words_so_far") - size, F.least("words_so_far", quota)
-    parts = laid_out.where(start < quota).withColumn("n", F.explode(F.sequence(_div(start, width), _div(end - 1, width))))
+    own_blocks = F.sequence(_div(start, width), _div(end - 1, width))
+    parts = laid_out.where(start < quota).withColumn("n", F.explode(own_blocks))
     block_start = F.col("n") * width
     part_start = F.greatest(start, block_start)
     return parts.select(

@@ -62,7 +62,8 @@ def _quantised(rows: DataFrame, dimensions: Sequence[str], bits: int) -> list[Co
     values = [f"value_{axis}" for axis in range(len(dimensions))]
     axis, count = F.col("axis"), F.col("count")
     stacked = rows.select(*dimensions).toDF(*values).withColumn("axis", F.explode(F.lit(list(range(len(values))))))
-    counts = stacked.groupBy(axis, *[F.when(axis == n, F.col(name)).alias(name) for n, name in enumerate(values)]).count()
+    own_value_only = [F.when(axis == n, F.col(name)).alias(name) for n, name in enumerate(values)]
+    counts = stacked.groupBy(axis, *own_value_only).count()
     ranked = SplitWindow(["axis"], values).with_columns(counts, {"so_far": running_sum(count), "all": group_sum(count)})
     cell = F.floor((F.col("so_far") - count / 2) / F.col("all") * (1 << bits))
     edges = ranked.groupBy(axis, cell.alias("cell")).agg(*[F.min(name).alias(name) for name in values]).collect()
@@ -96,7 +97,8 @@ def assign_shards(
     total = max(placed.count(), 1)
     shard = f"(position * {shards} div {total})"
     slot = f"position - ({shard} * {total} + {shards - 1}) div {shards}"
-    return unpack(placed, {"curve_index": F.col("curve_index"), "shard": F.expr(shard).cast("int"), "slot": F.expr(slot)})
+    results = {"curve_index": F.col("curve_index"), "shard": F.expr(shard).cast("int"), "slot": F.expr(slot)}
+    return unpack(placed, results)
 
 
 def write_shards(sharded: DataFrame, path: str, dimensions: Sequence[str]) -> DataFrame:

@@ -84,13 +84,14 @@ def top_k(index: VectorIndex, queries: DataFrame, k: int, block_queries: int = B
         found = [pa.table({name: pa.array([], pa.int64()) for name in ("query_id", "vec_id", "score")})]
         if len(entries) and len(block):
             tree = mtree.Tree(entries, lengths(block["vector"]).max())
-            found += [tree.search(block[at : at + _QUERIES_IN_STEP], k) for at in range(0, len(block), _QUERIES_IN_STEP)]
+            for start in range(0, len(block), _QUERIES_IN_STEP):
+                found.append(tree.search(block.slice(start, _QUERIES_IN_STEP), k))
         return pa.concat_tables(found)
 
     # A search is far more work than its bytes suggest, so the tasks are not merged by size.
     tile, tasks = ("shard", "block"), min(shuffle_partitions(queries.sparkSession), 4 * index.shards * blocks)
     trees = index.entries.withColumn("block", _numbers(blocks))
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), blocks)).withColumn("shard", _numbers(index.shards))
+    asked = asked.withColumns({"block": F.pmod(F.xxhash64("query_id"), blocks), "shard": _numbers(index.shards)})
     trees, asked = (side.repartition(tasks, *tile).groupBy(*tile) for side in (trees, asked))
     short_lists = trees.cogroup(asked).applyInArrow(search, "query_id long, vec_id long, score long")
 

@@ -40,7 +40,9 @@ def outcomes(spark, tmp_path_factory):
 
     def run(session, name, empty):
         docs = with_clashes(read_documents(session, folder), "kept", "clean_text", "n_removed", "slot", "token_ids")
-        return dict(corpus_pipeline.STAGES)[name](session, docs.where("doc_id < 0") if empty else docs, folder).toArrow()
+        return dict(corpus_pipeline.STAGES)[name](
+            session, docs.where("doc_id < 0") if empty else docs, folder
+        ).toArrow()
 
     cases = [(name, empty) for name, _ in corpus_pipeline.STAGES for empty in (False, True)]
     with side_by_side(spark, run, cases) as running:

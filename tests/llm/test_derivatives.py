@@ -99,7 +99,8 @@ def test_digests_are_checked_and_kept_as_stated(spark):
     in_hex, wrong = "sha256:" + hashlib.sha256(PAGE).hexdigest(), sha1(b"other")
     records = [response(Payload_Digest=in_hex), response(Payload_Digest=wrong)]
     found = derived(spark, *records, response(Payload_Digest=None, Block_Digest=None))
-    assert [(row.payload_digest, row.digests_match) for row in found] == [(in_hex, True), (wrong, False), (sha1(PAGE), None)]
+    verdicts = [(row.payload_digest, row.digests_match) for row in found]
+    assert verdicts == [(in_hex, True), (wrong, False), (sha1(PAGE), None)]
 
 
 def test_a_very_long_page_is_converted_whole_and_the_same_each_time(spark):
@@ -137,10 +138,15 @@ def test_markup_that_never_closes_takes_linear_time(opening):
 
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_records_come_back_from_their_files_byte_for_byte(spark, tmp_path, compression):
-    records = [response(), response(bytes(range(256)) + b"\r\n\r\nWARC/1.0\r\n", "Content-Type: image/png"), response(b"")]
+    records = [
+        response(),
+        response(bytes(range(256)) + b"\r\n\r\nWARC/1.0\r\n", "Content-Type: image/png"),
+        response(b""),
+    ]
     rows = frame(spark, "record binary", [(record,) for record in [*records, None]])
     warc.write_warc(rows, str(tmp_path / "out"), compression=compression)
-    assert rows_of(warc.read_warc(spark, str(tmp_path / "out")), "record", "damage") == [(r, None) for r in sorted(records)]
+    found = rows_of(warc.read_warc(spark, str(tmp_path / "out")), "record", "damage")
+    assert found == [(record, None) for record in sorted(records)]
 
 
 def test_a_damaged_file_gives_its_sound_records_and_says_so(spark, tmp_path):

@@ -56,7 +56,8 @@ def blocks(mix):
 
 def test_every_row_counts_and_every_source_meets_its_target(mix):
     taken = mix.taken().collect()
-    assert Counter((row.doc_id, row.size) for row in taken) == Counter((row[0], len(split_words(row[1]))) for row in ROWS)
+    sizes = Counter((doc_id, len(split_words(text))) for doc_id, text, _ in ROWS)
+    assert Counter((row.doc_id, row.size) for row in taken) == sizes
     assert_meets_targets(taken)
 
 

@@ -31,7 +31,9 @@ def test_the_curve_visits_every_cell_once_in_steps_to_a_neighbour(spark, dimensi
 
 
 def test_a_filter_on_either_dimension_skips_most_shards(spark, tmp_path):
-    grid = spark.range(4096).selectExpr("id AS doc_id", "pow(2, id % 64) AS size", "date'2020-01-01' + int(id / 64) AS day")
+    grid = spark.range(4096).selectExpr(
+        "id AS doc_id", "pow(2, id % 64) AS size", "date'2020-01-01' + int(id / 64) AS day"
+    )
     path = str(tmp_path / "shards")
     manifest = write_shards(assign_shards(grid, ["size", "day"], 16), path, ["size", "day"])
     assert rows_of(manifest, "shard", "n_rows") == [(shard, 256) for shard in range(16)]

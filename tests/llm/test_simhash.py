@@ -15,7 +15,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, read_texts,
 
 
 def plain_fingerprint(text):
-    words = ["".join(letter.lower() if "A" <= letter <= "Z" else letter for letter in word) for word in split_words(text)]
+    words = [
+        "".join(letter.lower() if "A" <= letter <= "Z" else letter for letter in word) for word in split_words(text)
+    ]
     shingles = [" ".join(words[start : start + 4]) for start in range(max(len(words) - 3, min(len(words), 1)))]
     hashes = [xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
@@ -48,7 +50,9 @@ def flipped(chance, value, flips, among=range(64)):
     return value ^ sum(1 << bit for bit in chance.sample(among, flips))
 
 
-@pytest.mark.parametrize(("distance", "length"), [(0, 1), (2, 1), (2, 3), (3, 2), *[(4, length) for length in range(1, 6)]])
+@pytest.mark.parametrize(
+    ("distance", "length"), [(0, 1), (2, 1), (2, 3), (3, 2), *[(4, length) for length in range(1, 6)]]
+)
 def test_every_close_difference_meets_in_a_bucket_and_passes_its_chains(distance, length):
     ring = Ring(distance)
     bits = [1 << bit for bit in range(64)]

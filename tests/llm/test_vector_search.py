@@ -30,7 +30,9 @@ def assert_tree_is_exact(rows, asked, k, page_size):
     return tree
 
 
-@pytest.mark.parametrize(("width", "spread", "page_size"), [(1, 3, 2), (3, 1, 4), (8, 100, 8), (4, 10**9, 5), (2, 0, 3)])
+@pytest.mark.parametrize(
+    ("width", "spread", "page_size"), [(1, 3, 2), (3, 1, 4), (8, 100, 8), (4, 10**9, 5), (2, 0, 3)]
+)
 def test_a_tree_equals_brute_force_with_ties_and_large_values(width, spread, page_size):
     rows = list(enumerate(np.random.default_rng(width).integers(-spread, spread + 1, (400, width)).tolist()))
     assert_tree_is_exact(rows, rows[::10], 5, page_size)
