@@ -5,6 +5,9 @@ return the columns of the documents table, with `n_chars` following the text; ot
 may be null, rows may repeat, and an empty table passes through every stage.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from tallyhouse.llm.queries import RANK_FILE, RECIPE
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.substrings import remove_repeated_passages
 from tallyhouse.llm.tables import COLUMNS, read_documents, tokenizer_file
-from tallyhouse.sources.scratch import materialize, release
+from tallyhouse.session import build_session
+from tallyhouse.sources.scratch import materialize_step, release
 
 
 def _documents(rows: DataFrame) -> DataFrame:
@@ -72,6 +76,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize_step(spark, partial(stage, spark, docs, sf_dir))
         release(earlier)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the token table")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
