@@ -7,7 +7,7 @@ WITH wide AS MATERIALIZED (
            sum(revenue) FILTER (transaction_type = 'SALE') AS sold
     FROM wide
 ), fractions AS (
-    SELECT 'return_rate' AS label, (returned * 10000)::HUGEINT AS part, nullif((sold * 100)::HUGEINT, 0) AS whole
+    SELECT 'return_rate' AS label, (returned * 1000000)::HUGEINT AS part, nullif((sold * 100)::HUGEINT, 0) AS whole
     FROM headline
     UNION ALL SELECT 'avg_order_value', (net_revenue * 100)::HUGEINT, nullif(orders, 0) FROM headline
 ), figures AS (
