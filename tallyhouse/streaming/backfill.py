@@ -36,7 +36,7 @@ def _take_up_new_rows(job: StreamJob, table: str, pieces: int) -> None:
     """
     spark, known = job.spark, _taken_up(job)
     fresh = {path: stamp for path, stamp in files.stamps(spark, table).items() if known.get(path) != stamp}
-    if not fresh:
+    if not fresh and files.exists(spark, job.path("inbox")):
         return
     source = spark.read.schema(SCHEMAS[job.source_table]).parquet(*fresh)
     rows = source.withColumn("source_file", F.col("_metadata.file_path"))

@@ -121,7 +121,8 @@ class QuickCancellations(StreamJob):
             arrived = materialize(batch.distinct())
             earlier = self._earlier_lines_near(arrived, batch_id)
             new = materialize(arrived.join(earlier, "message_id", "anti"))
-            lines = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+            partners = lookup(earlier, new.select(*_PURCHASE).distinct(), _PURCHASE, "semi")
+            lines = new.withColumn("is_new", F.lit(True)).unionByName(partners.withColumn("is_new", F.lit(False)))
             self.write_batch(quick_pairs(lines), "pairs", batch_id)
 
             placed = new.withColumns({"month": year_month("invoice_ts"), "batch": F.lit(batch_id)})

@@ -11,7 +11,7 @@ import pytest
 from tallyhouse import catalog
 from tallyhouse.sources import files
 from tallyhouse.streaming.customers import SecondPurchaseCoupons
-from tallyhouse.streaming.feed import InvoiceTotals, stream_quality_monitor
+from tallyhouse.streaming.feed import InvoiceTotals, stream_invoice_upsert, stream_quality_monitor
 from tallyhouse.streaming.jobs import StreamJob, read_stream
 from tallyhouse.streaming.live import HourlyRevenue, QuickCancellations
 from tests.helpers import arrow_table, assert_same, duck, expected, line, message, rows_of, side_by_side, write_tables
@@ -115,6 +115,14 @@ def test_a_rewritten_file_adds_only_its_new_rows_even_after_a_stop(session, tmp_
     assert counts() == [(3, 2)]
 
 
+def test_a_table_may_start_without_any_file(session, tmp_path):
+    table, places = tmp_path / "invoice_feed.parquet", (str(tmp_path), str(tmp_path / "target"))
+    table.mkdir()
+    assert rows_of(stream_invoice_upsert(session, *places)) == []
+    add_file(table, "invoice_feed", [message(1)])
+    assert rows_of(stream_invoice_upsert(session, *places), "invoice_no", "line_count") == [("100", 1)]
+
+
 def test_late_lines_correct_and_withdraw_coupons(session, tmp_path):
     job = SecondPurchaseCoupons(session, str(tmp_path))
     deliver(job, [line(str(customer), at="2010-03-10 10:00", customer_id=customer) for customer in (1, 2, 3)])
