@@ -19,7 +19,8 @@ from tallyhouse.operators.ranking import with_position
 from tallyhouse.operators.windows import SplitWindow, group_sum, running_sum
 from tallyhouse.sources.scratch import materialize
 
-_POINTS_PER_BIN = 4096
+# Points find their source by a join on equal bins: one for each source, and this many more to spread the work.
+_EXTRA_BINS = 16_384
 _ROW_KEY = [*DOCUMENT_KEY, "source_key"]
 
 
@@ -38,6 +39,11 @@ class Recipe:
     block_words: int = 2048
     seed: int = 0
 
+    def __post_init__(self):
+        weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
+        if not weights or min(*weights, self.total_share) < 0 or min(self.max_epochs, self.block_words) < 1:
+            raise ValueError("weights and total_share must be 0 or more, max_epochs and block_words 1 or more")
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -111,15 +117,15 @@ def _schedule(sources: DataFrame) -> DataFrame:
     The first 2^k van der Corput points, times 2^k, hit each whole number below 2^k once. So a source gets exactly
     as many slots as its stretch of the cumulative block counts is long. Points beyond the last source are skipped.
     """
-    blocks = sources.agg(F.max("end_block")).first()[0] or 0
-    bits = max(blocks - 1, 1).bit_length()
+    blocks, source_count = sources.agg(F.zeroifnull(F.max("end_block")), F.count("*")).first()
+    bits, bin_width = max(blocks - 1, 1).bit_length(), blocks // (source_count + _EXTRA_BINS) + 2
     point = sum(F.getbit("slot", F.lit(bit)).cast("long") * (1 << bits - 1 - bit) for bit in range(bits))
     points = sources.sparkSession.range(1 << bits).toDF("slot").withColumn("point", point)
 
     first, last = F.col("first_block"), F.col("end_block") - 1
-    bins = F.explode(F.sequence(_div(first, _POINTS_PER_BIN), _div(last, _POINTS_PER_BIN)))
+    bins = F.explode(F.sequence(_div(first, bin_width), _div(last, bin_width)))
     stretches = sources.where(F.col("blocks") > 0).select("first_block", "end_block", bins.alias("bin"))
-    within = (_div("point", _POINTS_PER_BIN) == F.col("bin")) & F.col("point").between(first, last)
+    within = (_div("point", bin_width) == F.col("bin")) & F.col("point").between(first, last)
     slots = points.join(stretches, within).select("first_block", "slot")
     return with_position(slots, ["first_block", "slot"], "block", first=0).select("block", "slot")
 

@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pytest
 
@@ -106,6 +107,12 @@ def test_named_weights_and_a_budget_beyond_all_sources(spark):
     assert rows_of(taken, "doc_id", "target", "taken") == [(1, 9.0, 9), (2, 6.0, 6), (3, 0.0, 0)]
 
 
+@pytest.mark.parametrize("wrong", [{"weights": ()}, {"weights": {"web": -1}}, {"max_epochs": 0}, {"block_words": 0}])
+def test_a_senseless_recipe_is_refused(wrong):
+    with pytest.raises(ValueError, match="must be"):
+        replace(RECIPE, **wrong)
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert plan_mix(documents(spark, [], SCHEMA), RECIPE).taken().collect() == []
 
