@@ -181,4 +181,4 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """
     beginnings = plan_mix(docs, recipe).pieces.where((F.col("first_word") == 0) & F.col("mostly_taken"))
     order = materialize(beginnings.select(*_ROW_KEY, "slot", "offset"))
-    return unpack(order.join(_keyed(docs).dropDuplicates(_ROW_KEY), _ROW_KEY).orderBy("slot", "offset"))
+    return unpack(lookup(order, _keyed(docs).dropDuplicates(_ROW_KEY), _ROW_KEY, "inner").orderBy("slot", "offset"))
