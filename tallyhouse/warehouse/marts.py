@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import dates
-from tallyhouse.functions.keys import hash_key
+from tallyhouse.functions.keys import UNKNOWN_CUSTOMER, hash_key
 from tallyhouse.functions.money import LINE_MONEY, MONEY, percent
 from tallyhouse.functions.rules import segment
 from tallyhouse.operators.joins import sized, star_join
@@ -27,13 +27,20 @@ from tallyhouse.warehouse.staging import customer_sales, sales, stage_invoice_li
 DAY_ATTRIBUTES = ("year", "month", "month_name", "day_name", "is_weekend")
 
 
-def wide_sales(fact: DataFrame, calendar: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def wide_sales(
+    fact: DataFrame,
+    calendar: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    product_key: str = "product_key",
+    customer_key: str = "customer_key",
+) -> DataFrame:
     """The fact rows that find all three dimensions, with the dimensions' attributes.
 
     The calendar has 366 rows a year at most. It filters the fact first but widens it last, after any shuffle.
     """
     dated = fact.join(F.broadcast(calendar.select("date_key")), "date_key", "semi")
-    described = star_join(dated, {"customer_key": customers, "product_key": products})
+    described = star_join(dated, {product_key: products, customer_key: customers})
     return described.join(F.broadcast(calendar), "date_key").select(
         "invoice_no",
         "invoice_date",
@@ -139,11 +146,15 @@ def mart_sales(
     dimension row and are left out; `revenue_reconciliation` shows how much that is.
     """
     lines = stage_invoice_lines(spark, data_dir)
-    dimensions = run_together(
+    products, customers = run_together(
         spark,
         {"products": lambda: sized(product_dimension(lines)), "customers": lambda: sized(customer_dimension(lines))},
-    )
-    wide = wide_sales(sales_fact(lines), calendar_between(spark, first_day, last_day), **dimensions)
+    ).values()
+    # Staged lines are joined by their natural keys, which spares hashing each line and shuffling the hashes.
+    buyer = F.coalesce(F.col("customer_id").cast("string"), F.lit(UNKNOWN_CUSTOMER))
+    keyed = lines.withColumns({"buyer": buyer, "date_key": dates.date_key("invoice_date")})
+    fact, calendar = keyed.drop("description", "customer_id", "country"), calendar_between(spark, first_day, last_day)
+    wide = wide_sales(fact, calendar, products, customers.withColumn("buyer", buyer), "stock_code", "buyer")
     return overwrite(wide, target or scratch_path(spark, "mart_sales"))
 
 
