@@ -27,7 +27,7 @@ from tallyhouse.sources.scratch import materialize, release
 WINDOW_WORDS = 50
 
 _RUN = "id_order long, text_hash long, start int, windows int, anchor long"
-_WINDOW = "id_order long, text_hash long, start int, high long, low long, beaten boolean"
+_WINDOW = "high long, low long, id_order long, text_hash long, beaten boolean, starts array<int>"
 _CUT = "text string, n_words long, n_removed long, removed_spans array<struct<start: int, end: int>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
@@ -73,30 +73,45 @@ def _digests(text: bytes, starts: np.ndarray, window: int) -> bytes:
     return b"".join([xxhash.xxh3_128_digest(joined[begin:end]) for begin, end in spans])
 
 
-def _beaten_nearby(high: np.ndarray, low: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Which of these windows a smaller id among them holds too."""
-    _, first, group = np.unique(high, return_index=True, return_inverse=True)
-    same = low == low[first][group]
-    smallest = ids[first]
-    np.minimum.at(smallest, group[same], ids[same])
-    return same & (ids > smallest[group])
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Which rows differ from the row before in any column."""
+    return np.append(True, np.any([column[1:] != column[:-1] for column in columns], axis=0))
+
+
+def _folded(columns: dict[str, np.ndarray], starts: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+    """One row for each run of equal ones among `rows`, with the run's `starts`.
+
+    The result is in document order again, in which the shuffle compresses the documents' keys away.
+    """
+    (firsts,) = _changes(*[column[rows] for column in columns.values()]).nonzero()
+    lists = pa.ListArray.from_arrays(np.append(firsts, len(rows)).astype(np.int32), starts[rows].astype(np.int32))
+    batch = pa.record_batch({name: column[rows[firsts]] for name, column in columns.items()} | {"starts": lists})
+    return batch.take(rows[firsts].argsort())
 
 
 def _suspect_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The digest (`high`, `low`) of each window in the documents' `runs`.
+    """The windows in the documents' `runs`: each digest (`high`, `low`) with its `starts` in one document.
 
-    A window that is `beaten` within its slice needs no group, and trades its digest for its own place. So a
-    passage in a third of all documents sends one document per slice to its groups.
+    Only a slice's earliest holder of a window needs to meet those of other slices. The later holders' windows are
+    `beaten` already, and travel as one row per document. So however common a window is, its group gets about one
+    row per slice.
     """
     for docs, texts in _text_slices(batches):
         runs = [each.values for each in docs["runs"]]
-        starts = [ranges(each.field("start").to_numpy(), each.field("windows").to_numpy()) for each in runs]
-        digests = b"".join(_digests(text, places, window) for text, places in zip(texts, starts))
+        places = [ranges(each.field("start").to_numpy(), each.field("windows").to_numpy()) for each in runs]
+        digests = b"".join(_digests(text, each, window) for text, each in zip(texts, places))
         high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-        keys, start = _repeated_keys(docs, [len(each) for each in starts]), np.concatenate(starts).astype(np.int32)
-        beaten = _beaten_nearby(high, low, keys["id_order"])
-        high, low = np.where(beaten, keys["id_order"], high), np.where(beaten, start, low)
-        yield pa.record_batch(keys | {"start": start, "high": high, "low": low, "beaten": beaten})
+        keys, starts = _repeated_keys(docs, [len(each) for each in places]), np.concatenate(places)
+
+        order = np.lexsort((keys["id_order"], high))
+        opens_group, ids = _changes(high[order], low[order]), keys["id_order"][order]
+        beaten = np.empty(len(order), bool)
+        beaten[order] = ids > ids[opens_group][opens_group.cumsum() - 1]
+        digest = {"high": np.where(beaten, keys["id_order"], high), "low": np.where(beaten, keys["text_hash"], low)}
+        columns = digest | keys | {"beaten": beaten}
+        for rows in (order[~beaten[order]], np.flatnonzero(beaten)):
+            if len(rows):
+                yield _folded(columns, starts, rows)
 
 
 def _covered_spans(starts: np.ndarray, window: int) -> list[tuple[int, int]]:
@@ -154,6 +169,7 @@ def remove_repeated_passages(
     repeats = (
         windows.withColumn("first_id", F.min("id_order").over(Window.partitionBy("high", "low")))
         .where(F.col("beaten") | (F.col("id_order") > F.col("first_id")))
+        .select(*key, F.explode("starts").alias("start"))
         .groupBy(*key)
         .agg(F.collect_set("start").alias("starts"))
     )
