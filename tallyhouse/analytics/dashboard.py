@@ -4,7 +4,9 @@ Net revenue is sales plus shipping plus (negative) cancellations; adjustments an
 return rate is cancelled revenue over sale revenue.
 """
 
+from functools import reduce
 from itertools import compress, product
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -60,6 +62,15 @@ def _members_per_cell(lines: DataFrame) -> DataFrame:
     )
 
 
+def _is_first(member: list[str], subset: set[str]) -> Column:
+    """Whether a row is its member's first with these values. Every subset leads one of three rotated sort orders."""
+    rotations = [FILTERS[start:] + FILTERS[:start] for start in range(len(FILTERS))]
+    order = next(order for order in rotations if set(order[: len(subset)]) == subset)
+    rows = Window.partitionBy(*member).orderBy(*order)
+    changes = [F.lag(name).over(rows) != F.col(name) for name in sorted(subset)]
+    return reduce(or_, changes, F.row_number().over(rows) == 1)
+
+
 def filter_cube(lines: DataFrame) -> DataFrame:
     """A cube with distinct counts would shuffle every invoice and customer once for each subset of the filters.
 
@@ -68,13 +79,13 @@ def filter_cube(lines: DataFrame) -> DataFrame:
     """
     member = ["invoice_no", "customer_id"]
     subsets_by_grouping_id = [compress(FILTERS, used) for used in product((True, False), repeat=len(FILTERS))]
-    same_values = [Window.partitionBy(*member, *subset).orderBy(*FILTERS) for subset in subsets_by_grouping_id]
+    firsts = {f"first_{n}": _is_first(member, set(subset)) for n, subset in enumerate(subsets_by_grouping_id)}
     counts_here = F.col("is_first")[F.grouping_id().cast("int")]
     return (
         _members_per_cell(lines)
         .repartition(*member)
-        .withColumn("is_first", F.array(*[F.row_number().over(rows) == 1 for rows in same_values]))
-        .groupBy(*FILTERS, "is_first")
+        .withColumns(firsts)
+        .groupBy(*FILTERS, F.array(*firsts).alias("is_first"))
         .agg(
             *[F.sum(name).alias(name) for name in ("net", "sold", "cancelled")],
             F.count("invoice_no").alias("invoices"),

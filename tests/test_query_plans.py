@@ -52,6 +52,10 @@ def test_one_narrow_scan_and_few_shuffles(spark, small_data, plan_of, name):
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_the_cube_sorts_its_members_three_times_for_eight_subsets(spark, small_data, plan_of):
+    assert operators(plan_of(catalog.jobs()["dashboard_cube"](spark, small_data))).count("Sort") == 3
+
+
 def test_a_top_ten_is_cut_before_its_shuffle(spark, small_data, plan_of):
     assert "TakeOrderedAndProject" in plan_of(catalog.jobs()["top_products"](spark, small_data))
     assert "10, Partial" in plan_of(catalog.jobs()["top_products_by_country_month"](spark, small_data))
