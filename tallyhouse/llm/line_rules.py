@@ -4,7 +4,10 @@ Everything is a built-in expression on one row, so there is no shuffle and no Py
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ SYMBOL = "[#*$%&|<>]"
 # Marks that end a sentence in Latin, CJK, Arabic and Indic scripts.
 SENTENCE_MARK = "[.!?…。！？؟۔।]"
 # What stands between the items of a menu or of a breadcrumb trail.
-MENU_SEPARATOR = r"[|»›•·]| [>/] "
+MENU_SEPARATORS = ("|", "»", "›", "•", "·", " > ", " / ")
 # Links and buttons that make up a whole line.
 MENU_PHRASES = (
     "back to top",
@@ -84,7 +87,9 @@ def failed_rule(line: Column, rules: QualityRules) -> Column:
         return (runs > 0) & (runs > rules.max_noise_per_word * word_count(line))
 
     is_link = line.rlike(rf"(?iu)^\W*+(?:{_any_of(rules.menu_phrases)})\W*$")
-    navigation = is_link | let(F.regexp_count(line, F.lit(MENU_SEPARATOR)), is_menu)
+    # Looking for plain strings is far cheaper than counting a pattern, and clears nearly all prose.
+    has_separator = reduce(or_, map(line.contains, MENU_SEPARATORS))
+    navigation = is_link | (has_separator & let(F.regexp_count(line, F.lit(_any_of(MENU_SEPARATORS))), is_menu))
     has_phrase = line.rlike(f"(?iu){_any_of(rules.boilerplate_phrases)}")
     boilerplate = (F.length(line) <= rules.boilerplate_chars) & has_phrase
     punctuation = ~line.rlike(SENTENCE_MARK) | let(F.regexp_count(line, F.lit(f"{SYMBOL}+|[!?][!?]+")), is_noisy)
@@ -109,7 +114,14 @@ def _word_chars(tokens: Column) -> Column:
 
 
 def _repeat_words(tokens: Column, size: int) -> Column:
-    """How many words lie in a window of `size` words that the text holds more than once."""
+    """How many words lie in a window of `size` words that the text holds more than once.
+
+    Windows are spelled out and sorted only for a text in which two of them hash alike.
+    """
+
+    def windows(combine: Callable[..., Column]) -> Column:
+        firsts = F.slice(tokens, 1, F.greatest(F.size(tokens) - size + 1, F.lit(0)))
+        return F.transform(firsts, lambda first, at: combine(first, *[F.get(tokens, at + n) for n in range(1, size)]))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
@@ -120,14 +132,10 @@ def _repeat_words(tokens: Column, size: int) -> Column:
     def covered(starts: Column) -> Column:
         return _total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(size))))
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
-        return F.when(_repeats(windows) > 0, let(let(F.sort_array(numbered), repeated_starts), covered)).otherwise(0)
-
-    def window(first: Column, at: Column) -> Column:
-        return F.concat_ws(" ", first, *[F.get(tokens, at + step) for step in range(1, size)])
-
-    return let(F.transform(F.slice(tokens, 1, F.greatest(F.size(tokens) - size + 1, F.lit(0))), window), count)
+    spelled = windows(partial(F.concat_ws, " "))
+    numbered = F.transform(spelled, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
+    may_repeat = let(windows(F.xxhash64), _repeats) > 0
+    return F.when(may_repeat, let(let(F.sort_array(numbered), repeated_starts), covered)).otherwise(0)
 
 
 def _base_measures(text: Column, rules: QualityRules) -> Column:
