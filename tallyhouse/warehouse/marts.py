@@ -21,7 +21,6 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.sinks import overwrite
 from tallyhouse.warehouse.dimensions import calendar_between, customer_dimension, product_dimension
-from tallyhouse.warehouse.facts import sales_fact
 from tallyhouse.warehouse.staging import customer_sales, sales, stage_invoice_lines
 
 DAY_ATTRIBUTES = ("year", "month", "month_name", "day_name", "is_weekend")
