@@ -87,10 +87,13 @@ def _draw_sample(docs: DataFrame, known: DataFrame, max_rows: int, max_bytes: in
         known.where(F.col("toxic") == label).orderBy(*order).limit(int(share * max_rows))
         for label, share in shares.items()
     )
-    texts = docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(drawn), "doc_id").distinct()
+    texts = docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(drawn), "doc_id")
     room = max_bytes * F.when(F.col("toxic"), shares[True]).otherwise(shares[False])
-    so_far = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy(*order, "text"))
-    fitting = texts.where(F.length("text") <= room / 2).withColumn("so_far", so_far).where(F.col("so_far") <= room)
+    # One text to an id keeps the window below within `max_rows`, however many rows share an id.
+    one_text = F.min_by("text", F.xxhash64("text")).alias("text")
+    texts = texts.where(F.length("text") <= room / 2).groupBy("doc_id", "toxic").agg(one_text)
+    so_far = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy(*order))
+    fitting = texts.withColumn("so_far", so_far).where(F.col("so_far") <= room)
     return fitting.toArrow().sort_by([("toxic", "descending"), ("so_far", "ascending"), ("doc_id", "ascending")])
 
 
@@ -104,7 +107,8 @@ def train_toxicity(
     """Fit a model on at most `sample_rows` documents with `sample_bytes` of text, labelled by `doc_id` and `toxic`.
 
     Null labels, null ids and labels without a document are ignored. A document with several labels is toxic if one
-    says so. Without examples of both kinds the dictionaries stay empty, and without any, every score is 0.5.
+    says so, and of several texts with one id, their hashes choose one. Without examples of both kinds the
+    dictionaries stay empty, and without any, every score is 0.5.
     """
     known = labels.groupBy("doc_id").agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
     known = materialize(known.join(docs.select("doc_id").distinct(), "doc_id", "semi"))

@@ -76,6 +76,12 @@ def test_the_model_ignores_partitions_and_the_sample_stays_within_its_bounds(lab
     assert train_toxicity(docs, labels, sample_bytes=1000).dictionaries.toxic == b""
 
 
+def test_many_texts_with_one_id_are_one_example(spark):
+    rows = [*[(0, insulting(n, 40)) for n in range(200)], *[(n, prose(n, 40)) for n in range(200, 400)]]
+    labels = frame(spark, LABELS, [(0, 1), *[(n, 0) for n in range(200, 400)]])
+    assert train_toxicity(documents(spark, rows), labels).dictionaries.toxic == b""
+
+
 @pytest.mark.parametrize(("labels", "low", "high"), [([], 0.5, 0.5), ([(0, 0), (1, 0)], 0, 0.5), ([(0, 1)], 0.5, 1)])
 def test_without_both_labels_scores_follow_what_there_is(spark, labels, low, high):
     model = train_toxicity(numbered(spark, ["some words", "other words"]), frame(spark, LABELS, labels))
