@@ -4,6 +4,7 @@ import argparse
 import inspect
 
 from tallyhouse.llm import queries
+from tallyhouse.llm.derivatives import convert_archives
 from tallyhouse.session import build_session
 
 JOBS = {
@@ -14,8 +15,11 @@ JOBS = {
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(prog="tallyhouse.llm", description=__doc__)
-    parser.add_argument("job", choices=JOBS)
-    parser.add_argument("--data", required=True, help="folder of the input tables")
-    parser.add_argument("--output", required=True, help="new Parquet folder for the result")
+    parser.add_argument("job", choices=[*JOBS, convert_archives.__name__])
+    parser.add_argument("--data", required=True, help="folder of the input tables, or of WARC files")
+    parser.add_argument("--output", required=True, help="new folder for the result")
     args = parser.parse_args()
-    JOBS[args.job](build_session(), args.data).write.parquet(args.output)
+    if args.job in JOBS:
+        JOBS[args.job](build_session(), args.data).write.parquet(args.output)
+    else:
+        convert_archives(build_session(), args.data, args.output)

@@ -5,10 +5,11 @@ headers and its digests. Ids follow from the response, so a task that is run aga
 """
 
 import json
+import posixpath
 import uuid
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -16,8 +17,11 @@ from tallyhouse.llm import warc
 from tallyhouse.llm.batches import apply_kernel
 from tallyhouse.llm.rows import with_fields
 from tallyhouse.llm.web_pages import Page, decode_body, read_html, split_response
+from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.sinks import create
 
 HTML_TYPES = ("text/html", "application/xhtml+xml")
+RECORD_FOLDERS = {"metadata_record": "wat", "conversion_record": "wet"}
 
 _DERIVED = pa.struct(
     {
@@ -131,3 +135,16 @@ def build_derivatives(records: DataFrame) -> DataFrame:
 
     result = from_arrow_type(_DERIVED).simpleString()
     return with_fields(records, apply_kernel(lambda: kernel, result, F.col("record").cast("binary")))
+
+
+def convert_archives(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Turn the WARC files at `source` into the new folders `wat`, `wet` and `index` under `target`.
+
+    Returns the index: a Parquet row for every source record and every damaged file, with its `path` and
+    `record_no`, and the ids of its derivatives or its `problem`. Pages are read once, and nothing is shuffled.
+    """
+    with scratch_scope(spark):
+        derived = materialize(build_derivatives(warc.read_warc(spark, source)).drop("record"))
+        for column, folder in RECORD_FOLDERS.items():
+            warc.write_warc(derived, posixpath.join(target, folder), column)
+        return create(derived.drop(*RECORD_FOLDERS), posixpath.join(target, "index"))

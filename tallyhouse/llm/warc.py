@@ -4,20 +4,25 @@ import base64
 import gzip
 import hashlib
 import io
+import posixpath
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import BinaryIO
+from typing import BinaryIO, Literal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import SLICE_BYTES
+from tallyhouse.llm.batches import SLICE_BYTES, apply_kernel
+from tallyhouse.sources import files
 
 VERSION = "WARC/1.1"
 BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_LEVEL = 6
+# A gzip member ends in the highest byte of its content's length, which is zero below 16 MiB.
+_MEMBER_END = b"\0"
 _FILE_ROW = pa.schema({"path": pa.string(), "record_no": pa.int64(), "record": pa.binary(), "damage": pa.string()})
 
 
@@ -94,9 +99,10 @@ def _read_exactly(stream: BinaryIO, length: int) -> bytes:
     return b"".join(pieces)
 
 
-def _split_records(content: bytes) -> Iterator[tuple[bytes | None, str | None]]:
+def _split_records(content: pa.Buffer) -> Iterator[tuple[bytes | None, str | None]]:
     """(record, None) for each record of a file, then (None, what went wrong) if the rest can't be read."""
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(_GZIP_MAGIC) else io.BytesIO(content)
+    stored = io.BufferedReader(pa.BufferReader(content))
+    stream = gzip.open(stored) if stored.peek().startswith(_GZIP_MAGIC) else stored
     lines = []
     try:
         for line in stream:
@@ -122,7 +128,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         rows, size = [], 0
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"]):
-                for number, (record, damage) in enumerate(_split_records(content.as_py())):
+                for number, (record, damage) in enumerate(_split_records(content.as_buffer())):
                     rows.append({"path": name.as_py(), "record_no": number, "record": record, "damage": damage})
                     size += len(record or b"")
                     if size >= SLICE_BYTES:
@@ -130,17 +136,33 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                         rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, _FILE_ROW)
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(split, "path string, record_no long, record binary, damage string")
+    archives = spark.read.format("binaryFile").load(path).select("path", "content")
+    return archives.mapInArrow(split, "path string, record_no long, record binary, damage string")
 
 
-def write_warc(rows: DataFrame, path: str, column: str = "record", compression: str = "gzip") -> None:
+def _gzip_members(records: pa.Array) -> pa.Array:
+    """Each record as a gzip member. One that doesn't end in `_MEMBER_END` is followed by an empty one, which does."""
+    members = (gzip.compress(record, _GZIP_LEVEL, mtime=0) for record in records.to_pylist())
+    empty = gzip.compress(b"", mtime=0)
+    return pa.array([member if member.endswith(_MEMBER_END) else member + empty for member in members], pa.binary())
+
+
+def write_warc(
+    rows: DataFrame, path: str, column: str = "record", compression: Literal["gzip", "none"] = "gzip"
+) -> None:
     """Write the records of a column, nulls aside, as one WARC file per partition at a path that isn't taken.
 
-    Spark's text writer commits the files, so a task that is run again leaves no record twice. Each file is one
-    gzip stream, which can be read from its start only.
+    Each record is compressed on its own, as the standard advises, so a reader can start at any record's offset.
+    Spark's text writer commits the files, so a task that is run again leaves no record twice.
     """
-    record = F.col(column)
+    stored, ending, suffix = {
+        "gzip": (apply_kernel(lambda: _gzip_members, "binary", F.col(column)), _MEMBER_END, ".warc.gz"),
+        "none": (F.col(column), BLANK_LINE, ".warc"),
+    }[compression]
     # The writer ends each row itself, and leaves its bytes as they are.
-    unended = F.substring(record, F.lit(1), F.length(record) - len(BLANK_LINE)).cast("string")
-    rows.where(record.isNotNull()).select(unended).write.text(path, compression, BLANK_LINE.decode())
+    unended = F.substring("stored", F.lit(1), F.length("stored") - len(ending)).cast("string")
+    records = rows.where(F.col(column).isNotNull()).select(stored.alias("stored"))
+    records.select(unended).write.text(path, "none", ending.decode())
+    for name in files.list_names(rows.sparkSession, path):
+        part = posixpath.join(path, name)
+        files.rename(rows.sparkSession, part, part.removesuffix(".txt") + suffix)

@@ -9,7 +9,7 @@ import zlib
 import pytest
 
 from tallyhouse.llm import warc, web_pages
-from tallyhouse.llm.derivatives import build_derivatives
+from tallyhouse.llm.derivatives import build_derivatives, convert_archives
 from tallyhouse.llm.web_pages import decode_body, read_html
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import prose, with_clashes
@@ -158,3 +158,37 @@ def test_a_damaged_file_gives_its_sound_records_and_says_so(spark, tmp_path):
         ("<urn:uuid:1>", False),
         (None, True),
     ]
+
+
+def test_every_record_is_a_gzip_member_of_its_own_however_long(spark, tmp_path):
+    records = [response(), response(bytes(17 << 20)), response(b"")]
+    warc.write_warc(frame(spark, "record binary", [(each,) for each in records]).coalesce(1), str(tmp_path / "out"))
+    (file,) = (tmp_path / "out").glob("*.warc.gz")
+    members, rest = [], file.read_bytes()
+    while rest:
+        unpacker = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        members.append(unpacker.decompress(rest))
+        rest = unpacker.unused_data
+    assert sorted(filter(None, members)) == sorted(records)
+    assert rows_of(warc.read_warc(spark, str(file)), "record") == [(record,) for record in sorted(records)]
+
+
+def test_archives_become_files_of_derivatives_that_the_index_lists(spark, tmp_path):
+    source, target = tmp_path / "crawl", tmp_path / "out"
+    source.mkdir()
+    image = response(b"\x89PNG", "Content-Type: image/png", Record_ID="<urn:uuid:2>")
+    (source / "a.warc.gz").write_bytes(gzip.compress(response(Type="request") + response()))
+    (source / "b.warc").write_bytes(image + response()[:-50])
+
+    index = sorted(convert_archives(spark, str(source), str(target)).collect())
+    assert [row.damage or row.problem for row in index] == ["not a response", None, "not text", "cut record"]
+    for folder, kind, count in (("wat", "metadata_id", 2), ("wet", "conversion_id", 1)):
+        written = [opened(row.record)[0] for row in warc.read_warc(spark, str(target / folder)).collect()]
+        links = sorted((fields["WARC-Record-ID"], fields["WARC-Refers-To"]) for fields in written)
+        assert len(links) == count and links == sorted((row[kind], row.refers_to) for row in index if row[kind])
+
+
+def test_a_folder_without_archives_gives_an_empty_index(spark, tmp_path):
+    (tmp_path / "crawl").mkdir()
+    assert convert_archives(spark, str(tmp_path / "crawl"), str(tmp_path / "out")).collect() == []
+    assert warc.read_warc(spark, str(tmp_path / "out" / "wet")).collect() == []
