@@ -16,8 +16,8 @@ from tallyhouse.llm.batches import lengths, ranges
 # `parent_distance` is its distance from the entry that routes to its own page. Page 0 is the root.
 ENTRY = "page int, child int, vec_id long, vector array<long>, radius double, parent_distance double"
 NO_CHILD = -1
-# Below this squared length, every inner product fits a bigint.
-MAX_SQUARED_LENGTH = 2**62
+# While the product of two vectors' lengths is below this, their inner product fits a bigint.
+_SAFE_PRODUCT = 2.0**62
 _NO_SCORE = -(2**63) + 1
 # Bounds are loosened by this share of the vectors' lengths, far more than rounding can move them.
 _SLACK = 1e-6
@@ -35,6 +35,10 @@ def _inner(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", left, right)
 
 
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return _inner(vectors.astype(float), vectors)
+
+
 def _distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
     return np.linalg.norm(points - centre, axis=1)
 
@@ -54,7 +58,7 @@ def _split(points: np.ndarray, members: np.ndarray, parts: int) -> list[np.ndarr
 def bulk_load(rows: pa.Table, page_size: int) -> pa.Table:
     """The `ENTRY` rows of a balanced tree over `vec_id` and `vector`, with at most `page_size` entries to a page."""
     matrix = as_matrix(rows["vector"])
-    squares = _inner(matrix, matrix)
+    squares = _squares(matrix)
     points = np.column_stack([matrix, np.sqrt(squares.max() - squares)])
 
     pages = []
@@ -116,7 +120,7 @@ class Tree:
             entries[name].to_numpy() for name in ("vec_id", "child", "radius", "parent_distance")
         )
         _, self._page_starts, self._page_sizes = np.unique(entries["page"], return_index=True, return_counts=True)
-        self._longest_squared = float(_inner(self._vectors, self._vectors).max())
+        self._longest_squared = _squares(self._vectors).max()
         self.products_computed = 0
 
     def search(self, queries: pa.Table, k: int) -> pa.Table:
@@ -127,7 +131,8 @@ class Tree:
         out of reach, by the triangle inequality, costs no inner product.
         """
         own_ids, vectors = queries["query_id"].to_numpy(), as_matrix(queries["vector"], self._vectors.shape[1])
-        squares = _inner(vectors, vectors) + self._longest_squared
+        squares = _squares(vectors) + self._longest_squared
+        may_wrap = np.sqrt(_squares(vectors).max() * self._longest_squared) >= _SAFE_PRODUCT
         slack = _SLACK * np.sqrt(squares)
         best, reach = _Best(len(vectors), k), np.full(len(vectors), np.finfo(float).max)
         queue = np.full((len(vectors), len(self._page_sizes)), np.inf)
@@ -150,14 +155,16 @@ class Tree:
             within = apart - self._radii[entry] <= reach[query]
             query, entry = query[within], entry[within]
             scores = _inner(vectors[query], self._vectors[entry])
+            # A score beyond a bigint wraps by a multiple of 2^64, which its value in floats gives away.
+            unwrapped = _inner(vectors[query].astype(float), self._vectors[entry]) if may_wrap else scores
             self.products_computed += len(scores)
 
             routes = self._children[entry] != NO_CHILD
             queued = query[routes], self._children[entry[routes]]
-            to_router[queued] = distance(query[routes], scores[routes])
+            to_router[queued] = distance(query[routes], unwrapped[routes])
             queue[queued] = to_router[queued] - self._radii[entry[routes]]
 
-            found = ~routes & (self._ids[entry] != own_ids[query])
+            found = ~routes & (self._ids[entry] != own_ids[query]) & (np.abs(unwrapped - scores) < 2.0**63)
             best.offer(query[found], scores[found], self._ids[entry[found]])
             full = active[best.scores[active, -1] != _NO_SCORE]
             reach[full] = distance(full, best.scores[full, -1]) + slack[full]

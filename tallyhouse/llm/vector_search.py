@@ -40,10 +40,9 @@ def quantise(vector: Column | str, scale: int) -> Column:
 
 
 def _usable(rows: DataFrame, id_column: str) -> DataFrame:
-    """Ids and vectors that hold no null and whose scores can't overflow."""
+    """Ids and vectors that are not null and hold no null."""
     vectors = rows.select(F.col(id_column).cast("long"), F.col("vector").cast("array<long>"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return vectors.where(F.col(id_column).isNotNull() & (squared_length < mtree.MAX_SQUARED_LENGTH))
+    return vectors.where(F.col(id_column).isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
 def _numbers(count: int) -> Column:
@@ -53,9 +52,9 @@ def _numbers(count: int) -> Column:
 def build_index(vectors: DataFrame, shard_vectors: int = SHARD_VECTORS, page_size: int = PAGE_SIZE) -> VectorIndex:
     """Index every `vec_id` with its integer `vector`.
 
-    Rows with a null id, vector or component are left out, as are vectors of length 2^31 or more, whose scores might
-    not fit a bigint. A shorter vector counts as padded with zeros. Each of several repeated rows is indexed. Shards
-    go by a stored row number, so copies of one vector are spread like any others.
+    Rows with a null id, vector or component are left out. A vector with fewer components counts as padded with
+    zeros. Each of several repeated rows is indexed. Shards go by a stored row number, so copies of one vector are
+    spread like any others.
     """
     numbered = materialize(_usable(vectors, "vec_id").withColumn("row_no", F.monotonically_increasing_id()))
     shards = numbered.count() // shard_vectors + 1
@@ -75,7 +74,7 @@ def top_k(index: VectorIndex, queries: DataFrame, k: int, block_queries: int = B
 
     Ties go to the smaller `vec_id`, and a query never finds its own id. With fewer candidates it gets all of them,
     so an empty index gives no rows. Queries are left out like the rows of `build_index`; of several with one id, the
-    one with the lowest vector counts. Other columns are ignored.
+    one with the lowest vector counts. A pair whose score no bigint can hold is no candidate. Other columns are ignored.
     """
     asked = materialize(_usable(queries, "query_id").groupBy("query_id").agg(F.min("vector").alias("vector")))
     blocks = asked.count() // block_queries + 1

@@ -14,7 +14,7 @@ from tests.llm.corpus import stated_result, with_clashes
 def plain_top_k(rows, asked, k):
     for query_id, query in asked:
         scored = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in rows if vec_id != query_id]
-        for rank, (loss, vec_id) in enumerate(sorted(scored)[:k], 1):
+        for rank, (loss, vec_id) in enumerate(sorted(each for each in scored if abs(each[0]) < 2**63)[:k], 1):
             yield query_id, rank, vec_id, -loss
 
 
@@ -38,6 +38,12 @@ def test_a_tree_equals_brute_force_with_ties_and_large_values(width, spread, pag
     assert_tree_is_exact(rows, rows[::10], 5, page_size)
 
 
+def test_huge_vectors_take_part_wherever_their_score_fits_a_bigint():
+    chance = random.Random(2)
+    rows = [(n, [chance.randint(-(2 ** (n % 56)), 2 ** (n % 56)) for _ in range(4)]) for n in range(400)]
+    assert_tree_is_exact(rows, rows[::3], 5, 4)
+
+
 def test_clustered_vectors_need_few_inner_products():
     chance = np.random.default_rng(0)
     vectors = chance.integers(-200, 200, (40, 16))[chance.integers(0, 40, 5000)] + chance.integers(-9, 10, (5000, 16))
@@ -61,7 +67,8 @@ def test_many_shards_and_blocks_with_odd_rows(spark, as_if_large):
     chance = random.Random(4)
     rows = [(n, [9, 9, 9] if n % 3 == 0 else [chance.randint(-9, 9) for _ in range(3)]) for n in range(-50, 400)]
     rows += [(400, []), (410, [20]), (420, [1, 2, 3, 4, 5]), (431, [-30, 0, 0]), (431, [-30, 0, 0])]
-    unusable = [(None, [99, 99, 99]), (440, None), (450, [99, None, 99]), (460, [2**40, 0, 0])]
+    rows += [(460, [2**40, 0, 0])]
+    unusable = [(None, [99, 99, 99]), (440, None), (450, [99, None, 99])]
     asked = [row for row in rows if row[0] % 10 == 0]
     index = build_index(vectors(spark, rows + unusable), shard_vectors=100, page_size=4)
     found = top_k(index, vectors(spark, asked + asked[:3] + unusable, "query_id"), 5, block_queries=20)
