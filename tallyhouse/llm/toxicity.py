@@ -8,12 +8,13 @@ and shuffles nothing.
 
 import heapq
 import zlib
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import apply_kernel
@@ -82,19 +83,31 @@ def _originals(texts: Sequence[bytes]) -> list[int]:
 def _draw_sample(docs: DataFrame, known: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     """`text` and `toxic` of a sample drawn by hash, in which each label stays within its share of both bounds."""
     shares = {True: TOXIC_SAMPLE_SHARE, False: 1 - TOXIC_SAMPLE_SHARE}
-    order = [F.xxhash64("doc_id"), "doc_id"]
+    draw, size = F.xxhash64("doc_id"), F.length("text")
+
+    def by_label(values: Mapping[bool, float]) -> Column:
+        return F.when(F.col("toxic"), values.get(True)).otherwise(values.get(False))
+
     drawn = union_all(
-        known.where(F.col("toxic") == label).orderBy(*order).limit(int(share * max_rows))
+        known.where(F.col("toxic") == label).orderBy(draw).limit(int(share * max_rows))
         for label, share in shares.items()
     )
-    texts = docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(drawn), "doc_id")
-    room = max_bytes * F.when(F.col("toxic"), shares[True]).otherwise(shares[False])
-    # One text to an id keeps the window below within `max_rows`, however many rows share an id.
-    one_text = F.min_by("text", F.xxhash64("text")).alias("text")
-    texts = texts.where(F.length("text") <= room / 2).groupBy("doc_id", "toxic").agg(one_text)
-    so_far = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy(*order))
-    fitting = texts.withColumn("so_far", so_far).where(F.col("so_far") <= room)
-    return fitting.toArrow().sort_by([("toxic", "descending"), ("so_far", "ascending"), ("doc_id", "ascending")])
+    # One text to an id keeps this table within `max_rows`, however many rows share an id.
+    texts = materialize(
+        docs.select("doc_id", utf8("text").alias("text"))
+        .join(F.broadcast(drawn), "doc_id")
+        .where(size <= max_bytes * by_label(shares) / 2)
+        .groupBy("toxic", draw.alias("draw"))
+        .agg(F.min_by("text", F.xxhash64("text")).alias("text"))
+    )
+    used, last_draws = Counter(), {}
+    for label, place, length in sorted(texts.select("toxic", "draw", size).collect()):
+        used[label] += length
+        if used[label] <= max_bytes * shares[label]:
+            last_draws[label] = place
+    sample = texts.where(F.col("draw") <= by_label(last_draws)).toArrow()
+    release(texts)
+    return sample.sort_by([("toxic", "descending"), ("draw", "ascending")])
 
 
 def _log_odds(toxic: int, total: int) -> float:
