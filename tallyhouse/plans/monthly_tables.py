@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start, year_month
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, sparse_lookup
 from tallyhouse.sources.published import Draft, Version
 from tallyhouse.sources.scratch import materialize
 
@@ -19,6 +19,7 @@ class MonthlyTable:
     name: str
     day: str = "invoice_date"
     sort_by: tuple[str, ...] = ()
+    rebalanced: bool = True
 
     def months(self, version: Version) -> list[str]:
         """The months that have rows."""
@@ -39,11 +40,14 @@ class MonthlyTable:
     def put(self, draft: Draft, rows: DataFrame, replacing: Iterable[str] = ()) -> list[str]:
         """Drop the months in `replacing`, store the rows, and return their months.
 
-        Rebalancing gives a quiet month a single file and spreads a busy one over as many tasks as it needs.
+        Rebalancing gives a quiet month a single file and spreads a busy one over as many tasks as it needs. Without
+        it no row is shuffled, and each task writes a file for every month that it meets.
         """
         draft.drop(*[f"{self.name}/{month}" for month in replacing])
         draft.notes[f"{self.name} schema"] = rows.schema.toNullable().toDDL()
-        placed = rows.withColumn("period", year_month(self.day)).hint("rebalance", "period")
+        placed = rows.withColumn("period", year_month(self.day))
+        if self.rebalanced:
+            placed = placed.hint("rebalance", "period")
         return draft.put_each(self.name, placed.sortWithinPartitions("period", *self.sort_by), "period")
 
 
@@ -93,7 +97,7 @@ class InvoiceLines(MonthlyTable):
         invoice, columns = [self.invoice], self.read(draft, []).columns
         revisions = materialize(messages.groupBy(*invoice).agg(F.max("revision").alias("new_revision")))
         nearby = self.read(draft, self._months_holding(draft, revisions))
-        concerned = materialize(lookup(nearby, revisions, invoice, "inner"))
+        concerned = materialize(sparse_lookup(nearby, revisions, invoice, "inner"))
 
         standing = concerned.where(~_superseded())
         overtaken = standing.where(F.col("revision") > F.col("new_revision")).select(*invoice).distinct()
@@ -103,6 +107,6 @@ class InvoiceLines(MonthlyTable):
 
         changed = concerned.where(_superseded()).select(*columns).union(added)
         if months := self.months_of(changed):
-            kept = lookup(self.read(draft, months), revisions, invoice).where(~_superseded())
+            kept = sparse_lookup(self.read(draft, months), revisions, invoice).where(~_superseded())
             self._put_indexed(draft, kept.select(*columns).union(added), months)
         return months, changed

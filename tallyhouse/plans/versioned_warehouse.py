@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
-from tallyhouse.functions.keys import UNKNOWN_CUSTOMER, customer_hash_key
+from tallyhouse.functions.keys import customer_hash_key
 from tallyhouse.functions.money import total
+from tallyhouse.operators.filters import BloomFilter
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.partitions import small_splits, spread
 from tallyhouse.period import AS_OF, CALENDAR_END, CALENDAR_START
 from tallyhouse.plans.monthly_tables import InvoiceLines, MonthlyTable
 from tallyhouse.plans.warehouse import TABLES, read_tables, summarize
@@ -31,13 +33,13 @@ from tallyhouse.warehouse.staging import sales, stage
 
 log = logging.getLogger(__name__)
 
-RAW = InvoiceLines("invoice_lines", "invoicedate", invoice="invoice")
-FACT = MonthlyTable("fct_sales", sort_by=CLUSTER_COLUMNS)
-WIDE = MonthlyTable("mart_sales")
+RAW = InvoiceLines("invoice_lines", "invoicedate", rebalanced=False, invoice="invoice")
+FACT = MonthlyTable("fct_sales", sort_by=CLUSTER_COLUMNS, rebalanced=False)
+WIDE = MonthlyTable("mart_sales", rebalanced=False)
 # The tallies: lines per code and description, lines per customer and country, and sale revenue per order.
-WORDINGS = MonthlyTable("wordings")
+WORDINGS = MonthlyTable("wordings", rebalanced=False)
 COUNTRIES = MonthlyTable("countries")
-ORDERS = MonthlyTable("orders")
+ORDERS = MonthlyTable("orders", rebalanced=False)
 
 
 def version_tables(version: Version) -> dict[str, DataFrame]:
@@ -52,13 +54,12 @@ def stored_tables(spark: SparkSession, folder: str) -> Models:
     return version_tables(version) if version.number else read_tables(spark, folder)
 
 
-def _monthly_rows(lines: DataFrame) -> dict[MonthlyTable, DataFrame]:
+def _monthly_tallies(lines: DataFrame) -> dict[MonthlyTable, DataFrame]:
     """What follows from each month's staged lines by themselves."""
     month = month_start("invoice_date")
     orders = sales(lines).groupBy("customer_id", "invoice_no", month)
     orders = orders.agg(F.max("invoice_date").alias("invoice_date"), F.sum("revenue").alias("revenue"))
     return {
-        FACT: sales_fact(lines),
         WORDINGS: lines.groupBy("stock_code", "description", month.alias("invoice_date")).count(),
         COUNTRIES: lines.groupBy("customer_id", "country", month.alias("invoice_date")).count(),
         ORDERS: orders.select(customer_hash_key().alias("customer_key"), "invoice_no", "invoice_date", "revenue"),
@@ -89,12 +90,15 @@ class VersionedWarehouse:
         with self.folder.change() as draft, scratch_scope(draft.spark):
             if draft.number == 1:
                 draft.put("dim_date", dimensions.calendar_between(draft.spark, self.first_day, self.last_day))
-                self.derive(draft, RAW.start(draft, raw))
+                with small_splits(draft.spark):
+                    months = RAW.start(draft, raw)
+                self.derive(draft, months)
 
     def apply_feed(self, feed: DataFrame) -> None:
         """Replace each invoice of the feed by its highest revision. What was applied before changes nothing."""
         with self.folder.change() as draft, scratch_scope(draft.spark):
-            months, _ = RAW.merge(draft, feed.withColumn("source_sheet", F.lit("feed")))
+            with small_splits(draft.spark):
+                months, _ = RAW.merge(draft, feed.withColumn("source_sheet", F.lit("feed")))
             log.info("the feed changes the months %s", months)
             if months:
                 self.derive(draft, months)
@@ -105,23 +109,28 @@ class VersionedWarehouse:
         def write(writers: dict) -> None:
             run_together(draft.spark, {name: writers[name] for name in writers.keys() - unaffected})
 
-        monthly = _monthly_rows(stage(RAW.read(draft, months)))
+        lines = stage(RAW.read(draft, months))
+        with small_splits(draft.spark):
+            write({FACT.name: partial(FACT.put, draft, sales_fact(lines), months)})
+        monthly = _monthly_tallies(lines)
         write({table.name: partial(table.put, draft, rows, months) for table, rows in monthly.items()})
 
-        orders, customer = ORDERS.read(draft), ["customer_key"]
-        traceable = orders.where(F.col("customer_key") != UNKNOWN_CUSTOMER)
+        wordings, countries = dimensions.label_tallies(WORDINGS.read(draft), COUNTRIES.read(draft), "count")
+        orders = ORDERS.read(draft)
         whole = {
-            "dim_product": lambda: dimensions.product_dimension(WORDINGS.read(draft), "count"),
-            "dim_customer": lambda: dimensions.customer_dimension(COUNTRIES.read(draft), "count"),
+            "dim_product": lambda: dimensions.product_dimension(wordings, "count"),
+            "dim_customer": lambda: dimensions.customer_dimension(countries, "count"),
             "mart_monthly_revenue": lambda: marts.monthly_growth(orders),
-            "mart_rfm": lambda: marts.with_segments(marts.rfm_measures(traceable, customer, self.as_of), customer),
-            "mart_cohort_retention": lambda: marts.cohort_retention(traceable, customer),
+            "mart_rfm": lambda: marts.keyed_segments(orders, self.as_of),
+            "mart_cohort_retention": lambda: marts.keyed_retention(orders),
         }
         write({name: lambda name=name: draft.put(name, whole[name]()) for name in whole})
 
         stale = sorted({*months, *_relabelled_months(self.folder.current(), draft)})
         star = map(draft.read, ("dim_date", "dim_product", "dim_customer"))
-        WIDE.put(draft, marts.wide_sales(FACT.read(draft, stale), *star), stale)
+        wide = marts.wide_sales(stage(RAW.read(draft, stale)), *star, wordings, countries)
+        with small_splits(draft.spark):
+            WIDE.put(draft, wide, stale)
 
 
 def _rewritten_rows(version: Version, other: Version, model: str) -> list[DataFrame]:
@@ -131,6 +140,15 @@ def _rewritten_rows(version: Version, other: Version, model: str) -> list[DataFr
     return [version.read(*parts)] if parts else []
 
 
+def _of_changed_invoices(rows: DataFrame) -> DataFrame:
+    """Leave out the invoices whose lines cancel each other by their `surplus`, in number and in their 64-bit hashes."""
+    columns, surplus = rows.drop("surplus").columns, F.col("surplus")
+    digest = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(19,0)")
+    balances = rows.groupBy("invoice_no").agg(F.sum(surplus).alias("lines"), F.sum(surplus * digest).alias("hashes"))
+    changed = BloomFilter(balances.where("lines != 0 OR hashes != 0").select("invoice_no"))
+    return spread(changed.narrow(rows), "invoice_no")
+
+
 def row_changes(before: Version, after: Version) -> DataFrame:
     """Each `model` with its `rows_added` and `rows_removed`, copies counted. Only rewritten parts are compared."""
     surpluses = []
@@ -138,6 +156,8 @@ def row_changes(before: Version, after: Version) -> DataFrame:
         signed = [rows.withColumn("surplus", F.lit(-1)) for rows in _rewritten_rows(before, after, model)]
         signed += [rows.withColumn("surplus", F.lit(1)) for rows in _rewritten_rows(after, before, model)]
         rows = union_all(signed) if signed else after.spark.range(0).toDF("surplus")
+        if "invoice_no" in rows.columns:
+            rows = _of_changed_invoices(rows)
         surplus = F.col("surplus")
         surpluses.append(
             rows.groupBy(*rows.drop("surplus").columns)

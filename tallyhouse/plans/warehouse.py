@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.keys import UNKNOWN_CUSTOMER
 from tallyhouse.functions.money import MONEY
 from tallyhouse.operators.frames import union_all
 from tallyhouse.period import AS_OF, CALENDAR_END, CALENDAR_START
@@ -85,25 +84,27 @@ class Warehouse:
         return lines
 
     def _build(self) -> Models:
-        """Two levels: the star reads only staging, and the marts read only the stored star."""
+        """Two levels: the star reads only staging, and the marts read the stored star.
+
+        The wide mart takes the fact's rows from staging, where they still have their own descriptions and countries.
+        """
         lines = self._staging()
+        wordings, countries = dimensions.label_tallies(lines, lines)
         calendar = dimensions.calendar_between(self.spark, self.first_day, self.last_day)
         star = self._store_level(
             dim_date=lambda path: overwrite(calendar, path),
-            dim_product=lambda path: overwrite(dimensions.product_dimension(lines), path),
-            dim_customer=lambda path: overwrite(dimensions.customer_dimension(lines), path),
+            dim_product=lambda path: overwrite(dimensions.product_dimension(wordings, "count"), path),
+            dim_customer=lambda path: overwrite(dimensions.customer_dimension(countries, "count"), path),
             fct_sales=lambda path: store_clustered_fact(lines, path),
         )
 
-        fact, customer = star["fct_sales"], ["customer_key"]
-        wide = marts.wide_sales(fact, star["dim_date"], star["dim_product"], star["dim_customer"])
-        traceable = sales(fact).where(F.col("customer_key") != UNKNOWN_CUSTOMER)
-        measures = marts.rfm_measures(traceable, customer, self.as_of)
+        sold = sales(star["fct_sales"])
+        wide = marts.wide_sales(lines, star["dim_date"], star["dim_product"], star["dim_customer"], wordings, countries)
         reporting = self._store_level(
             mart_sales=lambda path: overwrite(wide, path),
-            mart_monthly_revenue=lambda path: overwrite(marts.monthly_growth(sales(fact)), path),
-            mart_rfm=lambda path: overwrite(marts.with_segments(measures, customer), path),
-            mart_cohort_retention=lambda path: overwrite(marts.cohort_retention(traceable, customer), path),
+            mart_monthly_revenue=lambda path: overwrite(marts.monthly_growth(sold), path),
+            mart_rfm=lambda path: overwrite(marts.keyed_segments(sold, self.as_of), path),
+            mart_cohort_retention=lambda path: overwrite(marts.keyed_retention(sold), path),
         )
         return {STAGING_VIEW: lines, **star, **reporting}
 

@@ -16,7 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources import files
-from tallyhouse.sources.sinks import create
+from tallyhouse.sources.sinks import create, table_codec
 
 
 @dataclass
@@ -54,7 +54,7 @@ class Draft(Version):
     def put_each(self, table: str, frame: DataFrame, part_column: str) -> list[str]:
         """Add or replace the part `table/value` for each value of `part_column` in one write; return the values."""
         folder = self._new_folder(table)
-        frame.write.parquet(folder.path, partitionBy=part_column)
+        frame.write.parquet(folder.path, partitionBy=part_column, compression=table_codec(self.spark))
         schema = frame.drop(part_column).schema.toNullable().toDDL()
         children = {name.removeprefix(f"{part_column}="): name for name in files.list_names(self.spark, folder.path)}
         for value, child in children.items():

@@ -1,6 +1,7 @@
 """The calendar, and the hash-keyed product and customer dimensions."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,14 @@ from tallyhouse.functions import dates
 from tallyhouse.functions.keys import UNKNOWN_COUNTRY, UNKNOWN_CUSTOMER, hash_key
 from tallyhouse.operators.frames import one_row
 from tallyhouse.operators.grouped import most_frequent
+from tallyhouse.session import run_together
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.warehouse.staging import stage_invoice_lines
 
+# Each dimension's natural key and label.
+WORDING = ("stock_code", "description")
+RESIDENCE = ("customer_id", "country")
+
 
 def _calendar(bounds: DataFrame) -> DataFrame:
     day = F.col("full_date")
@@ -42,6 +49,16 @@ def calendar_of(lines: DataFrame) -> DataFrame:
     return _calendar(lines.agg(F.min(day).alias("first_day"), F.max(day).alias("last_day")))
 
 
+def label_tallies(by_product: DataFrame, by_customer: DataFrame, weight: str | None = None) -> list[DataFrame]:
+    """Two stored tables: the `count` of lines per code and description, and per customer and country."""
+
+    def tally(rows: DataFrame, pair: tuple[str, str]) -> DataFrame:
+        return materialize(rows.groupBy(*pair).agg(F.sum(weight or F.lit(1)).alias("count")))
+
+    tallies = {"wordings": partial(tally, by_product, WORDING), "countries": partial(tally, by_customer, RESIDENCE)}
+    return list(run_together(by_product.sparkSession, tallies).values())
+
+
 def product_dimension(lines: DataFrame, weight: str | None = None) -> DataFrame:
     """One row per stock code of the staged lines. A missing description competes like any other.
 

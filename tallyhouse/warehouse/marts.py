@@ -11,35 +11,78 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import dates
-from tallyhouse.functions.keys import UNKNOWN_CUSTOMER, hash_key
+from tallyhouse.functions.keys import UNKNOWN_COUNTRY, UNKNOWN_CUSTOMER, customer_hash_key, hash_key
 from tallyhouse.functions.money import LINE_MONEY, MONEY, percent
 from tallyhouse.functions.rules import segment
-from tallyhouse.operators.joins import sized, star_join
+from tallyhouse.operators.filters import BloomFilter
+from tallyhouse.operators.joins import fits_in_memory, sized, star_join
 from tallyhouse.operators.ranking import with_ntiles
 from tallyhouse.period import AS_OF, CALENDAR_END, CALENDAR_START
 from tallyhouse.session import run_together
-from tallyhouse.sources.scratch import scratch_path
+from tallyhouse.sources.scratch import materialize, scratch_path
 from tallyhouse.sources.sinks import overwrite
-from tallyhouse.warehouse.dimensions import calendar_between, customer_dimension, product_dimension
+from tallyhouse.warehouse.dimensions import (
+    RESIDENCE,
+    WORDING,
+    calendar_between,
+    customer_dimension,
+    label_tallies,
+    product_dimension,
+)
 from tallyhouse.warehouse.staging import customer_sales, sales, stage_invoice_lines
 
 DAY_ATTRIBUTES = ("year", "month", "month_name", "day_name", "is_weekend")
 
 
+def _joined_to_dimensions(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Lines are joined by their natural keys, which spares hashing each line and shuffling the hashes."""
+    buyer = F.coalesce(F.col("customer_id").cast("string"), F.lit(UNKNOWN_CUSTOMER))
+    fact = lines.withColumn("buyer", buyer).drop("description", "customer_id", "country")
+    joined = star_join(fact, {"stock_code": products, "buyer": customers.withColumn("buyer", buyer)})
+    return joined.select(*lines.columns, "customer_key")
+
+
+def _relabelled(
+    lines: DataFrame, products: DataFrame, customers: DataFrame, wordings: DataFrame, countries: DataFrame
+) -> DataFrame:
+    """The lines with their `customer_key`, and the dimensions' description and country in place of their own.
+
+    A dimension holds each member's most frequent label, which most lines therefore have already. So unless the
+    dimensions can be broadcast, only the lines that may have another one are shuffled to meet them.
+    """
+    if fits_in_memory(products) and fits_in_memory(customers):
+        return _joined_to_dimensions(lines, products, customers)
+
+    def unlisted(used: DataFrame, dimension: DataFrame, pair: Sequence[str]) -> BloomFilter:
+        return BloomFilter(used.select(*pair).subtract(dimension.select(*pair)))
+
+    marked = unlisted(wordings, products, WORDING).mark(lines, "reworded")
+    marked = unlisted(countries, customers, RESIDENCE).mark(marked, "moved")
+    known = F.col("customer_id").isNotNull()
+    in_doubt = F.col("reworded") | (known & F.col("moved"))
+    own = {"country": F.when(known, F.col("country")).otherwise(UNKNOWN_COUNTRY), "customer_key": customer_hash_key()}
+    agreeing = marked.where(~in_doubt).select(*lines.columns).withColumns(own)
+    others = materialize(marked.where(in_doubt).select(*lines.columns))
+    return agreeing.unionByName(_joined_to_dimensions(others, products, customers))
+
+
 def wide_sales(
-    fact: DataFrame,
+    lines: DataFrame,
     calendar: DataFrame,
     products: DataFrame,
     customers: DataFrame,
-    product_key: str = "product_key",
-    customer_key: str = "customer_key",
+    wordings: DataFrame,
+    countries: DataFrame,
 ) -> DataFrame:
-    """The fact rows that find all three dimensions, with the dimensions' attributes.
+    """The fact rows of the staged lines that find all three dimensions, with the dimensions' attributes.
 
-    The calendar has 366 rows a year at most. It filters the fact first but widens it last, after any shuffle.
+    `wordings` and `countries` are `label_tallies` that cover at least these lines. The calendar has 366 rows a year
+    at most. It filters the lines first but widens them last, after any shuffle.
     """
+    details = ["invoice_no", "invoice_date", "transaction_type", "quantity", "unit_price", "revenue"]
+    fact = lines.select(dates.date_key("invoice_date").alias("date_key"), *WORDING, *RESIDENCE, *details)
     dated = fact.join(F.broadcast(calendar.select("date_key")), "date_key", "semi")
-    described = star_join(dated, {product_key: products, customer_key: customers})
+    described = _relabelled(dated, products, customers, wordings, countries)
     return described.join(F.broadcast(calendar), "date_key").select(
         "invoice_no",
         "invoice_date",
@@ -132,6 +175,23 @@ def cohort_retention(sale_lines: DataFrame, customer: Sequence[str]) -> DataFram
     )
 
 
+def _by_packed_key(sale_rows: DataFrame) -> DataFrame:
+    """Known customers' rows with `customer_key` as bytes, which sort like its text and take half the room."""
+    key = F.col("customer_key")
+    return sale_rows.where(key != UNKNOWN_CUSTOMER).withColumn("customer_key", F.unhex(key))
+
+
+def keyed_segments(sale_rows: DataFrame, as_of: date) -> DataFrame:
+    """The RFM mart from sales that name their customer by hash key."""
+    scored = with_segments(rfm_measures(_by_packed_key(sale_rows), ["customer_key"], as_of), ["customer_key"])
+    return scored.withColumn("customer_key", F.lower(F.hex("customer_key")))
+
+
+def keyed_retention(sale_rows: DataFrame) -> DataFrame:
+    """The cohort mart from sales that name their customer by hash key."""
+    return cohort_retention(_by_packed_key(sale_rows), ["customer_key"])
+
+
 def mart_sales(
     spark: SparkSession,
     data_dir: str,
@@ -145,15 +205,13 @@ def mart_sales(
     dimension row and are left out; `revenue_reconciliation` shows how much that is.
     """
     lines = stage_invoice_lines(spark, data_dir)
-    products, customers = run_together(
-        spark,
-        {"products": lambda: sized(product_dimension(lines)), "customers": lambda: sized(customer_dimension(lines))},
-    ).values()
-    # Staged lines are joined by their natural keys, which spares hashing each line and shuffling the hashes.
-    buyer = F.coalesce(F.col("customer_id").cast("string"), F.lit(UNKNOWN_CUSTOMER))
-    keyed = lines.withColumns({"buyer": buyer, "date_key": dates.date_key("invoice_date")})
-    fact, calendar = keyed.drop("description", "customer_id", "country"), calendar_between(spark, first_day, last_day)
-    wide = wide_sales(fact, calendar, products, customers.withColumn("buyer", buyer), "stock_code", "buyer")
+    wordings, countries = label_tallies(lines, lines)
+    dimensions = {
+        "products": lambda: sized(product_dimension(wordings, "count")),
+        "customers": lambda: sized(customer_dimension(countries, "count")),
+    }
+    products, customers = run_together(spark, dimensions).values()
+    wide = wide_sales(lines, calendar_between(spark, first_day, last_day), products, customers, wordings, countries)
     return overwrite(wide, target or scratch_path(spark, "mart_sales"))
 
 
