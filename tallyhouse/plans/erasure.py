@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import DataCheckError
 from tallyhouse.functions.keys import UNKNOWN_CUSTOMER, hash_key
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import sparse_lookup
+from tallyhouse.operators.partitions import small_splits
 from tallyhouse.period import AS_OF
 from tallyhouse.plans.versioned_warehouse import (
     COUNTRIES,
@@ -46,8 +47,9 @@ def erase_dormant_customers(warehouse: VersionedWarehouse, cutoff: date) -> None
         if months:
             lines = RAW.read(draft, months)
             still_known = F.when(F.col("last_day").isNull(), F.col("customer_id"))
-            erased = lookup(lines, dormant, ["customer_id"]).withColumn("customer_id", still_known)
-            RAW.put(draft, erased.select(*lines.columns), months)
+            erased = sparse_lookup(lines, dormant, ["customer_id"]).withColumn("customer_id", still_known)
+            with small_splits(draft.spark):
+                RAW.put(draft, erased.select(*lines.columns), months)
             warehouse.derive(draft, months, unaffected=_WITHOUT_CUSTOMER_DATA)
 
 
