@@ -23,6 +23,7 @@ REVIEW_SCORE = 4.0
 
 
 def _invoice_traits(lines: DataFrame) -> DataFrame:
+    """Only a line's invoice and price travel to its product. All else is reduced to invoices where it is read."""
     log_price = F.when(F.col("unit_price") > 0, F.ln("unit_price"))
     usual_prices = sized(product_sales(lines).groupBy("stock_code").agg(F.avg(log_price).alias("usual")))
     kind = (
@@ -31,20 +32,26 @@ def _invoice_traits(lines: DataFrame) -> DataFrame:
         .when(F.bool_and(has_type(WRITE_OFF)), WRITE_OFF)
         .otherwise(SALE)
     )
-    return materialize(
-        lookup(lines, usual_prices, ["stock_code"])
-        .groupBy("invoice_no")
-        .agg(
-            F.min("customer_id").alias("customer_id"),
-            F.min("invoice_ts").alias("invoice_ts"),
-            kind.alias("kind"),
-            money_total("revenue").alias("revenue"),
-            F.log1p(total(F.abs("revenue"))).alias("order_value"),
-            F.ln(F.count("*")).alias("line_count"),
-            F.log1p(F.zeroifnull(F.max(F.abs(F.col("quantity").cast("double"))))).alias("largest_quantity"),
-            F.zeroifnull(F.max(F.abs(log_price - F.col("usual")))).alias("unit_price"),
-        )
+    # Lines without a number are one invoice too. A key without nulls lets both halves meet where they were grouped.
+    invoice = [F.coalesce("invoice_no", F.lit("")).alias("number"), F.isnotnull("invoice_no").alias("numbered")]
+    priced = lines.where(F.col("unit_price") > 0).select("invoice_no", "stock_code", "unit_price")
+    price_gaps = (
+        lookup(priced, usual_prices, ["stock_code"], "inner")
+        .groupBy(*invoice)
+        .agg(F.max(F.abs(log_price - F.col("usual"))).alias("unit_price"))
     )
+    invoices = lines.groupBy(*invoice).agg(
+        F.min("customer_id").alias("customer_id"),
+        F.min("invoice_ts").alias("invoice_ts"),
+        kind.alias("kind"),
+        money_total("revenue").alias("revenue"),
+        F.log1p(total(F.abs("revenue"))).alias("order_value"),
+        F.ln(F.count("*")).alias("line_count"),
+        F.log1p(F.zeroifnull(F.max(F.abs(F.col("quantity").cast("double"))))).alias("largest_quantity"),
+    )
+    traits = invoices.join(price_gaps, ["number", "numbered"], "left").fillna({"unit_price": 0.0})
+    invoice_no = F.when(F.col("numbered"), F.col("number")).alias("invoice_no")
+    return materialize(traits.select(invoice_no, "*").drop("number", "numbered"))
 
 
 def _deviation(trait: str) -> Column:
