@@ -3,28 +3,40 @@
 Both operators take `memberships`: a stored table of distinct, non-null (basket, item) rows.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.grouped import top_per_group
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.partitions import small_splits, spread, tasks_for
 from tallyhouse.sources.scratch import materialize, release
 
 # A basket is handled in tiles of about this many items, so no row or task ever holds a large one whole.
 TILE_SIZE = 256
 # The remainder of an item's id by this says in how many large baskets the item is spared from forming pairs.
 SPARED_BELOW = 16
+# From this bit on, an item's id holds the logarithm of its number of baskets, so that rarer items sort first.
+FREQUENCY_BIT = 57
+# A task counts about this many meetings of two items, so that its hash table stays in memory.
+PAIRS_PER_TASK = 2_000_000
 
 
 def _after(items: str, index: str) -> Column:
     return F.slice(items, F.col(index) + 2, F.array_size(items))
 
 
-def _partners(tiles: DataFrame) -> DataFrame:
-    """Rows of (a, b) with a < b, once per basket: first within each tile, then from tile to later tile."""
+def _greater_ids(ids: str, others: str) -> Column:
+    """For each of `ids`, a struct of it and the greater of `others`."""
+    return F.transform(ids, lambda a: F.struct(a.alias("a"), F.filter(others, lambda b: b > a).alias("partners")))
+
+
+def _partners(tiles: DataFrame, tasks: int) -> DataFrame:
+    """Items `a` with greater `partners`, each pair once per basket: within each tile, then from tile to later tile."""
     within = tiles.select("ids", F.posexplode("ids").alias("index", "a")).select(
-        "a", F.explode(_after("ids", "index")).alias("b")
+        "a", _after("ids", "index").alias("partners")
     )
     tile, last_tile = F.col("tile"), F.col("tiles") - 1
     earlier = tiles.where(tile < last_tile).select(
@@ -36,14 +48,28 @@ def _partners(tiles: DataFrame) -> DataFrame:
         tile.alias("high"),
         F.col("ids").alias("later_ids"),
     )
+    meeting = ["basket", "low", "high"]
     across = (
-        earlier.hint("merge")
-        .join(later, ["basket", "low", "high"])
-        .select(F.explode("ids").alias("one"), "later_ids")
-        .select("one", F.explode("later_ids").alias("other"))
-        .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+        earlier.repartition(tasks, *meeting)
+        .hint("merge")
+        .join(later.repartition(tasks, *meeting), meeting)
+        .select(F.inline(F.concat(_greater_ids("ids", "later_ids"), _greater_ids("later_ids", "ids"))))
     )
-    return within.unionByName(across)
+    return within.unionByName(across).where(F.array_size("partners") > 0)
+
+
+def _meetings(tiles: DataFrame) -> DataFrame:
+    """Every pair (a, b) with a < b in the stored tiles, and its `baskets`.
+
+    Most pairs meet just once, so counting them before a shuffle would save little. Instead each item's partners
+    travel as one array, and pairs exist only in the task that counts them. As that is the rarer item's task, a best
+    seller doesn't crowd its own.
+    """
+    size = F.array_size("ids").cast("long")
+    (pairs,) = tiles.agg(F.zeroifnull(F.sum(size * (size * F.col("tiles") - 1) / 2))).first()
+    tasks = max(tasks_for(tiles), math.ceil(pairs / PAIRS_PER_TASK))
+    partners = _partners(tiles, tasks).repartition(tasks, "a")
+    return partners.select("a", F.explode("partners").alias("b")).groupBy("a", "b").agg(F.count("*").alias("baskets"))
 
 
 def _spared_meetings(candidates: DataFrame, large: DataFrame) -> DataFrame:
@@ -61,15 +87,16 @@ def _count_pairs(
     coded = lookup(memberships, items.select("item", "id", "spared_in"), ["item"], "inner")
     tiles_needed = F.ceil(F.count("*") / tile_size).cast("int")
     tile_counts = materialize(large.where(~F.col("spared")).groupBy("basket").agg(tiles_needed.alias("tiles")))
-    tiles = materialize(
+    placed = (
         lookup(coded.where(~_is_spared()), tile_counts, ["basket"], key_source=memberships)
         .fillna({"tiles": 1})
-        .groupBy("basket", "tiles", F.pmod(F.hash("id"), "tiles").alias("tile"))
-        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
+        .select("basket", "tiles", F.pmod(F.hash("id"), "tiles").alias("tile"), "id")
     )
+    tile = ["basket", "tiles", "tile"]
+    tiles = materialize(spread(placed, *tile).groupBy(*tile).agg(F.sort_array(F.collect_list("id")).alias("ids")))
     unseen_at_most = F.least(F.col("a") % SPARED_BELOW, F.col("b") % SPARED_BELOW)
-    seen = _partners(tiles).groupBy("a", "b").agg(F.count("*").alias("baskets"))
-    candidates = materialize(seen.where(F.col("baskets") + unseen_at_most >= min_baskets))
+    with small_splits(tiles.sparkSession):
+        candidates = materialize(_meetings(tiles).where(F.col("baskets") + unseen_at_most >= min_baskets))
     unseen = _spared_meetings(candidates.where(unseen_at_most > 0), large).withColumn("baskets", F.lit(1))
     counted = candidates.unionByName(unseen).groupBy("a", "b").agg(F.sum("baskets").alias("baskets"))
     frequent = materialize(counted.where(F.col("baskets") >= min_baskets))
@@ -95,12 +122,13 @@ def frequent_pairs(memberships: DataFrame, min_baskets: int, tile_size: int = TI
     sizes = materialize(memberships.groupBy("basket").count().where(F.col("count") > tile_size))
     in_large = materialize(lookup(memberships, sizes, ["basket"], "inner"))
     largest = top_per_group(in_large, ["item"], [F.desc("count"), "basket"], min(min_baskets, SPARED_BELOW) - 1)
+    number = F.shiftleft(F.floor(F.log2("baskets")), FREQUENCY_BIT) + F.monotonically_increasing_id() * SPARED_BELOW
     items = materialize(
         memberships.groupBy("item")
         .agg(F.count("*").alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
         .join(largest.groupBy("item").agg(F.collect_list("basket").alias("spared_in")), "item", "left")
-        .withColumn("id", F.monotonically_increasing_id() * SPARED_BELOW + F.zeroifnull(F.array_size("spared_in")))
+        .withColumn("id", number + F.zeroifnull(F.array_size("spared_in")))
     )
     large = materialize(lookup(in_large, items, ["item"], "inner").select("basket", "id", _is_spared().alias("spared")))
     counted = _count_pairs(memberships, items, large, min_baskets, tile_size)
