@@ -9,6 +9,7 @@ from tallyhouse.functions.columns import built_once
 from tallyhouse.functions.money import LINE_MONEY, PRICE, line_revenue
 from tallyhouse.functions.rules import legacy_type
 from tallyhouse.functions.text import strip_space, without_placeholder
+from tallyhouse.operators.partitions import spread
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.sinks import overwrite
 from tallyhouse.sources.tables import SOURCE_COLUMNS, read_raw
@@ -18,7 +19,7 @@ log = logging.getLogger(__name__)
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
     """One row per distinct source line, compared before any cleaning, with its number of `copies`."""
-    return raw.groupBy(*SOURCE_COLUMNS).agg(F.count("*").alias("copies"))
+    return spread(raw, *SOURCE_COLUMNS).groupBy(*SOURCE_COLUMNS).agg(F.count("*").alias("copies"))
 
 
 @built_once
