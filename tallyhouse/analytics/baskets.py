@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import ratio
 from tallyhouse.operators.graphs import page_rank
 from tallyhouse.operators.itemsets import frequent_pairs, frequent_sets
+from tallyhouse.operators.partitions import spread
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.warehouse.staging import product_sales, stage_invoice_lines
 
@@ -18,7 +19,8 @@ MIN_BUNDLE_SUPPORT = Fraction(5, 1000)
 
 
 def _memberships(lines: DataFrame) -> DataFrame:
-    return materialize(product_sales(lines).select("invoice_no", "stock_code").toDF("basket", "item").distinct())
+    sold = product_sales(lines).select("invoice_no", "stock_code").toDF("basket", "item")
+    return materialize(spread(sold, "basket").distinct())
 
 
 def _count_baskets(memberships: DataFrame) -> int:
