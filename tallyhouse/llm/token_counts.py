@@ -4,10 +4,12 @@ Long texts are cut at safe boundaries, which no token crosses, and the chunks ar
 bytes. A batch is cut further at every safe boundary, so that the library encodes each distinct segment once.
 """
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -27,16 +29,83 @@ MEMO_BYTES = 96 << 20
 _BYTES_PER_ENTRY = 96
 _PROBE = "It's 12.5 degrees,  isn't it?\n\n In New York\tthe end of the day: ΟΔΟΣ 東京 "
 
+# The steps before the model in word-level BPE tokenizers: lower case, then pieces without any white space.
+_WORD_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_STEPS = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {"type": "Split", "pattern": {"Regex": _WORD_PIECE}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+# Text of these characters is its own NFC, and has the same cases and classes in every version of Unicode.
+_LATIN = "\t-\r -~À-ÿ"
+_LATIN_PIECE = re.compile(_WORD_PIECE.replace(r"\p{L}", "a-zß-öø-ÿ").replace(r"\p{N}", "0-9"))
+# The characters by which byte-level vocabularies spell the bytes that don't print.
+_BYTE_NAMES = {byte: 256 + place for place, byte in enumerate([*range(33), *range(127, 161), 173])}
+_PIECES_KEPT = 1 << 18
+_LONGEST_WORD = 64
+
 BatchLengths = Callable[[Sequence[str]], list[int]]
 
 
-def _open_json(content: bytes) -> BatchLengths:
+def _tokenizer(content: bytes) -> tokenizers.Tokenizer:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: [len(each) for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return tokenizer
+
+
+def _encoded_lengths(tokenizer: tokenizers.Tokenizer, texts: Sequence[str]) -> list[int]:
+    return [len(each) for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _open_json(content: bytes) -> BatchLengths:
+    return partial(_encoded_lengths, _tokenizer(content))
+
+
+def _is_word_level(content: bytes) -> bool:
+    """Whether a .json tokenizer has exactly the `_WORD_STEPS`, and its added tokens are single words as written."""
+    settings = json.loads(content)
+    return all(settings.get(name) == step for name, step in _WORD_STEPS.items()) and not any(
+        token["normalized"] or re.search(r"\s", token["content"]) for token in settings.get("added_tokens", [])
+    )
+
+
+def _open_word_level(content: bytes) -> BatchLengths:
+    """The pieces of Latin words go straight to the library's model, and all other texts through its whole pipeline.
+
+    The pipeline tracks the place of every character, which for a single word costs several times its merges.
+    """
+    tokenizer = _tokenizer(content)
+    added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+    is_unusual, tokenize = re.compile("|".join([f"[^{_LATIN}]", *added])).search, tokenizer.model.tokenize
+
+    @lru_cache(_PIECES_KEPT)
+    def piece_length(piece: str) -> int:
+        return len(tokenize(piece if piece.isascii() else piece.encode().decode("latin-1").translate(_BYTE_NAMES)))
+
+    def lengths(texts: Sequence[str]) -> list[int]:
+        unusual = [text for text in texts if len(text) > _LONGEST_WORD or is_unusual(text)]
+        encoded = dict(zip(unusual, _encoded_lengths(tokenizer, unusual)))
+        return [
+            encoded[text] if text in encoded else sum(map(piece_length, _LATIN_PIECE.findall(text.lower())))
+            for text in texts
+        ]
+
+    return lengths
 
 
 def _open_model(content: bytes) -> BatchLengths:
@@ -50,6 +119,11 @@ class Library:
 
     open: Callable[[bytes], BatchLengths]
     boundary: re.Pattern
+    drops_space: bool = False
+
+    def segments(self, text: str) -> list[str]:
+        """Short parts of the text whose tokens add up to its own."""
+        return text.replace("\n", " ").split(" ") if self.drops_space else self.boundary.split(text)
 
 
 LIBRARIES = {
@@ -58,6 +132,7 @@ LIBRARIES = {
     # SentencePiece puts a space before every text, which stands in for a lone space cut out here.
     ".model": Library(_open_model, re.compile(r" (?<=[^\s▁] )(?=[^\s▁])")),
 }
+_WORD_LEVEL = Library(_open_word_level, LIBRARIES[".json"].boundary, drops_space=True)
 
 
 def cut_text(text: str, boundary: re.Pattern, size: int) -> Iterator[str]:
@@ -75,6 +150,7 @@ class _Counter:
     def __init__(self, library: Library, content: bytes, batch_bytes: int):
         self._lengths = library.open(content)
         self._boundary = library.boundary
+        self._segments = library.segments
         self._batch_bytes = batch_bytes
         self._memo: dict[str, int] = {}
         self._memo_bytes = 0
@@ -82,7 +158,7 @@ class _Counter:
     def _count_batch(self, chunks: Sequence[str]) -> list[int]:
         if self._memo_bytes > MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
-        segments = [self._boundary.split(chunk) for chunk in chunks]
+        segments = [self._segments(chunk) for chunk in chunks]
         if unseen := list(set().union(*segments).difference(self._memo)):
             self._memo.update(zip(unseen, self._lengths(unseen)))
             self._memo_bytes += sum(map(len, unseen)) + _BYTES_PER_ENTRY * len(unseen)
@@ -112,7 +188,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | Path, batch_bytes: int =
     if path.suffix not in LIBRARIES:
         raise ValueError(f"{path.name} is none of {', '.join(LIBRARIES)}")
     library, content = LIBRARIES[path.suffix], path.read_bytes()
-    whole, *segments = library.open(content)([_PROBE, *library.boundary.split(_PROBE)])
+    if path.suffix == ".json" and _is_word_level(content):
+        library = _WORD_LEVEL
+    whole, *segments = library.open(content)([_PROBE, *library.segments(_PROBE)])
     if whole != sum(segments):
         raise ValueError(f"{path.name} gives other tokens when a text is cut at white space")
 

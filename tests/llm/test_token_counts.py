@@ -1,11 +1,12 @@
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer, models
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import queries, token_counts
 from tallyhouse.llm.batches import slices
 from tallyhouse.llm.tables import tokenizer_file
 from tallyhouse.llm.token_counts import LIBRARIES, count_tokens, cut_text
@@ -39,6 +40,19 @@ def test_cut_texts_count_like_whole_ones(spark, name):
         assert (n_bytes, n_tokens) == (len((text or "").encode()), count(text or "")), repr(text)
 
 
+def test_latin_words_count_as_the_library_does_without_its_whole_pipeline():
+    chance, name = random.Random(3), "word_bpe_49k.json"
+    bits = [*map(chr, [*range(9, 14), *range(32, 127), *range(0xC0, 0x100)]), *["'S", "'ll", "'re", "the", "ing"] * 9]
+    latin = [*bits, *("".join(chance.choices(bits, k=chance.randint(0, 9))) for _ in range(20_000))]
+    others = ["ΟΔΟΣ", "e\u0301", "a\x1cb", "²", "İ", "a<|endoftext|>b", "x" * 500]
+    with patch.object(token_counts, "_encoded_lengths", wraps=token_counts._encoded_lengths) as pipeline:
+        found = token_counts._WORD_LEVEL.open(tokenizer_file(name).read_bytes())(latin + others)
+    assert found == list(map(whole_text_counter(name), latin + others))
+    assert [text for call in pipeline.call_args_list for text in call.args[1]] == others
+    assert token_counts._is_word_level(tokenizer_file(name).read_bytes())
+    assert not token_counts._is_word_level(tokenizer_file("byte_bpe_50k.json").read_bytes())
+
+
 def test_chunks_end_where_white_space_begins():
     assert list(cut_text("aaa  bb c dddddd", LIBRARIES[".json"].boundary, 4)) == ["aaa  bb", " c dddddd"]
 
