@@ -18,18 +18,23 @@ TOP_PRODUCTS = 10
 
 
 def _kpis(wide: DataFrame) -> DataFrame:
-    """Two distinct counts multiply their input, so the lines are first reduced to orders."""
-    net, order = has_type(*NET_REVENUE_TYPES), ["invoice_no", "customer_id", "transaction_type"]
+    """Money is summed where the lines are read, and each distinct count shuffles only the values that it counts."""
+    net = has_type(*NET_REVENUE_TYPES)
+    parts = (
+        wide.groupBy("transaction_type")
+        .agg(F.sum("revenue").alias("revenue"))
+        .unionByName(wide.agg(F.count_distinct("customer_id").alias("buyers")), allowMissingColumns=True)
+        .unionByName(wide.where(net).agg(F.count_distinct("invoice_no").alias("orders")), allowMissingColumns=True)
+    )
     net_revenue = money_total("revenue", net)
     returned, sold = -money_total("revenue", has_type(CANCELLATION)), money_total("revenue", has_type(SALE))
     figures = {
         "net_revenue": net_revenue,
-        "customers": F.count_distinct("customer_id"),
+        "customers": F.sum("buyers"),
         "return_rate": percent(returned, sold, 2),
-        "avg_order_value": quotient(net_revenue, F.count_distinct(F.when(net, F.col("invoice_no"))), 2),
+        "avg_order_value": quotient(net_revenue, F.sum("orders"), 2),
     }
-    orders = wide.groupBy(*order).agg(F.sum("revenue").alias("revenue"))
-    row = orders.agg(*[figure.cast(MONEY).alias(name) for name, figure in figures.items()])
+    row = parts.agg(*[figure.cast(MONEY).alias(name) for name, figure in figures.items()])
     return row.unpivot([], list(figures), "label", "amount")
 
 
