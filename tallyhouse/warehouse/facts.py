@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import require_equal
 from tallyhouse.functions.dates import date_key
-from tallyhouse.functions.keys import customer_hash_key, hash_key
-from tallyhouse.functions.money import LINE_MONEY, PRICE, money_total
+from tallyhouse.functions.keys import UNKNOWN_CUSTOMER, customer_hash_key, hash_key
+from tallyhouse.functions.money import LINE_MONEY, PRICE, line_value, money_total
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.sinks import clustered, overwrite, overwrite_partitioned, read_partitioned
 from tallyhouse.warehouse.staging import stage_invoice_lines
@@ -19,6 +19,8 @@ FACT_SCHEMA = (
     f"transaction_type string, quantity bigint, unit_price {PRICE}, revenue {LINE_MONEY}"
 )
 CLUSTER_COLUMNS = ("invoice_date", "transaction_type", "customer_key")
+# Among keys held as bytes, this sorts where the unknown member does among their texts: between 9f... and a0...
+_PACKED_UNKNOWN = b"\xa0"
 
 
 def sales_fact(lines: DataFrame, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
@@ -37,9 +39,19 @@ def sales_fact(lines: DataFrame, arrange: Callable[[DataFrame], DataFrame] = lam
     )
 
 
+def _clustered_rows(rows: DataFrame) -> DataFrame:
+    """Rows are shuffled and sorted with their customer's key as bytes, and get their revenue only afterwards."""
+    key = F.col("customer_key")
+    packed = F.when(key == UNKNOWN_CUSTOMER, _PACKED_UNKNOWN).otherwise(F.unhex(key))
+    unpacked = F.when(key == _PACKED_UNKNOWN, UNKNOWN_CUSTOMER).otherwise(F.lower(F.hex(key)))
+    narrow = clustered(rows.drop("revenue").withColumn("customer_key", packed), CLUSTER_COLUMNS)
+    revenue = line_value("quantity", "unit_price").cast(LINE_MONEY)
+    return narrow.withColumns({"customer_key": unpacked, "revenue": revenue})
+
+
 def store_clustered_fact(lines: DataFrame, path: str) -> DataFrame:
     """Replace the fact at `path`, clustered for date, type and customer scans, and check its grain."""
-    stored = overwrite(sales_fact(lines, lambda rows: clustered(rows, CLUSTER_COLUMNS)), path)
+    stored = overwrite(sales_fact(lines, _clustered_rows), path)
     require_equal("fact rows against staged lines", stored.count(), lines.count())
     return stored
 
