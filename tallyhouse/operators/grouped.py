@@ -15,15 +15,17 @@ def highest(value: Column | str, weight: Column, where: Column | None = None) ->
 
 
 def most_frequent(
-    rows: DataFrame, key: str, value: str, null_competes: bool = True, weight: str | None = None
+    rows: DataFrame, key: str, value: str, null_competes: bool = True, weight: str | None = None, tallied: bool = False
 ) -> DataFrame:
     """One row per key with its most frequent value. Ties go to null, then to the smallest value.
 
     If null doesn't compete, it is the result only for a key without any other value. If rows already stand for
-    several each, `weight` names the column that says how many.
+    several each, `weight` names the column that says how many. Rows that are `tallied`, one for each key and value,
+    are spared the shuffle that adds them up.
     """
     eligible = None if null_competes else F.col(value).isNotNull()
-    counts = rows.groupBy(key, value).agg(F.sum(weight or F.lit(1)).alias("count"))
+    count = F.col(weight) if weight else F.lit(1)
+    counts = rows.withColumn("count", count) if tallied else rows.groupBy(key, value).agg(F.sum(count).alias("count"))
     return counts.groupBy(key).agg(highest(value, F.col("count"), eligible).alias(value))
 
 

@@ -118,8 +118,8 @@ class VersionedWarehouse:
         wordings, countries = dimensions.label_tallies(WORDINGS.read(draft), COUNTRIES.read(draft), "count")
         orders = ORDERS.read(draft)
         whole = {
-            "dim_product": lambda: dimensions.product_dimension(wordings, "count"),
-            "dim_customer": lambda: dimensions.customer_dimension(countries, "count"),
+            "dim_product": lambda: dimensions.product_dimension(wordings, "count", tallied=True),
+            "dim_customer": lambda: dimensions.customer_dimension(countries, "count", tallied=True),
             "mart_monthly_revenue": lambda: marts.monthly_growth(orders),
             "mart_rfm": lambda: marts.keyed_segments(orders, self.as_of),
             "mart_cohort_retention": lambda: marts.keyed_retention(orders),

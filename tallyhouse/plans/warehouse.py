@@ -91,10 +91,12 @@ class Warehouse:
         lines = self._staging()
         wordings, countries = dimensions.label_tallies(lines, lines)
         calendar = dimensions.calendar_between(self.spark, self.first_day, self.last_day)
+        products = dimensions.product_dimension(wordings, "count", tallied=True)
+        customers = dimensions.customer_dimension(countries, "count", tallied=True)
         star = self._store_level(
             dim_date=lambda path: overwrite(calendar, path),
-            dim_product=lambda path: overwrite(dimensions.product_dimension(wordings, "count"), path),
-            dim_customer=lambda path: overwrite(dimensions.customer_dimension(countries, "count"), path),
+            dim_product=lambda path: overwrite(products, path),
+            dim_customer=lambda path: overwrite(customers, path),
             fct_sales=lambda path: store_clustered_fact(lines, path),
         )
 

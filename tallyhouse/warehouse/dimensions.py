@@ -59,23 +59,24 @@ def label_tallies(by_product: DataFrame, by_customer: DataFrame, weight: str | N
     return list(run_together(by_product.sparkSession, tallies).values())
 
 
-def product_dimension(lines: DataFrame, weight: str | None = None) -> DataFrame:
+def product_dimension(lines: DataFrame, weight: str | None = None, tallied: bool = False) -> DataFrame:
     """One row per stock code of the staged lines. A missing description competes like any other.
 
-    Here and for customers, the lines may be tallies whose column `weight` counts them.
+    Here and for customers, the lines may be tallies whose column `weight` counts them. `tallied` says that they
+    hold each member's label only once, as `label_tallies` do.
     """
-    described = most_frequent(lines.where(F.col("stock_code").isNotNull()), "stock_code", "description", weight=weight)
+    described = most_frequent(lines.where(F.col("stock_code").isNotNull()), *WORDING, weight=weight, tallied=tallied)
     return described.select(hash_key("stock_code").alias("product_key"), "stock_code", "description")
 
 
-def main_countries(lines: DataFrame, weight: str | None = None) -> DataFrame:
+def main_countries(lines: DataFrame, weight: str | None = None, tallied: bool = False) -> DataFrame:
     """Each customer's most frequent country over lines of every type."""
-    return most_frequent(lines.where(F.col("customer_id").isNotNull()), "customer_id", "country", weight=weight)
+    return most_frequent(lines.where(F.col("customer_id").isNotNull()), *RESIDENCE, weight=weight, tallied=tallied)
 
 
-def customer_dimension(lines: DataFrame, weight: str | None = None) -> DataFrame:
+def customer_dimension(lines: DataFrame, weight: str | None = None, tallied: bool = False) -> DataFrame:
     """One row per customer of the staged lines, and the unknown member even where there are no guests."""
-    known = main_countries(lines, weight).select(hash_key("customer_id").alias("customer_key"), "*")
+    known = main_countries(lines, weight, tallied).select(hash_key("customer_id").alias("customer_key"), "*")
     return known.unionByName(
         one_row(lines.sparkSession, customer_key=UNKNOWN_CUSTOMER, customer_id=None, country=UNKNOWN_COUNTRY)
     )

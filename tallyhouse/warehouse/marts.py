@@ -207,8 +207,8 @@ def mart_sales(
     lines = stage_invoice_lines(spark, data_dir)
     wordings, countries = label_tallies(lines, lines)
     dimensions = {
-        "products": lambda: sized(product_dimension(wordings, "count")),
-        "customers": lambda: sized(customer_dimension(countries, "count")),
+        "products": lambda: sized(product_dimension(wordings, "count", tallied=True)),
+        "customers": lambda: sized(customer_dimension(countries, "count", tallied=True)),
     }
     products, customers = run_together(spark, dimensions).values()
     wide = wide_sales(lines, calendar_between(spark, first_day, last_day), products, customers, wordings, countries)

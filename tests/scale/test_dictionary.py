@@ -14,3 +14,12 @@ def test_all_lines_are_shuffled_once_and_still_get_their_products_description(sp
         columns = rows_of(warehouse_dictionary(spark, data_dir), "model", "column_name", "row_count", "null_count")
     assert ("stage_invoice_lines", "description", 6000, 62) in columns
     assert ("mart_sales", "description", 6000, 0) in columns
+
+
+def test_counted_descriptions_are_not_counted_again(spark, tmp_path):
+    lines = [{**line, "description": f"MUG {number}"} for number, line in enumerate(TRADE)]
+    data_dir = write_tables(tmp_path, {"invoice_lines": lines})
+    # One shuffle clusters the fact, and one counts the descriptions.
+    with shuffles_of_all_lines(spark, 2):
+        columns = rows_of(warehouse_dictionary(spark, data_dir), "model", "column_name", "smallest", "largest")
+    assert ("dim_product", "description", "MUG 0", "MUG 1006") in columns
