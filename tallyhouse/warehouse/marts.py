@@ -15,6 +15,7 @@ from tallyhouse.functions.keys import UNKNOWN_COUNTRY, UNKNOWN_CUSTOMER, custome
 from tallyhouse.functions.money import LINE_MONEY, MONEY, percent
 from tallyhouse.functions.rules import segment
 from tallyhouse.operators.filters import BloomFilter
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import fits_in_memory, sized, star_join
 from tallyhouse.operators.ranking import with_ntiles
 from tallyhouse.period import AS_OF, CALENDAR_END, CALENDAR_START
@@ -48,7 +49,8 @@ def _relabelled(
     """The lines with their `customer_key`, and the dimensions' description and country in place of their own.
 
     A dimension holds each member's most frequent label, which most lines therefore have already. So unless the
-    dimensions can be broadcast, only the lines that may have another one are shuffled to meet them.
+    dimensions can be broadcast, only the lines that may have another one are shuffled to meet the products, and
+    of those only the lines that may have another country go on to the customers.
     """
     if fits_in_memory(products) and fits_in_memory(customers):
         return _joined_to_dimensions(lines, products, customers)
@@ -59,11 +61,13 @@ def _relabelled(
     marked = unlisted(wordings, products, WORDING).mark(lines, "reworded")
     marked = unlisted(countries, customers, RESIDENCE).mark(marked, "moved")
     known = F.col("customer_id").isNotNull()
-    in_doubt = F.col("reworded") | (known & F.col("moved"))
+    moved = known & F.col("moved")
+    in_doubt = F.col("reworded") | moved
     own = {"country": F.when(known, F.col("country")).otherwise(UNKNOWN_COUNTRY), "customer_key": customer_hash_key()}
-    agreeing = marked.where(~in_doubt).select(*lines.columns).withColumns(own)
-    others = materialize(marked.where(in_doubt).select(*lines.columns))
-    return agreeing.unionByName(_joined_to_dimensions(others, products, customers))
+    others = materialize(marked.where(in_doubt).withColumn("description", F.lit(None).cast("string")).drop("reworded"))
+    reworded = star_join(others.where(~moved).drop("description"), {"stock_code": products})
+    at_home = union_all(rows.select(*lines.columns).withColumns(own) for rows in (marked.where(~in_doubt), reworded))
+    return at_home.unionByName(_joined_to_dimensions(others.where(moved).select(*lines.columns), products, customers))
 
 
 def wide_sales(

@@ -12,3 +12,14 @@ def test_only_lines_with_another_label_are_shuffled(spark, tmp_path):
     data_dir = write_tables(tmp_path, {"invoice_lines": TRADE})
     with shuffles_of_all_lines(spark, 0):
         assert_same(mart_sales(spark, data_dir), expected(data_dir, "mart_sales"))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_reworded_lines_are_not_shuffled_to_their_customer(spark, tmp_path):
+    lines = [
+        {**line, "description": f"MUG {number % 3}", "stockcode": line["stockcode"] if number % 50 else None}
+        for number, line in enumerate(TRADE)
+    ]
+    data_dir = write_tables(tmp_path, {"invoice_lines": lines})
+    with shuffles_of_all_lines(spark, 1):
+        assert_same(mart_sales(spark, data_dir), expected(data_dir, "mart_sales"))
